@@ -38,9 +38,11 @@ def record_values(record: Column, record_format: RecordFormat) -> dict[str, Colu
 
 def with_object_fields(rows: DataFrame, text: Column, record_format: RecordFormat) -> DataFrame:
     """Add the format's columns, and ``readable``: whether the text or bytes are one complete UTF-8 JSON object."""
-    parsed = _with_computed_once(rows, "_record", _parse_one_value(text, _parsed_type(record_format)))
+    parsed = _with_computed_once(rows, {"_envelope": _parse_enclosed(text, _parsed_type(record_format))})
     record = F.col("_record")
-    return parsed.withColumns({"readable": record.isNotNull(), **record_values(record, record_format)}).drop("_record")
+    unwrapped = parsed.withColumn("_record", _sole_value(F.col("_envelope")))
+    values = {"readable": record.isNotNull(), **record_values(record, record_format)}
+    return _with_computed_once(unwrapped, values).drop("_envelope", "_record")
 
 
 def with_array_records(rows: DataFrame, text: Column, record_format: RecordFormat) -> DataFrame:
@@ -48,12 +50,14 @@ def with_array_records(rows: DataFrame, text: Column, record_format: RecordForma
 
     An element that is no object keeps its place as a null. Use :func:`record_values` on the others.
     """
+
+    def parse(source: Column, value_type: str) -> Column:
+        return F.transform(F.array(_parse_enclosed(source, value_type)), _sole_value)[0]
+
     record_type = _parsed_type(record_format)
-    all_objects = _parse_one_value(text, f"array<{record_type}>")
-    one_by_one = F.transform(
-        _parse_one_value(text, "array<variant>"), lambda element: _parse_one_value(F.to_json(element), record_type)
-    )
-    return _with_computed_once(rows, "records", F.coalesce(all_objects, one_by_one))
+    all_objects = parse(text, f"array<{record_type}>")
+    one_by_one = F.transform(parse(text, "array<variant>"), lambda element: parse(F.to_json(element), record_type))
+    return _with_computed_once(rows, {"records": F.coalesce(all_objects, one_by_one)})
 
 
 def _parsed_type(record_format: RecordFormat) -> str:
@@ -67,16 +71,15 @@ def _checked(value: Column, kind: str) -> Column:
     return finite(value) if kind == "double" else value
 
 
-def _parse_one_value(text: Column, value_type: str) -> Column:
+def _parse_enclosed(text: Column, value_type: str) -> Column:
     enclosed = F.concat(F.lit('{"items":['), F.try_validate_utf8(text.cast("string")), F.lit(',null],"closed":true}'))
-    envelope = F.from_json(enclosed, f"items array<{value_type}>, closed boolean", _PARSER_OPTIONS)
+    return F.from_json(enclosed, f"items array<{value_type}>, closed boolean", _PARSER_OPTIONS)
 
-    def unwrap(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 2), F.get(parsed["items"], 0))
 
-    return F.transform(F.array(envelope), unwrap)[0]
+def _sole_value(envelope: Column) -> Column:
+    return F.when(envelope["closed"] & (F.size(envelope["items"]) == 2), F.get(envelope["items"], 0))
 
 
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters on it don't each get their own copy."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+def _with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator, so that later filters on them don't each get their own copy."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -1,7 +1,12 @@
-"""The text of chosen elements of an HTML page."""
+"""The text of chosen elements of an HTML page.
 
+Tags are found with one pattern. The standard library's parser is slower, fails on some malformed declarations, and
+reads a cut-off page differently from one Python release to the next.
+"""
+
+import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -9,62 +14,58 @@ from pyspark.sql import functions as F
 
 # The elements of the HTML standard that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CODE_TAGS = frozenset({"script", "style"})
-
-
-class _ElementFinder(HTMLParser):
-    """Notes which stretch of a page's text pieces lies inside each matching element."""
-
-    def __init__(self, tag: str, class_name: str) -> None:
-        super().__init__(convert_charrefs=True)
-        self._tag = tag
-        self._class_name = class_name
-        self._pieces: list[str] = []
-        self._starts: list[int] = []
-        self._ends: dict[int, int] = {}
-        self._open: list[tuple[str, int | None]] = []
-        self._open_counts: Counter[str] = Counter()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID_TAGS:
-            return
-        match = None
-        if tag == self._tag:
-            classes = next((value for name, value in attrs if name == "class"), None) or ""
-            if self._class_name in classes.split():
-                match = len(self._starts)
-                self._starts.append(len(self._pieces))
-        self._open.append((tag, match))
-        self._open_counts[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        """Close the innermost open ``tag`` and all that was left open inside it; ignore a stray end tag."""
-        while self._open_counts[tag]:
-            closed, match = self._open.pop()
-            self._open_counts[closed] -= 1
-            if match is not None:
-                self._ends[match] = len(self._pieces)
-            if closed == tag:
-                return
-
-    def handle_data(self, data: str) -> None:
-        if not self._open or self._open[-1][0] not in _CODE_TAGS:
-            self._pieces.append(data)
 
-    def texts(self) -> list[str]:
-        return ["".join(self._pieces[start : self._ends.get(match)]) for match, start in enumerate(self._starts)]
+_VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+_ATTRIBUTES = rf"(?:[^>=/]++|/(?!>)|=\s*+{_VALUE})*+"
+_ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?", re.ASCII)
+_MARKUP = re.compile(
+    rf"""
+      <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<code>script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</(?P=code)(?=[\s/>])[^>]*+>?|\Z)
+    | <(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?P<ending>/?>|\Z)
+    | <[!?/][^>]*+>?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
 
 
 def find_element_texts(html: str, tag: str, class_name: str) -> list[str]:
     """The inner text of each ``tag`` element that has the class, in the order of the start tags.
 
-    Comments, scripts and styles add neither elements nor text, entities are decoded, and an unclosed element
-    ends with its parent or the page.
+    Comments, scripts and styles add neither elements nor text, and entities are decoded. An unclosed element ends
+    with its parent or the page, and an end tag without a start is ignored.
     """
-    finder = _ElementFinder(tag, class_name)
-    finder.feed(html)
-    finder.close()
-    return finder.texts()
+    pieces: list[str] = []
+    starts: list[int] = []
+    ends: dict[int | None, int] = {}
+    open_elements: list[tuple[str, int | None]] = []
+    open_counts: Counter[str] = Counter()
+    read_up_to = 0
+    for markup in _MARKUP.finditer(html):
+        pieces.append(unescape(html[read_up_to : markup.start()]))
+        read_up_to = markup.end()
+        if not markup["ending"]:
+            continue
+        name = markup["name"].lower()
+        if not markup["slash"]:
+            wanted = name == tag and class_name in _classes(markup["attributes"])
+            open_elements.append((name, len(starts) if wanted else None))
+            open_counts[name] += 1
+            if wanted:
+                starts.append(len(pieces))
+        if open_counts[name] and (markup["slash"] or markup["ending"] == "/>" or name in _VOID_TAGS):
+            closed = None
+            while closed != name:
+                closed, number = open_elements.pop()
+                open_counts[closed] -= 1
+                ends[number] = len(pieces)
+    pieces.append(unescape(html[read_up_to:]))
+    return ["".join(pieces[start : ends.get(number)]) for number, start in enumerate(starts)]
+
+
+def _classes(attributes: str) -> list[str]:
+    value = next((value for name, value in _ATTRIBUTE.findall(attributes) if name.lower() == "class"), "")
+    return unescape(value[1:-1] if value.startswith(("'", '"')) else value).split()
 
 
 def element_texts(html: Column, tag: str, class_name: str) -> Column:

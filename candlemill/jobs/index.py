@@ -13,7 +13,7 @@ from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY
 from candlemill.sources.day_folders import read_day_records
 from candlemill.sources.search_index import DocumentIndex, open_index
 from candlemill.sources.stored_tables import StoredTable
-from candlemill.workspace import cached, checkpointed
+from candlemill.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -32,16 +32,18 @@ def build_index(spark: SparkSession, store: str, index: str) -> int:
     return skipped
 
 
-def refresh_index(records: DataFrame, load_number: int, bars: StoredTable, index: DocumentIndex) -> DataFrame:
+def refresh_index(records: DataFrame, load_number: int, bars: StoredTable, index: DocumentIndex) -> None:
     """Merge new, late and corrected records into ``bars`` and upsert just the documents that they can change.
 
-    The index then equals one built afresh from all bars. Returns the upserted documents.
+    The index then equals one built afresh from all bars. To repeat a refresh that failed, use its number again.
     """
-    load = checkpointed(daily_bars(records))
-    merge_bars(load, load_number, bars)
-    documents = checkpointed(affected_documents(bars.read(), load))
-    index.upsert(documents)
-    return documents
+    merge_bars(daily_bars(records), load_number, bars)
+    index.upsert(documents_of_load(bars, load_number))
+
+
+def documents_of_load(bars: StoredTable, load_number: int) -> DataFrame:
+    """The documents that depend on a bar whose stored values came with the given load."""
+    return affected_documents(bars.read(), F.col("last_load") == load_number)
 
 
 def _version() -> Column:

@@ -149,13 +149,16 @@ def to_documents(bars_with_indicators: DataFrame) -> DataFrame:
     )
 
 
-def affected_documents(bars: DataFrame, load: DataFrame) -> DataFrame:
-    """The documents that a load of bars can have changed, given all ``bars`` with the load already merged in.
+def affected_documents(bars: DataFrame, is_new: Column) -> DataFrame:
+    """The documents of the new bars, and of the bars that have a new one in their window.
 
-    They are those of the load's bars that won their key, and of the bars that have one of these in their window.
-    ``load`` has one row per ticker and day, so a ticker's list of new records is bounded by the calendar.
+    Only tickers with a new bar are shuffled, and indicators are computed only within reach of one.
     """
-    loaded = load.groupBy("ticker").agg(F.collect_list("record_id").alias("record_ids"))
-    histories = bars.join(loaded, "ticker").withColumn("is_new", F.array_contains("record_ids", F.col("record_id")))
-    flagged = histories.drop("record_ids").withColumn("affected", F.max("is_new").over(last_bars(LOOKBACK_BARS + 1)))
-    return to_documents(with_indicators(flagged).where("affected"))
+    histories = bars.join(bars.where(is_new).select("ticker").distinct(), "ticker", "left_semi")
+    series = daily_series()
+
+    def any_new(before: int, after: int) -> Column:
+        return F.max(is_new).over(series.rowsBetween(-before, after))
+
+    flags = {"affected": any_new(LOOKBACK_BARS, 0), "needed": any_new(LOOKBACK_BARS, LOOKBACK_BARS)}
+    return to_documents(with_indicators(histories.withColumns(flags).where("needed")).where("affected"))

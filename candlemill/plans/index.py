@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.jobs.bar_table import bar_table
 from candlemill.jobs.compaction import restore_archive
 from candlemill.jobs.flow import index_histories
-from candlemill.jobs.index import build_index, refresh_index
+from candlemill.jobs.index import build_index, documents_of_load, refresh_index
 from candlemill.operators.indicators import INDICATOR_COLUMNS
 from candlemill.plans.defaults import CUTOFF_DAY, FIRST_MERGE_DAY, LAST_MERGE_DAY
 from candlemill.plans.inputs import split_at
@@ -46,8 +46,8 @@ def index_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: date =
     bars, index = bar_table(spark, f"{folder}/bars"), index_table(spark, f"{folder}/index")
     earlier, later = split_at(read_table(spark, data_dir, "daily_bars"), "fetched_at", cutoff)
     refresh_index(earlier, 1, bars, index)
-    refreshed = refresh_index(later, 2, bars, index)
-    return index.read().join(refreshed, DOCUMENT_ID, "left_semi").select(*_CHART_COLUMNS)
+    refresh_index(later, 2, bars, index)
+    return index.read().join(documents_of_load(bars, 2), DOCUMENT_ID, "left_semi").select(*_CHART_COLUMNS)
 
 
 def stream_indicator_index(spark: SparkSession, data_dir: str) -> DataFrame:

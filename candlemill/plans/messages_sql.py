@@ -4,7 +4,7 @@ How numbers are spelled in a bar message is up to the JSON writer, so for those
 are defined here.
 """
 
-from candlemill.plans.common_sql import COMMANDS, HISTORY_RECORDS, MESSAGES, POLLS, PRICES
+from candlemill.plans.common_sql import COMMANDS, HISTORY_RECORDS, MESSAGES, POLLS, PRICES, candle, whole
 from candlemill.plans.defaults import FIRST_MERGE_DAY, LAST_MERGE_DAY
 
 HISTORY_MESSAGE_FIELDS = f"""
@@ -46,3 +46,16 @@ judged AS (
                 WHEN list_count([{PRICES}, volume]) < 5 THEN 'bad_number' END AS reason
     FROM parsed)
 SELECT message_id, reason, payload_bytes FROM judged WHERE reason IS NOT NULL"""
+
+DAILY_SERIES_FROM_MESSAGES = f"""
+WITH {MESSAGES},
+latest AS (
+    SELECT ticker, bar_date, time_text, {PRICES}, {whole("volume")} AS volume FROM parsed
+    WHERE ticker IS NOT NULL AND bar_date IS NOT NULL AND has_clock_time IS NOT FALSE
+    QUALIFY message_id = max(message_id) OVER (PARTITION BY ticker, bar_date, time_text)),
+chosen AS (
+    SELECT *, count(time_text) OVER one_day AS minutes,
+           if(minutes < count(*) OVER one_day, 'daily', 'minutes') AS origin
+    FROM latest WINDOW one_day AS (PARTITION BY ticker, bar_date)
+    QUALIFY origin = 'minutes' OR time_text IS NULL)
+SELECT ticker, bar_date, origin, minutes, {candle("time_text")} FROM chosen GROUP BY 1, 2, 3, 4"""

@@ -12,6 +12,9 @@ _SETTINGS = {
     # Split a hot join key even where that costs a following aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    # Every micro-batch plans the same steps again; these two let it find their generated code in the cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

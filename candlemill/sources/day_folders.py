@@ -17,7 +17,6 @@ from candlemill.sources.filesystem import FileSystem, no_rows
 # About 1 GB of JSON. A day with more lines is written by several tasks, as several files.
 LINES_PER_FILE = 5_000_000
 
-_FOLDER_IN_PATH = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\z"
 _RENAME_THREADS = 16
 
 
@@ -26,10 +25,10 @@ def read_day_lines(spark: SparkSession, store: str) -> DataFrame:
     if not FileSystem(spark, store).exists(store):
         return no_rows(spark, "folder string, line_text string")
     lines = spark.read.text(store, lineSep="\n", recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", _FOLDER_IN_PATH, 1).alias("folder"),
+        F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3).alias("folder"),
         F.col("value").alias("line_text"),
     )
-    return lines.where((F.col("folder") != "") & F.col("line_text").rlike(r"(?U)\S"))
+    return lines.where(F.col("folder").like("____/__/__") & F.col("line_text").rlike(r"(?U)\S"))
 
 
 def read_day_records(spark: SparkSession, store: str, record_format: RecordFormat = STORED_RECORD) -> DataFrame:

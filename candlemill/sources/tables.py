@@ -42,4 +42,4 @@ def on_every_core(scan: DataFrame) -> DataFrame:
     Text compresses so well that a file too small to be split can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -18,6 +18,8 @@ from candlemill.streaming.views import LiveView
 class QuoteBoard(LiveView):
     """Each ticker's newest minute bar and current price. A re-sent or late older minute never replaces it."""
 
+    feed = "bar_messages"
+
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         super().__init__(spark, folder)
         schema = "ticker string, message_id bigint, bar_date date, time_text string, close_price double, current_price double"
@@ -36,6 +38,8 @@ class QuoteBoard(LiveView):
 class TopicHealth(LiveView):
     """Traffic per sliding window of sending time: messages, bytes, and those ``undated`` or ``backfilled``."""
 
+    feed = "bar_messages"
+
     def __init__(self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "15 minutes") -> None:
         super().__init__(spark, folder)
         self._length, self._slide = length, slide
@@ -59,6 +63,8 @@ class TopicHealth(LiveView):
 class DistinctMessages(LiveView):
     """Each sent message once. A retry repeats the sending time and the payload, however much later it arrives."""
 
+    feed = "bar_messages"
+
     KEY = ["sent_at", "payload_sha256"]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -77,6 +83,8 @@ class DistinctMessages(LiveView):
 class LiveIndex(LiveView):
     """The indicator index of the topic's daily bars. A late or corrected bar repairs the documents after it."""
 
+    feed = "bar_messages"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.bars = bar_table(spark, f"{folder}/bars")

@@ -15,7 +15,7 @@ from candlemill.operators.messages import parse_bar_messages, parse_commands
 from candlemill.sources.filesystem import read_parquet_or_nothing
 from candlemill.sources.lake import LAKE_PARTITIONS, to_lake_rows
 from candlemill.sources.topics import Topic
-from candlemill.streaming.triggers import Trigger, start_batches
+from candlemill.streaming.triggers import CATCH_UP, Trigger, start_batches
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +74,11 @@ class Consumer:
         commands = parse_commands(self.commands.read_stream(spark))
         return start_batches(commands, serve, f"{self.state}/compaction", trigger)
 
+    def catch_up(self, spark: SparkSession) -> None:
+        """Land the bars that have arrived, then serve the commands that have arrived, and stop."""
+        self.start_ingest(spark, CATCH_UP).awaitTermination()
+        self.start_compaction(spark, CATCH_UP).awaitTermination()
+
     @contextmanager
     def running(self, spark: SparkSession, trigger: Trigger) -> Iterator[RunningStreams]:
         """Run both streams side by side for the length of a ``with`` block. A stream's failure is raised from it."""

@@ -1,23 +1,34 @@
-"""Live views of the minute feed, whose every poll sends the whole session so far again."""
+"""Streams over the minute feed, whose every poll sends the whole session so far again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import MICROS_PER_SECOND, epoch_micros
+from candlemill.jobs.publish import publish_polls
 from candlemill.operators.candles import days_from_minutes
 from candlemill.operators.versions import having_key, minute_bars
 from candlemill.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, DAILY_KEY, MINUTE_KEY
 from candlemill.sources.stored_tables import Partitioning
+from candlemill.sources.topics import Topic
+from candlemill.streaming.triggers import Trigger, start_batches
 from candlemill.streaming.views import LiveView
 from candlemill.workspace import checkpointed
 
 
+def start_poll_producer(polls: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Pass arriving polls on to the bar topic, at least once. A poll has to arrive whole, as part of one file."""
+    return start_batches(polls, lambda batch, _: publish_polls(batch, topic), checkpoint, trigger)
+
+
 class DailyRollup(LiveView):
     """One candle per ticker and day, from the latest version of each minute.
 
     A revised minute can lower a high or a volume, so a day is rolled up again from its stored minutes.
     """
 
+    feed = "minute_polls"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         minute_schema = f"ticker string, bar_start timestamp_ntz, record_id bigint, {CANDLE_SCHEMA}"
@@ -44,6 +55,8 @@ class FeedRuns(LiveView):
     polls are reduced to slots before any window sees them, and find their run again by a plain join on the slot.
     """
 
+    feed = "minute_polls"
+
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 180, buckets: int = 8) -> None:
         super().__init__(spark, folder)
         self._gap_micros = gap_seconds * MICROS_PER_SECOND

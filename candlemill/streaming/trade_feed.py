@@ -23,6 +23,8 @@ _TRADE_SCHEMA = "trade_id bigint, ticker string, traded_at timestamp_ntz, price
 class MinuteBars(LiveView):
     """One candle per ticker and minute."""
 
+    feed = "trade_ticks"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         by_day = Partitioning.by_day("bar_start")
@@ -43,6 +45,8 @@ class MinuteBars(LiveView):
 class BandAlerts(LiveView):
     """One alert per ticker, day and side on which trades left the Bollinger bands of the previous daily bar."""
 
+    feed = "trade_ticks"
+
     KEY = ["ticker", "trade_date", "side"]
 
     _BANDS_SCHEMA = "ticker string, bar_date date, next_date date, bb_upper double, bb_lower double"

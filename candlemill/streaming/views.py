@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,8 @@ class LiveView(ABC):
     just the days that it touches.
     """
 
+    # The market table whose rows the view expects.
+    feed: ClassVar[str]
     table: StoredTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from candlemill.plans.common_sql import PRICED, RETURNS
 from candlemill.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -20,6 +22,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def close_histories(data_dir: str) -> dict[str, list[float]]:
+    """Each ticker's positive closes in date order."""
+    sql = f"WITH {PRICED} SELECT ticker, list(close_price ORDER BY bar_date) FROM priced GROUP BY ticker"
+    return dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
+
+
+def return_matrix(data_dir: str) -> pd.DataFrame:
+    """The returns of the tickers that have thirty: a row per ticker, a column per day, zero where missing."""
+    moves = run_sql(f"WITH {RETURNS} FROM daily_moves QUALIFY count(*) OVER (PARTITION BY ticker) >= 30", data_dir)
+    return moves.to_pandas().pivot(index="ticker", columns="bar_date", values="daily_return").fillna(0.0)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal columns, types and rows in any order; doubles may differ by ``tolerance``, relatively or absolutely."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
