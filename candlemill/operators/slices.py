@@ -121,8 +121,9 @@ class Slices:
             return (F.min_by if totals[name].backward else F.max_by)(name, position).alias(name)
 
         def before(name: str) -> Column:
-            window = _directed(self.keys, ["slice"], totals[name]).rowsBetween(Window.unboundedPreceding, -1)
-            return totals[name].over(F.col(name), window).alias(f"carried_{name}")
+            in_order = _directed(self.keys, ["slice"], totals[name])
+            so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return totals[name].over(F.lag(name).over(in_order), so_far).alias(f"carried_{name}")
 
         per_slice = self._running_within(sliced, slice_key, totals).groupBy(*slice_key).agg(*map(at_far_end, totals))
         return per_slice.select(*slice_key, *map(before, totals))
