@@ -184,17 +184,17 @@ def refresh(spark: SparkSession, options: Options) -> None:
     refresh_index(records, options.load_number, bar_table(spark, options.bars), open_index(spark, options.index))
 
 
-@_job("fetches", "calendar", "output", "quarantine")
+@_job("fetches", "calendar", "output")
 def check_bars(spark: SparkSession, options: Options) -> None:
     """Part fetched bars that break a rule from the clean ones."""
     records, calendar = _read(spark, "daily_bars", options.fetches), _read(spark, "trading_calendar", options.calendar)
-    quarantine_daily_bars(records, calendar, options.output, options.quarantine)
+    quarantine_daily_bars(records, calendar, options.output)
 
 
-@_job("bar_topic", "output", "quarantine")
+@_job("bar_topic", "output")
 def check_messages(spark: SparkSession, options: Options) -> None:
     """Part the bar topic's unusable messages from its bars."""
-    quarantine_messages(options.bar_topic.read(spark), options.output, options.quarantine)
+    quarantine_messages(options.bar_topic.read(spark), options.output)
 
 
 @_job("view", "feed", "output", "--every", "--fetches")

@@ -36,8 +36,13 @@ def record_values(record: Column, record_format: RecordFormat) -> dict[str, Colu
     return {column: _checked(record[field], kind) for column, (field, kind) in record_format.items()}
 
 
+def json_string(variant: Column) -> Column:
+    """The text of a JSON string; null for any other value, since only strings can be cast to bytes."""
+    return variant.try_cast("binary").cast("string")
+
+
 def with_object_fields(rows: DataFrame, text: Column, record_format: RecordFormat) -> DataFrame:
-    """Add the format's columns, and ``readable``: whether the text or bytes are one complete UTF-8 JSON object."""
+    """Add the format's columns, and ``readable``: whether the text is one complete JSON object."""
     parsed = _with_computed_once(rows, {"_envelope": _parse_enclosed(text, _parsed_type(record_format))})
     record = F.col("_record")
     unwrapped = parsed.withColumn("_record", _sole_value(F.col("_envelope")))
@@ -67,12 +72,12 @@ def _parsed_type(record_format: RecordFormat) -> str:
 
 def _checked(value: Column, kind: str) -> Column:
     if kind == "string":
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return json_string(value)
     return finite(value) if kind == "double" else value
 
 
 def _parse_enclosed(text: Column, value_type: str) -> Column:
-    enclosed = F.concat(F.lit('{"items":['), F.try_validate_utf8(text.cast("string")), F.lit(',null],"closed":true}'))
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
     return F.from_json(enclosed, f"items array<{value_type}>, closed boolean", _PARSER_OPTIONS)
 
 

@@ -49,8 +49,3 @@ def slope(y: Column | str, x: Column | str) -> Column:
 def correlation(y: Column | str, x: Column | str) -> Column:
     """Aggregate: Pearson's correlation; null if either side is constant."""
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(y, x), F.stddev_pop(x) * F.stddev_pop(y)))
-
-
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays of doubles."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.operators.versions import daily_bars
-from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY
+from candlemill.operators.versions import having_key, with_finite_numbers
+from candlemill.schemas import BAR_VALUE_COLUMNS, BAR_VALUE_SCHEMA, DAILY_KEY
 from candlemill.sources.stored_tables import Partitioning, StoredTable
 
 BAR_TABLE_SCHEMA = (
-    "ticker string, bar_date date, record_id bigint, open_price double, high_price double, low_price double, "
-    "close_price double, volume bigint, dividends double, stock_splits double, first_load bigint, last_load bigint"
+    f"ticker string, bar_date date, record_id bigint, {BAR_VALUE_SCHEMA}, first_load bigint, last_load bigint"
 )
 
 
@@ -18,25 +17,29 @@ def bar_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, BAR_TABLE_SCHEMA, DAILY_KEY, Partitioning.by_month("bar_date"))
 
 
-def merge_bars(load: DataFrame, load_number: int, table: StoredTable) -> None:
-    """Merge bars that have one row per key. The highest ``record_id`` wins as a whole, whichever load brought it."""
+def merge_bars(records: DataFrame, load_number: int, table: StoredTable) -> None:
+    """Merge the records that have a key. The highest ``record_id`` wins as a whole, whichever load brought it."""
+    this_load = F.lit(load_number).cast("bigint")
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        newest_first_seen = F.struct("record_id", -F.col("last_load"))
-        versions = stored.unionByName(new).groupBy(*DAILY_KEY)
-        winner = F.max_by(F.struct("record_id", *BAR_VALUE_COLUMNS, "last_load"), newest_first_seen)
-        merged = versions.agg(winner.alias("winner"), F.min("first_load").alias("first_load"))
-        return merged.select(*DAILY_KEY, "winner.*", "first_load")
+    def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
+        versions = stored.withColumn("stored_id", F.col("record_id")).unionByName(load, allowMissingColumns=True)
+        is_kept = F.max("record_id") == F.max("stored_id")
+        return versions.groupBy(*DAILY_KEY).agg(
+            F.max("record_id").alias("record_id"),
+            *(F.max_by(name, "record_id").alias(name) for name in BAR_VALUE_COLUMNS),
+            F.coalesce(F.max("first_load"), this_load).alias("first_load"),
+            F.when(is_kept, F.max("last_load")).otherwise(this_load).alias("last_load"),
+        )
 
-    number = F.lit(load_number).cast("bigint")
-    table.merge(load.withColumns({"first_load": number, "last_load": number}), combine)
+    keyed = having_key(records, DAILY_KEY).select(*DAILY_KEY, "record_id", *BAR_VALUE_COLUMNS)
+    table.merge(with_finite_numbers(keyed), combine)
 
 
 def load_fetches(records: DataFrame, load_number: int, table: StoredTable, set_aside: str) -> None:
     """Merge a load of raw fetches into the table. Those without a key go to the load's folder in ``set_aside``."""
     keyless = records.where(F.col("ticker").isNull() | F.col("bar_date").isNull())
     keyless.write.parquet(f"{set_aside}/load={load_number}", mode="overwrite")
-    merge_bars(daily_bars(records), load_number, table)
+    merge_bars(records, load_number, table)
 
 
 def with_outcome(stored_bars: DataFrame, load_number: int) -> DataFrame:

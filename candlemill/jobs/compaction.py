@@ -7,7 +7,7 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import to_record
@@ -77,9 +77,18 @@ def restore_archive(archive_lines: DataFrame, store: str) -> dict[date, int]:
     A line's id becomes its record's ``Sequence``, as compaction writes it. Broken lines are restored as they are.
     """
     day = folder_day(F.col("folder"))
-    checked_day = F.when(day.isNull(), F.raise_error(F.concat(F.lit("Not a day folder: "), "folder"))).otherwise(day)
-    sequence_field = F.format_string(f'$1,"{STORED_RECORD["sequence"][0]}":%d}}', "line_id")
-    one_line = F.replace("line_text", F.lit("\n"), F.lit("\t"))
-    numbered = F.regexp_replace(one_line, F.lit(r"([^{\s]\s*)\}\s*\z"), sequence_field)
-    lines = archive_lines.select(checked_day.alias("bar_date"), F.col("line_id").alias("sequence"), numbered.alias("line_text"))
-    return write_day_lines(lines, store)
+    checked_day = F.coalesce(day, F.raise_error(F.concat(F.lit("Not a day folder: "), "folder")))
+    lines = archive_lines.select(
+        checked_day.alias("bar_date"),
+        F.col("line_id").alias("sequence"),
+        F.replace("line_text", F.lit("\n"), F.lit("\t")).alias("line_text"),
+    )
+    return write_day_lines(lines.withColumn("line_text", _with_sequence_field(F.col("line_text"))), store)
+
+
+def _with_sequence_field(line: Column) -> Column:
+    """The line with ``Sequence`` as its last field, if it ends like an object that has fields."""
+    unclosed = F.regexp_replace(line, r"\}[ \t\r]*\z", "")
+    field_name, _ = STORED_RECORD["sequence"]
+    numbered = F.concat(unclosed, F.lit(f',"{field_name}":'), F.col("sequence").cast("string"), F.lit("}"))
+    return F.when((unclosed != line) & line.contains(":"), numbered).otherwise(line)

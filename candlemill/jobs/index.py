@@ -2,48 +2,54 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.jobs.bar_table import merge_bars
-from candlemill.operators.indicators import affected_documents, to_documents, with_indicators
+from candlemill.operators.candles import one_bar_per_day
+from candlemill.operators.documents import affected_documents, months_in_reach, to_documents
+from candlemill.operators.indicators import with_indicators
 from candlemill.operators.records import with_bar_types
 from candlemill.operators.versions import daily_bars
 from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY
 from candlemill.sources.day_folders import read_day_records
 from candlemill.sources.search_index import DocumentIndex, open_index
 from candlemill.sources.stored_tables import StoredTable
-from candlemill.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 
-def build_index(spark: SparkSession, store: str, index: str) -> int:
+def build_index(spark: SparkSession, store: str, index: str, roll_up_minutes: bool = False) -> int:
     """Upsert a document for every bar in the compacted store; return how many lines gave no document id.
 
-    Of several lines for one ticker and day, the highest ``Sequence`` counts, whatever folder it lies in.
+    Of several lines for one ticker and day, the highest ``Sequence`` counts, whatever folder it lies in. With
+    ``roll_up_minutes``, that holds for daily records only, and a day without one is rolled up from its minutes.
     """
+    counts, has_no_id = Observation(), F.isnull("ticker") | F.isnull("bar_date")
     records = with_bar_types(read_day_records(spark, store))
-    records = records.select(*DAILY_KEY, *BAR_VALUE_COLUMNS, _version().alias("version"))
-    with cached(records):
-        skipped = records.where(F.col("ticker").isNull() | F.col("bar_date").isNull()).count()
-        open_index(spark, index).upsert(to_documents(with_indicators(daily_bars(records, ["version"]))))
+    records = records.select(*DAILY_KEY, "time_text", *BAR_VALUE_COLUMNS, _version().alias("version"))
+    records = records.observe(counts, F.count_if(has_no_id).alias("skipped"))
+    bars = one_bar_per_day(records, "version") if roll_up_minutes else daily_bars(records, ["version"])
+    open_index(spark, index).upsert(to_documents(with_indicators(bars)))
+    skipped = counts.get["skipped"]
     logger.info("Indexed %s; %d lines gave no document id.", store, skipped)
     return skipped
 
 
-def refresh_index(records: DataFrame, load_number: int, bars: StoredTable, index: DocumentIndex) -> None:
-    """Merge new, late and corrected records into ``bars`` and upsert just the documents that they can change.
+def refresh_index(records: DataFrame, load_number: int, bars: StoredTable, index: DocumentIndex) -> DataFrame:
+    """Merge new, late and corrected records into ``bars``; upsert and return just the documents that they can change.
 
-    The index then equals one built afresh from all bars. To repeat a refresh that failed, use its number again.
+    The index then equals one built afresh from all bars. Only the months around the changes are shuffled. To repeat
+    a refresh that failed, use its number again.
     """
-    merge_bars(daily_bars(records), load_number, bars)
-    index.upsert(documents_of_load(bars, load_number))
-
-
-def documents_of_load(bars: StoredTable, load_number: int) -> DataFrame:
-    """The documents that depend on a bar whose stored values came with the given load."""
-    return affected_documents(bars.read(), F.col("last_load") == load_number)
+    is_first_load, is_new = not bars.exists(), F.col("last_load") == load_number
+    merge_bars(records, load_number, bars)
+    if is_first_load:
+        documents = to_documents(with_indicators(bars.read()))
+    else:
+        documents = affected_documents(bars.read(bars.partitions_of(months_in_reach(bars.read(), is_new))), is_new)
+    index.upsert(documents)
+    return documents
 
 
 def _version() -> Column:

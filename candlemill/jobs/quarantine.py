@@ -1,30 +1,65 @@
-"""Gates that part good input from bad. Every row ends up in exactly one of two tables, which are overwritten."""
+"""Gates that part good input from bad. Every row ends up in exactly one of two tables.
 
-from pyspark.sql import DataFrame
+The two tables are the folders ``verdict=accepted`` and ``verdict=quarantined`` of one output. A single pass over
+the input overwrites both, so they always belong to the same run.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import truncated
 from candlemill.operators.messages import judge_bar_messages, payload_bytes
 from candlemill.operators.quality import with_broken_rules
-from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY
-from candlemill.workspace import cached
+from candlemill.schemas import BAR_VALUE_SCHEMA
+from candlemill.sources.filesystem import read_parquet_or_nothing
+from candlemill.sources.tables import MESSAGE_SCHEMA, TABLE_SCHEMAS
+
+_ACCEPTED_MESSAGE_SCHEMA = (
+    "message_id bigint, sent_at timestamp_ntz, ticker string, bar_date date, time_text string, "
+    f"{BAR_VALUE_SCHEMA}, current_price double"
+)
 
 
-def quarantine_messages(messages: DataFrame, accepted: str, quarantine: str) -> None:
+def quarantine_messages(messages: DataFrame, output: str) -> None:
     """Store usable bar messages as typed bars, and the others with their raw payload, topic position and reason."""
     is_rejected = F.col("reason").isNotNull()
-    judged = judge_bar_messages(messages).withColumn("payload", F.when(is_rejected, F.col("payload")))
-    with cached(judged):
-        bars = judged.where(~is_rejected).withColumn("volume", truncated(F.col("volume")))
-        bars = bars.select("message_id", "sent_at", *DAILY_KEY, "time_text", *BAR_VALUE_COLUMNS, "current_price")
-        bars.write.parquet(accepted, mode="overwrite")
-        rejects = judged.where(is_rejected).select(*messages.columns, "reason", payload_bytes().alias("payload_bytes"))
-        rejects.hint("rebalance").write.parquet(quarantine, mode="overwrite")
+    judged = judge_bar_messages(messages).withColumns(
+        {
+            "volume": truncated(F.col("volume")),
+            "payload": F.when(is_rejected, F.col("payload")),
+            "payload_bytes": payload_bytes(),
+        }
+    )
+    _write_by_verdict(judged.drop("readable", "date_text"), is_rejected, output)
+
+
+def read_accepted_messages(spark: SparkSession, output: str) -> DataFrame:
+    """The usable messages as typed bars."""
+    return read_parquet_or_nothing(spark, f"{output}/verdict=accepted", _ACCEPTED_MESSAGE_SCHEMA)
+
+
+def read_quarantined_messages(spark: SparkSession, output: str) -> DataFrame:
+    """The rejected messages as they were received, each with its ``reason``."""
+    schema = f"{MESSAGE_SCHEMA}, reason string, payload_bytes bigint"
+    return read_parquet_or_nothing(spark, f"{output}/verdict=quarantined", schema)
 
 
-def quarantine_daily_bars(records: DataFrame, calendar: DataFrame, clean: str, quarantine: str) -> None:
+def quarantine_daily_bars(records: DataFrame, calendar: DataFrame, output: str) -> None:
     """Store the records that break no rule once each, and the others with their array of ``broken_rules``."""
-    is_clean = F.size("broken_rules") == 0
-    with cached(with_broken_rules(records, calendar)) as checked:
-        checked.where(is_clean).drop("broken_rules").write.parquet(clean, mode="overwrite")
-        checked.where(~is_clean).hint("rebalance").write.parquet(quarantine, mode="overwrite")
+    _write_by_verdict(with_broken_rules(records, calendar), F.col("broken_rules").isNotNull(), output)
+
+
+def read_accepted_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The clean records."""
+    return read_parquet_or_nothing(spark, f"{output}/verdict=accepted", TABLE_SCHEMAS["daily_bars"])
+
+
+def read_quarantined_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The rejected records with their ``broken_rules``."""
+    schema = f"{TABLE_SCHEMAS['daily_bars']}, broken_rules array<string>"
+    return read_parquet_or_nothing(spark, f"{output}/verdict=quarantined", schema)
+
+
+def _write_by_verdict(rows: DataFrame, is_rejected: Column, output: str) -> None:
+    judged = rows.withColumn("verdict", F.when(is_rejected, "quarantined").otherwise("accepted"))
+    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(output)

@@ -6,10 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.numbers import truncated
 from candlemill.functions.times import clock_text, day_text, floor_minutes, is_clock_time, minutes
 from candlemill.operators.versions import TRADE_ORDER, having_key, latest_versions, minute_bars, trades
-from candlemill.schemas import CANDLE_COLUMNS, DAILY_KEY
+from candlemill.schemas import BAR_VALUE_COLUMNS, CANDLE_COLUMNS, DAILY_KEY
 
 
 def candle_of_trades() -> list[Column]:
@@ -108,19 +107,30 @@ def fill_minute_gaps(polls: DataFrame) -> DataFrame:
     )
 
 
-def daily_series_from_messages(parsed_messages: DataFrame) -> DataFrame:
-    """One bar per ticker and day: its latest daily message, or else the roll-up of its latest minute messages."""
+def one_bar_per_day(records: DataFrame, version: str) -> DataFrame:
+    """Reduce a mix of daily and minute records to one bar per ticker and day, with its ``origin`` and ``minutes``.
+
+    A record without ``time_text`` is a daily bar, and the latest of those counts. A day that has none is rolled up
+    from the latest version of each of its minutes, and has no dividends or splits.
+    """
     time_text, clock = F.col("time_text"), F.col("clock")
-    usable = having_key(parsed_messages, DAILY_KEY).where(time_text.isNull() | is_clock_time(time_text))
-    typed = usable.withColumns({"clock": F.translate(time_text, ":", "").try_cast("int"), "volume": truncated(F.col("volume"))})
-    bars = latest_versions(typed.select(*DAILY_KEY, "clock", "message_id", *CANDLE_COLUMNS), [*DAILY_KEY, "clock"], ["message_id"])
+    usable = having_key(records, DAILY_KEY).where(time_text.isNull() | is_clock_time(time_text))
+    timed = usable.withColumn("clock", F.replace(time_text, F.lit(":")).try_cast("int"))
+    key = [*DAILY_KEY, "clock"]
+    bars = latest_versions(timed.select(*key, version, *BAR_VALUE_COLUMNS), key, [version])
 
+    is_daily, has_daily = clock.isNull(), F.col("has_daily")
     days = bars.groupBy(*DAILY_KEY).agg(
-        F.bool_or(clock.isNull()).alias("has_daily"),
+        F.bool_or(is_daily).alias("has_daily"),
         F.count(clock).alias("minutes"),
-        F.struct(*(F.max(F.when(clock.isNull(), F.col(name))).alias(name) for name in CANDLE_COLUMNS)).alias("daily"),
-        F.struct(*candle_of_bars(clock)).alias("rolled_up"),
+        F.struct(*(F.max(F.when(is_daily, F.col(name))).alias(name) for name in BAR_VALUE_COLUMNS)).alias("daily"),
+        *candle_of_bars(clock),
+    )
+    return days.select(
+        *DAILY_KEY,
+        F.when(has_daily, "daily").otherwise("minutes").alias("origin"),
+        "minutes",
+        *(F.when(has_daily, F.col("daily")[name]).otherwise(F.col(name)).alias(name) for name in CANDLE_COLUMNS),
+        "daily.dividends",
+        "daily.stock_splits",
     )
-    has_daily = F.col("has_daily")
-    chosen = days.withColumn("candle", F.when(has_daily, F.col("daily")).otherwise(F.col("rolled_up")))
-    return chosen.select(*DAILY_KEY, F.when(has_daily, "daily").otherwise("minutes").alias("origin"), "minutes", "candle.*")

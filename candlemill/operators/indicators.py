@@ -9,7 +9,6 @@ chain of them costs one shuffle and one sort.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.times import day_text
 from candlemill.operators.slices import Slices
 from candlemill.operators.versions import having_key, minute_bars
 from candlemill.schemas import MINUTE_KEY
@@ -132,33 +131,3 @@ def intraday_indicators(polls: DataFrame, rows_per_slice: int | None = None) ->
     slices = Slices.measure(having_key(polls, MINUTE_KEY), ["ticker"], ["bar_start"], rows_per_slice)
     bars = minute_bars(polls).select(*MINUTE_KEY, "close_price")
     return slices.looking_back(bars, LOOKBACK_BARS, with_indicators).select(*bars.columns, *INDICATOR_COLUMNS)
-
-
-def to_documents(bars_with_indicators: DataFrame) -> DataFrame:
-    """Index documents, each identified by ``ticker_date``: the ticker, an underscore and the day."""
-    day = day_text(F.col("bar_date"))
-    return bars_with_indicators.select(
-        F.concat("ticker", F.lit("_"), day).alias("ticker_date"),
-        "ticker",
-        day.alias("date"),
-        *(F.col(f"{price}_price").alias(price) for price in ("open", "high", "low", "close")),
-        "volume",
-        "dividends",
-        "stock_splits",
-        *INDICATOR_COLUMNS,
-    )
-
-
-def affected_documents(bars: DataFrame, is_new: Column) -> DataFrame:
-    """The documents of the new bars, and of the bars that have a new one in their window.
-
-    Only tickers with a new bar are shuffled, and indicators are computed only within reach of one.
-    """
-    histories = bars.join(bars.where(is_new).select("ticker").distinct(), "ticker", "left_semi")
-    series = daily_series()
-
-    def any_new(before: int, after: int) -> Column:
-        return F.max(is_new).over(series.rowsBetween(-before, after))
-
-    flags = {"affected": any_new(LOOKBACK_BARS, 0), "needed": any_new(LOOKBACK_BARS, LOOKBACK_BARS)}
-    return to_documents(with_indicators(histories.withColumns(flags).where("needed")).where("affected"))

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.json_records import RecordFormat, only, to_record, with_object_fields
+from candlemill.functions.json_records import RecordFormat, json_string, only, to_record, with_object_fields
 from candlemill.functions.times import clock_text, day_folder, day_text, is_clock_time, parse_command_day, parse_day
 from candlemill.operators.versions import having_key, with_finite_numbers
 from candlemill.schemas import CANDLE_COLUMNS, COMMAND_RECORD, DAILY_RECORD, MINUTE_KEY, MINUTE_RECORD, TOPIC_RECORD
@@ -21,11 +21,22 @@ def parse_bar_messages(messages: DataFrame, columns: Sequence[str] = tuple(TOPIC
 
     No message is dropped or raises an error. Naming fewer ``columns`` makes parsing cheaper. Works on streams too.
     """
-    parsed = with_object_fields(messages, F.col("payload"), only(TOPIC_RECORD, "date_text", *columns))
+    parsed = with_object_fields(messages, payload_text(), only(TOPIC_RECORD, "date_text", *columns))
     return parsed.withColumn("bar_date", parse_day(F.col("date_text")))
 
 
+def likely_day() -> Column:
+    """A guess at a bar message's day that needs no parsing. It is fit to place rows by, but not to rely on."""
+    return F.substring_index(F.substring_index(F.col("payload").cast("string"), '"Date"', -1), '"', 2)
+
+
+def payload_text() -> Column:
+    """The payload as text, or null if it isn't UTF-8."""
+    return F.try_validate_utf8(F.col("payload").cast("string"))
+
+
 def payload_bytes() -> Column:
+    """The length of the payload; 0 for null."""
     return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
 
 
@@ -43,13 +54,12 @@ def rejection_reason() -> Column:
 
 def judge_bar_messages(messages: DataFrame) -> DataFrame:
     """Parsed bar messages with their ``reason`` for rejection, which is null for the good ones."""
-    parsed = with_object_fields(messages, F.col("payload"), {**TOPIC_RECORD, "time_text": ("Time", "variant")})
-    time_type = F.schema_of_variant("time_text")
+    parsed = with_object_fields(messages, payload_text(), {**TOPIC_RECORD, "time_text": ("Time", "variant")})
     checked = parsed.withColumns(
         {
             "bar_date": parse_day(F.col("date_text")),
-            "time_text": F.when(time_type == "STRING", F.col("time_text").cast("string")),
-            "mistyped_time": ~time_type.isin("STRING", "VOID"),
+            "time_text": json_string(F.col("time_text")),
+            "mistyped_time": ~F.schema_of_variant("time_text").isin("STRING", "VOID"),
         }
     )
     return checked.withColumn("reason", rejection_reason()).drop("mistyped_time")
@@ -57,7 +67,7 @@ def judge_bar_messages(messages: DataFrame) -> DataFrame:
 
 def parse_commands(messages: DataFrame) -> DataFrame:
     """Add each command's fields, its ``merge_date`` and ``folder``, and a ``status`` that is ``ok`` or says why not."""
-    parsed = with_object_fields(messages, F.col("payload"), COMMAND_RECORD)
+    parsed = with_object_fields(messages, payload_text(), COMMAND_RECORD)
     dated = parsed.withColumn("merge_date", parse_command_day(F.col("date_text")))
     status = (
         F.when(~F.col("readable"), "unreadable")
@@ -74,6 +84,29 @@ def last_merge_commands(messages: DataFrame) -> DataFrame:
     return valid.groupBy(F.col("merge_date").alias("bar_date")).agg(F.max("sent_at").alias("last_command_at"))
 
 
+def audit_partitions(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its messages and bytes, and how many offsets are missing or repeated.
+
+    Offsets are marked in bitmaps of 32,768 each, so a task ships a few bitmaps instead of its offsets.
+    """
+    offset = F.col("topic_offset")
+    stretches = messages.groupBy("topic_partition", F.bitmap_bucket_number(offset)).agg(
+        F.count("*").alias("messages"),
+        F.sum(payload_bytes()).alias("payload_bytes"),
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(offset))).alias("offsets"),
+    )
+    return stretches.groupBy("topic_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        (F.max("last_offset") - F.min("first_offset") + 1 - F.sum("offsets")).alias("missing_offsets"),
+        (F.sum("messages") - F.sum("offsets")).alias("repeated_offsets"),
+    )
+
+
 def history_messages(records: DataFrame) -> DataFrame:
     """One message per history record, good or bad. Headers tell its file and its position there."""
     return _messages(records, DAILY_RECORD, key=["ticker", "date_text"], headers=["file_id", "position"])

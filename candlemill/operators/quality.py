@@ -3,12 +3,11 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import is_positive
 from candlemill.operators.candles import days_from_minutes
-from candlemill.operators.indicators import daily_series
 from candlemill.operators.versions import having_key
 from candlemill.schemas import DAILY_KEY, PRICE_COLUMNS
 
@@ -34,48 +33,32 @@ def _rules() -> dict[str, Column]:
 
 
 def with_broken_rules(records: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each fetched record once, superseded or not, with the array ``broken_rules``; it is empty for a clean one."""
-    broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in _rules().items())))
+    """Each fetched record once, superseded or not, with the array ``broken_rules``; it is null for a clean one."""
+    names = F.concat_ws(",", *(F.when(condition, name) for name, condition in _rules().items()))
     dated = records.distinct().join(_sessions(calendar), "bar_date", "left")
-    return dated.select(*records.columns, broken.alias("broken_rules"))
+    return dated.select(*records.columns, F.split(F.nullif(names, F.lit("")), ",").alias("broken_rules"))
 
 
 def missing_sessions(records: DataFrame, calendar: DataFrame) -> DataFrame:
     """The runs of trading sessions that are absent between each ticker's first and last record.
 
-    Every day is placed among the sessions once. A gap then shows as a jump between two neighbouring records, so
-    tickers are never multiplied by the calendar.
+    A ticker's days and the list of sessions are both bounded by the calendar, so they are compared as arrays, and
+    only the missing sessions become rows again.
     """
-    present = having_key(records, DAILY_KEY).select(*DAILY_KEY).distinct()
-    placed = present.join(_session_positions(present.select("bar_date"), calendar), "bar_date")
-
-    series = daily_series()
-    at_either_end = F.lag("bar_date").over(series).isNull() | F.lead("bar_date").over(series).isNull()
-    anchors = placed.withColumn("is_anchor", F.col("is_session") | at_either_end).where("is_anchor")
-    gaps = anchors.select(
-        "ticker",
-        F.lag("next_session").over(series).alias("gap_start"),
-        F.col("previous_session").alias("gap_end"),
-        (F.col("sessions_before") - F.lag("sessions_through").over(series)).alias("missing_sessions"),
-    )
-    return gaps.where(F.col("missing_sessions") > 0)
-
-
-def _session_positions(days: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Where each day stands among the sessions. The windows see one row per calendar day, whatever the data's size."""
-    all_days = days.withColumn("is_session", F.lit(False)).unionByName(_sessions(calendar))
-    distinct_days = all_days.groupBy("bar_date").agg(F.max("is_session").alias("is_session"))
-    session = F.when(F.col("is_session"), F.col("bar_date"))
-    earlier = Window.orderBy("bar_date").rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.orderBy(F.desc("bar_date")).rowsBetween(Window.unboundedPreceding, -1)
-    placed = distinct_days.withColumns(
-        {
-            "sessions_before": F.count(session).over(earlier),
-            "previous_session": F.max(session).over(earlier),
-            "next_session": F.min(session).over(later),
-        }
+    sessions = _sessions(calendar).agg(F.sort_array(F.collect_set("bar_date"))).scalar()
+    histories = having_key(records, DAILY_KEY).groupBy("ticker").agg(F.collect_set("bar_date").alias("days"))
+    absent_days = F.array_except(F.sequence(F.array_min("days"), F.array_max("days")), "days")
+    absent_sessions = F.sort_array(F.array_intersect(absent_days, sessions))
+    missing = histories.select("ticker", F.posexplode(absent_sessions).alias("rank", "session"))
+
+    # Along a run, a session's number in the calendar and its rank among the missing ones rise in step.
+    runs = missing.withColumn("run", F.array_position(sessions, F.col("session")) - F.col("rank"))
+    gaps = runs.groupBy("ticker", "run").agg(
+        F.min("session").alias("gap_start"),
+        F.max("session").alias("gap_end"),
+        F.count("*").alias("missing_sessions"),
     )
-    return placed.withColumn("sessions_through", F.col("sessions_before") + F.col("is_session").cast("int"))
+    return gaps.drop("run")
 
 
 def reconcile_feeds(minute_bars: DataFrame, daily_bars: DataFrame, tolerance_pct: float = 0.1) -> DataFrame:

@@ -119,7 +119,7 @@ def volume_spikes(bars: DataFrame, length: int = 20, factor: float = 3.0) -> Dat
     volume, usual = F.col("volume"), F.col("usual_volume")
     earlier = F.array(*(F.lag(volume, back).over(daily_series()) for back in range(length, 0, -1)))
     judged = bars.where(volume >= 0).withColumn("earlier", earlier).where(F.col("earlier")[0].isNotNull())
-    ranked = F.sort_array("earlier")
-    median = (ranked[(length - 1) // 2].cast("double") + ranked[length // 2]) / 2
-    spikes = judged.withColumn("usual_volume", median).where((usual > 0) & (volume > factor * usual))
+    middle = F.slice(F.sort_array("earlier"), (length + 1) // 2, 2 - length % 2)
+    median = F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / (2 - length % 2)
+    spikes = judged.withColumn("usual_volume", median).where((volume > factor * usual) & (usual > 0))
     return spikes.select(*DAILY_KEY, volume, usual, (volume / usual).alias("volume_ratio"))

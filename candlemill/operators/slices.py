@@ -48,10 +48,10 @@ class Slices:
             return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, size)
-        sample = rows.select(*keys, F.struct(*order).alias("position")).sample(step / size, seed=0)
-        sampled = sample.groupBy(*keys).agg(F.sort_array(F.collect_set("position")).alias("positions"))
+        sample = rows.sample(step / size, seed=0).groupBy(_series_id(keys))
+        sampled = sample.agg(F.sort_array(F.collect_set(F.struct(*order))).alias("positions"))
         cuts = sampled.where(F.size("positions") > step).select(
-            *keys, F.filter("positions", lambda _, rank: (rank > 0) & (rank % step == 0)).alias("cut_points")
+            "series_id", F.filter("positions", lambda _, rank: (rank > 0) & (rank % step == 0)).alias("cut_points")
         )
         fixed = cuts.toArrow()
         if not fixed.num_rows:
@@ -63,14 +63,14 @@ class Slices:
         """Add each row's ``slice``, from 0 in its series, and the series' ``last_slice``."""
         if self.cuts is None:
             return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0)})
-        rows = rows.join(F.broadcast(self.cuts), self.keys, "left")
+        rows = rows.select("*", _series_id(self.keys)).join(F.broadcast(self.cuts), "series_id", "left")
         rows = rows.withColumns({"slice": F.lit(0), "last_slice": F.coalesce(F.array_size("cut_points"), F.lit(0))})
         # A binary search, unrolled: the slice number is how many cut points lie at or before the row.
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col("slice") + 2**bit
             passed = F.get("cut_points", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
-        return rows.drop("cut_points")
+        return rows.drop("series_id", "cut_points")
 
     def running(self, rows: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
         """Add running aggregates over each whole series."""
@@ -79,7 +79,8 @@ class Slices:
 
         sliced, slice_key = self.numbered(rows), [*self.keys, "slice"]
         carried = self._carried_totals(sliced.where(F.col("last_slice") > 0), totals)
-        joined = self._running_within(sliced, slice_key, totals).join(F.broadcast(carried), slice_key, "left")
+        same_slice = [F.col(name).eqNullSafe(F.col(f"carried_{name}")) for name in slice_key]
+        joined = self._running_within(sliced, slice_key, totals).join(F.broadcast(carried), same_slice, "left")
         merged = (total.merge(F.col(f"carried_{name}"), F.col(name)).alias(name) for name, total in totals.items())
         return joined.select(*rows.columns, *merged)
 
@@ -126,7 +127,12 @@ class Slices:
             return totals[name].over(F.lag(name).over(in_order), so_far).alias(f"carried_{name}")
 
         per_slice = self._running_within(sliced, slice_key, totals).groupBy(*slice_key).agg(*map(at_far_end, totals))
-        return per_slice.select(*slice_key, *map(before, totals))
+        return per_slice.select(*(F.col(name).alias(f"carried_{name}") for name in slice_key), *map(before, totals))
+
+
+def _series_id(keys: Sequence[str]) -> Column:
+    """Any cuts are right for any series, so it does no harm if two series share an id."""
+    return F.xxhash64(*keys).alias("series_id")
 
 
 def _directed(partition: Sequence[str], order: Sequence[str], total: Running) -> WindowSpec:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.running import RunningSum
+from candlemill.operators.indicators import trend_label
 from candlemill.operators.slices import Slices
 from candlemill.workspace import checkpointed
 
@@ -47,7 +48,7 @@ def ticker_summaries(bars_with_indicators: DataFrame) -> DataFrame:
         newest("bb_middle").alias("bollinger_middle"),
         newest("bb_upper").alias("bollinger_upper"),
         newest("bb_lower").alias("bollinger_lower"),
-        newest("trend").alias("trend"),
+        trend_label(newest("sma_5"), newest("sma_20")).alias("trend"),
         newest("momentum").alias("momentum"),
     )
 

@@ -55,10 +55,10 @@ def minute_bars(polls: DataFrame) -> DataFrame:
     return with_finite_numbers(latest_versions(having_key(polls, MINUTE_KEY), MINUTE_KEY, ["record_id"]))
 
 
-def valid_ticks(ticks: DataFrame) -> DataFrame:
+def valid_ticks(ticks: DataFrame, *more_columns: str) -> DataFrame:
     """The ticks with a ticker, a time, a positive price and a positive size. Redelivered ones are still there."""
     real = is_positive(F.col("price")) & (F.col("shares") > 0)
-    return having_key(ticks, ["ticker", "traded_at"]).where(real).select(*TRADE_COLUMNS)
+    return having_key(ticks, ["ticker", "traded_at"]).where(real).select(*TRADE_COLUMNS, *more_columns)
 
 
 def trades(ticks: DataFrame) -> DataFrame:

@@ -83,6 +83,15 @@ _RECORD_FIELDS = f"""
          THEN TRY_CAST(date_text AS DATE) END AS bar_date,
     regexp_full_match(time_text, '([01][0-9]|2[0-3]):[0-5][0-9]') AS has_clock_time"""
 
+REPORT = """
+SELECT ticker, avg(close_price) OVER history AS average_close_price,
+       max(high_price) OVER history AS highest_price, min(low_price) OVER history AS lowest_price,
+       avg(trunc(volume)) OVER history AS average_trade_volume,
+       CAST(sum(trunc(volume)) OVER history AS DOUBLE) AS total_trade_volume,
+       rsi, bb_middle AS bollinger_middle, bb_upper AS bollinger_upper, bb_lower AS bollinger_lower, trend, momentum
+FROM indicators WINDOW history AS (PARTITION BY ticker)
+QUALIFY bar_date = max(bar_date) OVER history"""
+
 FETCHES = f"""
 fetches AS (
     SELECT DISTINCT record_id, ticker, bar_date, {_FINITE_PRICES}, volume,

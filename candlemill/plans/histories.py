@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs import analysis
 from candlemill.jobs.export import export_histories
-from candlemill.operators.records import describe_history_files, history_records, parse_history_files
+from candlemill.operators import records
 from candlemill.plans.defaults import FEATURED_TICKER, HISTORY_END, HISTORY_START
 from candlemill.schemas import DAILY_RECORD
 from candlemill.sources.history_files import read_history_files
@@ -16,7 +16,14 @@ from candlemill.workspace import new_run_folder
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each history file is readable and what it holds, to find the downloads that need repeating."""
-    return describe_history_files(on_every_core(read_history_files(spark, table_path(data_dir, "history_files"))))
+    files = read_history_files(spark, table_path(data_dir, "history_files"))
+    return records.describe_history_files(on_every_core(files))
+
+
+def history_close_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which downloads disagree about the close, which explains why a rerun changed a report."""
+    files = read_history_files(spark, table_path(data_dir, "history_files"))
+    return records.conflicting_closes(on_every_core(files))
 
 
 def stock_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +53,5 @@ def export_daily_history(
     folder = new_run_folder(spark, "export")
     export_histories(read_table(spark, data_dir, "daily_bars"), folder, start, end)
     whole_volumes = {**DAILY_RECORD, "volume": ("Volume", "bigint")}
-    files = parse_history_files(read_history_files(spark, folder), whole_volumes)
-    return history_records(files, whole_volumes).select(*whole_volumes)
+    files = records.parse_history_files(read_history_files(spark, folder), whole_volumes)
+    return records.history_records(files, whole_volumes).select(*whole_volumes)

@@ -1,6 +1,6 @@
 """DuckDB definitions of the queries in :mod:`candlemill.plans.histories`."""
 
-from candlemill.plans.common_sql import BARS, HISTORY_RECORDS, PRICES, indicators, last_versions, whole
+from candlemill.plans.common_sql import BARS, HISTORY_RECORDS, PRICES, REPORT, indicators, last_versions, whole
 from candlemill.plans.defaults import FEATURED_TICKER, HISTORY_END, HISTORY_START
 
 
@@ -9,14 +9,6 @@ def _analysed(condition: str = "true") -> str:
     return f"WITH {HISTORY_RECORDS}, {bars}, {indicators('history_bars')}"
 
 
-_REPORT = """
-SELECT ticker, avg(close_price) OVER history AS average_close_price,
-       max(high_price) OVER history AS highest_price, min(low_price) OVER history AS lowest_price,
-       avg(trunc(volume)) OVER history AS average_trade_volume, sum(trunc(volume)) OVER history AS total_trade_volume,
-       rsi, bb_middle AS bollinger_middle, bb_upper AS bollinger_upper, bb_lower AS bollinger_lower, trend, momentum
-FROM indicators WINDOW history AS (PARTITION BY ticker)
-QUALIFY bar_date = max(bar_date) OVER history"""
-
 _FEATURED_FILES = f"SELECT file_id FROM history_files WHERE file_name = '{FEATURED_TICKER}_stock_data.json'"
 
 SCAN_JSON_ARRAY = f"""
@@ -31,9 +23,17 @@ SELECT file_id, file_name, content IS NOT NULL AS readable, coalesce(records, 0)
        coalesce(null_closes, 0) AS null_closes, total_volume
 FROM file_arrays LEFT JOIN counted USING (file_id) LEFT JOIN usable USING (file_id)"""
 
-STOCK_ANALYSIS_JOB = _analysed() + _REPORT
+HISTORY_CLOSE_CONFLICTS = f"""
+WITH {HISTORY_RECORDS}
+SELECT ticker, bar_date, count(*) AS records, max(file_id) AS file_id,
+       last(close_price ORDER BY file_id, position) AS close_price,
+       min(close_price) AS lowest_close, max(close_price) AS highest_close
+FROM history_records WHERE ticker IS NOT NULL AND bar_date IS NOT NULL
+GROUP BY ticker, bar_date HAVING count(DISTINCT close_price) > 1"""
+
+STOCK_ANALYSIS_JOB = _analysed() + REPORT
 
-TICKER_ANALYSIS_ENTRY = _analysed(f"file_id IN ({_FEATURED_FILES})") + _REPORT
+TICKER_ANALYSIS_ENTRY = _analysed(f"file_id IN ({_FEATURED_FILES})") + REPORT
 
 INDICATOR_TABLE_JOB = f"""{_analysed()}
 SELECT ticker, bar_date, prev_close, daily_return, bb_middle, bb_std, bb_upper, bb_lower, price_change, gain, loss,

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.bar_table import bar_table
 from candlemill.jobs.compaction import restore_archive
-from candlemill.jobs.flow import index_histories
-from candlemill.jobs.index import build_index, documents_of_load, refresh_index
+from candlemill.jobs.flow import index_histories, index_polls
+from candlemill.jobs.index import build_index, refresh_index
 from candlemill.operators.indicators import INDICATOR_COLUMNS
 from candlemill.plans.defaults import CUTOFF_DAY, FIRST_MERGE_DAY, LAST_MERGE_DAY
 from candlemill.plans.inputs import split_at
 from candlemill.sources.search_index import DOCUMENT_ID, index_table
-from candlemill.sources.tables import read_table, table_path
-from candlemill.sources.topics import FileTopic
+from candlemill.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from candlemill.sources.topics import FileTopic, read_file_stream
 from candlemill.streaming.bar_topic import LiveIndex
 from candlemill.streaming.consumer import Consumer
 from candlemill.streaming.replay import replay
@@ -35,19 +35,27 @@ def history_to_index_flow(
 ) -> DataFrame:
     """Take the history files through topics, lake and compaction into an index of the commanded days."""
     root = new_run_folder(spark, "flow")
-    consumer = Consumer.under(root, FileTopic(f"{root}/bar_topic"), FileTopic(f"{root}/command_topic"))
-    index_histories(spark, table_path(data_dir, "history_files"), consumer, f"{root}/index", first_day, last_day)
+    source = table_path(data_dir, "history_files")
+    index_histories(spark, source, _consumer_with_topics(root), f"{root}/index", first_day, last_day)
     return index_table(spark, f"{root}/index").read().select(*_CHART_COLUMNS)
 
 
+def minute_feed_to_index_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the minute polls through topic, lake and compaction into an index of the days that they add up to."""
+    root = new_run_folder(spark, "flow")
+    polls = read_file_stream(spark, table_path(data_dir, "minute_polls"), TABLE_SCHEMAS["minute_polls"])
+    index_polls(polls, _consumer_with_topics(root), f"{root}/index")
+    return index_table(spark, f"{root}/index").read().drop("dividends", "stock_splits")
+
+
 def index_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY) -> DataFrame:
     """Build an index from the fetches before ``cutoff``, refresh it with the rest, and return what was rewritten."""
     folder = new_run_folder(spark, "index")
     bars, index = bar_table(spark, f"{folder}/bars"), index_table(spark, f"{folder}/index")
     earlier, later = split_at(read_table(spark, data_dir, "daily_bars"), "fetched_at", cutoff)
     refresh_index(earlier, 1, bars, index)
-    refresh_index(later, 2, bars, index)
-    return index.read().join(documents_of_load(bars, 2), DOCUMENT_ID, "left_semi").select(*_CHART_COLUMNS)
+    rewritten = refresh_index(later, 2, bars, index)
+    return index.read().join(rewritten, DOCUMENT_ID, "left_semi").select(*_CHART_COLUMNS)
 
 
 def stream_indicator_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +63,7 @@ def stream_indicator_index(spark: SparkSession, data_dir: str) -> DataFrame:
     view = LiveIndex(spark, new_run_folder(spark, "live-index"))
     replay(read_table(spark, data_dir, "bar_messages"), "sent_at", f"{view.folder}/inbox", view.start)
     return view.read().select(*_CHART_COLUMNS)
+
+
+def _consumer_with_topics(root: str) -> Consumer:
+    return Consumer.under(root, FileTopic(f"{root}/bar_topic"), FileTopic(f"{root}/command_topic"))

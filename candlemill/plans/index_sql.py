@@ -6,6 +6,8 @@ from candlemill.plans.common_sql import (
     HISTORY_RECORDS,
     INDICATOR_COLUMNS,
     MESSAGES,
+    POLLS,
+    candle,
     indicators,
     last_versions,
     whole,
@@ -28,6 +30,17 @@ WITH {HISTORY_RECORDS},
 {indicators("compacted")}
 {_DOCUMENTS}"""
 
+MINUTE_FEED_TO_INDEX_FLOW = f"""
+WITH {POLLS},
+sent_last AS (
+    SELECT * FROM polls
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY ticker, date_trunc('minute', bar_start))),
+days AS (SELECT ticker, CAST(bar_start AS DATE) AS bar_date, {candle("bar_start")} FROM sent_last GROUP BY 1, 2),
+{indicators("days")}
+SELECT {_DOCUMENT_ID}, ticker, strftime(bar_date, '%Y-%m-%d') AS date, open_price AS open, high_price AS high,
+       low_price AS low, close_price AS close, volume, {INDICATOR_COLUMNS}
+FROM indicators"""
+
 INDEX_INCREMENTAL_REFRESH = f"""
 WITH {BARS}, {indicators("bars")}
 {_DOCUMENTS}

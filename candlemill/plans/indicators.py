@@ -45,6 +45,17 @@ def momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.with_momentum(read_daily_bars(spark, data_dir)).select(*DAILY_KEY, "close_price", "momentum")
 
 
+def indicators_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's return, bands, RSI, trend and momentum together, for the price of one sort."""
+    bars = indicators.with_indicators(read_daily_bars(spark, data_dir))
+    return bars.select(*DAILY_KEY, "close_price", "daily_return", *indicators.INDICATOR_COLUMNS)
+
+
+def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis job's report for every ticker, straight from the fetched bars instead of from history files."""
+    return statistics.ticker_summaries(indicators.with_indicators(read_daily_bars(spark, data_dir)))
+
+
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's current technical picture: the indicators of its newest bar."""
     return indicators.latest_indicators(read_daily_bars(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB definitions of the queries in :mod:`candlemill.plans.indicators`."""
 
-from candlemill.plans.common_sql import BARS, INDICATOR_COLUMNS, PRICED, RETURNS, candle, indicators
+from candlemill.plans.common_sql import BARS, INDICATOR_COLUMNS, PRICED, REPORT, RETURNS, candle, indicators
 
 _WITH_INDICATORS = f"WITH {BARS}, {indicators('bars')}"
 _SPLIT_RATIO = "CASE WHEN stock_splits > 0 THEN stock_splits ELSE 1 END"
@@ -22,6 +22,11 @@ MOVING_AVERAGE_TREND = f"{_WITH_INDICATORS} SELECT ticker, bar_date, sma_5, sma_
 
 MOMENTUM = f"{_WITH_INDICATORS} SELECT ticker, bar_date, close_price, momentum FROM indicators"
 
+INDICATORS_ALL = f"""{_WITH_INDICATORS}
+SELECT ticker, bar_date, close_price, daily_return, {INDICATOR_COLUMNS} FROM indicators"""
+
+SUMMARY_REPORT = _WITH_INDICATORS + REPORT
+
 LATEST_INDICATORS = f"""{_WITH_INDICATORS}
 SELECT ticker, bar_date, close_price, {INDICATOR_COLUMNS} FROM indicators
 QUALIFY bar_date = max(bar_date) OVER (PARTITION BY ticker)"""

@@ -64,6 +64,11 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.chart_points(read_table(spark, data_dir, "trade_ticks"))
 
 
+def trade_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's trades arrived, which tells for how long a published candle can still change."""
+    return trades.arrival_delays(read_table(spark, data_dir, "trade_ticks"))
+
+
 def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many tickers and minute bars lie behind the re-sent feed, by day, by month and overall."""
     return sketches.distinct_bar_estimates(read_table(spark, data_dir, "minute_polls"))

@@ -29,6 +29,12 @@ SELECT CAST(bar_date AS VARCHAR) AS date_text, 'merge' AS command,
        count(message_id) AS waiting_bars
 FROM calendar LEFT JOIN parsed USING (bar_date) GROUP BY bar_date"""
 
+PARSE_BAR_MESSAGES = f"""
+WITH {MESSAGES}
+SELECT message_id, record IS NOT NULL AS readable, ticker, bar_date, time_text, {PRICES}, volume, dividends,
+       stock_splits, current_price
+FROM parsed"""
+
 PARSE_COMMANDS = f"""
 WITH {COMMANDS}
 SELECT message_id, command, date_text, merge_date, strftime(merge_date, '%Y/%m/%d') AS folder, status
@@ -59,3 +65,13 @@ chosen AS (
     FROM latest WINDOW one_day AS (PARTITION BY ticker, bar_date)
     QUALIFY origin = 'minutes' OR time_text IS NULL)
 SELECT ticker, bar_date, origin, minutes, {candle("time_text")} FROM chosen GROUP BY 1, 2, 3, 4"""
+
+TOPIC_PARTITION_AUDIT = """
+WITH both_topics AS (
+    SELECT 'bar_messages' AS topic, * FROM bar_messages UNION ALL SELECT 'command_messages', * FROM command_messages)
+SELECT topic, topic_partition, count(*) AS messages,
+       CAST(coalesce(sum(octet_length(payload)), 0) AS BIGINT) AS payload_bytes,
+       min(topic_offset) AS first_offset, max(topic_offset) AS last_offset,
+       last_offset - first_offset + 1 - count(DISTINCT topic_offset) AS missing_offsets,
+       count(*) - count(DISTINCT topic_offset) AS repeated_offsets
+FROM both_topics GROUP BY topic, topic_partition"""

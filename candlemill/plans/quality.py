@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.jobs.bar_table import bar_table, load_fetches, with_outcome
-from candlemill.jobs.quarantine import quarantine_daily_bars
+from candlemill.jobs.quarantine import quarantine_daily_bars, read_quarantined_bars
 from candlemill.operators import pages, quality
 from candlemill.operators.revisions import revision_history
 from candlemill.plans.defaults import CUTOFF_DAY
@@ -18,10 +18,10 @@ from candlemill.workspace import new_run_folder
 
 def validate_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the fetched bars into a clean table and a quarantine, and return each broken rule of each record."""
-    folder = new_run_folder(spark, "bar-gate")
+    output = new_run_folder(spark, "bar-gate")
     records, calendar = read_table(spark, data_dir, "daily_bars"), read_table(spark, data_dir, "trading_calendar")
-    quarantine_daily_bars(records, calendar, f"{folder}/clean", f"{folder}/quarantine")
-    quarantined = spark.read.parquet(f"{folder}/quarantine")
+    quarantine_daily_bars(records, calendar, output)
+    quarantined = read_quarantined_bars(spark, output)
     return quarantined.select("record_id", F.explode("broken_rules").alias("rule_name"), *DAILY_KEY)
 
 

@@ -4,6 +4,7 @@ PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 CANDLE_COLUMNS = (*PRICE_COLUMNS, "volume")
 BAR_VALUE_COLUMNS = (*CANDLE_COLUMNS, "dividends", "stock_splits")
 CANDLE_SCHEMA = "open_price double, high_price double, low_price double, close_price double, volume bigint"
+BAR_VALUE_SCHEMA = f"{CANDLE_SCHEMA}, dividends double, stock_splits double"
 
 DAILY_KEY = ("ticker", "bar_date")
 MINUTE_KEY = ("ticker", "bar_start")

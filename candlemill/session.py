@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a following aggregation another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows and JSON cost far more per byte than most work, so small shuffles should keep their tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.checkpoint.compress": "true",
     # Every micro-batch plans the same steps again; these two let it find their generated code in the cache.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import RecordFormat, with_object_fields
@@ -19,6 +19,9 @@ LINES_PER_FILE = 5_000_000
 
 _RENAME_THREADS = 16
 
+# A large prime, which starts the days that follow each other at different and distant tasks.
+_DAY_STRIDE = 2_654_435_761
+
 
 def read_day_lines(spark: SparkSession, store: str) -> DataFrame:
     """Every line of the store that isn't blank, as ``folder`` and ``line_text``."""
@@ -45,40 +48,39 @@ def write_day_lines(lines: DataFrame, store: str, lines_per_file: int = LINES_PE
     lines_per_day = dict(lines.groupBy("bar_date").count().collect())
     if not lines_per_day:
         return {}
-    spark = lines.sparkSession
-    files_per_day = {day: math.ceil(count / lines_per_file) for day, count in lines_per_day.items()}
-    full_files = math.ceil(sum(lines_per_day.values()) / lines_per_file)
-    tasks = max(spark.sparkContext.defaultParallelism, 4 * full_files)
-    file_number = F.pmod(F.xxhash64("sequence"), _file_count(files_per_day))
-    ordered = lines.repartition(tasks, "bar_date", file_number).sortWithinPartitions("bar_date", "sequence")
+    ordered = _one_task_per_file(lines, lines_per_day, lines_per_file).sortWithinPartitions("bar_date", "sequence")
 
-    files = FileSystem(spark, store)
+    files = FileSystem(lines.sparkSession, store)
     with files.staging_folder(store) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
         ordered.select("bar_date", "line_text").write.mode("append").partitionBy("bar_date").text(staging)
 
         def publish(partition: str) -> None:
             folder = partition.removeprefix("bar_date=").replace("-", "/")
-            _replace_day(files, f"{staging}/{partition}", f"{store}/{folder}")
+            _publish_day(files, f"{staging}/{partition}", f"{store}/{folder}")
 
         list(pool.map(publish, files.names_in(staging)))
     return lines_per_day
 
 
-def _file_count(files_per_day: Mapping[date, int]) -> Column:
-    """How many files the row's day is cut into."""
-    large_days = ",".join(f"{day.isoformat()}:{count}" for day, count in files_per_day.items() if count > 1)
-    return F.coalesce(F.str_to_map(F.lit(large_days))[day_text(F.col("bar_date"))].cast("int"), F.lit(1))
+def _one_task_per_file(lines: DataFrame, lines_per_day: Mapping[date, int], lines_per_file: int) -> DataFrame:
+    """Deal the days out to tasks in turn. A day that is too large for one file takes several tasks in a row."""
+    files_per_day = {day: math.ceil(count / lines_per_file) for day, count in lines_per_day.items()}
+    large_days = F.lit(",".join(f"{day.isoformat()}:{count}" for day, count in files_per_day.items() if count > 1))
+    file_count = F.coalesce(F.str_to_map(large_days)[day_text(F.col("bar_date"))].cast("int"), F.lit(1))
+    full_files = math.ceil(sum(lines_per_day.values()) / lines_per_file)
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 4 * full_files)
+    first_task = F.unix_date("bar_date").cast("bigint") * _DAY_STRIDE
+    task = F.pmod(first_task + F.pmod(F.xxhash64("sequence"), file_count), F.lit(tasks))
+    return lines.repartitionById(tasks, task.cast("int"))
 
 
-def _replace_day(files: FileSystem, staged: str, folder: str) -> None:
-    """Put a day's new files in place. They take over the old files' names, so that no reader sees both."""
+def _publish_day(files: FileSystem, staged: str, folder: str) -> None:
+    """Put a day's new files in place. Each overwrites an old one in one step, so that no reader sees both."""
     if not files.exists(folder):
         files.move(staged, folder)
         return
-    for new, old in zip_longest(files.names_in(staged), files.names_in(folder)):
-        if old is None:
-            files.move(f"{staged}/{new}", f"{folder}/{new}")
-        elif new is None:
-            files.write_empty(f"{folder}/{old}")
-        else:
-            files.overwrite(f"{staged}/{new}", f"{folder}/{old}")
+    new_names, old_names = files.names_in(staged), files.names_in(folder)
+    if len(old_names) > len(new_names):
+        raise FileExistsError(f"{folder} has {len(old_names)} files, but only {len(new_names)} would be overwritten.")
+    for new, old in zip_longest(new_names, old_names):
+        files.overwrite(f"{staged}/{new}", f"{folder}/{old or new}")

@@ -35,9 +35,6 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def write_empty(self, path: str) -> None:
-        self._files.create(self._path(path), True).close()
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         destination = self._path(target)

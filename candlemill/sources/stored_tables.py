@@ -11,6 +11,8 @@ from candlemill.functions.times import day_text, month_text
 from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
 from candlemill.workspace import cached
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -82,27 +84,24 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Replace what is stored under the keys of ``rows`` and keep the rest."""
-        keys = list(self.keys)
-        self.merge(rows, lambda stored, load: stored.join(load, keys, "left_anti").unionByName(load), partitions)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        partitions: Sequence[str] | None = None,
-    ) -> None:
+        if not self.exists():
+            self._write(rows, "overwrite")
+            return
+
+        def replace(stored: DataFrame, load: DataFrame) -> DataFrame:
+            return stored.join(load, list(self.keys), "left_anti").unionByName(load.select(*self.columns))
+
+        with cached(rows):
+            self.merge(rows, replace, partitions)
+
+    def merge(self, rows: DataFrame, combine: Combine, partitions: Sequence[str] | None = None) -> None:
         """Rewrite the partitions of ``rows`` as ``combine(stored, rows)``.
 
         A caller that already knows those partitions saves a pass over the rows by naming them.
         """
-        load = rows.select(*self.columns)
-        if not self.exists():
-            self._write(combine(self.read(), load), "overwrite")
-            return
-        with cached(load):
-            touched = self.partitions_of(load) if partitions is None else partitions
-            if touched:
-                self._write(combine(self.read(touched), load), "overwrite")
+        if self.exists() and partitions is None:
+            partitions = self.partitions_of(rows)
+        self._write(combine(self.read(partitions), rows), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""

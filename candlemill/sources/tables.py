@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.schemas import CANDLE_SCHEMA
+from candlemill.schemas import BAR_VALUE_SCHEMA, CANDLE_SCHEMA
 
 MESSAGE_SCHEMA = "message_id bigint, topic_partition int, topic_offset bigint, sent_at timestamp_ntz, payload binary"
 
 TABLE_SCHEMAS = {
-    "daily_bars": (
-        f"record_id bigint, ticker string, bar_date date, {CANDLE_SCHEMA}, "
-        "dividends double, stock_splits double, fetched_at timestamp_ntz"
-    ),
+    "daily_bars": f"record_id bigint, ticker string, bar_date date, {BAR_VALUE_SCHEMA}, fetched_at timestamp_ntz",
     "minute_polls": (
         "record_id bigint, poll_id bigint, polled_at timestamp_ntz, ticker string, bar_start timestamp_ntz, "
         f"{CANDLE_SCHEMA}"
@@ -36,10 +33,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def on_every_core(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has far fewer splits than there are cores; leave any other as it is.
+def on_every_core(scan: DataFrame, parts: int = 1) -> DataFrame:
+    """Spread a scan with too few splits to keep the cores busy on each of its ``parts``; leave any other as it is.
 
     Text compresses so well that a file too small to be split can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= parts * cores else scan

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import epoch_micros
 from candlemill.sources.filesystem import FileSystem
+from candlemill.sources.tables import on_every_core
 from candlemill.sources.topics import read_file_stream
 from candlemill.streaming.triggers import CATCH_UP, Trigger
 
@@ -29,9 +30,7 @@ def replay(feed: DataFrame, arrival: str, inbox: str, start: StreamStarter, deli
     files = FileSystem(spark, inbox)
     stream = read_file_stream(spark, f"{inbox}/arrived", feed.schema.toDDL())
     with files.staging_folder(inbox) as waiting:
-        # Feeds are stored in order of arrival, so without a shuffle a part could end up in a single file and task.
-        tasks = max(spark.sparkContext.defaultParallelism, feed.rdd.getNumPartitions())
-        parts = feed.repartition(tasks).withColumn("delivery", delivery)
+        parts = on_every_core(feed, deliveries).withColumn("delivery", delivery)
         parts.write.partitionBy("delivery").parquet(waiting, mode="append")
         for part in sorted(files.names_in(waiting), key=lambda name: (len(name), name)):
             files.move(f"{waiting}/{part}", f"{inbox}/arrived/{part}")

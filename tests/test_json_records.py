@@ -3,10 +3,8 @@
 import json
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from candlemill.functions.json_records import only, with_object_fields
-from candlemill.operators.messages import judge_bar_messages, parse_bar_messages, parse_commands
+from candlemill.operators.messages import judge_bar_messages, parse_bar_messages, parse_commands, payload_text
 from candlemill.operators.records import describe_history_files, history_bars, history_records, parse_history_files
 from candlemill.schemas import DAILY_RECORD
 from tests.building import column, merge_command, messages, record, table, tuples
@@ -42,7 +40,7 @@ def test_objects_are_read_strictly(spark):
         None: UNREADABLE,
     }
     fields = only(DAILY_RECORD, "ticker", "close_price", "volume")
-    parsed = with_object_fields(messages(spark, *expected), F.col("payload"), fields)
+    parsed = with_object_fields(messages(spark, *expected), payload_text(), fields)
     assert {row[0]: row[1:] for row in tuples(parsed, "payload", "readable", *fields)} == expected
 
 
