@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.jobs.bar_table import merge_bars
 from candlemill.operators.candles import one_bar_per_day
+from candlemill.operators.counting import PassingCount
 from candlemill.operators.documents import affected_documents, months_in_reach, to_documents
 from candlemill.operators.indicators import with_indicators
 from candlemill.operators.records import with_bar_types
@@ -25,13 +26,12 @@ def build_index(spark: SparkSession, store: str, index: str, roll_up_minutes: bo
     Of several lines for one ticker and day, the highest ``Sequence`` counts, whatever folder it lies in. With
     ``roll_up_minutes``, that holds for daily records only, and a day without one is rolled up from its minutes.
     """
-    counts, has_no_id = Observation(), F.isnull("ticker") | F.isnull("bar_date")
     records = with_bar_types(read_day_records(spark, store))
     records = records.select(*DAILY_KEY, "time_text", *BAR_VALUE_COLUMNS, _version().alias("version"))
-    records = records.observe(counts, F.count_if(has_no_id).alias("skipped"))
-    bars = one_bar_per_day(records, "version") if roll_up_minutes else daily_bars(records, ["version"])
+    keyless = PassingCount(records, F.isnull("ticker") | F.isnull("bar_date"))
+    bars = one_bar_per_day(keyless.rows, "version") if roll_up_minutes else daily_bars(keyless.rows, ["version"])
     open_index(spark, index).upsert(to_documents(with_indicators(bars)))
-    skipped = counts.get["skipped"]
+    skipped = keyless.total()
     logger.info("Indexed %s; %d lines gave no document id.", store, skipped)
     return skipped
 

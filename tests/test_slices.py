@@ -35,7 +35,7 @@ def test_a_hot_key_is_cut_evenly_even_if_its_rows_share_one_instant(spark):
     is_hot = F.col("id") < 30_000
     rows = spark.range(90_000).select("id", F.when(is_hot, -1).otherwise(F.col("id") % 500).alias("key"), F.lit(0).alias("at"))
     slices = Slices.measure(rows, ["key"], ["at", "id"], rows_per_slice=2_000)
-    assert column(slices.cuts, "key", "key") == [-1]
+    assert tuples(slices.numbered(rows).where("last_slice > 0").select("key").distinct()) == [(-1,)]
     assert slices.numbered(rows).groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 4_000
 
 
