@@ -65,6 +65,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of market tables"},
     "--ticker": {"default": analysis.DEFAULT_TICKER, "help": "default: %(default)s"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running; without this, catch up and stop"},
+    "--since": {**_DAY, "help": "yyyy-MM-dd; check no earlier days"},
     "--fetches": {"help": "fetched daily bars from which band-alerts takes new bands"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
 }
@@ -145,10 +146,10 @@ def compact(spark: SparkSession, options: Options) -> None:
     compaction.compact_range(spark, options.lake, options.store, options.first_day, options.last_day)
 
 
-@_job("lake", "store")
+@_job("lake", "store", "--since")
 def recompact(spark: SparkSession, options: Options) -> None:
     """Compact the days whose file is missing or lacks bars."""
-    compaction.recompact_stale_days(spark, options.lake, options.store)
+    compaction.recompact_stale_days(spark, options.lake, options.store, options.since)
 
 
 @_job("archive", "store")

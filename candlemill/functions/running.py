@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 class Running(ABC):
     """An aggregate of ``value`` from the start of a series to each row, or with ``backward`` from its end.
 
-    It has the type of its values, so aggregates can be aggregated again. Nulls are skipped.
+    Nulls are skipped.
     """
 
     value: Column
@@ -19,19 +19,25 @@ class Running(ABC):
 
     @staticmethod
     @abstractmethod
-    def over(value: Column, window: WindowSpec) -> Column:
-        """The aggregate over a window that starts at the first row of its partition."""
+    def aggregate(value: Column) -> Column:
+        """The aggregate of a group of values."""
 
     @staticmethod
     @abstractmethod
     def merge(first: Column, second: Column) -> Column:
         """The aggregate of two stretches, either of which may be empty."""
 
+    def over(self, window: WindowSpec) -> Column:
+        """The aggregate of the values in a window."""
+        return self.aggregate(self.value).over(window)
+
+    def pooled(self, stretch: Column, window: WindowSpec) -> Column:
+        """The aggregate of the stretches in a window that starts at the first row of its partition."""
+        return self.aggregate(stretch).over(window)
+
 
 class RunningSum(Running):
-    @staticmethod
-    def over(value: Column, window: WindowSpec) -> Column:
-        return F.sum(value).over(window)
+    aggregate = staticmethod(F.sum)
 
     @staticmethod
     def merge(first: Column, second: Column) -> Column:
@@ -39,56 +45,58 @@ class RunningSum(Running):
 
 
 class RunningMax(Running):
-    @staticmethod
-    def over(value: Column, window: WindowSpec) -> Column:
-        return F.max(value).over(window)
-
-    @staticmethod
-    def merge(first: Column, second: Column) -> Column:
-        return F.greatest(first, second)
+    aggregate = staticmethod(F.max)
+    merge = staticmethod(F.greatest)
 
 
 class RunningMin(Running):
-    @staticmethod
-    def over(value: Column, window: WindowSpec) -> Column:
-        return F.min(value).over(window)
+    aggregate = staticmethod(F.min)
+    merge = staticmethod(F.least)
 
-    @staticmethod
-    def merge(first: Column, second: Column) -> Column:
-        return F.least(first, second)
+
+_MOMENTS = {"count": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
 
 
 class RunningMoments(Running):
-    """Pools the structs that :func:`moments_of` makes (Chan, Golub and LeVeque, 1979).
+    """A struct of the values' ``count``, ``mean``, population ``variance``, ``low`` and ``high``.
 
-    Distances are measured from a value inside the window, never from zero. Small spreads of large prices thus stay
-    accurate, and equal values have exactly their value as mean and exactly zero scatter.
+    Stretches are merged by the distances between their means (Chan, Golub and LeVeque, 1979), never through sums of
+    squares from zero, so small spreads of large prices stay accurate.
     """
 
     @staticmethod
-    def over(value: Column, window: WindowSpec) -> Column:
-        anchor = F.first(value["mean"], ignorenulls=True).over(window)
-        distance = value["mean"] - anchor
-        count = F.sum(value["count"]).over(window)
-        drift = F.try_divide(F.sum(value["count"] * distance).over(window), count)
-        squares = F.sum(value["scatter"] + value["count"] * distance * distance).over(window)
-        return _moments(count, anchor + drift, F.greatest(squares - count * drift * drift, F.lit(0.0)))
+    def aggregate(value: Column) -> Column:
+        return _moments(*(function(value) for function in _MOMENTS.values()))
 
     @staticmethod
     def merge(first: Column, second: Column) -> Column:
         count = first["count"] + second["count"]
         step, share = second["mean"] - first["mean"], F.try_divide(second["count"], count)
-        scatter = first["scatter"] + second["scatter"] + step * step * first["count"] * share
-        both = _moments(count, first["mean"] + step * share, scatter)
+        both = _moments(
+            count,
+            first["mean"] + share * step,
+            (1 - share) * (first["variance"] + share * step * step) + share * second["variance"],
+            F.least(first["low"], second["low"]),
+            F.greatest(first["high"], second["high"]),
+        )
         return F.when(first["mean"].isNull(), second).when(second["mean"].isNull(), first).otherwise(both)
 
+    def over(self, window: WindowSpec) -> Column:
+        return _moments(*(function(self.value).over(window) for function in _MOMENTS.values()))
+
+    def pooled(self, stretch: Column, window: WindowSpec) -> Column:
+        count = F.sum(stretch["count"]).over(window)
+
+        def weighted_mean(value: Column) -> Column:
+            return F.try_divide(F.sum(stretch["count"] * value).over(window), count)
 
-def moments_of(value: Column) -> Column:
-    """Aggregate: a struct of ``count``, ``mean`` and ``scatter``, the sum of squared distances from the mean."""
-    count, constant = F.count(value), F.min(value) == F.max(value)
-    mean = F.when(constant, F.min(value)).otherwise(F.avg(value))
-    return _moments(count, mean, F.when(constant, 0.0).otherwise(F.var_pop(value) * count))
+        anchor = F.first(stretch["mean"], ignorenulls=True).over(window)
+        distance = stretch["mean"] - anchor
+        drift = weighted_mean(distance)
+        variance = F.greatest(weighted_mean(stretch["variance"] + distance * distance) - drift * drift, F.lit(0.0))
+        low, high = F.min(stretch["low"]).over(window), F.max(stretch["high"]).over(window)
+        return _moments(count, anchor + drift, variance, low, high)
 
 
-def _moments(count: Column, mean: Column, scatter: Column) -> Column:
-    return F.struct(count.alias("count"), mean.alias("mean"), scatter.alias("scatter"))
+def _moments(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(_MOMENTS, values, strict=True)))

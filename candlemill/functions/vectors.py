@@ -20,11 +20,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 def densify(indexes: ArrowColumn, values: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """Sparse vectors as the sorted indexes that any of them uses, and a matrix with one column for each."""
-    used, columns = np.unique(pc.list_flatten(indexes).to_numpy(), return_inverse=True)
+    all_indexes = pc.list_flatten(indexes)
+    used = pc.unique(all_indexes).sort()
     rows = np.repeat(np.arange(len(indexes)), pc.list_value_length(indexes).to_numpy())
     matrix = np.zeros((len(indexes), len(used)))
-    matrix[rows, columns] = pc.list_flatten(values).to_numpy()
-    return used, matrix
+    matrix[rows, pc.index_in(all_indexes, used).to_numpy()] = pc.list_flatten(values).to_numpy()
+    return used.to_numpy(), matrix
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

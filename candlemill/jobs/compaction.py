@@ -40,8 +40,11 @@ def compact_range(spark: SparkSession, lake: str, store: str, first_day: date, l
 
 
 def compact_as_commanded(spark: SparkSession, lake: str, store: str, last_commands: DataFrame) -> dict[date, int]:
-    """Rebuild the store as past commands left it: each day with the bars sent up to its ``last_command_at``."""
-    commanded = read_lake(spark, lake).join(last_commands, "bar_date")
+    """Rebuild the store as past commands left it: each day with the bars sent up to its ``last_command_at``.
+
+    ``last_commands`` has at most one row per calendar day, so it is broadcast.
+    """
+    commanded = read_lake(spark, lake).join(F.broadcast(last_commands), "bar_date")
     return compact(commanded.where(F.col("sent_at") <= F.col("last_command_at")), store)
 
 
@@ -56,16 +59,16 @@ def compacted_bars(spark: SparkSession, store: str) -> DataFrame:
     return folders.select(folder_day(F.col("folder")).alias("bar_date"), "compacted_bars")
 
 
-def recompact_stale_days(spark: SparkSession, lake: str, store: str) -> DataFrame:
+def recompact_stale_days(spark: SparkSession, lake: str, store: str, since: date | None = None) -> DataFrame:
     """Compact the days that have more bars in the lake than in the store, and leave the others' files untouched.
 
     Returns every lake day with the ``pending_bars`` that it had before the repair. The lake only grows, so equal
-    counts mean equal content.
+    counts mean equal content. With ``since``, the files of earlier days are not even read.
     """
-    days = landed_bars(spark, lake).where(F.col("bar_date").isNotNull())
-    missing = F.col("landed_bars") - F.coalesce("compacted_bars", F.lit(0))
-    compared = days.join(compacted_bars(spark, store), "bar_date", "left")
-    backlog = checkpointed(compared.select("bar_date", missing.alias("pending_bars")))
+    is_checked = F.col("bar_date").isNotNull() if since is None else F.col("bar_date") >= since
+    landed, compacted = landed_bars(spark, lake).where(is_checked), compacted_bars(spark, store).where(is_checked)
+    pending = (F.col("landed_bars") - F.coalesce("compacted_bars", F.lit(0))).alias("pending_bars")
+    backlog = checkpointed(landed.join(compacted, "bar_date", "left").select("bar_date", pending))
     stale_days = [row.bar_date for row in backlog.where(F.col("pending_bars") > 0).collect()]
     compact_days(spark, lake, store, stale_days)
     return backlog
@@ -88,7 +91,8 @@ def restore_archive(archive_lines: DataFrame, store: str) -> dict[date, int]:
 
 def _with_sequence_field(line: Column) -> Column:
     """The line with ``Sequence`` as its last field, if it ends like an object that has fields."""
-    unclosed = F.regexp_replace(line, r"\}[ \t\r]*\z", "")
     field_name, _ = STORED_RECORD["sequence"]
+    trimmed = F.rtrim(line, F.lit(" \t\r"))
+    unclosed = F.left(trimmed, F.length(trimmed) - 1)
     numbered = F.concat(unclosed, F.lit(f',"{field_name}":'), F.col("sequence").cast("string"), F.lit("}"))
-    return F.when((unclosed != line) & line.contains(":"), numbered).otherwise(line)
+    return F.when(trimmed.endswith("}") & line.contains(":"), numbered).otherwise(line)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.operators.slices import Slices
-from candlemill.operators.versions import having_key, minute_bars
+from candlemill.operators.versions import minute_bars
 from candlemill.schemas import MINUTE_KEY
 
 # The customary lengths, in bars, and the band width, in standard deviations.
@@ -109,9 +109,12 @@ def with_trend(
 
 def with_indicators(bars: DataFrame, series: WindowSpec | None = None) -> DataFrame:
     """Add returns, momentum, RSI, Bollinger bands and trend at their customary lengths."""
-    for add in (with_returns, with_momentum, with_rsi, with_bollinger_bands, with_trend):
+    for add in (with_returns, with_momentum, with_rsi):
         bars = add(bars, series=series)
-    return bars
+    bars = with_bollinger_bands(bars.withColumn("sma_5", mean_close(SHORT_BARS, series)), series=series)
+    # At these lengths the long average is the middle band.
+    middle = F.col("bb_middle")
+    return bars.withColumns({"sma_20": middle, "trend": trend_label(F.col("sma_5"), middle)})
 
 
 def newest_bars(bars: DataFrame, count: int) -> DataFrame:
@@ -128,6 +131,6 @@ def latest_indicators(bars: DataFrame) -> DataFrame:
 
 def intraday_indicators(polls: DataFrame, rows_per_slice: int | None = None) -> DataFrame:
     """The indicators of each minute bar. A ticker's minutes form one series, across nights and gaps."""
-    slices = Slices.measure(having_key(polls, MINUTE_KEY), ["ticker"], ["bar_start"], rows_per_slice)
+    slices = Slices.measure(polls, ["ticker"], ["bar_start"], rows_per_slice)
     bars = minute_bars(polls).select(*MINUTE_KEY, "close_price")
     return slices.looking_back(bars, LOOKBACK_BARS, with_indicators).select(*bars.columns, *INDICATOR_COLUMNS)

@@ -53,11 +53,14 @@ def top_movers(priced_bars: DataFrame, places: int = 10) -> DataFrame:
 
 
 def market_betas(priced_bars: DataFrame, min_returns: int = 20) -> DataFrame:
-    """The regression of each ticker's returns on those of the equal-weighted market."""
+    """The regression of each ticker's returns on those of the equal-weighted market.
+
+    The market has one row per calendar day however many tickers there are, so it is broadcast.
+    """
     own = returns(priced_bars)
     market = own.groupBy("bar_date").agg(F.avg("daily_return").alias("market_return"))
     beta = slope("daily_return", "market_return")
-    fitted = own.join(market, "bar_date").groupBy("ticker").agg(
+    fitted = own.join(F.broadcast(market), "bar_date").groupBy("ticker").agg(
         F.count("*").alias("observations"),
         beta.alias("beta"),
         (F.avg("daily_return") - beta * F.avg("market_return")).alias("alpha"),

@@ -39,7 +39,7 @@ def revision_history(records: DataFrame, rows_per_slice: int | None = None) -> D
     Nothing bounds how often a bar is fetched, so the windows are sliced.
     """
     keyed = having_key(records, DAILY_KEY)
-    slices = Slices.measure(keyed, DAILY_KEY, ["record_id"], rows_per_slice)
+    slices = Slices.measure(records, DAILY_KEY, ["record_id"], rows_per_slice)
 
     def mark_changes(rows: DataFrame, series: WindowSpec) -> DataFrame:
         values = F.struct(*BAR_VALUE_COLUMNS)

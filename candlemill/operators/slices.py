@@ -9,7 +9,7 @@ others: their totals, or their last few rows. The sample decides only where the
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.running import Running
@@ -27,8 +27,8 @@ _SAMPLES_PER_SLICE = 16
 class Slices:
     """Where the long series of a table are cut.
 
-    Series are told apart by ``keys`` and sorted by ``order``, which must be unique and not null within a series.
-    ``cuts`` has one row per long series with its sorted ``cut_points``; it is None if no series is long.
+    Series are told apart by ``keys`` and sorted by ``order``, whose columns must not be null. ``cuts`` has one row
+    per long series with its sorted ``cut_points``; it is None if no series is long.
     """
 
     keys: list[str]
@@ -40,19 +40,24 @@ class Slices:
     def measure(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int | None = None
     ) -> "Slices":
-        """Choose the cuts. ``rows`` is read twice, so pass the cheapest frame with about the right distribution."""
+        """Choose the cuts. ``rows`` is read twice, so pass the cheapest frame with about the right distribution.
+
+        Without ``rows_per_slice``, only the series that exceed one task's even share of the rows are cut.
+        """
         keys, order = list(keys), list(order)
         total = rows.count()
         size = max(rows_per_slice or MIN_ROWS_PER_SLICE, total // MAX_SLICES)
-        if total <= size:
+        longest_uncut = size if rows_per_slice else max(size, total // _task_count(rows.sparkSession))
+        if total <= longest_uncut:
             return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, size)
-        sample = rows.sample(step / size, seed=0).groupBy(_series_id(keys))
-        sampled = sample.agg(F.sort_array(F.collect_set(F.struct(*order))).alias("positions"))
-        cuts = sampled.where(F.size("positions") > step).select(
-            "series_id", F.filter("positions", lambda _, rank: (rank > 0) & (rank % step == 0)).alias("cut_points")
-        )
+        sample = rows.sample(step / size, seed=0).dropna(subset=order).groupBy(_series_id(keys))
+        sampled = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("positions"))
+        evenly_spaced = F.filter("positions", lambda _, rank: (rank > 0) & (rank % step == 0))
+        long_series = sampled.where(F.size("positions") > step * longest_uncut / size)
+        cuts = long_series.select("series_id", F.array_distinct(evenly_spaced).alias("cut_points"))
+        # Collecting pins the cuts, so that a task that is run again puts its rows into the same slices.
         fixed = cuts.toArrow()
         if not fixed.num_rows:
             return cls(keys, order)
@@ -60,38 +65,52 @@ class Slices:
         return cls(keys, order, rows.sparkSession.createDataFrame(fixed, cuts.schema), most_cuts)
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``slice``, from 0 in its series, and the series' ``last_slice``."""
+        """Add each row's ``slice``, from 0 in its series, the series' ``last_slice``, and whether it is ``on_cut``."""
         if self.cuts is None:
-            return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0)})
+            return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0), "on_cut": F.lit(False)})
         rows = rows.select("*", _series_id(self.keys)).join(F.broadcast(self.cuts), "series_id", "left")
         rows = rows.withColumns({"slice": F.lit(0), "last_slice": F.coalesce(F.array_size("cut_points"), F.lit(0))})
+        number, position = F.col("slice"), F.struct(*self.order)
         # A binary search, unrolled: the slice number is how many cut points lie at or before the row.
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("slice") + 2**bit
-            passed = F.get("cut_points", further - 1) <= F.struct(*self.order)
-            rows = rows.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
-        return rows.drop("series_id", "cut_points")
+            further = number + 2**bit
+            passed = F.get("cut_points", further - 1) <= position
+            rows = rows.withColumn("slice", F.when(passed, further).otherwise(number))
+        on_cut = (number > 0) & (F.get("cut_points", number - 1) == position)
+        return rows.withColumn("on_cut", on_cut).drop("series_id", "cut_points")
 
     def running(self, rows: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
-        """Add running aggregates over each whole series."""
+        """Add running aggregates over each whole series. Rows that tie in the order all count for each other.
+
+        A position that very many rows share is sure to be a cut point. The rows on a cut form a piece of their own,
+        which needs no window: they all get the same totals, so they may lie in any task.
+        """
         if self.cuts is None:
             return self._running_within(rows, self.keys, totals)
 
-        sliced, slice_key = self.numbered(rows), [*self.keys, "slice"]
-        carried = self._carried_totals(sliced.where(F.col("last_slice") > 0), totals)
-        same_slice = [F.col(name).eqNullSafe(F.col(f"carried_{name}")) for name in slice_key]
-        joined = self._running_within(sliced, slice_key, totals).join(F.broadcast(carried), same_slice, "left")
-        merged = (total.merge(F.col(f"carried_{name}"), F.col(name)).alias(name) for name, total in totals.items())
-        return joined.select(*rows.columns, *merged)
+        on_cut, piece_key = F.col("on_cut"), [*self.keys, "piece"]
+        pieces = self.numbered(rows).withColumn("piece", 2 * F.col("slice") - on_cut.cast("int"))
+        carried = self._carried_totals(pieces.where(F.col("last_slice") > 0), totals)
+        salted = pieces.withColumn("salt", F.when(on_cut, F.hash(*rows.columns)))
+        same_piece = [F.col(name).eqNullSafe(F.col(f"carried_{name}")) for name in piece_key]
+        within = self._running_within(salted, [*piece_key, "salt"], totals)
+
+        def whole(name: str) -> Column:
+            return totals[name].merge(F.col(f"carried_{name}"), F.when(~on_cut, F.col(name))).alias(name)
+
+        return within.join(F.broadcast(carried), same_piece, "left").select(*rows.columns, *map(whole, totals))
 
     def looking_back(
         self, rows: DataFrame, depth: int, compute: Callable[[DataFrame, WindowSpec], DataFrame]
     ) -> DataFrame:
-        """Apply ``compute(rows, series)``, which adds columns that look at most ``depth`` rows back."""
+        """Apply ``compute(rows, series)``, which adds columns that look at most ``depth`` rows back.
+
+        No two rows of a series may tie in the order.
+        """
         if self.cuts is None:
             return compute(rows, Window.partitionBy(*self.keys).orderBy(*self.order))
 
-        sliced = self.numbered(rows)
+        sliced = self.numbered(rows).drop("on_cut")
         padded = sliced.withColumn("borrowed", F.lit(False)).unionByName(
             self._lent_rows(sliced, depth).withColumn("borrowed", F.lit(True))
         )
@@ -108,26 +127,28 @@ class Slices:
         return tails.withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "reach"))).select(*sliced.columns)
 
     def _running_within(self, rows: DataFrame, partition: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
-        def so_far(total: Running) -> Column:
-            window = _directed(partition, self.order, total).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return total.over(total.value, window)
+        return rows.withColumns(
+            {name: total.over(_directed(partition, self.order, total)) for name, total in totals.items()}
+        )
 
-        return rows.withColumns({name: so_far(total) for name, total in totals.items()})
+    def _carried_totals(self, pieces: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
+        """For each piece, the aggregates of those before it in each total's direction. A cut includes itself."""
+        piece_key = [*self.keys, "piece"]
+        windows = {name: _directed(self.keys, ["piece"], total) for name, total in totals.items()}
+        own = pieces.groupBy(*piece_key, "on_cut").agg(
+            *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+        )
+        so_far = own.withColumns({name: total.pooled(F.col(name), windows[name]) for name, total in totals.items()})
 
-    def _carried_totals(self, sliced: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
-        """For each slice, the aggregates of the slices that come before it in each total's direction."""
-        slice_key, position = [*self.keys, "slice"], F.struct(*self.order)
+        def carried(name: str) -> Column:
+            earlier = F.lag(name).over(windows[name])
+            return F.when(F.col("on_cut"), F.col(name)).otherwise(earlier).alias(f"carried_{name}")
 
-        def at_far_end(name: str) -> Column:
-            return (F.min_by if totals[name].backward else F.max_by)(name, position).alias(name)
+        return so_far.select(*(F.col(name).alias(f"carried_{name}") for name in piece_key), *map(carried, totals))
 
-        def before(name: str) -> Column:
-            in_order = _directed(self.keys, ["slice"], totals[name])
-            so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return totals[name].over(F.lag(name).over(in_order), so_far).alias(f"carried_{name}")
 
-        per_slice = self._running_within(sliced, slice_key, totals).groupBy(*slice_key).agg(*map(at_far_end, totals))
-        return per_slice.select(*(F.col(name).alias(f"carried_{name}") for name in slice_key), *map(before, totals))
+def _task_count(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def _series_id(keys: Sequence[str]) -> Column:

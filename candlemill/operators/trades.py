@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.running import RunningMax, RunningMin, RunningMoments, RunningSum, moments_of
+from candlemill.functions.running import RunningMax, RunningMin, RunningMoments, RunningSum
 from candlemill.functions.times import MICROS_PER_SECOND, epoch_micros, floor_minutes, minutes
 from candlemill.operators.indicators import BAND_WIDTH
 from candlemill.operators.slices import Slices
-from candlemill.operators.versions import TRADE_ORDER, having_key, minute_bars, trades, valid_ticks
-from candlemill.schemas import MINUTE_KEY
+from candlemill.operators.versions import TRADE_ORDER, minute_bars, trades, valid_ticks
 
 
 def running_vwap(ticks: DataFrame, rows_per_slice: int | None = None) -> DataFrame:
@@ -18,7 +17,7 @@ def running_vwap(ticks: DataFrame, rows_per_slice: int | None = None) -> DataFra
         return rows.withColumn("bar_date", F.col("traded_at").cast("date"))
 
     price, shares = F.col("price"), F.col("shares")
-    slices = Slices.measure(dated(valid_ticks(ticks)), ["ticker", "bar_date"], TRADE_ORDER, rows_per_slice)
+    slices = Slices.measure(dated(ticks), ["ticker", "bar_date"], TRADE_ORDER, rows_per_slice)
     totals = {
         "day_volume": RunningSum(shares),
         "turnover": RunningSum(price * shares),
@@ -38,39 +37,38 @@ def trailing_time_bands(
 
     A sliding range frame would add up its whole content again at every row, which is quadratic for a busy ticker.
     Instead, time is cut into blocks as long as the window. A window then covers the head of its own block and the
-    tail of the block before, split at the same offset, and both are running aggregates. So every instant is placed
+    tail of the block before, split at the same offset, and both are running aggregates. So every trade is placed
     in its own block and in the next, and one pass in each direction does the work.
     """
     block_micros = window_minutes * 60 * MICROS_PER_SECOND
+    is_home, price, prices = F.col("is_home"), F.col("price"), F.col("prices")
 
     def in_two_blocks(rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("micros", epoch_micros(F.col("traded_at")))
         rows = rows.withColumn("offset", F.pmod("micros", F.lit(block_micros)))
         rows = rows.withColumn("is_home", F.explode(F.lit([False, True])))
-        block = F.col("micros") - F.col("offset") + F.when(F.col("is_home"), 0).otherwise(block_micros)
-        return rows.withColumn("block", block).drop("micros")
-
-    # Within an offset the visiting row sorts first, which leaves an instant exactly one window old out of the tail.
-    order = ["offset", "is_home"]
-    slices = Slices.measure(in_two_blocks(valid_ticks(ticks)), ["ticker", "block"], order, rows_per_slice)
-    each_trade = trades(ticks)
-    instants = each_trade.groupBy("ticker", "traded_at").agg(moments_of(F.col("price")).alias("prices"))
-    is_home, prices = F.col("is_home"), F.col("prices")
+        block = F.col("micros") - F.col("offset") + F.when(is_home, 0).otherwise(block_micros)
+        return rows.select("ticker", block.alias("block"), "offset", is_home, "trade_id", price)
+
+    # Within an offset the visiting row sorts first, which leaves a trade exactly one window old out of the tail.
+    slices = Slices.measure(in_two_blocks(ticks), ["ticker", "block"], ["offset", "is_home"], rows_per_slice)
     totals = {
-        "head": RunningMoments(F.when(is_home, prices)),
-        "tail": RunningMoments(F.when(~is_home, prices), backward=True),
+        "head": RunningMoments(F.when(is_home, price)),
+        "tail": RunningMoments(F.when(~is_home, price), backward=True),
     }
-    windows = slices.running(in_two_blocks(instants), totals).where(is_home)
-    windows = windows.select("ticker", "traded_at", RunningMoments.merge(F.col("tail"), F.col("head")).alias("prices"))
+    halves = slices.running(in_two_blocks(trades(ticks)), totals).where(is_home)
+    windows = halves.withColumn("prices", RunningMoments.merge(F.col("tail"), F.col("head")))
 
-    reach = width * F.sqrt(F.try_divide(prices["scatter"], prices["count"] - 1))
-    return each_trade.join(windows, ["ticker", "traded_at"]).select(
+    count, is_flat = prices["count"], prices["low"] == prices["high"]
+    middle = F.when(is_flat, price).otherwise(prices["mean"])
+    reach = width * F.sqrt(F.when(is_flat, 0.0).otherwise(prices["variance"]) * F.try_divide(count, count - 1))
+    return windows.select(
         "trade_id",
         "ticker",
-        prices["count"].alias("window_trades"),
-        prices["mean"].alias("bb_middle"),
-        (prices["mean"] + reach).alias("bb_upper"),
-        (prices["mean"] - reach).alias("bb_lower"),
+        count.alias("window_trades"),
+        middle.alias("bb_middle"),
+        (middle + reach).alias("bb_upper"),
+        (middle - reach).alias("bb_lower"),
     )
 
 
@@ -81,29 +79,17 @@ def trades_with_last_bar(ticks: DataFrame, polls: DataFrame, rows_per_slice: int
     """
 
     def timeline(trade_rows: DataFrame, bar_rows: DataFrame) -> DataFrame:
-        bar_events = bar_rows.select(
-            "ticker",
-            (F.col("bar_start") + minutes(1)).alias("moment"),
-            F.lit(False).alias("is_trade"),
-            F.col("record_id").alias("event_id"),
-            F.struct("bar_start", "close_price").alias("bar"),
-        )
-        trade_events = trade_rows.select(
-            "ticker",
-            F.col("traded_at").alias("moment"),
-            F.lit(True).alias("is_trade"),
-            F.col("trade_id").alias("event_id"),
-            "price",
-        )
+        ended_at, bar = F.col("bar_start") + minutes(1), F.struct("bar_start", "close_price")
+        bar_events = bar_rows.select("ticker", ended_at.alias("moment"), bar.alias("bar"))
+        trade_events = trade_rows.select("ticker", F.col("traded_at").alias("moment"), "trade_id", "price")
         return trade_events.unionByName(bar_events, allowMissingColumns=True)
 
-    raw_events = timeline(valid_ticks(ticks), having_key(polls, MINUTE_KEY))
-    slices = Slices.measure(raw_events, ["ticker"], ["moment", "is_trade", "event_id"], rows_per_slice)
+    slices = Slices.measure(timeline(ticks, polls), ["ticker"], ["moment"], rows_per_slice)
     events = timeline(trades(ticks), minute_bars(polls).where(F.col("close_price") > 0))
-    matched = slices.running(events, {"last_bar": RunningMax(F.col("bar"))}).where("is_trade")
+    matched = slices.running(events, {"last_bar": RunningMax(F.col("bar"))}).where(F.col("trade_id").isNotNull())
     close = F.col("last_bar.close_price")
     return matched.select(
-        F.col("event_id").alias("trade_id"),
+        "trade_id",
         "ticker",
         "price",
         F.col("last_bar.bar_start").alias("bar_start"),
@@ -116,6 +102,7 @@ def chart_points(ticks: DataFrame) -> DataFrame:
     """The first, last, lowest and highest trade of each ticker's clock hours; a line through them keeps the shape.
 
     A trade that is picked for several reasons comes once. Of trades at the same extreme price, the earliest counts.
+    A redelivered trade changes no pick, so the feed needs no deduplication and only the picks are shuffled.
     """
     point = F.struct(*TRADE_ORDER, "price")
     picks = {
@@ -124,7 +111,7 @@ def chart_points(ticks: DataFrame) -> DataFrame:
         "low": F.min_by(point, F.struct("price", *TRADE_ORDER)),
         "high": F.min_by(point, F.struct(-F.col("price"), *TRADE_ORDER)),
     }
-    hours = trades(ticks).groupBy("ticker", floor_minutes(F.col("traded_at"), 60).alias("hour_start"))
+    hours = valid_ticks(ticks).groupBy("ticker", floor_minutes(F.col("traded_at"), 60).alias("hour_start"))
     picked = hours.agg(*(pick.alias(reason) for reason, pick in picks.items()))
     return picked.withColumn("point", F.explode(F.array_distinct(F.array(*picks)))).select(
         "point.trade_id",

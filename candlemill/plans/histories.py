@@ -10,7 +10,8 @@ from candlemill.operators import records
 from candlemill.plans.defaults import FEATURED_TICKER, HISTORY_END, HISTORY_START
 from candlemill.schemas import DAILY_RECORD
 from candlemill.sources.history_files import read_history_files
-from candlemill.sources.tables import on_every_core, read_table, table_path
+from candlemill.sources.spreading import on_every_core
+from candlemill.sources.tables import read_table, table_path
 from candlemill.workspace import new_run_folder
 
 

@@ -12,7 +12,8 @@ from candlemill.operators.revisions import revision_history
 from candlemill.plans.defaults import CUTOFF_DAY
 from candlemill.plans.inputs import read_daily_bars, read_minute_bars, split_at
 from candlemill.schemas import DAILY_KEY
-from candlemill.sources.tables import on_every_core, read_table
+from candlemill.sources.spreading import on_every_core
+from candlemill.sources.tables import read_table
 from candlemill.workspace import new_run_folder
 
 

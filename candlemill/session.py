@@ -14,6 +14,8 @@ _SETTINGS = {
     # Windows and JSON cost far more per byte than most work, so small shuffles should keep their tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.checkpoint.compress": "true",
+    # A stream that runs for months would otherwise leave a checkpoint behind for every micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every micro-batch plans the same steps again; these two let it find their generated code in the cache.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -1,16 +1,16 @@
 """The compacted store: the bars of each day as JSON lines in the folder ``yyyy/MM/dd``."""
 
 import math
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
-from itertools import zip_longest
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import RecordFormat, with_object_fields
-from candlemill.functions.times import day_text
 from candlemill.schemas import STORED_RECORD
 from candlemill.sources.filesystem import FileSystem, no_rows
 
@@ -19,9 +19,6 @@ LINES_PER_FILE = 5_000_000
 
 _RENAME_THREADS = 16
 
-# A large prime, which starts the days that follow each other at different and distant tasks.
-_DAY_STRIDE = 2_654_435_761
-
 
 def read_day_lines(spark: SparkSession, store: str) -> DataFrame:
     """Every line of the store that isn't blank, as ``folder`` and ``line_text``."""
@@ -48,39 +45,40 @@ def write_day_lines(lines: DataFrame, store: str, lines_per_file: int = LINES_PE
     lines_per_day = dict(lines.groupBy("bar_date").count().collect())
     if not lines_per_day:
         return {}
-    ordered = _one_task_per_file(lines, lines_per_day, lines_per_file).sortWithinPartitions("bar_date", "sequence")
+    files_per_day = {day: math.ceil(count / lines_per_file) for day, count in lines_per_day.items()}
+    full_files = sum(lines_per_day.values()) // lines_per_file
+    tasks = 2 * max(lines.sparkSession.sparkContext.defaultParallelism, 2 * full_files)
+    by_file = _with_file_number(lines, files_per_day).repartition(tasks, "bar_date", "file")
+    ordered = by_file.sortWithinPartitions("bar_date", "file", "sequence").select("bar_date", "file", "line_text")
 
     files = FileSystem(lines.sparkSession, store)
     with files.staging_folder(store) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        ordered.select("bar_date", "line_text").write.mode("append").partitionBy("bar_date").text(staging)
-
-        def publish(partition: str) -> None:
-            folder = partition.removeprefix("bar_date=").replace("-", "/")
-            _publish_day(files, f"{staging}/{partition}", f"{store}/{folder}")
-
-        list(pool.map(publish, files.names_in(staging)))
+        ordered.write.mode("append").partitionBy("bar_date", "file").text(staging)
+        staged = defaultdict(list)
+        for path in files.matching(f"{staging}/bar_date=*/file=*/part-*"):
+            day = path.split("/")[-3].removeprefix("bar_date=")
+            staged[f"{store}/{day.replace('-', '/')}"].append(path)
+        list(pool.map(partial(_publish_day, files), staged.keys(), staged.values()))
     return lines_per_day
 
 
-def _one_task_per_file(lines: DataFrame, lines_per_day: Mapping[date, int], lines_per_file: int) -> DataFrame:
-    """Deal the days out to tasks in turn. A day that is too large for one file takes several tasks in a row."""
-    files_per_day = {day: math.ceil(count / lines_per_file) for day, count in lines_per_day.items()}
-    large_days = F.lit(",".join(f"{day.isoformat()}:{count}" for day, count in files_per_day.items() if count > 1))
-    file_count = F.coalesce(F.str_to_map(large_days)[day_text(F.col("bar_date"))].cast("int"), F.lit(1))
-    full_files = math.ceil(sum(lines_per_day.values()) / lines_per_file)
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, 4 * full_files)
-    first_task = F.unix_date("bar_date").cast("bigint") * _DAY_STRIDE
-    task = F.pmod(first_task + F.pmod(F.xxhash64("sequence"), file_count), F.lit(tasks))
-    return lines.repartitionById(tasks, task.cast("int"))
+def _with_file_number(lines: DataFrame, files_per_day: Mapping[date, int]) -> DataFrame:
+    """Add which ``file`` of its day each line goes to. What is broadcast has at most one row per calendar day."""
+    large_days = [(day, count) for day, count in files_per_day.items() if count > 1]
+    if not large_days:
+        return lines.withColumn("file", F.lit(0))
+    counts = F.broadcast(lines.sparkSession.createDataFrame(large_days, "bar_date date, files int"))
+    number = F.coalesce(F.pmod(F.xxhash64("sequence"), "files"), F.lit(0))
+    return lines.join(counts, "bar_date", "left").withColumn("file", number)
 
 
-def _publish_day(files: FileSystem, staged: str, folder: str) -> None:
+def _publish_day(files: FileSystem, folder: str, new_files: Sequence[str]) -> None:
     """Put a day's new files in place. Each overwrites an old one in one step, so that no reader sees both."""
-    if not files.exists(folder):
-        files.move(staged, folder)
-        return
-    new_names, old_names = files.names_in(staged), files.names_in(folder)
-    if len(old_names) > len(new_names):
-        raise FileExistsError(f"{folder} has {len(old_names)} files, but only {len(new_names)} would be overwritten.")
-    for new, old in zip_longest(new_names, old_names):
-        files.overwrite(f"{staged}/{new}", f"{folder}/{old or new}")
+    old_names = files.names_in(folder) if files.exists(folder) else []
+    if len(old_names) > len(new_files):
+        raise FileExistsError(f"{folder} has {len(old_names)} files, but only {len(new_files)} would be overwritten.")
+    for new_file, name in zip(new_files, old_names):
+        files.overwrite(new_file, f"{folder}/{name}")
+    free_names = sorted({f"part-{number:05}.json" for number in range(len(new_files))} - set(old_names))
+    for new_file, name in zip(new_files[len(old_names) :], free_names):
+        files.move(new_file, f"{folder}/{name}")

@@ -35,6 +35,10 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths that a glob pattern matches."""
+        return sorted(status.getPath().toString() for status in self._files.globStatus(self._path(pattern)))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         destination = self._path(target)

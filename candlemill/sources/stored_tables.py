@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.functions.times import day_text, month_text
 from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
+from candlemill.sources.spreading import rebalanced
 from candlemill.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -104,7 +105,6 @@ class StoredTable:
         self._write(combine(self.read(partitions), rows), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         name = self.partitioning.name
-        placed = rows.select(*self.columns, self.partitioning.value.alias(name)).hint("rebalance", name)
+        placed = rebalanced(rows.select(*self.columns, self.partitioning.value.alias(name)), name)
         placed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(name).parquet(self.path)

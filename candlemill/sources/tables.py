@@ -31,12 +31,3 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def on_every_core(scan: DataFrame, parts: int = 1) -> DataFrame:
-    """Spread a scan with too few splits to keep the cores busy on each of its ``parts``; leave any other as it is.
-
-    Text compresses so well that a file too small to be split can hold minutes of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= parts * cores else scan

@@ -13,6 +13,7 @@ from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY
 from candlemill.sources.search_index import index_table
 from candlemill.sources.stored_tables import Partitioning
 from candlemill.streaming.views import LiveView
+from candlemill.workspace import cached
 
 
 class QuoteBoard(LiveView):
@@ -96,4 +97,5 @@ class LiveIndex(LiveView):
         return typed.select(*DAILY_KEY, F.col("message_id").alias("record_id"), *BAR_VALUE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        refresh_index(batch, batch_id, self.bars, self.table)
+        with cached(batch):
+            refresh_index(batch, batch_id, self.bars, self.table)

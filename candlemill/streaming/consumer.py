@@ -14,6 +14,7 @@ from candlemill.jobs.compaction import compact_days
 from candlemill.operators.messages import likely_day, parse_bar_messages, parse_commands
 from candlemill.sources.filesystem import read_parquet_or_nothing
 from candlemill.sources.lake import LAKE_PARTITIONS, to_lake_rows
+from candlemill.sources.spreading import rebalanced
 from candlemill.sources.topics import Topic
 from candlemill.streaming.triggers import CATCH_UP, Trigger, start_batches
 
@@ -56,7 +57,7 @@ class Consumer:
         Rebalancing gives a quiet day one file per batch and spreads a busy day over many tasks. It comes before the
         parsing, which would otherwise get no more tasks than the topic has partitions.
         """
-        by_day = self.bars.read_stream(spark).withColumn("likely_day", likely_day()).hint("rebalance", "likely_day")
+        by_day = rebalanced(self.bars.read_stream(spark).withColumn("likely_day", likely_day()), "likely_day")
         metrics = F.count("*").alias("landed"), F.count_if(F.isnull("year")).alias("undated")
         counted = to_lake_rows(parse_bar_messages(by_day)).observe(INGEST_METRICS, *metrics)
         writer = counted.writeStream.partitionBy(*LAKE_PARTITIONS).option("checkpointLocation", f"{self.state}/ingest")

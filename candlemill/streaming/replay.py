@@ -1,5 +1,6 @@
 """Replaying a recorded feed through a streaming job, for backfills and rehearsals. Rows are passed on unchanged."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.functions.times import epoch_micros
 from candlemill.sources.filesystem import FileSystem
-from candlemill.sources.tables import on_every_core
+from candlemill.sources.spreading import on_every_core
 from candlemill.sources.topics import read_file_stream
-from candlemill.streaming.triggers import CATCH_UP, Trigger
+from candlemill.streaming.triggers import AT_ONCE, Trigger
 
 StreamStarter = Callable[[DataFrame, Trigger], StreamingQuery]
 
@@ -18,20 +19,32 @@ StreamStarter = Callable[[DataFrame, Trigger], StreamingQuery]
 def replay(feed: DataFrame, arrival: str, inbox: str, start: StreamStarter, deliveries: int = 3) -> None:
     """Hand ``feed`` to a streaming job in ``deliveries`` parts of about equal size, in the order of ``arrival``.
 
-    Each part is moved into the new folder ``inbox``. Then ``start(stream, trigger)`` starts the job, which catches
-    up and stops, so every part after the first finds the job resuming from its checkpoint.
+    Each part is moved into the new folder ``inbox`` and becomes one micro-batch of the job that
+    ``start(stream, trigger)`` starts. The job is stopped after the first part and resumes from its checkpoint, so
+    that a long backfill shows early whether it can be restarted.
     """
     spark = feed.sparkSession
-    moment = epoch_micros(F.col(arrival))
-    shares = [part / deliveries for part in range(1, deliveries)]
-    cuts = feed.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
-    delivery = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
-
     files = FileSystem(spark, inbox)
     stream = read_file_stream(spark, f"{inbox}/arrived", feed.schema.toDDL())
     with files.staging_folder(inbox) as waiting:
-        parts = on_every_core(feed, deliveries).withColumn("delivery", delivery)
-        parts.write.partitionBy("delivery").parquet(waiting, mode="append")
-        for part in sorted(files.names_in(waiting), key=lambda name: (len(name), name)):
-            files.move(f"{waiting}/{part}", f"{inbox}/arrived/{part}")
-            start(stream, CATCH_UP).awaitTermination()
+        _write_deliveries(feed, arrival, deliveries, waiting)
+        parts = sorted(files.names_in(waiting), key=lambda name: (len(name), name))
+        for parts_of_run in (parts[:1], parts[1:]):
+            query = start(stream, AT_ONCE)
+            try:
+                for part in parts_of_run:
+                    files.move(f"{waiting}/{part}", f"{inbox}/arrived/{part}")
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+
+
+def _write_deliveries(feed: DataFrame, arrival: str, deliveries: int, folder: str) -> None:
+    """One folder per delivery, each with enough files to give its micro-batch all cores."""
+    moment = epoch_micros(F.col(arrival))
+    shares = [part / deliveries for part in range(1, deliveries + 1)]
+    rows, ends = feed.agg(F.count("*"), F.percentile_approx(moment, shares, 100)).first()
+    delivery = sum(((moment > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    rows_per_file = math.ceil(1.25 * rows / deliveries / feed.sparkSession.sparkContext.defaultParallelism)
+    writer = on_every_core(feed).withColumn("delivery", delivery).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("delivery").parquet(folder, mode="append")

@@ -59,7 +59,7 @@ class BandAlerts(LiveView):
         self.table = self._table("alerts", schema, self.KEY, by_day)
 
     def set_daily_bars(self, priced_bars: DataFrame) -> None:
-        """Store the bands that trades are held against. Call it before starting, and after each daily load."""
+        """Store the bands that trades are held against. Call it after each daily load, while the view is stopped."""
         bands = with_bollinger_bands(priced_bars).withColumn("next_date", F.lead("bar_date").over(daily_series()))
         usable = bands.where(F.col("bb_std").isNotNull()).select("ticker", "bar_date", "next_date", "bb_upper", "bb_lower")
         # In this order, Parquet's statistics let a batch skip the bands that expired before its trades.

@@ -11,6 +11,9 @@ Trigger = Mapping[str, bool | str]
 # Process what has arrived, then stop.
 CATCH_UP: Trigger = {"availableNow": True}
 
+# Keep running, and take new input as soon as it is there.
+AT_ONCE: Trigger = {"processingTime": "0 seconds"}
+
 
 def every(seconds: float) -> Trigger:
     """Keep running, and look for new input at this interval."""

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.sources.stored_tables import Partitioning, StoredTable
 from candlemill.streaming.triggers import Trigger, start_batches
-from candlemill.workspace import cached
 
 
 class LiveView(ABC):
@@ -38,12 +37,7 @@ class LiveView(ABC):
 
     def start(self, stream: DataFrame, trigger: Trigger) -> StreamingQuery:
         """Start following ``stream``, from the checkpoint if there is one."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                self.apply(batch, batch_id)
-
-        return start_batches(self.prepare(stream), handle, f"{self.folder}/checkpoint", trigger)
+        return start_batches(self.prepare(stream), self.apply, f"{self.folder}/checkpoint", trigger)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,6 +1,7 @@
 """Small inputs for the tests. All tickers, prices and messages are made up."""
 
 import json
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from itertools import accumulate
@@ -10,9 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from candlemill.sources.tables import TABLE_SCHEMAS, table_path
+from candlemill.streaming.consumer import Consumer
+from candlemill.streaming.triggers import CATCH_UP
 
 FIRST_DAY = date(2024, 1, 1)
 OPENING = datetime(2024, 12, 16, 9, 30)
@@ -72,6 +76,24 @@ def record(ticker: str, date_text: str, close: float, **more) -> dict:
     return {"Ticker": ticker, "Date": date_text, **prices, "Volume": 100, **more}
 
 
+def write_history(folder: Path, name: str, records: Sequence[Mapping] | str, changed_at: float | None = None) -> None:
+    """A loose history file for the ticker ``name``, with the given records or text."""
+    path = folder / f"{name}_stock_data.json"
+    folder.mkdir(parents=True, exist_ok=True)
+    path.write_text(records if isinstance(records, str) else json.dumps(records, indent=4))
+    if changed_at:
+        os.utime(path, (changed_at, changed_at))
+
+
+def fetches(spark: SparkSession, *bars: tuple[int, str | None, int, float | None]) -> DataFrame:
+    """Fetched daily bars, each as (id, ticker, number of the day, close)."""
+    rows = (
+        {"record_id": number, "ticker": ticker, "bar_date": day(offset), "close_price": close}
+        for number, ticker, offset, close in bars
+    )
+    return table(spark, "daily_bars", rows)
+
+
 def merge_command(date_text: str) -> dict:
     return {"command": "merge", "date": date_text}
 
@@ -91,6 +113,14 @@ def messages(spark: SparkSession, *payloads: dict | bytes | None, first_id: int
     return table(spark, "bar_messages", rows)
 
 
+def land(spark: SparkSession, consumer: Consumer, *payloads: dict | bytes | None, first_id: int = 0) -> StreamingQuery:
+    """Put messages on the bar topic and let the ingest catch up."""
+    consumer.bars.receive(messages(spark, *payloads, first_id=first_id).coalesce(1))
+    ingest = consumer.start_ingest(spark, CATCH_UP)
+    ingest.awaitTermination()
+    return ingest
+
+
 def column(rows: DataFrame, name: str, order: str = "bar_date") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
@@ -106,3 +136,8 @@ def data_files(folder: Path | str) -> dict[str, bytes]:
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
     visible = (path for path in paths if not any(part.startswith(("_", ".")) for part in path.parts))
     return {str(path): (folder / path).read_bytes() for path in sorted(visible)}
+
+
+def json_lines(folder: Path | str) -> list[dict]:
+    """The objects in the JSON-lines files under the folder, in the order of files and lines."""
+    return [json.loads(line) for content in data_files(folder).values() for line in content.splitlines()]

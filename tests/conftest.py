@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from candlemill.session import build_session
+from candlemill.sources.topics import FileTopic
+from candlemill.streaming.consumer import Consumer
 from tests.awkward import awkward_tables
 from tests.building import write_market
 
@@ -20,7 +22,8 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
     }
-    session = build_session("candlemill-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("candlemill-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,3 +46,9 @@ def awkward_market(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_market(spark, tmp_path_factory) -> str:
     return write_market(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def consumer(tmp_path) -> Consumer:
+    """A consumer whose topics and stores are still empty."""
+    return Consumer.under(str(tmp_path), FileTopic(f"{tmp_path}/bar_topic"), FileTopic(f"{tmp_path}/command_topic"))

@@ -39,6 +39,17 @@ def test_a_hot_key_is_cut_evenly_even_if_its_rows_share_one_instant(spark):
     assert slices.numbered(rows).groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 4_000
 
 
+def test_rows_that_tie_count_for_each_other_and_are_spread_over_tasks(spark):
+    at = F.when(F.col("id") % 3 == 0, 4_000).otherwise(F.col("id") - F.col("id") % 5)
+    rows = spark.range(9_000).select("id", F.lit("A").alias("key"), at.alias("at"))
+    totals = {"so_far": RunningSum(F.col("id")), "rest": RunningSum(F.col("id"), backward=True)}
+    sliced = Slices.measure(rows, ["key"], ["at"], rows_per_slice=300)
+
+    assert_same_rows(sliced.running(rows, totals), Slices(["key"], ["at"]).running(rows, totals))
+    between_cuts = sliced.numbered(rows).where("not on_cut").groupBy("slice").count()
+    assert between_cuts.agg(F.max("count")).first()[0] < 900
+
+
 def test_slices_may_be_short_or_empty_after_filtering(spark):
     measured = spark.range(400).withColumn("key", F.lit("A"))
     rows = measured.where("id < 30 or id in (100, 170, 171, 260) or id > 380")
