@@ -13,10 +13,13 @@ from candlemill.jobs.export import export_histories
 from candlemill.jobs.flow import index_histories
 from candlemill.jobs.index import build_index, refresh_index
 from candlemill.jobs.quarantine import quarantine_daily_bars, quarantine_messages
-from candlemill.operators.versions import priced_bars
+from candlemill.operators.documents import wrong_documents
+from candlemill.operators.pages import QUOTE_CLASS, page_elements
+from candlemill.operators.versions import daily_bars, priced_bars
 from candlemill.plans.catalogue import all_queries
 from candlemill.session import build_session
-from candlemill.sources.search_index import open_index
+from candlemill.sources.search_index import index_table, open_index
+from candlemill.sources.spreading import on_every_core
 from candlemill.sources.tables import TABLE_SCHEMAS
 from candlemill.sources.topics import open_topic, read_file_stream
 from candlemill.streaming.bar_topic import DistinctMessages, LiveIndex, QuoteBoard, TopicHealth
@@ -46,6 +49,7 @@ _ARGUMENTS = {
     "polls": {"help": "folder into which the minute feed's polls arrive as Parquet"},
     "calendar": {"help": "Parquet table of trading days"},
     "archive": {"help": "Parquet table of archived lines"},
+    "pages": {"help": "Parquet table of stored web pages"},
     "bars": {"help": "stored table with one bar per ticker and day"},
     "lake": {"help": "Parquet table partitioned by year, month and day"},
     "store": {"help": "folder of compacted days"},
@@ -64,6 +68,7 @@ _ARGUMENTS = {
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of market tables"},
     "--ticker": {"default": analysis.DEFAULT_TICKER, "help": "default: %(default)s"},
+    "--class-name": {"default": QUOTE_CLASS, "help": "default: %(default)s"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running; without this, catch up and stop"},
     "--since": {**_DAY, "help": "yyyy-MM-dd; check no earlier days"},
     "--fetches": {"help": "fetched daily bars from which band-alerts takes new bands"},
@@ -87,6 +92,13 @@ def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
+def _show_or_write(rows: DataFrame, options: Options) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show()
+
+
 def _trigger(options: Options) -> Trigger:
     return CATCH_UP if options.every is None else every(options.every)
 
@@ -198,6 +210,20 @@ def check_messages(spark: SparkSession, options: Options) -> None:
     quarantine_messages(options.bar_topic.read(spark), options.output)
 
 
+@_job("fetches", "index", "--output")
+def check_index(spark: SparkSession, options: Options) -> None:
+    """List the documents of a stored index that are missing or out of date."""
+    bars = daily_bars(_read(spark, "daily_bars", options.fetches))
+    _show_or_write(wrong_documents(index_table(spark, options.index).read(), bars), options)
+
+
+@_job("pages", "--class-name", "--output")
+def extract(spark: SparkSession, options: Options) -> None:
+    """Take the text of the elements of one class from stored web pages."""
+    pages = on_every_core(_read(spark, "quote_pages", options.pages))
+    _show_or_write(page_elements(pages, options.class_name), options)
+
+
 @_job("view", "feed", "output", "--every", "--fetches")
 def follow(spark: SparkSession, options: Options) -> None:
     """Keep a live view of a feed current."""
@@ -214,11 +240,7 @@ def follow(spark: SparkSession, options: Options) -> None:
 @_job("query", "data_dir", "--output")
 def query(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made queries."""
-    rows = all_queries()[options.query](spark, options.data_dir)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show()
+    _show_or_write(all_queries()[options.query](spark, options.data_dir), options)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> Options:

@@ -20,6 +20,9 @@ RecordFormat = Mapping[str, tuple[str, str]]
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# Spark's names for the types of a variant, and JSON's. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
 
 def only(record_format: RecordFormat, *columns: str) -> RecordFormat:
     """The part of a format that a job needs. The parser skips the other fields, which is faster."""
@@ -41,6 +44,17 @@ def json_string(variant: Column) -> Column:
     return variant.try_cast("binary").cast("string")
 
 
+def json_type(variant_schema: Column) -> Column:
+    """What JSON calls a variant with this schema: string, number, boolean, null, array or object."""
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return F.coalesce(names[F.substring_index(variant_schema, "<", 1)], F.lit("number"))
+
+
+def with_all_fields(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``fields``, a map from each field's name to its variant; null unless the text is one complete JSON object."""
+    return _with_computed_once(rows, {"fields": _parse_whole(text, "map<string, variant>")})
+
+
 def with_object_fields(rows: DataFrame, text: Column, record_format: RecordFormat) -> DataFrame:
     """Add the format's columns, and ``readable``: whether the text is one complete JSON object."""
     parsed = _with_computed_once(rows, {"_envelope": _parse_enclosed(text, _parsed_type(record_format))})
@@ -55,13 +69,10 @@ def with_array_records(rows: DataFrame, text: Column, record_format: RecordForma
 
     An element that is no object keeps its place as a null. Use :func:`record_values` on the others.
     """
-
-    def parse(source: Column, value_type: str) -> Column:
-        return F.transform(F.array(_parse_enclosed(source, value_type)), _sole_value)[0]
-
     record_type = _parsed_type(record_format)
-    all_objects = parse(text, f"array<{record_type}>")
-    one_by_one = F.transform(parse(text, "array<variant>"), lambda element: parse(F.to_json(element), record_type))
+    all_objects = _parse_whole(text, f"array<{record_type}>")
+    elements = _parse_whole(text, "array<variant>")
+    one_by_one = F.transform(elements, lambda element: _parse_whole(F.to_json(element), record_type))
     return _with_computed_once(rows, {"records": F.coalesce(all_objects, one_by_one)})
 
 
@@ -76,6 +87,11 @@ def _checked(value: Column, kind: str) -> Column:
     return finite(value) if kind == "double" else value
 
 
+def _parse_whole(text: Column, value_type: str) -> Column:
+    """The text's one value. Handing the envelope to a lambda parses it once, however often it is looked at."""
+    return F.transform(F.array(_parse_enclosed(text, value_type)), _sole_value)[0]
+
+
 def _parse_enclosed(text: Column, value_type: str) -> Column:
     enclosed = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
     return F.from_json(enclosed, f"items array<{value_type}>, closed boolean", _PARSER_OPTIONS)

@@ -39,15 +39,6 @@ def compact_range(spark: SparkSession, lake: str, store: str, first_day: date, l
     return compact(read_lake(spark, lake).where(F.col("bar_date").between(first_day, last_day)), store)
 
 
-def compact_as_commanded(spark: SparkSession, lake: str, store: str, last_commands: DataFrame) -> dict[date, int]:
-    """Rebuild the store as past commands left it: each day with the bars sent up to its ``last_command_at``.
-
-    ``last_commands`` has at most one row per calendar day, so it is broadcast.
-    """
-    commanded = read_lake(spark, lake).join(F.broadcast(last_commands), "bar_date")
-    return compact(commanded.where(F.col("sent_at") <= F.col("last_command_at")), store)
-
-
 def landed_bars(spark: SparkSession, lake: str) -> DataFrame:
     """The lake's ``landed_bars`` per ``bar_date``, which is null for the rows without a day."""
     return read_lake(spark, lake).groupBy("bar_date").agg(F.count("*").alias("landed_bars"))
@@ -74,6 +65,18 @@ def recompact_stale_days(spark: SparkSession, lake: str, store: str, since: date
     return backlog
 
 
+def repair_report(backlog: DataFrame, last_commands: DataFrame, store: str) -> DataFrame:
+    """Explain what :func:`recompact_stale_days` found, and add the ``compacted_bars`` that each day has now.
+
+    A day's ``status`` is ``never`` if no command named it, ``stale`` if bars came after its ``last_command_at``, and
+    else ``fresh``.
+    """
+    status = F.when(F.isnull("last_command_at"), "never").when(F.col("pending_bars") > 0, "stale").otherwise("fresh")
+    repaired = backlog.join(compacted_bars(backlog.sparkSession, store), "bar_date", "left")
+    days = repaired.join(last_commands, "bar_date", "left")
+    return days.select("bar_date", "last_command_at", "pending_bars", status.alias("status"), "compacted_bars")
+
+
 def restore_archive(archive_lines: DataFrame, store: str) -> dict[date, int]:
     """Put archived day files, kept as rows of ``line_id``, ``folder`` and ``line_text``, back into a store.
 

@@ -1,6 +1,6 @@
 """Gates that part good input from bad. Every row ends up in exactly one of two tables.
 
-The two tables are the folders ``verdict=accepted`` and ``verdict=quarantined`` of one output. A single pass over
+The two tables are the folders ``status=accepted`` and ``status=quarantined`` of one output. A single pass over
 the input overwrites both, so they always belong to the same run.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import truncated
-from candlemill.operators.messages import judge_bar_messages, payload_bytes
+from candlemill.operators.messages import check_bar_messages, payload_bytes
 from candlemill.operators.quality import with_broken_rules
 from candlemill.schemas import BAR_VALUE_SCHEMA
 from candlemill.sources.filesystem import read_parquet_or_nothing
@@ -23,43 +23,43 @@ _ACCEPTED_MESSAGE_SCHEMA = (
 def quarantine_messages(messages: DataFrame, output: str) -> None:
     """Store usable bar messages as typed bars, and the others with their raw payload, topic position and reason."""
     is_rejected = F.col("reason").isNotNull()
-    judged = judge_bar_messages(messages).withColumns(
+    checked = check_bar_messages(messages).withColumns(
         {
             "volume": truncated(F.col("volume")),
             "payload": F.when(is_rejected, F.col("payload")),
             "payload_bytes": payload_bytes(),
         }
     )
-    _write_by_verdict(judged.drop("readable", "date_text"), is_rejected, output)
+    _write_by_status(checked.drop("readable", "date_text"), is_rejected, output)
 
 
 def read_accepted_messages(spark: SparkSession, output: str) -> DataFrame:
     """The usable messages as typed bars."""
-    return read_parquet_or_nothing(spark, f"{output}/verdict=accepted", _ACCEPTED_MESSAGE_SCHEMA)
+    return read_parquet_or_nothing(spark, f"{output}/status=accepted", _ACCEPTED_MESSAGE_SCHEMA)
 
 
 def read_quarantined_messages(spark: SparkSession, output: str) -> DataFrame:
     """The rejected messages as they were received, each with its ``reason``."""
     schema = f"{MESSAGE_SCHEMA}, reason string, payload_bytes bigint"
-    return read_parquet_or_nothing(spark, f"{output}/verdict=quarantined", schema)
+    return read_parquet_or_nothing(spark, f"{output}/status=quarantined", schema)
 
 
 def quarantine_daily_bars(records: DataFrame, calendar: DataFrame, output: str) -> None:
     """Store the records that break no rule once each, and the others with their array of ``broken_rules``."""
-    _write_by_verdict(with_broken_rules(records, calendar), F.col("broken_rules").isNotNull(), output)
+    _write_by_status(with_broken_rules(records, calendar), F.col("broken_rules").isNotNull(), output)
 
 
 def read_accepted_bars(spark: SparkSession, output: str) -> DataFrame:
     """The clean records."""
-    return read_parquet_or_nothing(spark, f"{output}/verdict=accepted", TABLE_SCHEMAS["daily_bars"])
+    return read_parquet_or_nothing(spark, f"{output}/status=accepted", TABLE_SCHEMAS["daily_bars"])
 
 
 def read_quarantined_bars(spark: SparkSession, output: str) -> DataFrame:
     """The rejected records with their ``broken_rules``."""
     schema = f"{TABLE_SCHEMAS['daily_bars']}, broken_rules array<string>"
-    return read_parquet_or_nothing(spark, f"{output}/verdict=quarantined", schema)
+    return read_parquet_or_nothing(spark, f"{output}/status=quarantined", schema)
 
 
-def _write_by_verdict(rows: DataFrame, is_rejected: Column, output: str) -> None:
-    judged = rows.withColumn("verdict", F.when(is_rejected, "quarantined").otherwise("accepted"))
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(output)
+def _write_by_status(rows: DataFrame, is_rejected: Column, output: str) -> None:
+    checked = rows.withColumn("status", F.when(is_rejected, "quarantined").otherwise("accepted"))
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(output)

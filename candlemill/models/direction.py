@@ -52,8 +52,9 @@ def predict_direction(priced_bars: DataFrame, test_from: date, penalty: float =
     if training.select("went_up").distinct().count() < 2:
         return later.select(*DAILY_KEY, "went_up", F.lit(None).cast("double").alias("p_up")).limit(0)
 
-    model = LogisticRegression(regParam=2 * penalty, standardization=False).fit(
-        training.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col("went_up").cast("double").alias("label"))
+    labelled = training.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("went_up").cast("double").alias("label")
     )
+    model = LogisticRegression(regParam=2 * penalty, standardization=False).fit(labelled)
     margin = model.intercept + sum(float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))
     return later.select(*DAILY_KEY, "went_up", (1 / (1 + F.exp(-margin))).alias("p_up"))

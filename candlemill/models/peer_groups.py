@@ -23,7 +23,8 @@ def ticker_profiles(priced_bars: DataFrame, min_bars: int = 20, move_limit: floa
         F.avg(F.abs(clipped(F.col("daily_return"), move_limit))).alias("move"),
     )
     profiles = checkpointed(histories.where(F.col("bars") >= min_bars))
-    scales = profiles.agg(*(F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES)).first()
+    mean_and_deviation = (F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in FEATURES)
+    scales = profiles.agg(*mean_and_deviation).first()
     scores = (
         ((F.col(name) - mean) / deviation if deviation else F.lit(0.0)).alias(f"z_{name}")
         for name, (mean, deviation) in zip(FEATURES, scales)

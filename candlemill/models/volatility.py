@@ -23,7 +23,8 @@ def forecast_volatility(priced_bars: DataFrame, min_returns: int = 50) -> DataFr
     history = Window.partitionBy("ticker")
     can_fit = (F.count("*").over(history) >= min_returns) & (F.max(F.abs("daily_return")).over(history) > 0)
     added = "observations bigint, base_variance double, alpha double, beta double, loss double, next_volatility double"
-    return per_ticker(returns(priced_bars).withColumn("can_fit", can_fit).where("can_fit"), ["daily_return"], _fit, added)
+    long_enough = returns(priced_bars).withColumn("can_fit", can_fit).where("can_fit")
+    return per_ticker(long_enough, ["daily_return"], _fit, added)
 
 
 def _fit(panel: Panel) -> dict[str, np.ndarray]:

@@ -71,15 +71,17 @@ def days_from_minutes(bars: DataFrame) -> DataFrame:
 
 def resample_minutes(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
     """Minute bars rolled up into buckets of each width, counted from midnight. All widths share one shuffle."""
-    start = F.col("bar_start")
+    start, width = F.col("bar_start"), F.col("width_minutes")
     widened = bars.withColumn("width_minutes", F.explode(F.lit(list(widths))))
-    buckets = widened.groupBy("ticker", "width_minutes", floor_minutes(start, F.col("width_minutes")).alias("bucket_start"))
+    buckets = widened.groupBy("ticker", width, floor_minutes(start, width).alias("bucket_start"))
     return buckets.agg(*candle_of_bars(start), F.count("*").alias("minutes"))
 
 
 def period_candles(bars: DataFrame, kinds: Sequence[str] = ("week", "month")) -> DataFrame:
     """Daily bars rolled up by ``week`` (from Monday), ``month``, ``quarter`` or ``year``."""
-    periods = (F.struct(F.lit(kind).alias("period_kind"), F.trunc("bar_date", kind).alias("period_start")) for kind in kinds)
+    periods = (
+        F.struct(F.lit(kind).alias("period_kind"), F.trunc("bar_date", kind).alias("period_start")) for kind in kinds
+    )
     grouped = bars.select("*", F.inline(F.array(*periods))).groupBy("ticker", "period_kind", "period_start")
     return grouped.agg(*candle_of_bars(F.col("bar_date")), F.count("*").alias("bars"))
 

@@ -164,7 +164,7 @@ def _hyperplane_hashes(vectors: DataFrame, tables: int, bits: int) -> DataFrame:
             signs = matrix.astype(np.float32) @ np.stack([normals_on(int(day)) for day in days]) > 0
             sketches = np.packbits(signs[:, :_SKETCH_BITS], axis=1).view(np.int64)
             codes = signs[:, _SKETCH_BITS:].reshape(-1, tables, bits) @ (1 << np.arange(bits))
-            buckets = codes * tables + np.arange(tables)
-            yield pa.record_batch({"ticker": batch["ticker"], "sketch": to_lists(sketches), "buckets": to_lists(buckets)})
+            buckets = to_lists(codes * tables + np.arange(tables))
+            yield pa.record_batch({"ticker": batch["ticker"], "sketch": to_lists(sketches), "buckets": buckets})
 
     return vectors.mapInArrow(run, "ticker string, sketch array<bigint>, buckets array<bigint>")

@@ -1,10 +1,13 @@
-"""The documents of the indicator index, and which of them a change of bars reaches."""
+"""The documents of the indicator index: which are wrong, and which a change of bars reaches."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_text
-from candlemill.operators.indicators import INDICATOR_COLUMNS, LOOKBACK_BARS, daily_series, with_indicators
+from candlemill.operators.indicators import INDICATOR_COLUMNS, LOOKBACK_BARS, TOLERANCE, daily_series, with_indicators
 
 
 def to_documents(bars_with_indicators: DataFrame) -> DataFrame:
@@ -22,6 +25,34 @@ def to_documents(bars_with_indicators: DataFrame) -> DataFrame:
     )
 
 
+def wrong_documents(stored: DataFrame, bars: DataFrame) -> DataFrame:
+    """The ids under which a stored index departs from what ``bars`` call for, each with a ``finding``.
+
+    A document is ``missing``, an ``orphan`` without a bar, shows an ``old_bar``, or has the right bar with
+    ``old_indicators`` because an earlier one has changed.
+    """
+    expected = to_documents(with_indicators(bars))
+    types = dict(expected.dtypes)
+
+    def differs(name: str) -> Column:
+        old, new = F.col("old")[name], F.col("new")[name]
+        if types[name] != "double":
+            return ~old.eqNullSafe(new)
+        return (old.isNull() != new.isNull()) | (F.abs(old - new) > TOLERANCE * (1 + F.abs(new)))
+
+    bar_columns = [name for name in expected.columns if name not in INDICATOR_COLUMNS]
+    finding = (
+        F.when(F.isnull("old"), "missing")
+        .when(F.isnull("new"), "orphan")
+        .when(reduce(or_, map(differs, bar_columns)), "old_bar")
+        .when(reduce(or_, map(differs, INDICATOR_COLUMNS)), "old_indicators")
+    )
+    compared = stored.select("ticker_date", F.struct("*").alias("old")).join(
+        expected.select("ticker_date", F.struct("*").alias("new")), "ticker_date", "full"
+    )
+    return compared.select("ticker_date", finding.alias("finding")).where(F.col("finding").isNotNull())
+
+
 def affected_documents(bars: DataFrame, is_new: Column) -> DataFrame:
     """The documents of the new bars, and of the bars that have a new one in their window.
 

@@ -25,11 +25,6 @@ def parse_bar_messages(messages: DataFrame, columns: Sequence[str] = tuple(TOPIC
     return parsed.withColumn("bar_date", parse_day(F.col("date_text")))
 
 
-def likely_day() -> Column:
-    """A guess at a bar message's day that needs no parsing. It is fit to place rows by, but not to rely on."""
-    return F.substring_index(F.substring_index(F.col("payload").cast("string"), '"Date"', -1), '"', 2)
-
-
 def payload_text() -> Column:
     """The payload as text, or null if it isn't UTF-8."""
     return F.try_validate_utf8(F.col("payload").cast("string"))
@@ -40,29 +35,29 @@ def payload_bytes() -> Column:
     return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint")
 
 
-def rejection_reason() -> Column:
+def _rejection_reason() -> Column:
     """The first reason why a parsed bar message is of no use, or null for a good one."""
     return (
         F.when(payload_bytes() == 0, "empty")
         .when(~F.col("readable"), "unreadable")
         .when(F.coalesce(F.trim("ticker"), F.lit("")) == "", "no_ticker")
         .when(F.col("bar_date").isNull(), "bad_date")
-        .when(~is_clock_time(F.col("time_text")) | F.col("mistyped_time"), "bad_time")
+        .when(F.col("has_time") & ~is_clock_time(F.coalesce("time_text", F.lit(""))), "bad_time")
         .when(reduce(or_, (F.col(name).isNull() for name in CANDLE_COLUMNS)), "bad_number")
     )
 
 
-def judge_bar_messages(messages: DataFrame) -> DataFrame:
+def check_bar_messages(messages: DataFrame) -> DataFrame:
     """Parsed bar messages with their ``reason`` for rejection, which is null for the good ones."""
     parsed = with_object_fields(messages, payload_text(), {**TOPIC_RECORD, "time_text": ("Time", "variant")})
     checked = parsed.withColumns(
         {
             "bar_date": parse_day(F.col("date_text")),
             "time_text": json_string(F.col("time_text")),
-            "mistyped_time": ~F.schema_of_variant("time_text").isin("STRING", "VOID"),
+            "has_time": F.isnotnull("time_text") & ~F.is_variant_null("time_text"),
         }
     )
-    return checked.withColumn("reason", rejection_reason()).drop("mistyped_time")
+    return checked.withColumn("reason", _rejection_reason()).drop("has_time")
 
 
 def parse_commands(messages: DataFrame) -> DataFrame:
@@ -84,29 +79,6 @@ def last_merge_commands(messages: DataFrame) -> DataFrame:
     return valid.groupBy(F.col("merge_date").alias("bar_date")).agg(F.max("sent_at").alias("last_command_at"))
 
 
-def audit_partitions(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its messages and bytes, and how many offsets are missing or repeated.
-
-    Offsets are marked in bitmaps of 32,768 each, so a task ships a few bitmaps instead of its offsets.
-    """
-    offset = F.col("topic_offset")
-    stretches = messages.groupBy("topic_partition", F.bitmap_bucket_number(offset)).agg(
-        F.count("*").alias("messages"),
-        F.sum(payload_bytes()).alias("payload_bytes"),
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(offset))).alias("offsets"),
-    )
-    return stretches.groupBy("topic_partition").agg(
-        F.sum("messages").alias("messages"),
-        F.sum("payload_bytes").alias("payload_bytes"),
-        F.min("first_offset").alias("first_offset"),
-        F.max("last_offset").alias("last_offset"),
-        (F.max("last_offset") - F.min("first_offset") + 1 - F.sum("offsets")).alias("missing_offsets"),
-        (F.sum("messages") - F.sum("offsets")).alias("repeated_offsets"),
-    )
-
-
 def history_messages(records: DataFrame) -> DataFrame:
     """One message per history record, good or bad. Headers tell its file and its position there."""
     return _messages(records, DAILY_RECORD, key=["ticker", "date_text"], headers=["file_id", "position"])

@@ -47,9 +47,14 @@ def missing_sessions(records: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     sessions = _sessions(calendar).agg(F.sort_array(F.collect_set("bar_date"))).scalar()
     histories = having_key(records, DAILY_KEY).groupBy("ticker").agg(F.collect_set("bar_date").alias("days"))
-    absent_days = F.array_except(F.sequence(F.array_min("days"), F.array_max("days")), "days")
-    absent_sessions = F.sort_array(F.array_intersect(absent_days, sessions))
-    missing = histories.select("ticker", F.posexplode(absent_sessions).alias("rank", "session"))
+    spans = histories.select(
+        "ticker",
+        F.array_min("days").alias("first_day"),
+        F.array_max("days").alias("last_day"),
+        F.sort_array(F.array_except(sessions, "days")).alias("absent"),
+    )
+    absent = spans.select("*", F.posexplode("absent").alias("rank", "session"))
+    missing = absent.where(F.col("session").between(F.col("first_day"), F.col("last_day")))
 
     # Along a run, a session's number in the calendar and its rank among the missing ones rise in step.
     runs = missing.withColumn("run", F.array_position(sessions, F.col("session")) - F.col("rank"))

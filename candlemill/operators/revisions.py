@@ -11,6 +11,7 @@ from candlemill.functions.running import RunningSum
 from candlemill.operators.slices import Slices
 from candlemill.operators.versions import having_key, with_finite_numbers
 from candlemill.schemas import BAR_VALUE_COLUMNS, CANDLE_COLUMNS, DAILY_KEY, MINUTE_KEY
+from candlemill.workspace import checkpointed
 
 
 def collapse_minute_polls(polls: DataFrame) -> DataFrame:
@@ -46,6 +47,10 @@ def revision_history(records: DataFrame, rows_per_slice: int | None = None) -> D
         return rows.withColumn("is_change", ~values.eqNullSafe(F.lag(values).over(series)))
 
     marked = slices.looking_back(with_finite_numbers(keyed).distinct(), 1, mark_changes)
+    marked = marked.select(*DAILY_KEY, "record_id", "close_price", "volume", "fetched_at", "is_change")
+    if slices.cuts is not None:
+        # Each sliced step reads its input twice, so chaining two would read the records four times.
+        marked = checkpointed(marked)
     numbered = slices.running(marked, {"own_revision": RunningSum(F.col("is_change").cast("int"))})
 
     # The record that starts a version also ends the one before, so it is grouped with both.

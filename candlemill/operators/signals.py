@@ -93,9 +93,8 @@ def moving_average_sweep(
     pairs = {f"up_{short}_{long}": (short, long) for short in shorts for long in longs if short < long}
     means = {f"sma_{length}": mean_close(length) for length in sorted({*shorts, *longs})}
     bars = priced_bars.withColumns({**means, "next_ratio": F.lead("close_price").over(series) / F.col("close_price")})
-    bars = bars.withColumns(
-        {up: trend_label(F.col(f"sma_{short}"), F.col(f"sma_{long}")) == "Uptrend" for up, (short, long) in pairs.items()}
-    )
+    trends = {up: trend_label(F.col(f"sma_{short}"), F.col(f"sma_{long}")) for up, (short, long) in pairs.items()}
+    bars = bars.withColumns({up: trend == "Uptrend" for up, trend in trends.items()})
     bars = bars.withColumns({f"was_{up}": F.lag(up, 1, False).over(series) for up in pairs})
 
     def result(up: str) -> Column:
@@ -110,7 +109,8 @@ def moving_average_sweep(
         )
 
     hold_growth = F.max_by("close_price", "bar_date") / F.min_by("close_price", "bar_date")
-    tickers = bars.groupBy("ticker").agg(F.array(*map(result, pairs)).alias("results"), hold_growth.alias("hold_growth"))
+    results = F.array(*map(result, pairs))
+    tickers = bars.groupBy("ticker").agg(results.alias("results"), hold_growth.alias("hold_growth"))
     return tickers.select("ticker", F.inline("results"), "hold_growth")
 
 
@@ -118,8 +118,8 @@ def volume_spikes(bars: DataFrame, length: int = 20, factor: float = 3.0) -> Dat
     """The bars whose volume is more than ``factor`` times the exact median of the ``length`` bars before."""
     volume, usual = F.col("volume"), F.col("usual_volume")
     earlier = F.array(*(F.lag(volume, back).over(daily_series()) for back in range(length, 0, -1)))
-    judged = bars.where(volume >= 0).withColumn("earlier", earlier).where(F.col("earlier")[0].isNotNull())
+    compared = bars.where(volume >= 0).withColumn("earlier", earlier).where(F.col("earlier")[0].isNotNull())
     middle = F.slice(F.sort_array("earlier"), (length + 1) // 2, 2 - length % 2)
     median = F.aggregate(middle, F.lit(0.0), lambda total, value: total + value) / (2 - length % 2)
-    spikes = judged.withColumn("usual_volume", median).where((volume > factor * usual) & (usual > 0))
+    spikes = compared.withColumn("usual_volume", median).where((volume > factor * usual) & (usual > 0))
     return spikes.select(*DAILY_KEY, volume, usual, (volume / usual).alias("volume_ratio"))

@@ -64,6 +64,7 @@ indicators AS (
 
 PRICES = "open_price, high_price, low_price, close_price"
 INDICATOR_COLUMNS = "bb_middle, bb_std, bb_upper, bb_lower, rsi, sma_5, sma_20, trend, momentum"
+DOCUMENT_ID = "ticker || '_' || strftime(bar_date, '%Y-%m-%d') AS ticker_date"
 
 _FINITE_PRICES = ", ".join(f"{finite(name)} AS {name}" for name in PRICES.split(", "))
 
@@ -143,6 +144,11 @@ parsed_commands AS (
                 WHEN merge_date IS NULL THEN 'bad_date' ELSE 'ok' END AS status
     FROM command_records)"""
 
+COMMANDED_DAYS = f"""{COMMANDS},
+commanded AS (
+    SELECT merge_date, count(*) AS commands, max(sent_at) AS last_command_at
+    FROM parsed_commands WHERE status = 'ok' GROUP BY merge_date)"""
+
 HISTORY_RECORDS = f"""
 file_arrays AS (SELECT file_id, file_name, {json_of_type("file_text", "ARRAY")} AS content FROM history_files),
 file_elements AS (

@@ -3,6 +3,7 @@
 from candlemill.plans.common_sql import (
     ARCHIVE_RECORDS,
     BARS,
+    DOCUMENT_ID,
     HISTORY_RECORDS,
     INDICATOR_COLUMNS,
     MESSAGES,
@@ -14,13 +15,12 @@ from candlemill.plans.common_sql import (
 )
 from candlemill.plans.defaults import CUTOFF_DAY, FIRST_MERGE_DAY, LAST_MERGE_DAY
 
-_DOCUMENT_ID = "ticker || '_' || strftime(bar_date, '%Y-%m-%d') AS ticker_date"
-_DOCUMENTS = f"SELECT {_DOCUMENT_ID}, close_price AS close, {INDICATOR_COLUMNS} FROM indicators"
+_DOCUMENTS = f"SELECT {DOCUMENT_ID}, close_price AS close, {INDICATOR_COLUMNS} FROM indicators"
 _IN_MERGE_RANGE = f"bar_date BETWEEN DATE '{FIRST_MERGE_DAY}' AND DATE '{LAST_MERGE_DAY}'"
 
 INDICATOR_INDEX_JOB = f"""
 WITH {ARCHIVE_RECORDS}, {last_versions("archived", "archive_records", "line_id DESC")}, {indicators("archived")}
-SELECT {_DOCUMENT_ID}, ticker, date_text AS date, open_price AS open, high_price AS high, low_price AS low,
+SELECT {DOCUMENT_ID}, ticker, date_text AS date, open_price AS open, high_price AS high, low_price AS low,
        close_price AS close, {whole("volume")} AS volume, dividends, stock_splits, {INDICATOR_COLUMNS}
 FROM indicators"""
 
@@ -37,7 +37,7 @@ sent_last AS (
     QUALIFY record_id = max(record_id) OVER (PARTITION BY ticker, date_trunc('minute', bar_start))),
 days AS (SELECT ticker, CAST(bar_start AS DATE) AS bar_date, {candle("bar_start")} FROM sent_last GROUP BY 1, 2),
 {indicators("days")}
-SELECT {_DOCUMENT_ID}, ticker, strftime(bar_date, '%Y-%m-%d') AS date, open_price AS open, high_price AS high,
+SELECT {DOCUMENT_ID}, ticker, strftime(bar_date, '%Y-%m-%d') AS date, open_price AS open, high_price AS high,
        low_price AS low, close_price AS close, volume, {INDICATOR_COLUMNS}
 FROM indicators"""
 

@@ -1,12 +1,19 @@
-"""The cleaned inputs that many queries start from."""
+"""The inputs that many queries start from."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators.versions import daily_bars, minute_bars, priced_bars
-from candlemill.sources.tables import read_table
+from candlemill.sources.tables import read_table, table_path
+from candlemill.sources.topics import FileTopic
+from candlemill.streaming.consumer import Consumer, undated_messages
+from candlemill.streaming.triggers import CATCH_UP
+from candlemill.workspace import new_run_folder
+
+logger = logging.getLogger(__name__)
 
 
 def read_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +28,20 @@ def read_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return minute_bars(read_table(spark, data_dir, "minute_polls"))
 
 
+def recorded_topic(data_dir: str, name: str) -> FileTopic:
+    return FileTopic(table_path(data_dir, name))
+
+
+def consumer_with_bars_landed(spark: SparkSession, data_dir: str) -> Consumer:
+    """A new consumer of the folder's two topics, whose ingest has caught up."""
+    bars, commands = recorded_topic(data_dir, "bar_messages"), recorded_topic(data_dir, "command_messages")
+    consumer = Consumer.under(new_run_folder(spark, "consumer"), bars, commands)
+    ingest = consumer.start_ingest(spark, CATCH_UP)
+    ingest.awaitTermination()
+    logger.info("%d messages landed without a day.", undated_messages(ingest))
+    return consumer
+
+
 def split_at(rows: DataFrame, timestamp: str, day: date) -> tuple[DataFrame, DataFrame]:
     """The rows from before the start of ``day``, and the rest."""
     is_earlier = F.col(timestamp) < F.lit(day).cast("timestamp_ntz")

@@ -1,6 +1,5 @@
 """Queries that land the bar topic in a lake and compact its days."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,25 +8,22 @@ from pyspark.sql import functions as F
 from candlemill.functions.json_records import only
 from candlemill.functions.times import day_folder, parse_day
 from candlemill.jobs import compaction
-from candlemill.operators.messages import last_merge_commands
 from candlemill.operators.records import with_bar_types
 from candlemill.plans.defaults import FIRST_MERGE_DAY, LAST_MERGE_DAY, LOOKUP_DAY, RESTART_DAY
-from candlemill.plans.inputs import split_at
+from candlemill.plans.inputs import consumer_with_bars_landed, recorded_topic, split_at
 from candlemill.schemas import BAR_VALUE_COLUMNS, CANDLE_COLUMNS, DAILY_KEY, DAILY_RECORD
 from candlemill.sources.day_folders import read_day_records
 from candlemill.sources.lake import LAKE_PARTITIONS, read_lake, read_lake_day
-from candlemill.sources.tables import read_table, table_path
+from candlemill.sources.tables import read_table
 from candlemill.sources.topics import FileTopic
-from candlemill.streaming.consumer import Consumer, undated_messages
+from candlemill.streaming.consumer import Consumer
 from candlemill.streaming.triggers import CATCH_UP, every
 from candlemill.workspace import checkpointed, new_run_folder
 
-logger = logging.getLogger(__name__)
-
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bar topic into a lake partitioned by day, and return the lake: one row per message."""
-    rows = read_lake(spark, _with_bars_landed(spark, data_dir).lake)
+    rows = read_lake(spark, consumer_with_bars_landed(spark, data_dir).lake)
     return rows.select("message_id", "ticker", "date_text", "time_text", *BAR_VALUE_COLUMNS, *LAKE_PARTITIONS)
 
 
@@ -35,7 +31,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, stop_day: date = R
     """Stop the ingest at ``stop_day`` and resume it twice; return per-day counts that show nothing lost or doubled."""
     root = new_run_folder(spark, "consumer")
     topic = FileTopic(f"{root}/bar_topic")
-    consumer = Consumer.under(root, topic, _topic(data_dir, "command_messages"))
+    consumer = Consumer.under(root, topic, recorded_topic(data_dir, "command_messages"))
     before_stop, during_stop = split_at(read_table(spark, data_dir, "bar_messages"), "sent_at", stop_day)
 
     topic.receive(before_stop)
@@ -52,7 +48,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, stop_day: date = R
 
 def scan_day_partition(spark: SparkSession, data_dir: str, day: date = LOOKUP_DAY) -> DataFrame:
     """One day's bars from the lake, without reading any other day's files."""
-    rows = read_lake_day(spark, _with_bars_landed(spark, data_dir).lake, day)
+    rows = read_lake_day(spark, consumer_with_bars_landed(spark, data_dir).lake, day)
     return rows.select("message_id", "ticker", "time_text", *CANDLE_COLUMNS)
 
 
@@ -60,7 +56,7 @@ def compact_days(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_MERGE_DAY, last_day: date = LAST_MERGE_DAY
 ) -> DataFrame:
     """Compact a range of lake days in one batch job, and return the records of the compacted store."""
-    consumer = _with_bars_landed(spark, data_dir)
+    consumer = consumer_with_bars_landed(spark, data_dir)
     compaction.compact_range(spark, consumer.lake, consumer.store, first_day, last_day)
     records = read_day_records(spark, consumer.store, DAILY_RECORD)
     return records.select("folder", "ticker", parse_day(F.col("date_text")).alias("bar_date"), *BAR_VALUE_COLUMNS)
@@ -68,7 +64,7 @@ def compact_days(
 
 def stream_compact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the command topic as a stream, and return for each commanded day what its file came to hold."""
-    consumer = _with_bars_landed(spark, data_dir)
+    consumer = consumer_with_bars_landed(spark, data_dir)
     consumer.start_compaction(spark, CATCH_UP).awaitTermination()
 
     commanded = _valid_commands(spark, consumer).select(day_folder(F.col("bar_date")).alias("folder"), "commands")
@@ -87,7 +83,7 @@ def stream_consumer_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and compaction side by side, with the commands arriving last; return both stores' counts per day."""
     root = new_run_folder(spark, "consumer")
     commands = FileTopic(f"{root}/command_topic")
-    consumer = Consumer.under(root, _topic(data_dir, "bar_messages"), commands)
+    consumer = Consumer.under(root, recorded_topic(data_dir, "bar_messages"), commands)
     with consumer.running(spark, every(0.1)) as streams:
         streams.ingest.processAllAvailable()
         commands.receive(read_table(spark, data_dir, "command_messages"))
@@ -101,19 +97,6 @@ def stream_consumer_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("bar_date", "landed_bars", (F.col("commands") > 0).alias("commanded"), "compacted_bars")
 
 
-def recompact_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the days that were never compacted or got bars after their last command, and report on every day."""
-    consumer = _with_bars_landed(spark, data_dir)
-    last_commands = checkpointed(last_merge_commands(consumer.commands.read(spark)))
-    compaction.compact_as_commanded(spark, consumer.lake, consumer.store, last_commands)
-    backlog = compaction.recompact_stale_days(spark, consumer.lake, consumer.store)
-
-    status = F.when(F.isnull("last_command_at"), "never").when(F.col("pending_bars") > 0, "stale").otherwise("fresh")
-    repaired = backlog.join(compaction.compacted_bars(spark, consumer.store), "bar_date", "left")
-    days = repaired.join(last_commands, "bar_date", "left")
-    return days.select("bar_date", "last_command_at", "pending_bars", status.alias("status"), "compacted_bars")
-
-
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived day folders as one typed bar table; a broken line is a row that isn't ``readable``."""
     store = new_run_folder(spark, "archive")
@@ -122,20 +105,6 @@ def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("folder", "readable", *DAILY_KEY, *BAR_VALUE_COLUMNS)
 
 
-def _topic(data_dir: str, name: str) -> FileTopic:
-    return FileTopic(table_path(data_dir, name))
-
-
-def _with_bars_landed(spark: SparkSession, data_dir: str) -> Consumer:
-    """A new consumer of the folder's two topics, whose ingest has caught up."""
-    root = new_run_folder(spark, "consumer")
-    consumer = Consumer.under(root, _topic(data_dir, "bar_messages"), _topic(data_dir, "command_messages"))
-    ingest = consumer.start_ingest(spark, CATCH_UP)
-    ingest.awaitTermination()
-    logger.info("%d messages landed without a day.", undated_messages(ingest))
-    return consumer
-
-
 def _valid_commands(spark: SparkSession, consumer: Consumer) -> DataFrame:
     valid = consumer.command_log(spark).where(F.col("status") == "ok")
     return valid.select(F.col("merge_date").alias("bar_date"), "commands")

@@ -1,13 +1,8 @@
 """DuckDB definitions of the queries in :mod:`candlemill.plans.lake`."""
 
-from candlemill.plans.common_sql import ARCHIVE_RECORDS, COMMANDS, MESSAGES, PRICES, whole
+from candlemill.plans.common_sql import ARCHIVE_RECORDS, COMMANDED_DAYS, MESSAGES, PRICES, whole
 from candlemill.plans.defaults import FIRST_MERGE_DAY, LAST_MERGE_DAY, LOOKUP_DAY, RESTART_DAY
 
-_COMMANDED = f"""{COMMANDS},
-commanded AS (
-    SELECT merge_date, count(*) AS commands, max(sent_at) AS last_command_at
-    FROM parsed_commands WHERE status = 'ok' GROUP BY merge_date)"""
-
 STREAM_INGEST_BARS = f"""
 WITH {MESSAGES}
 SELECT message_id, ticker, date_text, time_text, {PRICES}, volume, dividends, stock_splits,
@@ -30,28 +25,19 @@ SELECT strftime(bar_date, '%Y/%m/%d') AS folder, ticker, bar_date, {PRICES}, vol
 FROM parsed WHERE bar_date BETWEEN DATE '{FIRST_MERGE_DAY}' AND DATE '{LAST_MERGE_DAY}'"""
 
 STREAM_COMPACT_DAYS = f"""
-WITH {MESSAGES}, {_COMMANDED}
+WITH {MESSAGES}, {COMMANDED_DAYS}
 SELECT strftime(merge_date, '%Y/%m/%d') AS folder, commands, count(message_id) AS bars,
        CASE WHEN count(message_id) = 0 THEN 'missing' ELSE 'compacted' END AS status, sum(close_price) AS close_sum
 FROM commanded LEFT JOIN parsed ON bar_date = merge_date GROUP BY merge_date, commands"""
 
 STREAM_CONSUMER_SERVICE = f"""
-WITH {MESSAGES}, {_COMMANDED},
+WITH {MESSAGES}, {COMMANDED_DAYS},
 landed AS (SELECT bar_date, count(*) AS bars FROM parsed GROUP BY bar_date)
 SELECT coalesce(bar_date, merge_date) AS bar_date, coalesce(bars, 0) AS landed_bars,
        merge_date IS NOT NULL AS commanded,
        CASE WHEN merge_date IS NULL THEN 0 ELSE coalesce(bars, 0) END AS compacted_bars
 FROM landed FULL JOIN commanded ON bar_date = merge_date"""
 
-RECOMPACT_STALE_DAYS = f"""
-WITH {MESSAGES}, {_COMMANDED}
-SELECT bar_date, last_command_at,
-       count(*) FILTER (last_command_at IS NULL OR sent_at > last_command_at) AS pending_bars,
-       CASE WHEN last_command_at IS NULL THEN 'never' WHEN pending_bars > 0 THEN 'stale' ELSE 'fresh' END AS status,
-       count(*) AS compacted_bars
-FROM parsed LEFT JOIN commanded ON bar_date = merge_date
-WHERE bar_date IS NOT NULL GROUP BY bar_date, last_command_at"""
-
 SCAN_JSON_LINES = f"""
 WITH {ARCHIVE_RECORDS}
 SELECT folder, readable, ticker, bar_date, {PRICES}, {whole("volume")} AS volume, dividends, stock_splits

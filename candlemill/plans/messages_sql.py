@@ -75,3 +75,18 @@ SELECT topic, topic_partition, count(*) AS messages,
        last_offset - first_offset + 1 - count(DISTINCT topic_offset) AS missing_offsets,
        count(*) - count(DISTINCT topic_offset) AS repeated_offsets
 FROM both_topics GROUP BY topic, topic_partition"""
+
+MESSAGE_FIELD_PROFILE = f"""
+WITH {MESSAGES},
+sent_fields AS (
+    SELECT sent_at, field.key AS field_name,
+           CASE WHEN field.type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+                WHEN field.type = 'VARCHAR' THEN 'string' ELSE lower(field.type) END AS value_type,
+           CASE WHEN field.key IN ('Ticker', 'Date', 'Time') THEN 'string'
+                WHEN field.key IN ('Open', 'High', 'Low', 'Close', 'Volume', 'Dividends', 'Stock Splits',
+                                   'Current Price') THEN 'number' END AS expected_type
+    FROM message_records, json_each(record) AS field)
+SELECT field_name, value_type, count(*) AS occurrences, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
+       CASE WHEN expected_type IS NULL THEN 'ignored'
+            WHEN value_type IN (expected_type, 'null') THEN 'read' ELSE 'mistyped' END AS handling
+FROM sent_fields GROUP BY field_name, value_type, expected_type"""

@@ -1,20 +1,14 @@
-"""Spreading rows evenly over tasks, after a scan and before a partitioned write."""
+"""Keeping all cores busy on input that comes in too few pieces."""
 
 from pyspark.sql import DataFrame
 
 
-def on_every_core(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits for the cores, by the id in its first column; leave any other as it is.
+def on_every_core(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows by the id in their first column if their scan has too few splits; else leave them as they are.
 
-    Text compresses so well that a file too small to be split can hold minutes of parsing.
+    Text compresses so well that a file too small to be split can hold minutes of parsing. A stream can't be asked
+    for its splits, so give a batch ``scan`` of the same files with it.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def rebalanced(rows: DataFrame, column: str) -> DataFrame:
-    """Gather the rows of each value of ``column`` in one task, or in as many as a frequent value needs.
-
-    Before a partitioned write, this gives a small partition one file and keeps a large one out of a single task.
-    """
-    return rows.hint("rebalance", column)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, rows.columns[0]) if 2 * splits <= cores else rows

@@ -2,40 +2,41 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.functions.times import day_text, month_text
 from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
-from candlemill.sources.spreading import rebalanced
 from candlemill.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Partitions = list[date] | list[int]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The name of a table's partition column and its value, which is text and never null.
+    """The name and type of a table's partition column, and its value, which is never null.
 
     Each kind has few values however large the table is, so a load's partitions can be collected into a filter.
     """
 
     name: str
+    data_type: str
     value: Column
 
     @classmethod
     def by_day(cls, column: str) -> "Partitioning":
-        return cls("stored_day", day_text(F.col(column)))
+        return cls("stored_day", "date", F.col(column).cast("date"))
 
     @classmethod
     def by_month(cls, column: str) -> "Partitioning":
-        return cls("stored_month", month_text(F.col(column)))
+        return cls("stored_month", "date", F.trunc(F.col(column).cast("date"), "month"))
 
     @classmethod
     def by_hash(cls, column: str, buckets: int) -> "Partitioning":
-        return cls("stored_bucket", F.pmod(F.xxhash64(column), F.lit(buckets)).cast("string"))
+        return cls("stored_bucket", "bigint", F.pmod(F.xxhash64(column), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
@@ -59,15 +60,15 @@ class StoredTable:
     def exists(self) -> bool:
         return FileSystem(self.spark, self.path).exists(self.path)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows, or those of the given partitions; none before the first write."""
-        name = self.partitioning.name
-        rows = read_parquet_or_nothing(self.spark, self.path, f"{self.schema}, {name} string")
+        name, data_type = self.partitioning.name, self.partitioning.data_type
+        rows = read_parquet_or_nothing(self.spark, self.path, f"{self.schema}, {name} {data_type}")
         if partitions is not None:
-            rows = rows.where(F.col(name).isin(list(partitions)))
+            rows = rows.where(F.col(name).isin(partitions))
         return rows.drop(name)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that ``rows`` fall into."""
         return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
 
@@ -83,7 +84,7 @@ class StoredTable:
         with cached(rows):
             self.append(rows.join(self.read(self.partitions_of(rows)), list(self.keys), "left_anti"))
 
-    def upsert(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
+    def upsert(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace what is stored under the keys of ``rows`` and keep the rest."""
         if not self.exists():
             self._write(rows, "overwrite")
@@ -95,7 +96,7 @@ class StoredTable:
         with cached(rows):
             self.merge(rows, replace, partitions)
 
-    def merge(self, rows: DataFrame, combine: Combine, partitions: Sequence[str] | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, partitions: Partitions | None = None) -> None:
         """Rewrite the partitions of ``rows`` as ``combine(stored, rows)``.
 
         A caller that already knows those partitions saves a pass over the rows by naming them.
@@ -105,6 +106,7 @@ class StoredTable:
         self._write(combine(self.read(partitions), rows), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         name = self.partitioning.name
-        placed = rebalanced(rows.select(*self.columns, self.partitioning.value.alias(name)), name)
+        placed = rows.select(*self.columns, self.partitioning.value.alias(name)).hint("rebalance", name)
         placed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(name).parquet(self.path)

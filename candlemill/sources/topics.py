@@ -9,10 +9,12 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
+from candlemill.sources.spreading import on_every_core
 from candlemill.sources.tables import MESSAGE_SCHEMA
 
 TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, headers map<string, string>"
@@ -59,7 +61,7 @@ class FileTopic:
         return read_parquet_or_nothing(spark, self.path, TOPIC_SCHEMA)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return read_file_stream(spark, self.path, TOPIC_SCHEMA, self.files_per_batch)
+        return on_every_core(read_file_stream(spark, self.path, TOPIC_SCHEMA, self.files_per_batch), self.read(spark))
 
 
 @dataclass(frozen=True)
@@ -86,10 +88,15 @@ class KafkaTopic:
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.read.format("kafka").options(**self.reader_options()).load())
+        return self._load(spark, spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        return self._load(spark, spark.readStream)
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """A topic has few partitions, so each is cut into offset ranges until every core has one to parse."""
+        spread = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka_records(spread.options(**self.reader_options()).load())
 
 
 def open_topic(address: str) -> Topic:

@@ -23,7 +23,10 @@ class QuoteBoard(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         super().__init__(spark, folder)
-        schema = "ticker string, message_id bigint, bar_date date, time_text string, close_price double, current_price double"
+        schema = (
+            "ticker string, message_id bigint, bar_date date, time_text string, close_price double, "
+            "current_price double"
+        )
         self.table = self._table("quotes", schema, ["ticker"], Partitioning.by_hash("ticker", buckets))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

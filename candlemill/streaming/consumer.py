@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.jobs.compaction import compact_days
-from candlemill.operators.messages import likely_day, parse_bar_messages, parse_commands
+from candlemill.operators.messages import parse_bar_messages, parse_commands
 from candlemill.sources.filesystem import read_parquet_or_nothing
 from candlemill.sources.lake import LAKE_PARTITIONS, to_lake_rows
-from candlemill.sources.spreading import rebalanced
 from candlemill.sources.topics import Topic
 from candlemill.streaming.triggers import CATCH_UP, Trigger, start_batches
 
@@ -54,12 +53,11 @@ class Consumer:
         """Append every bar message to the lake exactly once, however broken it is.
 
         Messages without a day land in the default partition, and each batch's progress counts them as ``undated``.
-        Rebalancing gives a quiet day one file per batch and spreads a busy day over many tasks. It comes before the
-        parsing, which would otherwise get no more tasks than the topic has partitions.
+        Rebalancing gives a quiet day one file per batch and spreads a busy day over many tasks.
         """
-        by_day = rebalanced(self.bars.read_stream(spark).withColumn("likely_day", likely_day()), "likely_day")
+        rows = to_lake_rows(parse_bar_messages(self.bars.read_stream(spark))).hint("rebalance", *LAKE_PARTITIONS)
         metrics = F.count("*").alias("landed"), F.count_if(F.isnull("year")).alias("undated")
-        counted = to_lake_rows(parse_bar_messages(by_day)).observe(INGEST_METRICS, *metrics)
+        counted = rows.observe(INGEST_METRICS, *metrics)
         writer = counted.writeStream.partitionBy(*LAKE_PARTITIONS).option("checkpointLocation", f"{self.state}/ingest")
         return writer.trigger(**trigger).start(self.lake, format="parquet", outputMode="append")
 

@@ -86,7 +86,7 @@ class FeedRuns(LiveView):
         return micros - F.pmod(micros, F.lit(self._gap_micros))
 
     def _fuse(self, spans: DataFrame) -> DataFrame:
-        """Join spans that overlap or nearly touch. A run has ``changed`` if a new span, which has no counts, is in it."""
+        """Join spans that overlap or nearly touch. A run has ``changed`` if it holds a new, uncounted span."""
         in_order = Window.partitionBy("ticker").orderBy("run_start", "run_end", "slot")
         earlier_end = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = epoch_micros(F.col("run_start")) - epoch_micros(F.col("previous_end"))

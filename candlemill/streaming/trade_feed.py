@@ -61,7 +61,7 @@ class BandAlerts(LiveView):
     def set_daily_bars(self, priced_bars: DataFrame) -> None:
         """Store the bands that trades are held against. Call it after each daily load, while the view is stopped."""
         bands = with_bollinger_bands(priced_bars).withColumn("next_date", F.lead("bar_date").over(daily_series()))
-        usable = bands.where(F.col("bb_std").isNotNull()).select("ticker", "bar_date", "next_date", "bb_upper", "bb_lower")
+        usable = bands.where(F.isnotnull("bb_std")).select("ticker", "bar_date", "next_date", "bb_upper", "bb_lower")
         # In this order, Parquet's statistics let a batch skip the bands that expired before its trades.
         usable.sortWithinPartitions("next_date").write.parquet(f"{self.folder}/bands", mode="overwrite")
 
@@ -73,8 +73,8 @@ class BandAlerts(LiveView):
         if not days:
             return
         upper, lower, side = F.col("bb_upper"), F.col("bb_lower"), F.col("side")
-        judged = batch.join(self._bands_on([date.fromisoformat(day) for day in days]), ["ticker", "trade_date"])
-        breaches = judged.withColumn("side", crossed_side(F.col("price"), upper, lower)).where(side.isNotNull())
+        banded = batch.join(self._bands_on(days), ["ticker", "trade_date"])
+        breaches = banded.withColumn("side", crossed_side(F.col("price"), upper, lower)).where(side.isNotNull())
         self.journal.append(breaches.withColumn("band", F.when(side == "upper", upper).otherwise(lower)))
 
         active = batch.select("ticker", "trade_date").distinct()
@@ -82,7 +82,8 @@ class BandAlerts(LiveView):
         alerts = touched.groupBy(*self.KEY).agg(
             F.count("*").alias("breaches"), F.min(F.struct(*TRADE_ORDER, "price", "band")).alias("first")
         )
-        earliest = {"band": F.col("first.band"), "first_trade_id": F.col("first.trade_id"), "first_price": F.col("first.price")}
+        first = F.col("first")
+        earliest = {"band": first["band"], "first_trade_id": first["trade_id"], "first_price": first["price"]}
         self.table.upsert(alerts.withColumns(earliest), days)
 
     def _bands_on(self, days: list[date]) -> DataFrame:
@@ -90,5 +91,5 @@ class BandAlerts(LiveView):
         next_date = F.col("next_date")
         bands = self.spark.read.schema(self._BANDS_SCHEMA).parquet(f"{self.folder}/bands")
         current = bands.where(next_date.isNull() | (next_date >= min(days)))
-        in_force = F.filter(F.lit(days), lambda day: (day > F.col("bar_date")) & (next_date.isNull() | (day <= next_date)))
+        in_force = F.filter(F.lit(days), lambda day: (day > F.col("bar_date")) & (day <= F.coalesce(next_date, day)))
         return current.select("ticker", F.explode(in_force).alias("trade_date"), "bb_upper", "bb_lower")

@@ -33,6 +33,20 @@ def test_from_fetches_through_the_topics_to_the_index(spark, run, tmp_path):
     assert tuples(index_table(spark, f"{tmp_path}/index").read(), "sma_5") == [(10,), (11,), (12,)]
 
 
+def test_a_refreshed_index_passes_its_check(spark, run, tmp_path):
+    run("check-index @fetches @index --output @before")
+    run("refresh @fetches 1 @bars @index")
+    run("check-index @fetches @index --output @after")
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("before", "after")] == [3, 0]
+
+
+def test_elements_of_any_class_are_extracted(spark, run, tmp_path):
+    page = {"page_id": 1, "html": '<div class="stock-class">A 1.5</div><div class="news">Quiet day</div>'}
+    table(spark, "quote_pages", [page]).write.parquet(f"{tmp_path}/pages")
+    run("extract @pages --class-name news --output @texts")
+    assert tuples(spark.read.parquet(f"{tmp_path}/texts"), "element_text") == [("Quiet day",)]
+
+
 def test_the_analysis_prints_its_report(run, tmp_path, capsys):
     run("export @fetches @histories 2024-01-01 2024-02-01")
     run("analyse @histories @out --ticker A")

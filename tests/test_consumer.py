@@ -20,7 +20,8 @@ def test_bad_messages_land_in_the_default_partition_and_are_counted(spark, consu
     assert undated_messages(ingest) == 5
     landed = tuples(read_lake(spark, consumer.lake), "message_id", "year", "month", "day")
     assert landed == [(0, "2024", "08", "09"), *((number, None, None, None) for number in range(1, 6))]
-    assert {path.split("/")[0] for path in data_files(consumer.lake)} == {"year=2024", "year=__HIVE_DEFAULT_PARTITION__"}
+    years = {path.split("/")[0] for path in data_files(consumer.lake)}
+    assert years == {"year=2024", "year=__HIVE_DEFAULT_PARTITION__"}
 
 
 def test_a_crash_before_the_checkpoint_is_written_doubles_nothing(spark, consumer):
@@ -34,7 +35,7 @@ def test_a_crash_before_the_checkpoint_is_written_doubles_nothing(spark, consume
 
 
 def test_both_streams_run_side_by_side_and_a_restart_changes_nothing(spark, consumer):
-    commands = [merge_command("2024-8-9"), merge_command("2024/08/10"), merge_command("soon"), {"command": "drop"}, None]
+    commands = [*map(merge_command, ["2024-8-9", "2024/08/10", "soon"]), {"command": "drop"}, None]
     with consumer.running(spark, AT_ONCE) as streams:
         for number in range(2):
             consumer.bars.receive(messages(spark, BAR, b"{", first_id=2 * number))

@@ -6,7 +6,7 @@ from pathlib import Path
 from candlemill.jobs.bar_table import bar_table
 from candlemill.jobs.flow import index_histories
 from candlemill.jobs.index import build_index, refresh_index
-from candlemill.operators.documents import to_documents
+from candlemill.operators.documents import to_documents, wrong_documents
 from candlemill.operators.indicators import with_indicators
 from candlemill.operators.versions import daily_bars
 from candlemill.sources.search_index import ElasticsearchIndex, index_table, open_index
@@ -54,8 +54,9 @@ def test_a_refresh_rewrites_only_what_a_change_reaches_and_equals_a_rebuild(spar
     dense = [(number, "DENSE", number, 10.0 + number % 7) for number in range(200)]
     sparse = [(1000 + number, "SPARSE", 30 * number - 1000, 5.0 + number % 3) for number in range(30)]
     earlier = fetches(spark, *dense, *sparse)
-    # A correction, an outdated version, a bar after a long gap, and a row without a key.
-    later = fetches(spark, (5000, "DENSE", 80, 99.0), (-1, "DENSE", 5, 1.0), (5001, "SPARSE", 100, None), (7, None, 0, 1.0))
+    correction, outdated = (5000, "DENSE", 80, 99.0), (-1, "DENSE", 5, 1.0)
+    after_long_gap, keyless = (5001, "SPARSE", 100, None), (5002, None, 0, 1.0)
+    later = fetches(spark, correction, outdated, after_long_gap, keyless)
     bars, index = bar_table(spark, f"{tmp_path}/bars"), index_table(spark, f"{tmp_path}/index")
     refresh_index(earlier, 1, bars, index)
     before = data_files(index.path)
@@ -65,7 +66,18 @@ def test_a_refresh_rewrites_only_what_a_change_reaches_and_equals_a_rebuild(spar
         assert rewritten == [*(f"DENSE_{day(number)}" for number in range(80, 100)), f"SPARSE_{day(100)}"]
         assert_same_rows(index.read(), to_documents(with_indicators(daily_bars(earlier.union(later)))))
     changed_months = {path.split("/")[0] for path in data_files(index.path).keys() ^ before.keys()}
-    assert changed_months == {"stored_month=2024-03", "stored_month=2024-04"}
+    assert changed_months == {"stored_month=2024-03-01", "stored_month=2024-04-01"}
+
+
+def test_an_audit_tells_the_ways_in_which_documents_are_wrong(spark):
+    indexed = fetches(spark, (1, "A", 0, 1.0), (2, "A", 1, 2.0), (3, "A", 2, 3.0), (4, "GONE", 0, 1.0))
+    current = fetches(spark, (1, "A", 0, 1.0), (5, "A", 1, None), (3, "A", 2, 3.0), (6, "A", 3, 4.0))
+    assert tuples(wrong_documents(to_documents(with_indicators(indexed)), current)) == [
+        (f"A_{day(1)}", "old_bar"),
+        (f"A_{day(2)}", "old_indicators"),
+        (f"A_{day(3)}", "missing"),
+        (f"GONE_{day(0)}", "orphan"),
+    ]
 
 
 def test_running_the_flow_again_leaves_the_same_index(spark, consumer, tmp_path):

@@ -21,7 +21,8 @@ def test_the_highest_record_wins_as_a_whole(spark):
     key = {"ticker": "A", "bar_date": day(0)}
     winner = {**key, "record_id": 2, "open_price": None, "close_price": math.nan, "volume": 7}
     rows = [winner, winner, {**key, "record_id": 1, "open_price": 1.0, "close_price": 1.0}, {"record_id": 3}]
-    assert tuples(daily_bars(table(spark, "daily_bars", rows)), "open_price", "close_price", "volume") == [(None, None, 7)]
+    bars = daily_bars(table(spark, "daily_bars", rows))
+    assert tuples(bars, "open_price", "close_price", "volume") == [(None, None, 7)]
 
 
 def test_returns_are_null_after_a_zero_or_missing_close(spark):
@@ -79,7 +80,8 @@ def test_tickers_and_row_order_do_not_matter(spark):
 
 def test_indicators_keep_their_bounds(spark, awkward_market):
     bars = indicators.with_indicators(read_daily_bars(spark, awkward_market))
-    assert bars.where("rsi < 0 or rsi > 100 or gain * loss != 0 or bb_lower > bb_middle or bb_middle > bb_upper").isEmpty()
+    assert bars.where("rsi < 0 or rsi > 100 or gain * loss != 0").isEmpty()
+    assert bars.where("bb_lower > bb_middle or bb_middle > bb_upper").isEmpty()
 
 
 def test_a_split_moves_neither_adjusted_prices_nor_the_index(spark):
@@ -129,7 +131,9 @@ def test_wilder_values_begin_with_a_plain_mean(spark):
 
 def test_panels_never_part_a_history_and_stay_small():
     lengths = [1] * 40 + [25, 3, 3, 60, 1]
-    rows = [{"ticker": f"T{number:02}", "close_price": t} for number, length in enumerate(lengths) for t in range(length)]
+    rows = [
+        {"ticker": f"T{number:02}", "close_price": t} for number, length in enumerate(lengths) for t in range(length)
+    ]
     found = list(panels(arrow_table("daily_bars", rows).to_batches(max_chunksize=7), size=30))
     assert [length for panel in found for length in panel.lengths] == lengths
     assert max(panel["close_price"].size for panel in found) <= 60
@@ -139,7 +143,8 @@ def test_panels_never_part_a_history_and_stay_small():
 @pytest.mark.parametrize("rows_per_slice", [None, 3])
 def test_medians_are_exact(spark, rows_per_slice):
     dice = np.random.default_rng(0)
-    groups = {"one": [4], "two": [1, 2], "tied": [1, 1, 5, 5], "odd": dice.integers(-9, 9, 41), "even": dice.normal(size=50)}
+    groups = {"one": [4], "two": [1, 2], "tied": [1, 1, 5, 5]}
+    groups |= {"odd": dice.integers(-9, 9, 41), "even": dice.normal(size=50)}
     described = describe_distribution(closes(spark, **groups, none=[None]), ["ticker"], "close_price", rows_per_slice)
     expected = {name: statistics.median(values) for name, values in groups.items()}
     assert dict(tuples(described, "ticker", "median")) == approx(expected)

@@ -4,7 +4,7 @@ import json
 from datetime import date
 
 from candlemill.functions.json_records import only, with_object_fields
-from candlemill.operators.messages import judge_bar_messages, parse_bar_messages, parse_commands, payload_text
+from candlemill.operators.messages import check_bar_messages, parse_bar_messages, parse_commands, payload_text
 from candlemill.operators.records import describe_history_files, history_bars, history_records, parse_history_files
 from candlemill.schemas import DAILY_RECORD
 from tests.building import column, merge_command, messages, record, table, tuples
@@ -13,7 +13,9 @@ UNREADABLE = (False, None, None, None)
 
 
 def files(spark, *texts):
-    rows = ({"file_id": number, "file_name": "A_stock_data.json", "file_text": text} for number, text in enumerate(texts))
+    rows = (
+        {"file_id": number, "file_name": "A_stock_data.json", "file_text": text} for number, text in enumerate(texts)
+    )
     return table(spark, "history_files", rows)
 
 
@@ -44,6 +46,15 @@ def test_objects_are_read_strictly(spark):
     assert {row[0]: row[1:] for row in tuples(parsed, "payload", "readable", *fields)} == expected
 
 
+def test_a_text_that_is_cut_off_anywhere_is_unreadable(spark):
+    whole = record("A", "2024-08-09", 1.5, Note={"list": [1, [None]], "closed": True})
+    line, file_text = json.dumps(whole).encode(), json.dumps([whole, 7, whole], indent=1)
+    parsed = parse_bar_messages(messages(spark, *(line[:end] for end in range(len(line) + 1))))
+    assert tuples(parsed.where("readable"), "payload") == [(line,)]
+    described = describe_history_files(files(spark, *(file_text[:end] for end in range(len(file_text) + 1))))
+    assert tuples(described.where("readable"), "file_id") == [(len(file_text),)]
+
+
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark):
     parsed = parse_bar_messages(messages(spark, {})).where("ticker = 'A' and bar_date is not null and volume > 0")
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
@@ -77,8 +88,8 @@ def test_messages_are_rejected_for_their_first_fault(spark):
         ({**good, "Time": 930}, "bad_time"),
         ({**good, "Volume": "5"}, "bad_number"),
     ]
-    judged = judge_bar_messages(messages(spark, *(payload for payload, _ in faults)))
-    assert column(judged, "reason", "message_id") == [reason for _, reason in faults]
+    checked = check_bar_messages(messages(spark, *(payload for payload, _ in faults)))
+    assert column(checked, "reason", "message_id") == [reason for _, reason in faults]
 
 
 def test_array_elements_that_are_no_objects_keep_their_place(spark):

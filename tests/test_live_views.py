@@ -95,7 +95,8 @@ def test_a_late_poll_joins_two_runs(spark, tmp_path):
     deliver(view, polls(0, 360, 541))
     assert view.read().count() == 3
     deliver(view, polls(180))
-    assert tuples(view.read(), *names) == [(moment(0), moment(360), 3, None), (moment(541), moment(541), 1, moment(360))]
+    joined, after_outage = (moment(0), moment(360), 3, None), (moment(541), moment(541), 1, moment(360))
+    assert tuples(view.read(), *names) == [joined, after_outage]
 
 
 def test_a_replay_passes_every_row_once_in_order_of_arrival_across_a_restart(spark, tmp_path):

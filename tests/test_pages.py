@@ -45,7 +45,8 @@ def test_hostile_pages_take_linear_time(piece):
 def test_quotes_need_a_price_as_their_second_word(spark):
     texts = ["A 1,254.29 +0.3%", "\n b&nbsp;7", "C 1.", "D .5", "E 1.2.3", "F １２", "G n/a", "12.5", "H 3,"]
     html = "".join(f"<div class=stock-class>{text}</div>" for text in texts)
-    quotes = page_quotes(table(spark, "quote_pages", [{"page_id": 1, "fetched_at": OPENING, "html": html}, {"page_id": 2}]))
+    pages = [{"page_id": 1, "fetched_at": OPENING, "html": html}, {"page_id": 2}]
+    quotes = page_quotes(table(spark, "quote_pages", pages))
     assert tuples(quotes, "position", "ticker", "price") == [(0, "A", 1254.29), (1, "b", 7), (8, "H", 3)]
 
 

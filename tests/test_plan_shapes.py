@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from candlemill.plans import indicators, intraday, market, messages
+from candlemill.plans import indicators, intraday, market
 from candlemill.sources.history_files import read_history_files
 from candlemill.sources.lake import read_lake_day
 from candlemill.sources.tables import table_path
@@ -49,10 +49,6 @@ def test_one_lake_day_is_read_by_partition(spark, consumer, plan_of):
     assert re.search(r"PartitionFilters: .*2024-08-05", plan_of(read_lake_day(spark, consumer.lake, date(2024, 8, 5))))
 
 
-def test_a_message_is_parsed_once_however_many_fields_are_filtered(spark, sample_market, plan_of):
-    assert plan_of(messages.daily_series_from_messages(spark, sample_market)).count("from_json") == 1
-
-
 @pytest.mark.parametrize("query", [market.top_movers, indicators.latest_indicators])
 def test_a_rank_limit_is_applied_before_the_shuffle(spark, sample_market, plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_market)))

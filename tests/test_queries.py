@@ -1,6 +1,8 @@
 """Every ready-made query: against its SQL definition where it has one, and on odd and empty input."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -41,3 +43,8 @@ def test_query(request, results, name, market):
         assert rows.num_rows == 0
     if market != "empty_market":
         assert rows.num_rows > 0
+
+
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE) == list(QUERIES)

@@ -28,7 +28,8 @@ def test_components_of_long_chains_and_stars(spark):
 def test_each_query_meets_each_candidate_in_one_small_tile(spark):
     rows = [(cell, f"T{n}", side) for cell, size in enumerate([100, 2]) for n in range(size) for side in (True, False)]
     members = spark.createDataFrame([*rows, (2, "lonely", True)], "cell int, ticker string, is_query boolean")
-    tiles = tiled(members, tile_size=10).groupBy(*TILE_KEY).agg(F.count_if("is_query").alias("q"), F.count("*").alias("n"))
+    placed = tiled(members, tile_size=10)
+    tiles = placed.groupBy(*TILE_KEY).agg(F.count_if("is_query").alias("q"), F.count("*").alias("n"))
     assert sum(q * (n - q) for q, n in tuples(tiles, "q", "n")) == 100 * 100 + 2 * 2
     assert tiles.where("n > 40 or cell = 2").isEmpty()
 

@@ -25,15 +25,17 @@ SLICED_OPERATORS = [
 
 
 @pytest.mark.parametrize("rows_per_slice", [1, 7])
-@pytest.mark.parametrize(("operator", "tables", "sql"), SLICED_OPERATORS, ids=[case[0].__name__ for case in SLICED_OPERATORS])
+@pytest.mark.parametrize(
+    ("operator", "tables", "sql"), SLICED_OPERATORS, ids=[case[0].__name__ for case in SLICED_OPERATORS]
+)
 def test_tiny_slices_change_no_result(spark, awkward_market, operator, tables, sql, rows_per_slice):
     inputs = (read_table(spark, awkward_market, name) for name in tables)
     assert_same_rows(operator(*inputs, rows_per_slice=rows_per_slice), run_sql(sql, awkward_market))
 
 
 def test_a_hot_key_is_cut_evenly_even_if_its_rows_share_one_instant(spark):
-    is_hot = F.col("id") < 30_000
-    rows = spark.range(90_000).select("id", F.when(is_hot, -1).otherwise(F.col("id") % 500).alias("key"), F.lit(0).alias("at"))
+    key = F.when(F.col("id") < 30_000, -1).otherwise(F.col("id") % 500)
+    rows = spark.range(90_000).select("id", key.alias("key"), F.lit(0).alias("at"))
     slices = Slices.measure(rows, ["key"], ["at", "id"], rows_per_slice=2_000)
     assert tuples(slices.numbered(rows).where("last_slice > 0").select("key").distinct()) == [(-1,)]
     assert slices.numbered(rows).groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 4_000
@@ -53,14 +55,17 @@ def test_rows_that_tie_count_for_each_other_and_are_spread_over_tasks(spark):
 def test_slices_may_be_short_or_empty_after_filtering(spark):
     measured = spark.range(400).withColumn("key", F.lit("A"))
     rows = measured.where("id < 30 or id in (100, 170, 171, 260) or id > 380")
-    slices, whole = Slices.measure(measured, ["key"], ["id"], rows_per_slice=10), Window.partitionBy("key").orderBy("id")
+    slices = Slices.measure(measured, ["key"], ["id"], rows_per_slice=10)
+    whole = Window.partitionBy("key").orderBy("id")
 
     def with_recent(frame, series):
         return frame.withColumn("recent", F.sum("id").over(series.rowsBetween(-6, 0)))
 
-    assert tuples(slices.looking_back(rows, 6, with_recent), "id", "recent") == tuples(with_recent(rows, whole), "id", "recent")
+    recent = slices.looking_back(rows, 6, with_recent)
+    assert tuples(recent, "id", "recent") == tuples(with_recent(rows, whole), "id", "recent")
     remaining = slices.running(rows, {"rest": RunningSum(F.col("id"), backward=True)})
-    assert_same_rows(remaining, rows.withColumn("rest", F.sum("id").over(whole.rowsBetween(0, Window.unboundedFollowing))))
+    to_the_end = whole.rowsBetween(0, Window.unboundedFollowing)
+    assert_same_rows(remaining, rows.withColumn("rest", F.sum("id").over(to_the_end)))
 
 
 def test_a_trailing_window_holds_all_of_its_last_instant_and_none_of_its_first(spark):
@@ -78,7 +83,10 @@ def test_a_huge_price_leaves_no_trace_once_out_of_the_window(spark, rows_per_sli
 
 
 def test_a_bar_can_be_matched_from_the_instant_it_ends(spark):
-    bars = [{"record_id": 9 + n, "ticker": "A", "bar_start": moment(60 * n), "close_price": close} for n, close in enumerate([10, 0])]
+    bars = [
+        {"record_id": 9 + n, "ticker": "A", "bar_start": moment(60 * n), "close_price": close}
+        for n, close in enumerate([10, 0])
+    ]
     feed = ticks(spark, (1, 59.999999, 11, 1), (2, 60, 11, 1), (3, 90_000, 12, 1))
     matched = trades_with_last_bar(feed, table(spark, "minute_polls", bars))
     assert column(matched, "gap_pct", "trade_id") == [None, 10, 20]

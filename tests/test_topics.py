@@ -3,17 +3,43 @@
 import json
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from candlemill.jobs.publish import publish_merge_commands, publish_polls
+from candlemill.plans.messages import publish_history_messages, publish_minute_messages
+from candlemill.plans.messages_sql import HISTORY_MESSAGE_FIELDS, MINUTE_MESSAGE_FIELDS
+from candlemill.schemas import DAILY_RECORD, MINUTE_RECORD
 from candlemill.sources.topics import FileTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.building import column, merge_command, moment, table, tuples
+from tests.comparing import assert_same_rows, run_sql
 
 
 def sent_objects(spark, topic: FileTopic) -> list[dict]:
     return [json.loads(payload) for payload in column(topic.read(spark), "payload", "message_id")]
 
 
+@pytest.mark.parametrize("market", ["sample_market", "awkward_market"])
+@pytest.mark.parametrize(
+    ("query", "sql", "record_format"),
+    [
+        (publish_history_messages, HISTORY_MESSAGE_FIELDS, DAILY_RECORD),
+        (publish_minute_messages, MINUTE_MESSAGE_FIELDS, MINUTE_RECORD),
+    ],
+    ids=["history", "minutes"],
+)
+def test_published_messages_are_single_lines_with_their_records(request, spark, market, query, sql, record_format):
+    data_dir = request.getfixturevalue(market)
+    sent = query(spark, data_dir).toArrow()
+    assert_same_rows(sent.drop_columns("message"), run_sql(sql, data_dir))
+
+    fields = {name: field for name, (field, _) in record_format.items()}
+    for row in sent.to_pylist():
+        message = json.loads(row["message"], parse_constant=pytest.fail)
+        assert "\n" not in row["message"] and message.keys() <= set(fields.values())
+        assert all(message.get(fields[name]) == row[name] for name in fields.keys() & row.keys())
+
+
 def test_later_messages_get_higher_ids(spark, tmp_path):
     topic = FileTopic(f"{tmp_path}/topic")
     publish_merge_commands(spark, topic, date(2024, 2, 28), date(2024, 3, 1))
