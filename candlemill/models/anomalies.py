@@ -17,6 +17,10 @@ FEATURES = {"gap": 0.01, "body": 0.015, "spread": 0.01, "activity": 0.4}
 # A feature that a missing or impossible value leaves undefined adds this much to the score.
 BROKEN_SCORE = 25.0
 
+# From Friday to Monday no session is missed. A day that is missed adds about the variance of ten nights.
+_WEEKEND_DAYS = 3
+_NIGHTS_PER_DAY = 10
+
 _PRIOR_BARS = 10
 _NORMAL_LIMIT = 5.0
 _SMALLEST_SPLIT = math.log(1.25)
@@ -54,7 +58,7 @@ def bar_features(bars: DataFrame) -> DataFrame:
     """Split-adjusted log features: the overnight ``gap``, open-to-close ``body``, ``spread`` and volume ``activity``.
 
     A bad bar must not taint the next. So a gap is measured from closes held inside their own day's range, and from
-    the nearer of the last two.
+    the nearer of the last two. After missing sessions, a wider gap is normal.
     """
     series = daily_series()
     logs = bars.withColumn("shares", log_shares_per_first_share())
@@ -68,11 +72,13 @@ def bar_features(bars: DataFrame) -> DataFrame:
     from_last, from_older = opening - last_level, opening - F.lag(last_level).over(series)
     jump = F.when(F.abs(from_older) < F.abs(from_last) - _SMALLEST_SPLIT / 2, from_older).otherwise(from_last)
     is_consistent = (low <= F.least(opening, close)) & (F.greatest(opening, close) <= high)
+    missed_days = F.greatest(F.datediff("bar_date", F.lag("bar_date").over(series)) - _WEEKEND_DAYS, F.lit(0))
+    widening = F.sqrt(1 + _NIGHTS_PER_DAY * missed_days)
     return logs.withColumn("jump", jump).select(
         *DAILY_KEY,
         "jump",
         (F.lead(level).over(series) - last_level).alias("next_jump"),
-        F.when(last_level.isNull(), 0.0).otherwise(F.col("jump")).alias("gap"),
+        F.when(last_level.isNull(), 0.0).otherwise(F.col("jump") / widening).alias("gap"),
         (close - opening).alias("body"),
         F.when(is_consistent, high - low).alias("spread"),
         (F.log1p("volume") - F.col("shares")).alias("activity"),

@@ -31,6 +31,10 @@ _PRIOR_BARS = 5
 _PRIOR_STEPS = 30
 _OUTLIER_LIMIT = 5.0
 
+# How much a bar's return and its volume count as evidence. Volume largely echoes the same day's move; at full weight
+# it would turn every busy day into a phase of its own.
+_EVIDENCE_WEIGHTS = np.array([1.0, 0.25])[:, None]
+
 
 def label_regimes(bars: DataFrame, iterations: int = 12) -> DataFrame:
     """Every bar with its ``regime`` and ``p_turbulent``, the probability of turbulence given its whole history.
@@ -74,7 +78,8 @@ def _robust_scores(values: np.ndarray) -> np.ndarray:
 def _infer(model: _Model, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The chance of turbulence per bar: so far, given all bars, and on both this bar and the next."""
     misfit = (features[:, None] - model.means) ** 2 / model.variances + np.log(model.variances)
-    evidence = np.exp(np.clip(np.nansum(misfit[:, 0] - misfit[:, 1], axis=1) / 2, -30, 30))
+    log_odds = np.nansum(_EVIDENCE_WEIGHTS * (misfit[:, 0] - misfit[:, 1]), axis=1) / 2
+    evidence = np.exp(np.clip(log_odds, -30, 30))
     enter, stay = 1 - model.stay[0], model.stay[1]
 
     expected, live = np.empty_like(evidence), np.empty_like(evidence)

@@ -18,6 +18,7 @@ from candlemill.workspace import checkpointed
 # Pivots are collected and sent to every task; this keeps them under 3 MB however many tickers there are.
 MAX_PIVOTS = 16_384
 
+_TRIALS = 256
 _MIN_CELL_SIZE = 32
 _ROWS_PER_PRODUCT = 1024
 
@@ -33,15 +34,22 @@ def chart_shapes(priced_bars: DataFrame, length: int = 20) -> DataFrame:
     return charts.where((F.size("closes") == length) & (F.col("deviation") > 0)).select("ticker", shape.alias("shape"))
 
 
-def nearest_shapes(shapes: DataFrame, neighbours: int = 5, probes: int = 16, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_shapes(
+    shapes: DataFrame, neighbours: int = 5, recall: float = 0.98, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """For each ticker, about the nearest ``neighbours`` other shapes, with their exact Euclidean ``distance``.
 
     This is an inverted-file search: every shape is filed under the nearest of some sampled pivots, and looks for
-    neighbours under its ``probes`` nearest pivots only. More probes find more of the true neighbours.
+    neighbours under its few nearest pivots only. How many it takes to find the share ``recall`` of the true
+    neighbours depends on the market, so that is measured first.
     """
     shapes = checkpointed(shapes)
+    pivots = _pivots(shapes)
     # Every cell holds at least its pivot, so one probe more than neighbours always finds enough.
-    located = checkpointed(_with_nearest_cells(shapes, _pivots(shapes), max(probes, neighbours + 1)))
+    probes = neighbours + 1
+    if len(pivots) > probes:
+        probes = max(probes, _probes_needed(shapes, pivots, neighbours, recall))
+    located = checkpointed(_with_nearest_cells(shapes, pivots, probes))
     # Identical shapes are equally near to everything, so a few of them can stand for all as candidates.
     twin_number = F.row_number().over(Window.partitionBy("shape").orderBy("ticker"))
     filed = located.withColumn("twin", twin_number).where(F.col("twin") <= neighbours + 1)
@@ -67,13 +75,17 @@ def nearest_shapes(shapes: DataFrame, neighbours: int = 5, probes: int = 16, til
     return found.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")
 
 
+def _sample(shapes: DataFrame, size: int, seed: int) -> np.ndarray:
+    return to_matrix(shapes.orderBy(F.xxhash64("ticker", F.lit(seed))).limit(size).toArrow()["shape"])
+
+
 def _pivots(shapes: DataFrame) -> np.ndarray:
     """A sample of shapes, far enough apart that each is certain to be filed under itself."""
     total = shapes.count()
     if not total:
         return np.empty((0, 0))
     wanted = min(math.ceil(total / _MIN_CELL_SIZE), math.ceil(4 * math.sqrt(total)), MAX_PIVOTS)
-    sample = to_matrix(shapes.orderBy(F.xxhash64("ticker")).limit(wanted).toArrow()["shape"])
+    sample = _sample(shapes, wanted, seed=0)
     repeats = [
         (squared_distances(sample[start : start + _ROWS_PER_PRODUCT], sample) < 1e-6).argmax(axis=1)
         for start in range(0, len(sample), _ROWS_PER_PRODUCT)
@@ -81,6 +93,31 @@ def _pivots(shapes: DataFrame) -> np.ndarray:
     return sample[np.concatenate(repeats) == np.arange(len(sample))]
 
 
+def _probes_needed(shapes: DataFrame, pivots: np.ndarray, neighbours: int, recall: float) -> int:
+    """Search exactly for a few trial shapes, and see under how many pivots they'd have found their neighbours."""
+    trials = _sample(shapes, _TRIALS, seed=1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probe_numbers = squared_distances(trials, pivots).argsort(axis=1).argsort(axis=1) + 1
+        for batch in batches:
+            matrix = to_matrix(batch["shape"])
+            distances = squared_distances(trials, matrix)
+            nearest = _smallest(distances, neighbours + 1)
+            cells = np.stack([squared_distances(matrix[rows], pivots).argmin(axis=1) for rows in nearest])
+            yield pa.record_batch(
+                {
+                    "trial": np.repeat(np.arange(len(trials)), nearest.shape[1]),
+                    "distance": np.take_along_axis(distances, nearest, axis=1).ravel(),
+                    "probe": np.take_along_axis(probe_numbers, cells, axis=1).ravel(),
+                }
+            )
+
+    found = shapes.mapInArrow(run, "trial bigint, distance double, probe bigint")
+    place = F.row_number().over(Window.partitionBy("trial").orderBy("distance", "probe"))
+    true_neighbours = found.withColumn("place", place).where((F.col("place") > 1) & (F.col("place") <= neighbours + 1))
+    return true_neighbours.agg(F.percentile_approx("probe", recall)).first()[0]
+
+
 def _with_nearest_cells(shapes: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -55,7 +55,7 @@ def write_day_lines(lines: DataFrame, store: str, lines_per_file: int = LINES_PE
     with files.staging_folder(store) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
         ordered.write.mode("append").partitionBy("bar_date", "file").text(staging)
         staged = defaultdict(list)
-        for path in files.matching(f"{staging}/bar_date=*/file=*/part-*"):
+        for path in files.matching(staging, "bar_date=*/file=*/part-*"):
             day = path.split("/")[-3].removeprefix("bar_date=")
             staged[f"{store}/{day.replace('-', '/')}"].append(path)
         list(pool.map(partial(_publish_day, files), staged.keys(), staged.values()))

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,9 +36,11 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The sorted paths that a glob pattern matches."""
-        return sorted(status.getPath().toString() for status in self._files.globStatus(self._path(pattern)))
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths under ``folder`` that a glob pattern matches."""
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        found = self._files.globStatus(self._path(f"{literal_folder}/{pattern}"))
+        return sorted(status.getPath().toString() for status in found)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""

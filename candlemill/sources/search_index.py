@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import PUBLISHED_INDICATOR_NAMES
 from candlemill.sources.stored_tables import Partitioning, StoredTable
+from candlemill.workspace import checkpointed
+
+ELASTICSEARCH_CONNECTOR = "org.elasticsearch.spark.sql"
 
 DOCUMENT_ID = "ticker_date"
 DOCUMENT_SCHEMA = (
@@ -38,8 +41,9 @@ class ElasticsearchIndex:
         }
 
     def upsert(self, rows: DataFrame) -> None:
-        writer = rows.withColumnsRenamed(PUBLISHED_INDICATOR_NAMES).write.format("org.elasticsearch.spark.sql")
-        writer.options(**self.writer_options()).mode("append").save()
+        """The connector runs its input as an RDD, which loses observed metrics, so the rows are computed first."""
+        documents = checkpointed(rows.withColumnsRenamed(PUBLISHED_INDICATOR_NAMES))
+        documents.write.format(ELASTICSEARCH_CONNECTOR).options(**self.writer_options()).mode("append").save()
 
 
 def index_table(spark: SparkSession, path: str) -> StoredTable:

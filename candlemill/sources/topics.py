@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
 from candlemill.sources.spreading import on_every_core
 from candlemill.sources.tables import MESSAGE_SCHEMA
+from candlemill.workspace import checkpointed
 
 TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, headers map<string, string>"
 
@@ -24,7 +25,7 @@ _KAFKA_PARTITION_BITS = 16
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages in the order of the frame."""
+        """Send the messages. Of those with the same key, the last in the frame arrives last."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -71,6 +72,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def reader_options(self) -> dict[str, str]:
         return {
@@ -85,7 +87,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def publish(self, messages: DataFrame) -> None:
-        to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
+        """Tasks send side by side and in no order, so each key's last message waits until all others are sent."""
+        numbered = checkpointed(messages.withColumn("position", F.monotonically_increasing_id()))
+        last_of_key = numbered.groupBy("key").agg(F.max("position").alias("position"))
+        for wave in ("left_anti", "left_semi"):
+            records = to_kafka_records(numbered.join(last_of_key, "position", wave))
+            records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark, spark.read)
@@ -95,7 +102,7 @@ class KafkaTopic:
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """A topic has few partitions, so each is cut into offset ranges until every core has one to parse."""
-        spread = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        spread = reader.format(self.connector).option("minPartitions", spark.sparkContext.defaultParallelism)
         return from_kafka_records(spread.options(**self.reader_options()).load())
 
 

@@ -104,6 +104,12 @@ def test_a_failed_job_leaves_the_store_as_it_was(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_a_store_may_have_any_name(spark, tmp_path):
+    archive = table(spark, "archive_lines", [{"line_id": 1, "folder": "2024/08/05", "line_text": "{}"}])
+    compaction.restore_archive(archive, f"{tmp_path}/bars [old] 100%")
+    assert data_files(tmp_path) == {"bars [old] 100%/2024/08/05/part-00000.json": b"{}\n"}
+
+
 def test_restored_lines_keep_their_order_and_their_damage(spark, tmp_path):
     # The cut-off line is damaged on purpose, for this test.
     texts = {7: '{"Ticker": "LATER"} ', 3: '{"Ticker": "EARLIER"}', 5: '{"Ticker": "CUT', 6: "{}", 8: " "}

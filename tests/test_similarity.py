@@ -96,6 +96,12 @@ def test_similar_charts_among_many_cells_and_twins(spark):
     assert_near_neighbours(tuples(nearest_shapes(chart_shapes(closes(spark, **histories)), tile_size=200)), histories)
 
 
+def test_shapeless_charts_get_the_wider_search_that_they_need(spark):
+    noise = np.random.default_rng(5).uniform(10, 20, size=(5000, 20))
+    histories = {f"T{number}": chart.tolist() for number, chart in enumerate(noise)}
+    assert_near_neighbours(tuples(nearest_shapes(chart_shapes(closes(spark, **histories)))), histories)
+
+
 def test_a_tiny_market_gives_all_others_as_neighbours(spark):
     history = prices_from(np.random.default_rng(4).normal(size=25))
     histories = {"A": history, "TENFOLD": [10 * close for close in history], "BACKWARD": history[::-1]}
