@@ -1 +1 @@
-"""Batch jobs: each takes its input and output locations and can be run again safely."""
+"""Batch jobs: each takes its input and output locations."""

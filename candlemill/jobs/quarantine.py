@@ -1,7 +1,8 @@
 """Gates that part good input from bad. Every row ends up in exactly one of two tables.
 
 The two tables are the folders ``status=accepted`` and ``status=quarantined`` of one output. A single pass over
-the input overwrites both, so they always belong to the same run.
+the input writes both, so they always belong to the same run. The output must be a new folder: an earlier
+quarantine is evidence, and is never overwritten.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,4 +63,4 @@ def read_quarantined_bars(spark: SparkSession, output: str) -> DataFrame:
 
 def _write_by_status(rows: DataFrame, is_rejected: Column, output: str) -> None:
     checked = rows.withColumn("status", F.when(is_rejected, "quarantined").otherwise("accepted"))
-    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(output)
+    checked.write.partitionBy("status").parquet(output)

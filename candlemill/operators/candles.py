@@ -10,6 +10,10 @@ from candlemill.functions.times import clock_text, day_text, floor_minutes, is_c
 from candlemill.operators.versions import TRADE_ORDER, having_key, latest_versions, minute_bars, trades
 from candlemill.schemas import BAR_VALUE_COLUMNS, CANDLE_COLUMNS, DAILY_KEY
 
+# Sessions open at 09:30 and last this long unless the calendar says otherwise.
+OPENING_MINUTE = 9 * 60 + 30
+SESSION_MINUTES = 390
+
 
 def candle_of_trades() -> list[Column]:
     """Aggregates: the candle of a group of trades, and their number."""
@@ -62,6 +66,26 @@ def day_candles(ticks: DataFrame, start: date, end: date) -> DataFrame:
     return trades(in_range).groupBy("ticker", moment.cast("date").alias("bar_date")).agg(*candle_of_trades())
 
 
+def session_candles(ticks: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One candle per ticker, day and ``session_part``: ``before``, ``regular``, ``after``, or ``closed`` all day.
+
+    The calendar has one row per day, so it is broadcast.
+    """
+    moment, length = F.col("traded_at"), F.col("length")
+    sessions = calendar.where("is_session").select(
+        F.col("calendar_date").alias("bar_date"), F.coalesce("session_minutes", F.lit(SESSION_MINUTES)).alias("length")
+    )
+    since_opening = F.hour(moment) * 60 + F.minute(moment) - OPENING_MINUTE
+    part = (
+        F.when(length.isNull(), "closed")
+        .when(since_opening < 0, "before")
+        .when(since_opening < length, "regular")
+        .otherwise("after")
+    )
+    dated = trades(ticks).withColumn("bar_date", moment.cast("date")).join(F.broadcast(sessions), "bar_date", "left")
+    return dated.groupBy(*DAILY_KEY, part.alias("session_part")).agg(*candle_of_trades())
+
+
 def days_from_minutes(bars: DataFrame) -> DataFrame:
     """One candle per ticker and day of minute bars, with their number."""
     start = F.col("bar_start")

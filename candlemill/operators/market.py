@@ -1,4 +1,4 @@
-"""The market as a whole, day by day, and each ticker's risk. All take daily bars with a positive close."""
+"""The market as a whole, day by day, and each ticker's risk. ``priced_bars`` are daily bars with a positive close."""
 
 import math
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import correlation, percent_above, slope
+from candlemill.operators.candles import resample_minutes
 from candlemill.operators.indicators import daily_series, earlier_close, last_bars, with_trend
 from candlemill.schemas import DAILY_KEY
 
@@ -87,6 +88,23 @@ def rolling_risk(priced_bars: DataFrame, length: int = 20, range_days: int = 364
     return measured.select(*DAILY_KEY, "volatility", "year_high", "year_low", at_high)
 
 
+def realized_volatility(minute_bars: DataFrame, width_minutes: int = 5) -> DataFrame:
+    """Each ticker's volatility within each day: the root of its summed squared log returns, in percent.
+
+    Returns are taken between buckets of ``width_minutes``, since single minutes mostly show the bounce between bid
+    and ask. The night is left out, so a day needs two buckets with a positive close.
+    """
+    buckets = resample_minutes(minute_bars.where(F.col("close_price") > 0), [width_minutes])
+    day, move = Window.partitionBy(*DAILY_KEY).orderBy("bucket_start"), F.col("move")
+    dated = buckets.withColumn("bar_date", F.col("bucket_start").cast("date"))
+    moves = dated.withColumn("move", 100 * F.log(F.col("close_price") / earlier_close(1, day))).where(move.isNotNull())
+    return moves.groupBy(*DAILY_KEY).agg(
+        F.count("*").alias("observations"),
+        F.sqrt(F.sum(move * move)).alias("volatility"),
+        F.max(F.abs(move)).alias("largest_move"),
+    )
+
+
 def max_drawdowns(priced_bars: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from an earlier peak, in percent, with the days of peak, trough and recovery.
 

@@ -1,4 +1,4 @@
-"""Checks of the daily feed: against rules, against the trading calendar and against the minute feed."""
+"""Checks of the feeds: against rules, against the trading calendar and against each other."""
 
 from functools import reduce
 from operator import and_
@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import is_positive
-from candlemill.operators.candles import days_from_minutes
+from candlemill.operators.candles import days_from_minutes, resample_minutes
 from candlemill.operators.versions import having_key
-from candlemill.schemas import DAILY_KEY, PRICE_COLUMNS
+from candlemill.schemas import DAILY_KEY, MINUTE_KEY, PRICE_COLUMNS
 
 
 def _sessions(calendar: DataFrame) -> DataFrame:
@@ -83,3 +83,25 @@ def reconcile_feeds(minute_bars: DataFrame, daily_bars: DataFrame, tolerance_pct
     )
     compared = from_minutes.join(fetched, list(DAILY_KEY), "left")
     return compared.withColumns({"close_gap_pct": gap, "status": status}).drop("record_id")
+
+
+def reconcile_trades(trade_candles: DataFrame, minute_bars: DataFrame) -> DataFrame:
+    """For each ticker and day that both feeds have: how their minutes overlap, and how they agree where they do.
+
+    ``closes_outside`` counts the polled closes that lie outside the range traded in their minute.
+    """
+    polled = resample_minutes(minute_bars, [1]).select(
+        "ticker", F.col("bucket_start").alias("bar_start"), "minutes", "close_price", F.col("volume").alias("polled")
+    )
+    traded = trade_candles.select(*MINUTE_KEY, "low_price", "high_price", F.col("volume").alias("traded"))
+    is_shared = F.isnotnull("minutes") & F.isnotnull("traded")
+    both = polled.join(traded, list(MINUTE_KEY), "full")
+    days = both.groupBy("ticker", F.col("bar_start").cast("date").alias("bar_date")).agg(
+        F.count("minutes").alias("polled_minutes"),
+        F.count("traded").alias("traded_minutes"),
+        F.count_if(is_shared).alias("shared_minutes"),
+        F.count_if(~F.col("close_price").between(F.col("low_price"), F.col("high_price"))).alias("closes_outside"),
+        F.sum(F.when(is_shared, F.col("polled"))).alias("polled_volume"),
+        F.sum(F.when(is_shared, F.col("traded"))).alias("traded_volume"),
+    )
+    return days.where(F.least("polled_minutes", "traded_minutes") > 0)

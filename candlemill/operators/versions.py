@@ -32,12 +32,15 @@ def having_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that comes last in ``order``. Rows that tie in the order must be copies.
 
-    Picking each column by itself keeps the aggregation buffer flat, so Spark can hash instead of sort and can prune
-    the columns that no later step needs.
+    With one order column, picking each value by itself keeps the aggregation buffer flat, so Spark can hash instead
+    of sort and can prune the columns that no later step needs. Several have to be compared as a struct anyway, and
+    then one comparison per row is cheaper than one per value.
     """
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    values = (F.max_by(name, position).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*values)
+    values = [name for name in rows.columns if name not in (*keys, *order)]
+    versions = rows.groupBy(*keys)
+    if len(order) == 1:
+        return versions.agg(*(F.max_by(name, order[0]).alias(name) for name in (*order, *values)))
+    return versions.agg(F.max(F.struct(*order, *values)).alias("latest")).select(*keys, "latest.*")
 
 
 def daily_bars(records: DataFrame, order: Sequence[str] = ("record_id",)) -> DataFrame:

@@ -23,6 +23,12 @@ def daily_bars_range(
     return candles.day_candles(read_table(spark, data_dir, "trade_ticks"), start, end)
 
 
+def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's candle for regular hours, apart from the thin trading before and after that would distort it."""
+    ticks, calendar = read_table(spark, data_dir, "trade_ticks"), read_table(spark, data_dir, "trading_calendar")
+    return candles.session_candles(ticks, calendar)
+
+
 def dedupe_minute_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each minute bar, with how often it was sent and whether it changed."""
     return collapse_minute_polls(read_table(spark, data_dir, "minute_polls"))

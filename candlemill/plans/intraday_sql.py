@@ -26,6 +26,15 @@ WITH {TRADES}
 SELECT ticker, CAST(traded_at AS DATE) AS bar_date, {TRADE_CANDLE}
 FROM trade_rows WHERE traded_at >= DATE '{HISTORY_START}' AND traded_at < DATE '{HISTORY_END}' GROUP BY 1, 2"""
 
+SESSION_BARS = f"""
+WITH {TRADES}
+SELECT ticker, CAST(traded_at AS DATE) AS bar_date,
+       CASE WHEN is_session IS NOT TRUE THEN 'closed'
+            WHEN traded_at < calendar_date + TIME '09:30' THEN 'before'
+            WHEN traded_at < calendar_date + TIME '09:30' + to_minutes(coalesce(session_minutes, 390)) THEN 'regular'
+            ELSE 'after' END AS session_part, {TRADE_CANDLE}
+FROM trade_rows LEFT JOIN trading_calendar ON calendar_date = CAST(traded_at AS DATE) GROUP BY 1, 2, 3"""
+
 DEDUPE_MINUTE_POLLS = f"""
 WITH {MINUTES},
 versions AS (

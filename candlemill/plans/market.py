@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import market, recurrences, signals, sketches
-from candlemill.plans.inputs import read_daily_bars, read_priced_bars
+from candlemill.plans.inputs import read_daily_bars, read_minute_bars, read_priced_bars
 
 
 def trend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,11 @@ def rolling_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.rolling_risk(read_priced_bars(spark, data_dir))
 
 
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each ticker moved within each polled day, which is what a volatility forecast is held against."""
+    return market.realized_volatility(read_minute_bars(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's worst fall from a peak, and when it recovered."""
     return market.max_drawdowns(read_priced_bars(spark, data_dir))

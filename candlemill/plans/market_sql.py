@@ -1,6 +1,6 @@
 """DuckDB definitions of the exact queries in :mod:`candlemill.plans.market`."""
 
-from candlemill.plans.common_sql import BARS, PRICED, RETURNS, indicators
+from candlemill.plans.common_sql import BARS, MINUTES, PRICED, RETURNS, indicators
 
 _WITH_INDICATORS = f"WITH {PRICED}, {indicators('priced')}"
 _SERIES = "series AS (PARTITION BY ticker ORDER BY bar_date)"
@@ -110,6 +110,18 @@ SELECT ticker, bar_date, stddev_samp(daily_return) OVER (series ROWS 19 PRECEDIN
        close_price = year_high AS at_year_high
 FROM with_returns WINDOW {_SERIES}"""
 
+REALIZED_VOLATILITY = f"""
+WITH {MINUTES},
+buckets AS (
+    SELECT ticker, CAST(bar_start AS DATE) AS bar_date, time_bucket(INTERVAL 5 MINUTE, bar_start) AS bucket_start,
+           arg_max(close_price, bar_start) AS last_close
+    FROM minute_rows WHERE close_price > 0 GROUP BY 1, 2, 3),
+steps AS (
+    SELECT *, 100 * ln(last_close / lag(last_close) OVER (PARTITION BY ticker, bar_date ORDER BY bucket_start)) AS step
+    FROM buckets QUALIFY step IS NOT NULL)
+SELECT ticker, bar_date, count(*) AS observations, sqrt(sum(step * step)) AS volatility, max(abs(step)) AS largest_move
+FROM steps GROUP BY ticker, bar_date"""
+
 MAX_DRAWDOWN = f"""
 WITH {PRICED},
 falls AS (

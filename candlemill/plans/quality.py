@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.jobs.bar_table import bar_table, load_fetches, with_outcome
 from candlemill.jobs.quarantine import quarantine_daily_bars, read_quarantined_bars
 from candlemill.operators import pages, quality
+from candlemill.operators.candles import minute_candles
 from candlemill.operators.revisions import revision_history
 from candlemill.plans.defaults import CUTOFF_DAY
 from candlemill.plans.inputs import read_daily_bars, read_minute_bars, split_at
@@ -52,6 +53,12 @@ def reconcile_minute_and_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_feeds(read_minute_bars(spark, data_dir), read_daily_bars(spark, data_dir))
 
 
+def reconcile_trades_and_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the minute feed against the trades, minute by minute, to find where either feed drops data."""
+    traded = minute_candles(read_table(spark, data_dir, "trade_ticks"))
+    return quality.reconcile_trades(traded, read_minute_bars(spark, data_dir))
+
+
 def page_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every quote element on the stored pages."""
     return pages.page_elements(on_every_core(read_table(spark, data_dir, "quote_pages").select("page_id", "html")))

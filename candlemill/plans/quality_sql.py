@@ -1,6 +1,6 @@
 """DuckDB definitions of the queries in :mod:`candlemill.plans.quality`, but for those that parse HTML."""
 
-from candlemill.plans.common_sql import BARS, FETCHES, MINUTES, PRICES, candle
+from candlemill.plans.common_sql import BARS, FETCHES, MINUTES, PRICES, TRADE_CANDLE, TRADES, candle
 from candlemill.plans.defaults import CUTOFF_DAY
 
 VALIDATE_DAILY_BARS = f"""
@@ -63,3 +63,15 @@ SELECT ticker, bar_date, minutes, m.close_price AS minute_close, m.volume AS min
        CASE WHEN record_id IS NULL THEN 'no_daily_bar' WHEN close_gap_pct IS NULL THEN 'unknown'
             WHEN round(abs(close_gap_pct), 6) <= 0.1 THEN 'match' ELSE 'mismatch' END AS status
 FROM rolled m LEFT JOIN bars d USING (ticker, bar_date)"""
+
+RECONCILE_TRADES_AND_MINUTES = f"""
+WITH {MINUTES}, {TRADES},
+polled AS (
+    SELECT ticker, date_trunc('minute', bar_start) AS minute, {candle("bar_start")} FROM minute_rows GROUP BY 1, 2),
+traded AS (SELECT ticker, date_trunc('minute', traded_at) AS minute, {TRADE_CANDLE} FROM trade_rows GROUP BY 1, 2)
+SELECT ticker, CAST(minute AS DATE) AS bar_date, count(polled.minute) AS polled_minutes,
+       count(traded.minute) AS traded_minutes, count(*) FILTER (polled.minute = traded.minute) AS shared_minutes,
+       count(*) FILTER (polled.close_price NOT BETWEEN traded.low_price AND traded.high_price) AS closes_outside,
+       CAST(sum(polled.volume) FILTER (polled.minute = traded.minute) AS BIGINT) AS polled_volume,
+       CAST(sum(traded.volume) FILTER (polled.minute = traded.minute) AS BIGINT) AS traded_volume
+FROM polled FULL JOIN traded USING (ticker, minute) GROUP BY 1, 2 HAVING polled_minutes > 0 AND traded_minutes > 0"""

@@ -37,9 +37,10 @@ class MinuteBars(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.journal.partitions_of(batch)
+        minutes = batch.select(*MINUTE_KEY).distinct()
+        earlier = self.journal.read(days).join(minutes, minutes.columns, "left_semi")
+        self.table.upsert(minute_candles(earlier.unionByName(batch)), days)
         self.journal.append(batch)
-        touched = self.journal.read(days).join(batch.select(*MINUTE_KEY).distinct(), list(MINUTE_KEY), "left_semi")
-        self.table.upsert(minute_candles(touched), days)
 
 
 class BandAlerts(LiveView):

@@ -174,4 +174,7 @@ def _quote_pages(dice: random.Random) -> list[dict]:
 
 def _calendar() -> list[dict]:
     days = (date(2024, 9, 1) + timedelta(days=number) for number in range(115))
-    return [{"calendar_date": day, "is_session": day.weekday() < 5} for day in days]
+    short_days = {_BURSTS[1].date(): 10}
+    return [
+        {"calendar_date": day, "is_session": day.weekday() < 5, "session_minutes": short_days.get(day)} for day in days
+    ]

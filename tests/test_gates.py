@@ -2,6 +2,9 @@
 
 import math
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from candlemill.jobs import quarantine
 from candlemill.jobs.bar_table import bar_table, load_fetches, with_outcome
 from candlemill.sources.tables import read_table
@@ -9,7 +12,7 @@ from tests.building import fetches, messages, record, tuples
 
 
 def test_every_message_is_either_accepted_or_quarantined_as_received(spark, awkward_market, tmp_path):
-    topic, output = read_table(spark, awkward_market, "bar_messages"), str(tmp_path)
+    topic, output = read_table(spark, awkward_market, "bar_messages"), f"{tmp_path}/gate"
     quarantine.quarantine_messages(topic, output)
     accepted = quarantine.read_accepted_messages(spark, output)
     rejected = quarantine.read_quarantined_messages(spark, output)
@@ -19,16 +22,17 @@ def test_every_message_is_either_accepted_or_quarantined_as_received(spark, awkw
     assert accepted.dropna(subset=["ticker", "bar_date", "close_price", "volume"]).count() == accepted.count() > 0
 
 
-def test_a_rerun_leaves_nothing_of_the_old_quarantine(spark, tmp_path):
-    # The first payload is broken on purpose, for this test.
-    for payload in (b"{", record("A", "2024-08-09", 1.0)):
-        quarantine.quarantine_messages(messages(spark, payload), str(tmp_path))
-    assert quarantine.read_quarantined_messages(spark, str(tmp_path)).isEmpty()
-    assert tuples(quarantine.read_accepted_messages(spark, str(tmp_path)), "ticker", "volume") == [("A", 100)]
+def test_an_earlier_run_is_never_overwritten(spark, tmp_path):
+    output = f"{tmp_path}/gate"
+    quarantine.quarantine_messages(messages(spark, record("A", "2024-08-09", 1.0)), output)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        quarantine.quarantine_messages(messages(spark, None), output)
+    assert quarantine.read_quarantined_messages(spark, output).isEmpty()
+    assert tuples(quarantine.read_accepted_messages(spark, output), "ticker", "volume") == [("A", 100)]
 
 
 def test_every_distinct_record_is_either_clean_or_quarantined(spark, awkward_market, tmp_path):
-    records, output = read_table(spark, awkward_market, "daily_bars"), str(tmp_path)
+    records, output = read_table(spark, awkward_market, "daily_bars"), f"{tmp_path}/gate"
     quarantine.quarantine_daily_bars(records, read_table(spark, awkward_market, "trading_calendar"), output)
     clean = tuples(quarantine.read_accepted_bars(spark, output), "record_id")
     rejected = tuples(quarantine.read_quarantined_bars(spark, output), "record_id")

@@ -81,10 +81,11 @@ def assert_near_neighbours(found, histories):
     matrix, wanted, good = np.stack(list(shapes.values())), min(5, len(shapes) - 1), 0
     assert len({row[:2] for row in found}) == len(found)
     assert [row[0] for row in found] == sorted([*shapes] * wanted)
+    limits = {ticker: np.sort(np.linalg.norm(matrix - shape, axis=1))[wanted] for ticker, shape in shapes.items()}
     for ticker, neighbour, distance in found:
         assert ticker != neighbour
         assert distance == approx(np.linalg.norm(shapes[ticker] - shapes[neighbour]), abs=1e-9)
-        good += distance <= np.sort(np.linalg.norm(matrix - shapes[ticker], axis=1))[wanted] + 1e-9
+        good += distance <= limits[ticker] + 1e-9
     assert good >= 0.95 * len(found)
 
 
