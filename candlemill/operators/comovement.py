@@ -26,29 +26,36 @@ MIN_RETURNS = 30
 _SKETCH_WORDS = 4
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 
+# Sketches are cheap to copy, so their tiles are small and many.
+_SKETCH_TILE_SIZE = 256
+
 
 def comovement_groups(
-    priced_bars: DataFrame, threshold: float = 0.8, min_returns: int = MIN_RETURNS, tile_size: int = TILE_SIZE
+    priced_bars: DataFrame,
+    threshold: float = 0.8,
+    miss_rate: float = 0.0,
+    min_returns: int = MIN_RETURNS,
+    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Exact groups of tickers that are linked, directly or through a chain, by a similarity of ``threshold``.
+    """Groups of tickers that are linked, directly or through a chain, by a similarity of ``threshold``.
 
-    Linked tickers must have overlapping cores (see :func:`return_vectors`), so two are compared only in the period
-    in which the later core starts, and only if the other's core reaches into it. A tile hands on one row per ticker,
-    its link count and a local root, never the links themselves: those are quadratic in a large group.
+    The result is exact, and its arithmetic grows with the square of the tickers that trade at the same time. For a
+    market too wide for that, allow a ``miss_rate`` per link; candidates are then found as in :func:`comoving_pairs`.
+
+    A tile hands on one row per ticker, its link count and a local root, never the links themselves: those are
+    quadratic in a large group.
     """
     vectors = checkpointed(return_vectors(priced_bars, threshold, min_returns))
-    tickers, span = vectors.agg(F.count("*"), F.max("core_end") - F.min("core_start") + 1).first()
-    period_days = math.ceil((span or 1) / math.ceil(2 * (tickers or 1) / tile_size))
-    first, last = (F.floor(F.col(end) / period_days) for end in ("core_start", "core_end"))
-    starting = vectors.withColumns({"cell": first, "is_query": F.lit(True)})
-    present = vectors.withColumn("cell", F.explode(F.sequence(first, last))).withColumn("is_query", F.lit(False))
-    members = starting.unionByName(present).withColumn("started_earlier", first < F.col("cell"))
+    if miss_rate:
+        members = _cells_by_hashing(vectors, threshold, miss_rate, tile_size).withColumn("never_asks", F.lit(False))
+    else:
+        members = _cells_by_period(vectors, tile_size)
 
     def link(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         names = pc.unique(pa.chunked_array(queries["ticker"].chunks + candidates["ticker"].chunks)).sort()
         left, right = (pc.index_in(side["ticker"], names).to_numpy() for side in (queries, candidates))
         rows, columns, _ = _similar(queries, candidates, threshold)
-        once = candidates["started_earlier"].to_numpy()[columns] | (left[rows] < right[columns])
+        once = candidates["never_asks"].to_numpy()[columns] | (left[rows] < right[columns])
         ends = np.stack([left[rows[once]], right[columns[once]]])
         linked, links = np.unique(ends, return_counts=True)
         roots = _least_connected(ends, len(names))[linked]
@@ -75,32 +82,17 @@ def comoving_pairs(
 
     Random hyperplanes hash similar vectors into the same buckets (Charikar, 2002). Buckets get finer as the market
     grows, and there are enough hash tables to miss a pair right at the threshold with probability ``miss_rate``.
-    Only short bit sketches travel to the buckets; vectors are fetched for the pairs whose sketches are close.
+    Only short bit sketches travel to the buckets; vectors are fetched for the tickers whose sketches are close.
     """
     vectors = checkpointed(return_vectors(priced_bars, threshold, min_returns).select("ticker", "days", "weights"))
-    flip_rate = math.acos(threshold) / math.pi
-    bits = math.ceil(math.log2(vectors.count() + 1)) + 1
-    collision_rate = min((1 - flip_rate) ** bits, 1 - miss_rate)
-    tables = math.ceil(math.log(miss_rate) / math.log1p(-collision_rate))
-    most_flips = _SKETCH_BITS * flip_rate + 4 * math.sqrt(_SKETCH_BITS * flip_rate * (1 - flip_rate))
-
-    hashed = checkpointed(_hyperplane_hashes(vectors, tables, bits))
-    entries = hashed.select("ticker", "sketch", F.explode("buckets").alias("cell"))
-    sides = tiled(entries.withColumn("is_query", F.explode(F.lit([True, False]))), tile_size)
-    left = sides.where("is_query").select(*TILE_KEY, F.col("ticker").alias("ticker_a"), F.col("sketch").alias("a"))
-    right = sides.where("not is_query").select(*TILE_KEY, F.col("ticker").alias("ticker_b"), F.col("sketch").alias("b"))
-    flips = sum(F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word])) for word in range(_SKETCH_WORDS))
-    close = left.join(right, list(TILE_KEY)).where((F.col("ticker_a") < F.col("ticker_b")) & (flips <= most_flips))
-
-    partners = close.select(F.col("ticker_a").alias("cell"), F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"))
-    members = checkpointed(partners.distinct()).join(vectors, "ticker")
+    members = _cells_by_hashing(vectors, threshold, miss_rate, tile_size)
 
     def verify(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         rows, columns, similarity = _similar(queries, candidates, threshold)
-        pair = {"ticker_a": queries["ticker"].take(rows), "ticker_b": candidates["ticker"].take(columns)}
-        return pa.table({**pair, "similarity": similarity})
+        first, second = queries["ticker"].take(rows), candidates["ticker"].take(columns)
+        pairs = pa.table({"ticker_a": first, "ticker_b": second, "similarity": similarity})
+        return pairs.filter(pc.less(first, second))
 
-    members = members.withColumn("is_query", F.col("ticker") == F.col("cell"))
     return compare_in_tiles(members, verify, "ticker_a string, ticker_b string, similarity double", tile_size)
 
 
@@ -130,6 +122,66 @@ def return_vectors(priced_bars: DataFrame, threshold: float, min_returns: int) -
     return vectors.where(F.size("days") >= min_returns)
 
 
+def _cells_by_period(vectors: DataFrame, tile_size: int) -> DataFrame:
+    """Cells in which all tickers with overlapping cores meet, namely in the period in which the later core starts.
+
+    A ticker is a query in its own first period, and a candidate in all that its core reaches. In the later ones it
+    ``never_asks``, so a link to it is found from the other end only.
+    """
+    tickers, span = vectors.agg(F.count("*"), F.max("core_end") - F.min("core_start") + 1).first()
+    period_days = math.ceil((span or 1) / math.ceil(2 * (tickers or 1) / tile_size))
+    first, last = (F.floor(F.col(end) / period_days) for end in ("core_start", "core_end"))
+    starting = vectors.withColumns({"cell": first, "is_query": F.lit(True)})
+    present = vectors.withColumn("cell", F.explode(F.sequence(first, last))).withColumn("is_query", F.lit(False))
+    return starting.unionByName(present).withColumn("never_asks", first < F.col("cell"))
+
+
+def _cells_by_hashing(vectors: DataFrame, threshold: float, miss_rate: float, tile_size: int) -> DataFrame:
+    """Cells in which nearly all similar tickers meet, the lesser one as a query."""
+    likely = checkpointed(_likely_pairs(vectors, threshold, miss_rate, tile_size))
+    return checkpointed(_neighbourhoods(likely)).join(vectors, "ticker")
+
+
+def _likely_pairs(vectors: DataFrame, threshold: float, miss_rate: float, tile_size: int) -> DataFrame:
+    """The pairs that share a bucket and whose sketches differ little more than those of a true pair would."""
+    flip_rate = math.acos(threshold) / math.pi
+    bits = math.ceil(math.log2(vectors.count() + 1)) + 1
+    collision_rate = min((1 - flip_rate) ** bits, 1 - miss_rate)
+    tables = math.ceil(math.log(miss_rate) / math.log1p(-collision_rate))
+    most_flips = _SKETCH_BITS * flip_rate + 4 * math.sqrt(_SKETCH_BITS * flip_rate * (1 - flip_rate))
+
+    entries = _bucket_entries(checkpointed(_hyperplane_hashes(vectors, tables, bits)))
+    sides = tiled(entries.withColumn("is_query", F.explode(F.lit([True, False]))), min(tile_size, _SKETCH_TILE_SIZE))
+    left = sides.where("is_query").select(*TILE_KEY, F.col("ticker").alias("ticker_a"), F.col("sketch").alias("a"))
+    right = sides.where("not is_query").select(*TILE_KEY, F.col("ticker").alias("ticker_b"), F.col("sketch").alias("b"))
+    flips = sum(F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word])) for word in range(_SKETCH_WORDS))
+    close = left.join(right, list(TILE_KEY)).where((F.col("ticker_a") < F.col("ticker_b")) & (flips <= most_flips))
+    return close.select("ticker_a", "ticker_b").distinct()
+
+
+def _bucket_entries(hashed: DataFrame) -> DataFrame:
+    """The tickers of each bucket, or ``cell``, that has several.
+
+    A group of copies fills one bucket in every hash table, so of buckets with the same tickers only one is kept.
+    """
+    entries = hashed.select("ticker", "sketch", F.explode("buckets").alias("cell"))
+    buckets = entries.groupBy("cell").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("ticker")).alias("digest"))
+    different = buckets.where(F.col("size") > 1).groupBy("size", "digest").agg(F.min("cell").alias("cell"))
+    return checkpointed(entries.join(different, "cell", "left_semi"))
+
+
+def _neighbourhoods(pairs: DataFrame) -> DataFrame:
+    """Cells in which every pair meets exactly once.
+
+    A ticker asks in the cell of its least partner and brings its later partners there. A tight group thus shares one
+    cell, and a vector travels once for the group rather than once for each pair.
+    """
+    anchors = pairs.groupBy(F.col("ticker_b").alias("asker")).agg(F.min("ticker_a").alias("anchor"))
+    anchored = pairs.join(anchors, F.col("ticker_a") == F.col("asker"), "left")
+    ends = anchored.select(F.coalesce("anchor", "ticker_a").alias("cell"), F.posexplode(F.array(*pairs.columns)))
+    return ends.select("cell", F.col("col").alias("ticker"), (F.col("pos") == 0).alias("is_query")).distinct()
+
+
 def _similar(queries: pa.Table, candidates: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions of the queries and candidates that reach the threshold, and their similarities."""
     both = pa.concat_tables([queries, candidates])

@@ -9,10 +9,11 @@ others: their totals, or their last few rows. The sample decides only where the
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlemill.functions.running import Running
+from candlemill.session import task_count
 
 MIN_ROWS_PER_SLICE = 100_000
 
@@ -47,7 +48,7 @@ class Slices:
         keys, order = list(keys), list(order)
         total = rows.count()
         size = max(rows_per_slice or MIN_ROWS_PER_SLICE, total // MAX_SLICES)
-        longest_uncut = size if rows_per_slice else max(size, total // _task_count(rows.sparkSession))
+        longest_uncut = size if rows_per_slice else max(size, total // task_count(rows.sparkSession))
         if total <= longest_uncut:
             return cls(keys, order)
 
@@ -147,10 +148,6 @@ class Slices:
         return so_far.select(*(F.col(name).alias(f"carried_{name}") for name in piece_key), *map(carried, totals))
 
 
-def _task_count(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _series_id(keys: Sequence[str]) -> Column:
     """Any cuts are right for any series, so it does no harm if two series share an id."""
     return F.xxhash64(*keys).alias("series_id")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from candlemill.session import task_count
+
 TILE_KEY = ("cell", "query_part", "candidate_part")
 TILE_SIZE = 2048
 
@@ -21,7 +23,8 @@ TILE_SIZE = 2048
 def tiled(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Place rows of ``cell``, ``ticker`` and ``is_query`` so that each query meets each candidate in one tile.
 
-    Cells that lack either side are left out.
+    Cells that lack either side are left out. A tile is much work for few bytes, so the number of tasks is stated
+    instead of being left to Spark.
     """
     is_query = F.col("is_query")
     parts = members.groupBy("cell").agg(
@@ -38,6 +41,7 @@ def tiled(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
         .withColumn("query_part", own_or_every(is_query, "query_parts"))
         .withColumn("candidate_part", own_or_every(~is_query, "candidate_parts"))
         .drop("query_parts", "candidate_parts")
+        .repartition(task_count(members.sparkSession), *TILE_KEY)
     )
 
 

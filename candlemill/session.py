@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and how wide any session is."""
 
 from collections.abc import Mapping
 
@@ -33,3 +33,8 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks the session shares the work of a large shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -41,6 +41,11 @@ def test_groups_stay_exact_with_many_periods_and_tiles(request, spark, market):
     assert_same_rows(groups, run_sql(models_sql.COMOVEMENT_GROUPS, data_dir))
 
 
+def test_hashing_with_a_tiny_miss_rate_finds_the_same_groups(spark, wide_market):
+    groups = comovement_groups(read_priced_bars(spark, wide_market), miss_rate=1e-6)
+    assert_same_rows(groups, run_sql(models_sql.COMOVEMENT_GROUPS, wide_market))
+
+
 def test_a_chain_of_links_makes_one_group(spark):
     across, along = np.linalg.qr(np.random.default_rng(1).normal(size=(40, 2))).Q.T
     chain = {f"C{step}": prices_from(np.cos(step / 2) * across + np.sin(step / 2) * along) for step in range(7)}
@@ -67,6 +72,14 @@ def test_pairs_near_the_threshold_are_found(spark):
     assert_most_true_pairs(tuples(comoving_pairs(bars, tile_size=3)), list(histories), returns)
 
 
+def test_a_large_group_of_copies_gives_each_of_its_pairs_once(spark):
+    returns = np.random.default_rng(6).normal(size=(180, 40))
+    returns[::3] = returns[0]
+    histories = {f"T{number:03}": prices_from(moves) for number, moves in enumerate(returns)}
+    found = tuples(comoving_pairs(closes(spark, **histories), tile_size=16), "ticker_a", "ticker_b")
+    assert found == list(combinations(list(histories)[::3], 2))
+
+
 @pytest.mark.parametrize("market", ["awkward_market", "wide_market"])
 def test_comoving_pairs_of_a_market(request, spark, market):
     data_dir = request.getfixturevalue(market)
