@@ -231,7 +231,7 @@ def follow(spark: SparkSession, options: Options) -> None:
     if isinstance(view, BandAlerts) and options.fetches:
         view.set_daily_bars(priced_bars(_read(spark, "daily_bars", options.fetches)))
     if view.feed == "bar_messages":
-        stream = open_topic(options.feed).read_stream(spark)
+        stream = open_topic(options.feed).read_stream(spark, spread=True)
     else:
         stream = read_file_stream(spark, options.feed, TABLE_SCHEMAS[view.feed])
     view.start(stream, _trigger(options)).awaitTermination()

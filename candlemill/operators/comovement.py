@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.vectors import densify, to_lists
 from candlemill.operators.components import component_roots
 from candlemill.operators.indicators import daily_series
+from candlemill.operators.lookups import look_up
 from candlemill.operators.market import returns
 from candlemill.operators.tiles import TILE_KEY, TILE_SIZE, compare_in_tiles, tiled
 from candlemill.workspace import checkpointed
@@ -68,7 +69,7 @@ def comovement_groups(
         facts = facts.unionByName(more, allowMissingColumns=True)
     grouped = facts.groupBy("ticker").agg(F.min("root").alias("group_ticker"), F.sum("links").alias("links"))
     sizes = grouped.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_ticker").select("ticker", "group_ticker", "group_size", "links")
+    return look_up(grouped, sizes, ["group_ticker"]).select("ticker", "group_ticker", "group_size", "links")
 
 
 def comoving_pairs(
@@ -176,8 +177,8 @@ def _neighbourhoods(pairs: DataFrame) -> DataFrame:
     A ticker asks in the cell of its least partner and brings its later partners there. A tight group thus shares one
     cell, and a vector travels once for the group rather than once for each pair.
     """
-    anchors = pairs.groupBy(F.col("ticker_b").alias("asker")).agg(F.min("ticker_a").alias("anchor"))
-    anchored = pairs.join(anchors, F.col("ticker_a") == F.col("asker"), "left")
+    anchors = pairs.groupBy("ticker_b").agg(F.min("ticker_a").alias("anchor"))
+    anchored = look_up(pairs, anchors.withColumnRenamed("ticker_b", "ticker_a"), ["ticker_a"], "left")
     ends = anchored.select(F.coalesce("anchor", "ticker_a").alias("cell"), F.posexplode(F.array(*pairs.columns)))
     return ends.select("cell", F.col("col").alias("ticker"), (F.col("pos") == 0).alias("is_query")).distinct()
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.operators.lookups import look_up
 from candlemill.workspace import checkpointed
 
 
@@ -26,14 +27,15 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the least neighbour of its lower end."""
-    onward = links.join(_least_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    onward = look_up(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"], "left")
     return onward.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and all its lower neighbours to the least of them."""
     mover = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_roots(links), "node").select(mover.alias("node"), F.col("least").alias("root")).distinct()
+    with_least = look_up(links, _least_roots(links), ["node"])
+    return with_least.select(mover.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

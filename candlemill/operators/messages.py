@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import RecordFormat, json_string, only, to_record, with_object_fields
 from candlemill.functions.times import clock_text, day_folder, day_text, is_clock_time, parse_command_day, parse_day
+from candlemill.operators.lookups import look_up
 from candlemill.operators.versions import having_key, with_finite_numbers
 from candlemill.schemas import CANDLE_COLUMNS, COMMAND_RECORD, DAILY_RECORD, MINUTE_KEY, MINUTE_RECORD, TOPIC_RECORD
 
@@ -90,7 +91,7 @@ def minute_messages(polls: DataFrame) -> DataFrame:
     bars = with_finite_numbers(having_key(polls, MINUTE_KEY).drop("polled_at"))
     prices = bars.groupBy(*poll).agg(F.max_by("close_price", F.struct("bar_start", "record_id")).alias("current_price"))
     start = F.col("bar_start")
-    in_order = bars.distinct().join(prices, poll).orderBy("record_id")
+    in_order = look_up(bars.distinct(), prices, poll).orderBy("record_id")
     stamped = in_order.withColumns({"date_text": day_text(start), "time_text": clock_text(start)})
     return _messages(stamped, MINUTE_RECORD, key=["ticker", "date_text", "time_text"], headers=["record_id", "poll_id"])
 

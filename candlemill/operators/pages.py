@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.markup import element_texts
+from candlemill.operators.lookups import look_up
 
 QUOTE_CLASS = "stock-class"
 
@@ -39,4 +40,4 @@ def check_quotes(quotes: DataFrame, daily_bars: DataFrame) -> DataFrame:
         .when(F.col("price").between(low, high), "inside")
         .otherwise("outside")
     )
-    return quotes.join(ranges, ["ticker", "quote_date"], "left").select(*quotes.columns, status.alias("status"))
+    return look_up(quotes, ranges, ["ticker", "quote_date"], "left").select(*quotes.columns, status.alias("status"))

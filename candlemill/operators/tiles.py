@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from candlemill.operators.lookups import look_up
 from candlemill.session import task_count
 
 TILE_KEY = ("cell", "query_part", "candidate_part")
@@ -37,7 +38,7 @@ def tiled(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        members.join(parts.where(F.least("query_parts", "candidate_parts") > 0), "cell")
+        look_up(members, parts.where(F.least("query_parts", "candidate_parts") > 0), ["cell"])
         .withColumn("query_part", own_or_every(is_query, "query_parts"))
         .withColumn("candidate_part", own_or_every(~is_query, "candidate_parts"))
         .drop("query_parts", "candidate_parts")

@@ -1,14 +1,18 @@
-"""Keeping all cores busy on input that comes in too few pieces."""
+"""Keeping all cores busy on input that comes in too few pieces.
+
+Text compresses so well that a file too small to be split can hold minutes of parsing.
+"""
 
 from pyspark.sql import DataFrame
 
 
-def on_every_core(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows by the id in their first column if their scan has too few splits; else leave them as they are.
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether reading the scan would leave half of the cores idle."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
 
-    Text compresses so well that a file too small to be split can hold minutes of parsing. A stream can't be asked
-    for its splits, so give a batch ``scan`` of the same files with it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, rows.columns[0]) if 2 * splits <= cores else rows
+def on_every_core(scan: DataFrame) -> DataFrame:
+    """Spread a scan with few splits by the id in its first column; leave any other as it is."""
+    if not has_few_splits(scan):
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, scan.columns[0])

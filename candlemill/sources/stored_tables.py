@@ -1,6 +1,7 @@
 """Partitioned Parquet tables that jobs keep current, touching only the partitions that a load falls into."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -77,23 +78,22 @@ class StoredTable:
         self._write(rows, "append")
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key isn't stored yet."""
+        """Add the rows whose key isn't stored yet. For a small load, the stored keys are scanned but not shuffled."""
         if not self.exists():
             self.append(rows)
             return
+        keys = list(self.keys)
         with cached(rows):
-            self.append(rows.join(self.read(self.partitions_of(rows)), list(self.keys), "left_anti"))
+            known = self.read(self.partitions_of(rows)).join(rows, keys, "left_semi")
+            self.append(rows.join(known, keys, "left_anti"))
 
     def upsert(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace what is stored under the keys of ``rows`` and keep the rest."""
-        if not self.exists():
-            self._write(rows, "overwrite")
-            return
 
         def replace(stored: DataFrame, load: DataFrame) -> DataFrame:
             return stored.join(load, list(self.keys), "left_anti").unionByName(load.select(*self.columns))
 
-        with cached(rows):
+        with cached(rows) if self.exists() else nullcontext():
             self.merge(rows, replace, partitions)
 
     def merge(self, rows: DataFrame, combine: Combine, partitions: Partitions | None = None) -> None:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from candlemill.session import task_count
 from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
-from candlemill.sources.spreading import on_every_core
+from candlemill.sources.spreading import has_few_splits
 from candlemill.sources.tables import MESSAGE_SCHEMA
 from candlemill.workspace import checkpointed
 
@@ -30,8 +31,8 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest one."""
+    def read_stream(self, spark: SparkSession, spread: bool = False) -> DataFrame:
+        """The messages as a stream, from the earliest one; with ``spread``, in enough tasks for all cores."""
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,11 @@ class FileTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet_or_nothing(spark, self.path, TOPIC_SCHEMA)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        return on_every_core(read_file_stream(spark, self.path, TOPIC_SCHEMA, self.files_per_batch), self.read(spark))
+    def read_stream(self, spark: SparkSession, spread: bool = False) -> DataFrame:
+        stream = read_file_stream(spark, self.path, TOPIC_SCHEMA, self.files_per_batch)
+        if spread and has_few_splits(self.read(spark)):
+            return stream.repartition(task_count(spark), "message_id")
+        return stream
 
 
 @dataclass(frozen=True)
@@ -95,15 +99,14 @@ class KafkaTopic:
             records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.read)
+        return self._load(spark.read)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.readStream)
+    def read_stream(self, spark: SparkSession, spread: bool = False) -> DataFrame:
+        tasks = spark.sparkContext.defaultParallelism if spread else 1
+        return self._load(spark.readStream.option("minPartitions", tasks))
 
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """A topic has few partitions, so each is cut into offset ranges until every core has one to parse."""
-        spread = reader.format(self.connector).option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka_records(spread.options(**self.reader_options()).load())
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return from_kafka_records(reader.format(self.connector).options(**self.reader_options()).load())
 
 
 def open_topic(address: str) -> Topic:

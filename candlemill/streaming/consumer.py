@@ -55,7 +55,8 @@ class Consumer:
         Messages without a day land in the default partition, and each batch's progress counts them as ``undated``.
         Rebalancing gives a quiet day one file per batch and spreads a busy day over many tasks.
         """
-        rows = to_lake_rows(parse_bar_messages(self.bars.read_stream(spark))).hint("rebalance", *LAKE_PARTITIONS)
+        parsed = parse_bar_messages(self.bars.read_stream(spark, spread=True))
+        rows = to_lake_rows(parsed).hint("rebalance", *LAKE_PARTITIONS)
         metrics = F.count("*").alias("landed"), F.count_if(F.isnull("year")).alias("undated")
         counted = rows.observe(INGEST_METRICS, *metrics)
         writer = counted.writeStream.partitionBy(*LAKE_PARTITIONS).option("checkpointLocation", f"{self.state}/ingest")

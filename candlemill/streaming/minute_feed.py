@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.functions.times import MICROS_PER_SECOND, epoch_micros
 from candlemill.jobs.publish import publish_polls
 from candlemill.operators.candles import days_from_minutes
+from candlemill.operators.lookups import look_up
 from candlemill.operators.versions import having_key, minute_bars
 from candlemill.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, DAILY_KEY, MINUTE_KEY
 from candlemill.sources.stored_tables import Partitioning
@@ -44,7 +45,7 @@ class DailyRollup(LiveView):
         self.minutes.merge(batch, lambda stored, new: minute_bars(stored.unionByName(new)), days)
         day = F.col("bar_start").cast("date").alias("bar_date")
         active = batch.select("ticker", day).distinct()
-        touched = self.minutes.read(days).select("*", day).join(active, list(DAILY_KEY), "left_semi")
+        touched = look_up(self.minutes.read(days).select("*", day), active, DAILY_KEY, "left_semi")
         self.table.upsert(days_from_minutes(touched))
 
 

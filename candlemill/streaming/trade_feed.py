@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.times import floor_minutes
 from candlemill.operators.candles import minute_candles
 from candlemill.operators.indicators import crossed_side, daily_series, with_bollinger_bands
+from candlemill.operators.lookups import look_up
 from candlemill.operators.versions import TRADE_ORDER, valid_ticks
 from candlemill.schemas import CANDLE_SCHEMA, MINUTE_KEY
 from candlemill.sources.stored_tables import Partitioning
@@ -37,8 +38,7 @@ class MinuteBars(LiveView):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self.journal.partitions_of(batch)
-        minutes = batch.select(*MINUTE_KEY).distinct()
-        earlier = self.journal.read(days).join(minutes, minutes.columns, "left_semi")
+        earlier = look_up(self.journal.read(days), batch.select(*MINUTE_KEY).distinct(), MINUTE_KEY, "left_semi")
         self.table.upsert(minute_candles(earlier.unionByName(batch)), days)
         self.journal.append(batch)
 
@@ -79,7 +79,7 @@ class BandAlerts(LiveView):
         self.journal.append(breaches.withColumn("band", F.when(side == "upper", upper).otherwise(lower)))
 
         active = batch.select("ticker", "trade_date").distinct()
-        touched = self.journal.read(days).join(active, active.columns, "left_semi").distinct()
+        touched = look_up(self.journal.read(days), active, active.columns, "left_semi").distinct()
         alerts = touched.groupBy(*self.KEY).agg(
             F.count("*").alias("breaches"), F.min(F.struct(*TRADE_ORDER, "price", "band")).alias("first")
         )
