@@ -5,8 +5,6 @@ compared with a threshold at nine decimals.
 """
 
 import math
-from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.vectors import densify, to_lists
+from candlemill.functions.vectors import densify
 from candlemill.operators.components import component_roots
+from candlemill.operators.hyperplanes import likely_pairs
 from candlemill.operators.indicators import daily_series
 from candlemill.operators.lookups import look_up
 from candlemill.operators.market import returns
-from candlemill.operators.tiles import TILE_KEY, TILE_SIZE, compare_in_tiles, tiled
+from candlemill.operators.tiles import TILE_SIZE, compare_in_tiles
 from candlemill.workspace import checkpointed
 
 MIN_RETURNS = 30
 
-_SKETCH_WORDS = 4
-_SKETCH_BITS = 64 * _SKETCH_WORDS
-
-# Sketches are cheap to copy, so their tiles are small and many.
-_SKETCH_TILE_SIZE = 256
-
 
 def comovement_groups(
     priced_bars: DataFrame,
@@ -81,9 +74,7 @@ def comoving_pairs(
 ) -> DataFrame:
     """Nearly all pairs with a similarity of ``threshold``, with their exact similarity, and no others.
 
-    Random hyperplanes hash similar vectors into the same buckets (Charikar, 2002). Buckets get finer as the market
-    grows, and there are enough hash tables to miss a pair right at the threshold with probability ``miss_rate``.
-    Only short bit sketches travel to the buckets; vectors are fetched for the tickers whose sketches are close.
+    Candidates come from hashing, which misses a pair right at the threshold about as often as ``miss_rate`` says.
     """
     vectors = checkpointed(return_vectors(priced_bars, threshold, min_returns).select("ticker", "days", "weights"))
     members = _cells_by_hashing(vectors, threshold, miss_rate, tile_size)
@@ -139,38 +130,10 @@ def _cells_by_period(vectors: DataFrame, tile_size: int) -> DataFrame:
 
 def _cells_by_hashing(vectors: DataFrame, threshold: float, miss_rate: float, tile_size: int) -> DataFrame:
     """Cells in which nearly all similar tickers meet, the lesser one as a query."""
-    likely = checkpointed(_likely_pairs(vectors, threshold, miss_rate, tile_size))
+    likely = checkpointed(likely_pairs(vectors, threshold, miss_rate, tile_size))
     return checkpointed(_neighbourhoods(likely)).join(vectors, "ticker")
 
 
-def _likely_pairs(vectors: DataFrame, threshold: float, miss_rate: float, tile_size: int) -> DataFrame:
-    """The pairs that share a bucket and whose sketches differ little more than those of a true pair would."""
-    flip_rate = math.acos(threshold) / math.pi
-    bits = math.ceil(math.log2(vectors.count() + 1)) + 1
-    collision_rate = min((1 - flip_rate) ** bits, 1 - miss_rate)
-    tables = math.ceil(math.log(miss_rate) / math.log1p(-collision_rate))
-    most_flips = _SKETCH_BITS * flip_rate + 4 * math.sqrt(_SKETCH_BITS * flip_rate * (1 - flip_rate))
-
-    entries = _bucket_entries(checkpointed(_hyperplane_hashes(vectors, tables, bits)))
-    sides = tiled(entries.withColumn("is_query", F.explode(F.lit([True, False]))), min(tile_size, _SKETCH_TILE_SIZE))
-    left = sides.where("is_query").select(*TILE_KEY, F.col("ticker").alias("ticker_a"), F.col("sketch").alias("a"))
-    right = sides.where("not is_query").select(*TILE_KEY, F.col("ticker").alias("ticker_b"), F.col("sketch").alias("b"))
-    flips = sum(F.bit_count(F.col("a")[word].bitwiseXOR(F.col("b")[word])) for word in range(_SKETCH_WORDS))
-    close = left.join(right, list(TILE_KEY)).where((F.col("ticker_a") < F.col("ticker_b")) & (flips <= most_flips))
-    return close.select("ticker_a", "ticker_b").distinct()
-
-
-def _bucket_entries(hashed: DataFrame) -> DataFrame:
-    """The tickers of each bucket, or ``cell``, that has several.
-
-    A group of copies fills one bucket in every hash table, so of buckets with the same tickers only one is kept.
-    """
-    entries = hashed.select("ticker", "sketch", F.explode("buckets").alias("cell"))
-    buckets = entries.groupBy("cell").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("ticker")).alias("digest"))
-    different = buckets.where(F.col("size") > 1).groupBy("size", "digest").agg(F.min("cell").alias("cell"))
-    return checkpointed(entries.join(different, "cell", "left_semi"))
-
-
 def _neighbourhoods(pairs: DataFrame) -> DataFrame:
     """Cells in which every pair meets exactly once.
 
@@ -201,23 +164,3 @@ def _least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
         while (labels != labels[labels]).any():
             labels = labels[labels]
     return labels
-
-
-def _hyperplane_hashes(vectors: DataFrame, tables: int, bits: int) -> DataFrame:
-    """Each ticker's bit ``sketch`` and its bucket in every hash table."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @cache
-        def normals_on(day: int) -> np.ndarray:
-            """Seeded by the day, so that all tasks agree on the hyperplanes without sharing them."""
-            return np.random.default_rng(day % 2**32).standard_normal(_SKETCH_BITS + tables * bits, np.float32)
-
-        for batch in batches:
-            days, matrix = densify(batch["days"], batch["weights"])
-            signs = matrix.astype(np.float32) @ np.stack([normals_on(int(day)) for day in days]) > 0
-            sketches = np.packbits(signs[:, :_SKETCH_BITS], axis=1).view(np.int64)
-            codes = signs[:, _SKETCH_BITS:].reshape(-1, tables, bits) @ (1 << np.arange(bits))
-            buckets = to_lists(codes * tables + np.arange(tables))
-            yield pa.record_batch({"ticker": batch["ticker"], "sketch": to_lists(sketches), "buckets": buckets})
-
-    return vectors.mapInArrow(run, "ticker string, sketch array<bigint>, buckets array<bigint>")

@@ -1,17 +1,26 @@
 """The jobs over Kafka and Elasticsearch, with made-up connectors that keep what they are given in a file."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from candlemill.jobs.index import build_index
 from candlemill.jobs.publish import publish_histories
 from candlemill.operators.messages import parse_bar_messages
 from candlemill.operators.versions import daily_bars
+from candlemill.sources.lake import read_lake
 from candlemill.sources.search_index import ELASTICSEARCH_CONNECTOR
 from candlemill.sources.topics import KafkaTopic
+from candlemill.streaming.triggers import AT_ONCE
 from tests.building import record, tuples, write_history
 
 
@@ -32,6 +41,20 @@ def stand_in(connector: str) -> type[DataSource]:
             for offset, line in enumerate(self.path.read_text().splitlines()):
                 yield json.loads(line)["value"].encode(), 0, offset, datetime(2024, 1, 1), None
 
+    class Tail(SimpleDataSourceStreamReader):
+        def __init__(self, path):
+            self.log = Log(path)
+
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            records = list(self.log.read(None))
+            return iter(records[start["offset"] :]), {"offset": len(records)}
+
+        def readBetweenOffsets(self, start, end):
+            return iter(list(self.log.read(None))[start["offset"] : end["offset"]])
+
     class StandIn(DataSource):
         @classmethod
         def name(cls):
@@ -44,6 +67,9 @@ def stand_in(connector: str) -> type[DataSource]:
         def reader(self, schema):
             return Log(self.options["log"])
 
+        def simpleStreamReader(self, schema):
+            return Tail(self.options["log"])
+
         def writer(self, schema, overwrite):
             return Log(self.options["log"])
 
@@ -64,6 +90,16 @@ def test_the_last_version_of_a_bar_reaches_kafka_last(spark, tmp_path):
     assert received.count() == 2005
 
 
+def test_the_ingest_lands_a_kafka_stream(spark, consumer, tmp_path):
+    (tmp_path / "log").write_text(json.dumps({"value": json.dumps(record("A", "2024-01-02", 2.5))}) + "\n")
+    spark.dataSource.register(stand_in("broker"))
+    topic = KafkaTopic("broker.example:9092", "bars", {"log": f"{tmp_path}/log"}, connector="broker")
+
+    with replace(consumer, bars=topic).running(spark, AT_ONCE) as streams:
+        streams.ingest.processAllAvailable()
+    assert tuples(read_lake(spark, consumer.lake), "ticker", "close_price", "day") == [("A", 2.5, "02")]
+
+
 def test_documents_reach_elasticsearch_under_their_published_names(spark, tmp_path):
     folder = tmp_path / "store/2024/01/01"
     folder.mkdir(parents=True)
