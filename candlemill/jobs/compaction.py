@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import to_record
-from candlemill.functions.times import folder_day
+from candlemill.functions.times import day_folder, folder_day
 from candlemill.schemas import STORED_RECORD
 from candlemill.sources.day_folders import LINES_PER_FILE, read_day_lines, write_day_lines
 from candlemill.sources.lake import on_days, read_lake
@@ -22,9 +22,11 @@ logger = logging.getLogger(__name__)
 
 def compact(lake_rows: DataFrame, store: str, lines_per_file: int = LINES_PER_FILE) -> dict[date, int]:
     """Overwrite each day of ``lake_rows`` with them, null fields left out; return how many bars each day got."""
-    dated = lake_rows.where(F.col("bar_date").isNotNull()).withColumnRenamed("message_id", "sequence")
-    lines = dated.select("bar_date", "sequence", F.to_json(to_record(STORED_RECORD)).alias("line_text"))
-    bars_per_day = write_day_lines(lines, store, lines_per_file)
+    day = F.col("bar_date")
+    dated = lake_rows.where(day.isNotNull()).withColumnRenamed("message_id", "sequence")
+    lines = dated.withColumns({"folder": day_folder(day), "line_text": F.to_json(to_record(STORED_RECORD))})
+    written = write_day_lines(lines, store, lines_per_file)
+    bars_per_day = {date.fromisoformat(folder.replace("/", "-")): count for folder, count in written.items()}
     logger.info("Compacted %d bars of %d days into %s.", sum(bars_per_day.values()), len(bars_per_day), store)
     return bars_per_day
 
@@ -77,15 +79,13 @@ def repair_report(backlog: DataFrame, last_commands: DataFrame, store: str) -> D
     return days.select("bar_date", "last_command_at", "pending_bars", status.alias("status"), "compacted_bars")
 
 
-def restore_archive(archive_lines: DataFrame, store: str) -> dict[date, int]:
+def restore_archive(archive_lines: DataFrame, store: str) -> dict[str, int]:
     """Put archived day files, kept as rows of ``line_id``, ``folder`` and ``line_text``, back into a store.
 
     A line's id becomes its record's ``Sequence``, as compaction writes it. Broken lines are restored as they are.
     """
-    day = folder_day(F.col("folder"))
-    checked_day = F.coalesce(day, F.raise_error(F.concat(F.lit("Not a day folder: "), "folder")))
     lines = archive_lines.select(
-        checked_day.alias("bar_date"),
+        "folder",
         F.col("line_id").alias("sequence"),
         F.replace("line_text", F.lit("\n"), F.lit("\t")).alias("line_text"),
     )

@@ -4,10 +4,10 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import RecordFormat, with_object_fields
@@ -17,6 +17,9 @@ from candlemill.sources.filesystem import FileSystem, no_rows
 # About 1 GB of JSON. A day with more lines is written by several tasks, as several files.
 LINES_PER_FILE = 5_000_000
 
+# A folder name that doesn't look like a day could lead anywhere, so it is spelled in hexadecimal after this prefix.
+_MISFILED = "misfiled/by_name/x"
+
 _RENAME_THREADS = 16
 
 
@@ -24,11 +27,10 @@ def read_day_lines(spark: SparkSession, store: str) -> DataFrame:
     """Every line of the store that isn't blank, as ``folder`` and ``line_text``."""
     if not FileSystem(spark, store).exists(store):
         return no_rows(spark, "folder string, line_text string")
-    lines = spark.read.text(store, lineSep="\n", recursiveFileLookup=True).select(
-        F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3).alias("folder"),
-        F.col("value").alias("line_text"),
-    )
-    return lines.where(F.col("folder").like("____/__/__") & F.col("line_text").rlike(r"(?U)\S"))
+    path = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+    lines = spark.read.text(store, lineSep="\n", recursiveFileLookup=True).select(path.alias("path"), "value")
+    filed = lines.select(_folder_at(F.col("path")).alias("folder"), F.col("value").alias("line_text"))
+    return filed.where(F.isnotnull("folder") & F.col("line_text").rlike(r"(?U)\S"))
 
 
 def read_day_records(spark: SparkSession, store: str, record_format: RecordFormat = STORED_RECORD) -> DataFrame:
@@ -36,40 +38,50 @@ def read_day_records(spark: SparkSession, store: str, record_format: RecordForma
     return with_object_fields(read_day_lines(spark, store), F.col("line_text"), record_format).drop("line_text")
 
 
-def write_day_lines(lines: DataFrame, store: str, lines_per_file: int = LINES_PER_FILE) -> dict[date, int]:
-    """Overwrite the days that ``lines`` hold, leave the other days as they are, and return each day's line count.
+def write_day_lines(lines: DataFrame, store: str, lines_per_file: int = LINES_PER_FILE) -> dict[str, int]:
+    """Overwrite the folders that ``lines`` hold, leave the others as they are, and return each one's line count.
 
-    ``lines`` has the columns ``bar_date``, ``sequence`` and ``line_text``. All days are written by one Spark job
+    ``lines`` has the columns ``folder``, ``sequence`` and ``line_text``. All days are written by one Spark job
     into a staging folder and then renamed, so a failed job leaves the store as it was.
     """
-    lines_per_day = dict(lines.groupBy("bar_date").count().collect())
+    lines_per_day = dict(lines.groupBy("folder").count().collect())
     if not lines_per_day:
         return {}
-    files_per_day = {day: math.ceil(count / lines_per_file) for day, count in lines_per_day.items()}
+    files_per_day = {folder: math.ceil(count / lines_per_file) for folder, count in lines_per_day.items()}
     full_files = sum(lines_per_day.values()) // lines_per_file
     tasks = 2 * max(lines.sparkSession.sparkContext.defaultParallelism, 2 * full_files)
-    by_file = _with_file_number(lines, files_per_day).repartition(tasks, "bar_date", "file")
-    ordered = by_file.sortWithinPartitions("bar_date", "file", "sequence").select("bar_date", "file", "line_text")
+    by_file = _with_file_number(lines, files_per_day).repartition(tasks, "folder", "file")
+    ordered = by_file.withColumn("path", _path_of(F.col("folder"))).sortWithinPartitions("path", "file", "sequence")
 
     files = FileSystem(lines.sparkSession, store)
     with files.staging_folder(store) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        ordered.write.mode("append").partitionBy("bar_date", "file").text(staging)
+        ordered.select("path", "file", "line_text").write.mode("append").partitionBy("path", "file").text(staging)
         staged = defaultdict(list)
-        for path in files.matching(staging, "bar_date=*/file=*/part-*"):
-            day = path.split("/")[-3].removeprefix("bar_date=")
-            staged[f"{store}/{day.replace('-', '/')}"].append(path)
+        for file in files.matching(staging, "path=*/file=*/part-*"):
+            path = unquote(file.split("/")[-3].removeprefix("path="))
+            staged[f"{store}/{path}"].append(file)
         list(pool.map(partial(_publish_day, files), staged.keys(), staged.values()))
     return lines_per_day
 
 
-def _with_file_number(lines: DataFrame, files_per_day: Mapping[date, int]) -> DataFrame:
-    """Add which ``file`` of its day each line goes to. What is broadcast has at most one row per calendar day."""
-    large_days = [(day, count) for day, count in files_per_day.items() if count > 1]
+def _path_of(folder: Column) -> Column:
+    is_day = folder.rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z")
+    return F.when(is_day, folder).otherwise(F.concat(F.lit(_MISFILED), F.hex(folder)))
+
+
+def _folder_at(path: Column) -> Column:
+    misfiled = F.unhex(F.replace(path, F.lit(_MISFILED))).cast("string")
+    return F.when(path.like("____/__/__"), path).when(path.startswith(_MISFILED), misfiled)
+
+
+def _with_file_number(lines: DataFrame, files_per_day: Mapping[str, int]) -> DataFrame:
+    """Add which ``file`` of its day each line goes to. What is broadcast has one row per day that fills a file."""
+    large_days = [(folder, count) for folder, count in files_per_day.items() if count > 1]
     if not large_days:
         return lines.withColumn("file", F.lit(0))
-    counts = F.broadcast(lines.sparkSession.createDataFrame(large_days, "bar_date date, files int"))
+    counts = F.broadcast(lines.sparkSession.createDataFrame(large_days, "folder string, files int"))
     number = F.coalesce(F.pmod(F.xxhash64("sequence"), "files"), F.lit(0))
-    return lines.join(counts, "bar_date", "left").withColumn("file", number)
+    return lines.join(counts, "folder", "left").withColumn("file", number)
 
 
 def _publish_day(files: FileSystem, folder: str, new_files: Sequence[str]) -> None:

@@ -161,7 +161,7 @@ def _archive_lines(dice: random.Random) -> list[dict]:
     days = [str(date(2024, 3, 15) + timedelta(days=number)) for number in range(30)]
     lines = [_damaged(dice, json.dumps(_record(dice, days))) for _ in range(500)]
     lines += ['{"Ticker": "NEW",\n "Date": "2024-03-15"}\r', '{"Ticker": "$1", "Date": "2024-03-15", "Sequence": "x"}']
-    folders = ["2024/03/15", "2024/03/16", "2024/04/01"]
+    folders = ["2024/03/15", "2024/03/16", "2024/04/01", "2024/02/30", "../unsorted"]
     return _numbered(dice, [{"folder": dice.choice(folders), "line_text": line} for line in lines], "line_id")
 
 

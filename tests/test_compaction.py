@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.jobs import compaction
 from candlemill.sources.day_folders import read_day_records, write_day_lines
 from candlemill.sources.lake import read_lake, read_lake_day
-from tests.building import data_files, json_lines, land, record, table, tuples
+from tests.building import column, data_files, json_lines, land, record, table, tuples
 
 MONDAY, TUESDAY, WEDNESDAY, SUNDAY = (date(2024, 8, number) for number in (5, 6, 7, 11))
 
@@ -94,7 +94,7 @@ def test_only_stale_days_are_compacted_again(spark, consumer):
 
 
 def test_a_failed_job_leaves_the_store_as_it_was(spark, tmp_path):
-    lines = spark.range(9).select(F.lit(MONDAY).alias("bar_date"), F.col("id").alias("sequence"))
+    lines = spark.range(9).select(F.lit("2024/08/05").alias("folder"), F.col("id").alias("sequence"))
     write_day_lines(lines.withColumn("line_text", F.lit("{}")), str(tmp_path))
     before = data_files(tmp_path)
 
@@ -120,8 +120,10 @@ def test_restored_lines_keep_their_order_and_their_damage(spark, tmp_path):
     assert records == [(True, "EARLIER", 3), (False, None, None), (True, None, None), (True, "LATER", 7)]
 
 
-def test_an_archived_folder_name_cannot_lead_out_of_the_store(spark, tmp_path):
-    archive = table(spark, "archive_lines", [{"line_id": 1, "folder": "../../outside", "line_text": "{}"}])
-    with pytest.raises(Exception, match="Not a day folder"):
-        compaction.restore_archive(archive, f"{tmp_path}/inner/store")
-    assert not data_files(tmp_path)
+def test_any_archived_folder_name_is_kept_and_none_leads_out_of_the_store(spark, tmp_path):
+    names = sorted(["../../outside", "..../../..", "", "2024/02/30", "2024/8/5", "_été"])
+    rows = ({"line_id": number, "folder": name, "line_text": "{}"} for number, name in enumerate(names))
+    compaction.restore_archive(table(spark, "archive_lines", rows), f"{tmp_path}/inner/store")
+
+    assert [path.startswith("inner/store/") for path in data_files(tmp_path)] == [True] * len(names)
+    assert column(read_day_records(spark, f"{tmp_path}/inner/store"), "folder", "folder") == names
