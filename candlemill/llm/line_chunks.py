@@ -44,8 +44,8 @@ def remove_repeated_chunks(docs: DataFrame, spacing: int = 2) -> DataFrame:
     suspects = quoted.groupBy("row").agg(F.collect_set(F.struct("start", "size", "quote")).alias("suspects"))
 
     holder = unused_name(docs, "cleaned")
-    cleaned = rows.join(suspects, row_key == F.col("row"), "left").select("doc.*", let(lines, _cleaned).alias(holder))
-    return with_fields(cleaned, F.col(holder)).drop(holder)
+    cleaned = rows.join(suspects, row_key == F.col("row"), "left").select("doc", let(lines, _cleaned).alias(holder))
+    return with_fields(cleaned.select("doc.*", holder), F.col(holder)).drop(holder)
 
 
 def content_defined_chunks(text: Column, spacing: int) -> Column:

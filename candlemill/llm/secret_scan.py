@@ -40,7 +40,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[0-9]++$",  # numbers
     r"^[A-Z]?[a-z/_-]++[0-9]{0,4}$|^[A-Z/_-]++[0-9]{0,4}$",  # words, and names made of words
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]|[0-9]{0,4}+[/_-])++[0-9]{0,4}$",  # mixed-case identifiers, paths and slugs
+    r"^(?:[A-Za-z][a-z]{2,}+|As|By|Id|In|Is|Of|On|To|[0-9]{0,4}+[/_-])++[0-9]{0,4}$",  # identifiers, paths and slugs
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:256|384|512)-",  # integrity hashes of web resources
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",  # sample values and alphabets
@@ -52,7 +52,7 @@ def with_secret_spans(docs: DataFrame, allow_list: tuple[str, ...] = ALLOW_LIST)
 
     Rules find assignments to names like ``password`` (the span is the whole assignment), access key ids and long runs
     of hex digits. Any other string of ``WINDOW`` or more key characters is an ``entropy`` span if it looks random and
-    matches no pattern of ``allow_list``; its ``score`` is its peak entropy in bits. The list never hides what a rule finds.
+    matches no pattern of ``allow_list``; its ``score`` is its peak entropy in bits. The list hides no rule's finding.
 
     Null and empty texts have no spans. Every row is kept and judged on its own, and so are the other columns, except
     that one named ``secret_spans`` is replaced.
@@ -64,7 +64,7 @@ def with_secret_spans(docs: DataFrame, allow_list: tuple[str, ...] = ALLOW_LIST)
     )
     matches = (assignments, find_matches(text, _ACCESS_KEY, text.contains("AKIA")), find_matches(text, _HEX_RUN))
     by_rule = F.concat(*map(_rule_spans, RULE_KINDS, matches))
-    spans = let(by_rule, lambda known: F.concat(known, _entropy_spans(text, known["end"], allow_list)))
+    spans = let(by_rule, lambda known: F.concat(known, _entropy_spans(text, known, allow_list)))
     return docs.withColumn("secret_spans", in_text_order(spans, KINDS))
 
 
@@ -88,7 +88,7 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
             change = weight(gains + 1) - weight(gains) + weight(loses - 1) - weight(loses)
             total = now["total"] + F.when(entering != leaving, change).otherwise(0.0)
             counts = F.transform(
-                now["counts"], lambda count, code: count + (code == entering).cast("int") - (code == leaving).cast("int")
+                now["counts"], lambda held, code: held + (code == entering).cast("int") - (code == leaving).cast("int")
             )
             return state(counts, total, F.least(now["lowest"], F.when(at >= window - 1, total)))
 
@@ -104,7 +104,7 @@ def _rule_spans(kind: str, matches: Column) -> Column:
     return F.transform(matches, lambda match: span(F.lit(kind), match, F.lit(True), F.lit(None).cast("double")))
 
 
-def _entropy_spans(text: Column, known_ends: Column, allow_list: tuple[str, ...]) -> Column:
+def _entropy_spans(text: Column, known: Column, allow_list: tuple[str, ...]) -> Column:
     def bits_if_random(value: Column) -> Column:
         bits = F.when(value.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"), None)
         for alphabet, least_bits in CHARACTER_CLASSES:
@@ -116,6 +116,10 @@ def _entropy_spans(text: Column, known_ends: Column, allow_list: tuple[str, ...]
         bits = let(F.replace(match["value"], F.lit("=")), bits_if_random)
         return span(F.lit("entropy"), match, F.lit(False), bits)
 
+    def is_new(one: Column, ends: Column) -> Column:
+        """Whether no rule has reported the string, on its own or as the value of an assignment."""
+        same_end = F.get(known, F.array_position(ends, one["end"]).cast("int") - 1)
+        return same_end.isNull() | (same_end["start"] > one["start"])
+
     random = F.filter(F.transform(find_matches(text, _CANDIDATE), judge), lambda one: one["score"].isNotNull())
-    # A string that ends where a rule's span ends has been reported by that rule.
-    return let(known_ends, lambda ends: F.filter(random, lambda one: ~F.array_contains(ends, one["end"])))
+    return let(known["end"], lambda ends: F.filter(random, lambda one: is_new(one, ends)))

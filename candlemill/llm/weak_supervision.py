@@ -18,7 +18,7 @@ _TOLERANCE = 1e-7
 
 
 class Cases(NamedTuple):
-    """Distinct cases: a row of votes and of further features each, whether it is known to be positive, and its count."""
+    """For each distinct case: its votes, further features, whether it is known to be positive, and its count."""
 
     votes: np.ndarray
     features: np.ndarray
@@ -57,24 +57,30 @@ def estimate_reliabilities(cases: Cases) -> np.ndarray:
 
 
 def fit_classifier(cases: Cases, reliabilities: np.ndarray) -> np.ndarray:
-    """Logistic regression on the posteriors as soft labels: a bias, then a weight for each labeler and each feature.
+    """The log odds of a case as a bias, then a weight for each labeler's vote and for each feature.
 
-    Weights are drawn towards those of the vote itself, which so decides wherever the corpus has no examples.
+    Votes weigh what their reliability says. The features' weights come from a logistic regression on the posteriors
+    as soft labels, in which the votes are withheld. So they carry what the labelers know to cases where these abstain.
     """
-    counts = cases.counts
-    inputs = np.column_stack([np.ones(len(counts)), cases.votes, cases.features])
-    targets = vote_posteriors(cases, reliabilities)
-    start = np.concatenate([[_log_odds(PRIOR_SHARE)], _log_odds(reliabilities), np.zeros(cases.features.shape[1])])
+    inputs = np.column_stack([np.ones(len(cases.counts)), cases.features])
+    feature_weights = _logistic_fit(inputs, vote_posteriors(cases, reliabilities), cases.counts)[1:]
+    usual_features = cases.counts @ cases.features / max(cases.counts.sum(), 1)
+    bias = _log_odds(PRIOR_SHARE) - usual_features @ feature_weights
+    return np.concatenate([[bias], _log_odds(reliabilities), feature_weights])
+
+
+def _logistic_fit(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Newton's method with step halving, under a standard normal prior on the weights."""
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + np.sum((weights - start) ** 2) / 2
+        return counts @ (np.logaddexp(0, margins) - targets * margins) + weights @ weights / 2
 
-    weights = start
+    weights = np.zeros(inputs.shape[1])
     while True:
         chances = _sigmoid(inputs @ weights)
-        gradient = inputs.T @ (counts * (chances - targets)) + weights - start
-        step = np.linalg.solve((inputs.T * counts * chances * (1 - chances)) @ inputs + np.eye(len(start)), gradient)
+        gradient = inputs.T @ (counts * (chances - targets)) + weights
+        step = np.linalg.solve((inputs.T * counts * chances * (1 - chances)) @ inputs + np.eye(len(weights)), gradient)
         while np.abs(step).max() >= _TOLERANCE and loss(weights - step) >= loss(weights):
             step /= 2
         if np.abs(step).max() < _TOLERANCE:
