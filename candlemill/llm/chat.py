@@ -98,7 +98,9 @@ def fold_turn(events: Iterable[tuple[str | None, str | None, str | None]]) -> li
     return [Message(role, "".join(pieces)) for role, pieces in messages]
 
 
-def format_conversations(events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256) -> DataFrame:
+def format_conversations(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
+) -> DataFrame:
     """Fold each conversation's events and write its final messages: ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
     A row holds ``turns_per_part`` consecutive turn numbers, so an endless conversation is spread over many tasks and

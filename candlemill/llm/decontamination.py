@@ -130,7 +130,7 @@ def _windows(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _search(texts: DataFrame, windows: pa.Table, overlap: Overlap) -> DataFrame:
-    """Two passes over the texts for one block of windows: one counts the windows' shingles, one joins their prefixes."""
+    """Two passes over the texts for one block of windows: one counts their shingles, one joins their prefixes."""
     words = word_hashes(windows["window"].combine_chunks(), ALPHANUMERIC_WORD)
     members = shingles(words, _SHINGLE_WORDS)
     widths = np.unique(np.minimum(words.sizes, _SHINGLE_WORDS)).tolist()
@@ -172,7 +172,9 @@ def _frequencies(texts: DataFrame, wanted: _ShingleSet) -> np.ndarray:
     return frequencies
 
 
-def _join_prefixes(batches: Iterator[pa.RecordBatch], index: _PrefixIndex, overlap: Overlap) -> Iterator[pa.RecordBatch]:
+def _join_prefixes(
+    batches: Iterator[pa.RecordBatch], index: _PrefixIndex, overlap: Overlap
+) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         words = word_hashes(rows["text"], ALPHANUMERIC_WORD)
         hits = [[] for _ in range(len(rows))]

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, by an inverted join over the coordinates of MinHash signatures.
 
-1. Documents with the same shingle set become one node, which is posted under each coordinate and value of its signature.
+1. Documents with the same shingle set become one node, posted under each coordinate and value of its signature.
 2. Two nodes match if they collide in at least ``t`` of ``k`` coordinates. They then share one of their ``k - t + 1``
    rarest postings, so only those prefixes are merged. The ``t - 1`` longest lists are skipped, and collisions in them
    are counted by probing the signatures (Li, Lu and Lu, 2008).

@@ -1,7 +1,7 @@
 """A quality classifier: kernel ridge regression over statistics of a text, with calibrated scores.
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel. Each task sums the normal equations of
-its rows, so all labelled documents are used and only a matrix of fixed size is collected. Isotonic regression then turns
+its rows, so all labelled documents are used and only a matrix of fixed size is collected. Isotonic regression turns
 ridge scores into probabilities. It is fitted to leave-one-out scores, which behave like those of unseen documents.
 """
 
