@@ -29,13 +29,14 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     ``n_chars`` follows a shortened text. Texts that were null or empty before stay.
     """
+    # The other columns travel in a struct, where the operator's counts can't replace any of them.
     rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     shortened = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(shortened, F.length("text")).otherwise(F.col("row.n_chars")))
-    remaining = remove_repeated_chunks(rows).select(F.when(~shortened | F.col("text").rlike(r"\S"), F.array(row)).alias("rows"))
-    return remaining.select(F.inline("rows"))
+    has_text_left = ~shortened | F.col("text").rlike(r"\S")
+    return remove_repeated_chunks(rows).select(F.inline(F.when(has_text_left, F.array(row))))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
