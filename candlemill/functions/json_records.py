@@ -4,9 +4,9 @@ A record format maps column names to ``(field name, type)``; see :mod:`candlemil
 case-sensitive, unknown fields are ignored, and a missing, mistyped or non-finite field is null without harming
 its neighbours. Bare ``NaN`` and ``Infinity`` count as JSON, since that is how Python senders spell them.
 
-Plain ``from_json`` is too lenient for this in two ways. It turns any value into text for a string field, so those
-fields are read as variants and checked. And it ignores whatever follows the first value, so the text is parsed
-inside an envelope whose end is only reached after exactly one complete value.
+Plain ``from_json`` is too lenient for this. It turns any value into text for a string field, so those fields are
+read as variants and checked. It also ignores whatever follows the first value, and reads on after a syntax error
+within a field, so the syntax is checked first and on its own.
 """
 
 from collections.abc import Mapping
@@ -20,6 +20,16 @@ RecordFormat = Mapping[str, tuple[str, str]]
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
+# JSON's grammar, as far as a pattern can tell it. Repeats are possessive, so long texts cost neither time nor stack.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1F]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_SCALAR = f"(?:{_STRING}|{_NUMBER}|true|false|null|NaN|-?Infinity){_SPACE}"
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SPACE}(?:{_SCALAR}|\\[{_SPACE}{_SCALAR}(?:,{_SPACE}{_SCALAR})*+\\]{_SPACE})"
+_FLAT_OBJECT = rf"{_SPACE}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_SPACE}"
+_FLAT_TEXT = rf"\A(?:{_FLAT_OBJECT}|{_SPACE}\[{_FLAT_OBJECT}(?:,{_FLAT_OBJECT})*+\]{_SPACE})\z"
+_VALID_TOKENS = rf"\A(?:[ \t\r\n,:\[\]{{}}]++|{_SCALAR}(?![^,:\]}}]))++\z"
+
 # Spark's names for the types of a variant, and JSON's. All others are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
@@ -92,8 +102,20 @@ def _parse_whole(text: Column, value_type: str) -> Column:
     return F.transform(F.array(_parse_enclosed(text, value_type)), _sole_value)[0]
 
 
+def _is_member_value(text: Column) -> Column:
+    """Whether the text is well formed as the value of an object's member.
+
+    A pattern settles that for flat records. In other texts it checks the tokens, and the parser their nesting as it
+    skips over them to a later member.
+    """
+    followed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    is_nested_well = F.from_json(followed, "closed boolean", _PARSER_OPTIONS)["closed"]
+    return text.rlike(_FLAT_TEXT) | (text.rlike(_VALID_TOKENS) & is_nested_well)
+
+
 def _parse_enclosed(text: Column, value_type: str) -> Column:
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
+    """Parse the text as an array's element. Only a single value is well formed both there and as a member's value."""
+    enclosed = F.concat(F.lit('{"items":['), F.when(_is_member_value(text), text), F.lit(',null],"closed":true}'))
     return F.from_json(enclosed, f"items array<{value_type}>, closed boolean", _PARSER_OPTIONS)
 
 

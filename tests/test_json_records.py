@@ -1,6 +1,8 @@
 """Strict JSON reading. The broken texts are made up for the tests."""
 
 import json
+import random
+import re
 from datetime import date
 
 from candlemill.functions.json_records import only, with_object_fields
@@ -19,6 +21,45 @@ def files(spark, *texts):
     return table(spark, "history_files", rows)
 
 
+def test_text_that_only_looks_like_an_object_is_unreadable_and_has_no_day(spark):
+    good = json.dumps(record("A", "2024-08-09", 1.0))
+    texts = [
+        good[:-1] + ', "Dividends": -INF}',
+        good[:-1] + ', "Time": "09:30\n}',
+        good + ',null],"closed":true} junk',
+        good + ',"closed":true} junk',
+        good + ',null],"more":[1',
+        good.replace('"A"', '"A\\q'),
+    ]
+    checked = check_bar_messages(messages(spark, *(text.encode() for text in texts)))
+    assert tuples(checked, "reason", "bar_date") == [("unreadable", None)] * len(texts)
+
+
+def test_damaged_texts_are_readable_exactly_if_python_reads_them(spark):
+    def parsed(text: str):
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    def damaged(text: str) -> str:
+        for _ in range(dice.randint(1, 3)):
+            at = dice.randrange(len(text) + 1)
+            text = text[:at] + dice.choice(pieces) + text[at + dice.randint(0, 2) :]
+        return text
+
+    dice, pieces = random.Random(0), [*'{}[]",:\\\n\t +-.0e/uqé', "", "", "NaN", "-INF", "Infinity", "null", "\x00"]
+    flat = record("A\\é", "2024-08-09", -1.5e-7, Time="09:30", Dividends=float("nan"))
+    nested = {**flat, "Ticker": {"a": [1, {}]}, "Close": [[], None], "More": {"b": "c"}}
+    originals = [json.dumps(value) for value in (flat, nested, [flat, flat], [nested, 1])]
+    texts = [damaged(dice.choice(originals)) for _ in range(30_000)]
+
+    as_objects = with_object_fields(messages(spark, *map(str.encode, texts)), payload_text(), DAILY_RECORD)
+    as_arrays = parse_history_files(files(spark, *texts)).selectExpr("file_id", "records IS NOT NULL AS readable")
+    found = zip(texts, column(as_objects, "readable", "message_id"), column(as_arrays, "readable", "file_id"))
+    assert [text for text, *kinds in found if kinds != [isinstance(parsed(text), kind) for kind in (dict, list)]] == []
+
+
 def test_objects_are_read_strictly(spark):
     expected = {
         b'{"Ticker": "A", "Close": 1.5, "Volume": 5}': (True, "A", 1.5, 5.0),
@@ -55,9 +96,10 @@ def test_a_text_that_is_cut_off_anywhere_is_unreadable(spark):
     assert tuples(described.where("readable"), "file_id") == [(len(file_text),)]
 
 
-def test_a_payload_is_parsed_once_however_it_is_filtered(spark):
+def test_a_payload_is_checked_and_parsed_once_however_it_is_filtered(spark):
     parsed = parse_bar_messages(messages(spark, {})).where("ticker = 'A' and bar_date is not null and volume > 0")
-    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"from_json\(StructField\((\w+)", plan) == ["items", "closed"]
 
 
 def test_only_real_iso_days_count(spark):
