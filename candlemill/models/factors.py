@@ -16,21 +16,10 @@ from candlemill.functions.vectors import densify, to_lists, to_matrix
 from candlemill.operators.market import returns
 from candlemill.workspace import checkpointed
 
-# The most numbers in a matrix that is collected or sent to the tasks: 8 MB, or the whole basis of 1,024 days.
-MAX_BASIS_CELLS = 2**20
-
-_RESIDUAL = 1e-4
-_MAX_PASSES = 500
 _DAYS_PER_BLOCK = 64
 
 
-def return_factors(
-    priced_bars: DataFrame,
-    factors: int = 3,
-    min_returns: int = 30,
-    limit: float = 10.0,
-    max_basis_cells: int = MAX_BASIS_CELLS,
-) -> DataFrame:
+def return_factors(priced_bars: DataFrame, factors: int = 3, min_returns: int = 30, limit: float = 10.0) -> DataFrame:
     """Each ticker's ``loading`` on each ``factor``, whose ``strength`` is its singular value.
 
     Returns are clipped to ``limit`` percent, are zero where missing, and are not centred. A matrix of lower rank
@@ -42,7 +31,7 @@ def return_factors(
     )
     rows = checkpointed(histories.where(F.size("days") >= min_returns))
     calendar = np.sort(rows.select(F.explode("days")).distinct().toArrow()[0].to_numpy())
-    strengths, directions = _leading_directions(rows, calendar, factors, max_basis_cells)
+    strengths, directions = _leading_directions(rows, calendar, factors)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,39 +48,25 @@ def return_factors(
     )
 
 
-def _leading_directions(
-    rows: DataFrame, calendar: np.ndarray, count: int, max_cells: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The largest singular values and their right singular vectors, by subspace iteration.
-
-    If the basis can be as wide as the calendar, the first pass yields the Gram matrix itself and is the only one.
-    """
-    days = len(calendar)
-    if not days:
+def _leading_directions(rows: DataFrame, calendar: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest singular values and their right singular vectors, exactly and from one pass."""
+    if not len(calendar):
         return np.empty(0), np.empty((0, 0))
-    width = max(max_cells // days, 2 * count)
-    basis = np.eye(days) if width >= days else np.linalg.qr(np.random.default_rng(0).normal(size=(days, width))).Q
-    for _ in range(_MAX_PASSES):
-        image = _gram_times(rows, calendar, basis)
-        values, mixes = np.linalg.eigh(basis.T @ image)
-        leading = np.flatnonzero(values > max(values[-1], 0) * days * np.finfo(float).eps)[::-1][:count]
-        values, mixes = values[leading], mixes[:, leading]
-        directions = basis @ mixes
-        if (np.linalg.norm(image @ mixes - directions * values, axis=0) <= _RESIDUAL * values).all():
-            return np.sqrt(values), directions
-        basis = np.linalg.qr(image).Q
-    raise ArithmeticError(f"The factors did not settle in {_MAX_PASSES} passes; allow a larger basis.")
-
-
-def _gram_times(rows: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``transpose(M) * M * basis``. Each task sums over its tickers, and blocks of days are then added up apart."""
+    values, directions = np.linalg.eigh(_gram_matrix(rows, calendar))
+    leading = np.flatnonzero(values > max(values[-1], 0) * len(calendar) * np.finfo(float).eps)[::-1][:count]
+    return np.sqrt(values[leading]), directions[:, leading]
+
+
+def _gram_matrix(rows: DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """``transpose(M) * M``. Each task sums over its tickers, and blocks of days are then added up apart."""
+    shape = len(calendar), len(calendar)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(basis)
+        total = np.zeros(shape)
         for batch in batches:
             days, matrix = densify(batch["days"], batch["returns"])
             places = np.searchsorted(calendar, days)
-            total[places] += matrix.T @ (matrix @ basis[places])
+            total[np.ix_(places, places)] += matrix.T @ matrix
         for start in range(0, len(total), _DAYS_PER_BLOCK):
             block = total[start : start + _DAYS_PER_BLOCK]
             yield pa.record_batch({"start": [start], "cells": to_lists(block.reshape(1, -1))})
@@ -104,4 +79,4 @@ def _gram_times(rows: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.
 
     schema = "start bigint, cells array<double>"
     blocks = rows.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add_up, schema).toArrow()
-    return blocks.sort_by("start")["cells"].combine_chunks().flatten().to_numpy().reshape(basis.shape)
+    return blocks.sort_by("start")["cells"].combine_chunks().flatten().to_numpy().reshape(shape)

@@ -13,6 +13,9 @@ from candlemill.workspace import checkpointed
 
 FEATURES = ("price", "volume", "move")
 
+# Every step of k-means lowers its cost, so it ends by itself.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def ticker_profiles(priced_bars: DataFrame, min_bars: int = 20, move_limit: float = 10.0) -> DataFrame:
     """Per ticker: log mean close, log mean volume and mean absolute return, as ``z_*`` scores across tickers."""
@@ -39,7 +42,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, starts: int = 3) ->
     points = profiles.withColumn("features", array_to_vector(F.array(*(f"z_{name}" for name in FEATURES))))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=_UNTIL_SETTLED, predictionCol="cluster_id").fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost

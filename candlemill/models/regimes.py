@@ -36,12 +36,13 @@ _OUTLIER_LIMIT = 5.0
 _EVIDENCE_WEIGHTS = np.array([1.0, 0.25])[:, None]
 
 
-def label_regimes(bars: DataFrame, iterations: int = 12) -> DataFrame:
+def label_regimes(bars: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     """Every bar with its ``regime`` and ``p_turbulent``, the probability of turbulence given its whole history.
 
     The model sees split-adjusted log returns and log volumes, scaled robustly per ticker and clipped so that a bad
     print doesn't become a phase. A bar without a usable close or volume is labelled from what else is known.
-    ``p_turbulent_live`` weighs only the bars up to each one, under the same fitted model.
+    ``p_turbulent_live`` weighs only the bars up to each one, under the same fitted model. Each ticker's model is
+    improved until no parameter moves by ``tolerance``.
     """
     before = daily_series().rowsBetween(Window.unboundedPreceding, -1)
     shares, level = F.col("log_shares"), F.col("level")
@@ -52,9 +53,7 @@ def label_regimes(bars: DataFrame, iterations: int = 12) -> DataFrame:
 
     def kernel(panel: Panel) -> dict[str, np.ndarray]:
         features = np.stack([_robust_scores(panel["log_return"]), _robust_scores(panel["log_volume"])], axis=1)
-        model = _PRIOR
-        for _ in range(iterations):
-            model = _improve(model, features, panel.lengths)
+        model = _fit(features, panel.lengths, tolerance)
         live, smoothed, _ = _infer(model, features)
         swapped = model.variances[0, 0] > model.variances[1, 0]
         return {
@@ -67,6 +66,20 @@ def label_regimes(bars: DataFrame, iterations: int = 12) -> DataFrame:
     return labelled.select(*DAILY_KEY, regime.alias("regime"), "p_turbulent", "p_turbulent_live")
 
 
+def _fit(features: np.ndarray, lengths: np.ndarray, tolerance: float) -> _Model:
+    """A ticker drops out once it has settled, so its model doesn't depend on the others in its panel."""
+    model = _Model(*(np.repeat(part, len(lengths), axis=-1) for part in _PRIOR))
+    moving = np.arange(len(lengths))
+    while len(moving):
+        current = _Model(*(part[..., moving] for part in model))
+        improved = _improve(current, features[: lengths[moving].max(), :, moving], lengths[moving])
+        for part, better in zip(model, improved):
+            part[..., moving] = better
+        steps = [np.abs(new - old).reshape(-1, len(moving)) for new, old in zip(improved, current)]
+        moving = moving[np.concatenate(steps).max(axis=0) >= tolerance]
+    return model
+
+
 def _robust_scores(values: np.ndarray) -> np.ndarray:
     """Distances from each ticker's median, in standard deviations estimated from the median absolute distance."""
     known = np.ma.masked_invalid(values)

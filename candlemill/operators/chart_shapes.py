@@ -15,9 +15,6 @@ from candlemill.operators.indicators import newest_bars
 from candlemill.operators.tiles import TILE_SIZE, compare_in_tiles
 from candlemill.workspace import checkpointed
 
-# Pivots are collected and sent to every task; this keeps them under 3 MB however many tickers there are.
-MAX_PIVOTS = 16_384
-
 _TRIALS = 256
 _MIN_CELL_SIZE = 32
 _ROWS_PER_PRODUCT = 1024
@@ -80,11 +77,14 @@ def _sample(shapes: DataFrame, size: int, seed: int) -> np.ndarray:
 
 
 def _pivots(shapes: DataFrame) -> np.ndarray:
-    """A sample of shapes, far enough apart that each is certain to be filed under itself."""
+    """A sample of shapes, far enough apart that each is certain to be filed under itself.
+
+    It is collected and sent to every task. Its size follows the root of the number of shapes: 20 MB for a billion.
+    """
     total = shapes.count()
     if not total:
         return np.empty((0, 0))
-    wanted = min(math.ceil(total / _MIN_CELL_SIZE), math.ceil(4 * math.sqrt(total)), MAX_PIVOTS)
+    wanted = min(math.ceil(total / _MIN_CELL_SIZE), math.ceil(4 * math.sqrt(total)))
     sample = _sample(shapes, wanted, seed=0)
     repeats = [
         (squared_distances(sample[start : start + _ROWS_PER_PRODUCT], sample) < 1e-6).argmax(axis=1)
