@@ -86,9 +86,10 @@ def reconcile_feeds(minute_bars: DataFrame, daily_bars: DataFrame, tolerance_pct
 
 
 def reconcile_trades(trade_candles: DataFrame, minute_bars: DataFrame) -> DataFrame:
-    """For each ticker and day that both feeds have: how their minutes overlap, and how they agree where they do.
+    """For each ticker and day that either feed has: how their minutes overlap, and how they agree where they do.
 
-    ``closes_outside`` counts the polled closes that lie outside the range traded in their minute.
+    ``closes_outside`` counts the polled closes that lie outside the range traded in their minute. ``status`` is
+    ``both``, or tells which feed lacks the whole day: ``no_polls`` or ``no_trades``.
     """
     polled = resample_minutes(minute_bars, [1]).select(
         "ticker", F.col("bucket_start").alias("bar_start"), "minutes", "close_price", F.col("volume").alias("polled")
@@ -104,4 +105,5 @@ def reconcile_trades(trade_candles: DataFrame, minute_bars: DataFrame) -> DataFr
         F.sum(F.when(is_shared, F.col("polled"))).alias("polled_volume"),
         F.sum(F.when(is_shared, F.col("traded"))).alias("traded_volume"),
     )
-    return days.where(F.least("polled_minutes", "traded_minutes") > 0)
+    status = F.when(F.col("polled_minutes") == 0, "no_polls").when(F.col("traded_minutes") == 0, "no_trades")
+    return days.withColumn("status", status.otherwise("both"))

@@ -124,11 +124,11 @@ def chart_points(ticks: DataFrame) -> DataFrame:
 
 
 def arrival_delays(ticks: DataFrame) -> DataFrame:
-    """Per day of arrival: the valid trades, their redeliveries, and how many came more than so long after the trade."""
+    """Per day of trading: the valid trades, their redeliveries, and how many came more than so long after the trade."""
     received = valid_ticks(ticks, "received_at").groupBy(*TRADE_ORDER, "received_at").count()
     delay = (epoch_micros(F.col("received_at")) - epoch_micros(F.col("traded_at"))) / MICROS_PER_SECOND
     limits = {"over_a_second": 1, "over_a_minute": 60, "over_an_hour": 3_600, "over_a_day": 86_400}
-    return received.groupBy(F.col("received_at").cast("date").alias("received_date")).agg(
+    return received.groupBy(F.col("traded_at").cast("date").alias("trade_date")).agg(
         F.count("*").alias("trades"),
         F.sum(F.col("count") - 1).alias("redelivered"),
         *(F.count_if(delay > seconds).alias(name) for name, seconds in limits.items()),

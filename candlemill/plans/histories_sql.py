@@ -27,9 +27,10 @@ HISTORY_CLOSE_CONFLICTS = f"""
 WITH {HISTORY_RECORDS}
 SELECT ticker, bar_date, count(*) AS records, max(file_id) AS file_id,
        last(close_price ORDER BY file_id, position) AS close_price,
-       min(close_price) AS lowest_close, max(close_price) AS highest_close
+       min(close_price) AS lowest_close, max(close_price) AS highest_close,
+       count(*) FILTER (close_price IS NULL) AS null_closes
 FROM history_records WHERE ticker IS NOT NULL AND bar_date IS NOT NULL
-GROUP BY ticker, bar_date HAVING count(DISTINCT close_price) > 1"""
+GROUP BY ticker, bar_date HAVING count(DISTINCT close_price) + sign(null_closes) > 1"""
 
 STOCK_ANALYSIS_JOB = _analysed() + REPORT
 

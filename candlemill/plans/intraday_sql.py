@@ -106,7 +106,7 @@ TRADE_ARRIVAL_DELAYS = f"""
 WITH {TRADES},
 deliveries AS (SELECT trade_id, received_at, count(*) AS copies FROM trade_ticks GROUP BY 1, 2),
 delays AS (SELECT *, epoch(received_at - traded_at) AS delay FROM trade_rows JOIN deliveries USING (trade_id))
-SELECT CAST(received_at AS DATE) AS received_date, count(*) AS trades, CAST(sum(copies - 1) AS BIGINT) AS redelivered,
+SELECT CAST(traded_at AS DATE) AS trade_date, count(*) AS trades, CAST(sum(copies - 1) AS BIGINT) AS redelivered,
        count(*) FILTER (delay > 1) AS over_a_second, count(*) FILTER (delay > 60) AS over_a_minute,
        count(*) FILTER (delay > 3600) AS over_an_hour, count(*) FILTER (delay > 86400) AS over_a_day,
        max(delay) AS longest_delay_seconds

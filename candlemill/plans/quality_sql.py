@@ -73,5 +73,6 @@ SELECT ticker, CAST(minute AS DATE) AS bar_date, count(polled.minute) AS polled_
        count(traded.minute) AS traded_minutes, count(*) FILTER (polled.minute = traded.minute) AS shared_minutes,
        count(*) FILTER (polled.close_price NOT BETWEEN traded.low_price AND traded.high_price) AS closes_outside,
        CAST(sum(polled.volume) FILTER (polled.minute = traded.minute) AS BIGINT) AS polled_volume,
-       CAST(sum(traded.volume) FILTER (polled.minute = traded.minute) AS BIGINT) AS traded_volume
-FROM polled FULL JOIN traded USING (ticker, minute) GROUP BY 1, 2 HAVING polled_minutes > 0 AND traded_minutes > 0"""
+       CAST(sum(traded.volume) FILTER (polled.minute = traded.minute) AS BIGINT) AS traded_volume,
+       CASE WHEN polled_minutes = 0 THEN 'no_polls' WHEN traded_minutes = 0 THEN 'no_trades' ELSE 'both' END AS status
+FROM polled FULL JOIN traded USING (ticker, minute) GROUP BY 1, 2"""
