@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.jobs import analysis, compaction, publish
 from candlemill.jobs.bar_table import bar_table, load_fetches
 from candlemill.jobs.export import export_histories
-from candlemill.jobs.flow import index_histories
+from candlemill.jobs.flow import feed_ticker, index_histories
 from candlemill.jobs.index import build_index, refresh_index
 from candlemill.jobs.quarantine import quarantine_daily_bars, quarantine_messages
 from candlemill.operators.documents import wrong_documents
@@ -67,7 +67,7 @@ _ARGUMENTS = {
     "feed": {"help": "folder into which the view's feed arrives as Parquet, or the bar topic"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder of market tables"},
-    "--ticker": {"default": analysis.DEFAULT_TICKER, "help": "default: %(default)s"},
+    "--ticker": {"help": f"only this ticker; without it, {analysis.DEFAULT_TICKER} for analyse and feed, else all"},
     "--class-name": {"default": QUOTE_CLASS, "help": "default: %(default)s"},
     "--every": {"type": float, "metavar": "SECONDS", "help": "keep running; without this, catch up and stop"},
     "--since": {**_DAY, "help": "yyyy-MM-dd; check no earlier days"},
@@ -99,6 +99,10 @@ def _show_or_write(rows: DataFrame, options: Options) -> None:
         rows.show()
 
 
+def _one_ticker(options: Options) -> str:
+    return analysis.DEFAULT_TICKER if options.ticker is None else options.ticker
+
+
 def _trigger(options: Options) -> Trigger:
     return CATCH_UP if options.every is None else every(options.every)
 
@@ -106,7 +110,7 @@ def _trigger(options: Options) -> Trigger:
 @_job("histories", "output", "--ticker")
 def analyse(spark: SparkSession, options: Options) -> None:
     """Write one ticker's summary report and per-day indicator table, and print the report."""
-    outputs = analysis.analyse_ticker(spark, options.histories, options.output, options.ticker)
+    outputs = analysis.analyse_ticker(spark, options.histories, options.output, _one_ticker(options))
     analysis.read_report(spark, outputs.report).show(vertical=True)
 
 
@@ -116,23 +120,32 @@ def analyse_market(spark: SparkSession, options: Options) -> None:
     analysis.analyse_histories(spark, options.histories, analysis.AnalysisOutputs.named_after("market", options.output))
 
 
-@_job("fetches", "output", "first_day", "end_day")
+@_job("fetches", "output", "first_day", "end_day", "--ticker")
 def export(spark: SparkSession, options: Options) -> None:
     """Write a range of daily bars as one JSON array file per ticker."""
-    export_histories(_read(spark, "daily_bars", options.fetches), options.output, options.first_day, options.end_day)
+    records = _read(spark, "daily_bars", options.fetches)
+    export_histories(records, options.output, options.first_day, options.end_day, options.ticker)
 
 
-@_job("histories", "bar_topic")
+@_job("histories", "bar_topic", "--ticker")
 def publish_histories(spark: SparkSession, options: Options) -> None:
     """Send every record of the history files to the bar topic."""
-    publish.publish_histories(spark, options.histories, options.bar_topic)
+    publish.publish_histories(spark, options.histories, options.bar_topic, options.ticker)
 
 
-@_job("polls", "bar_topic", "output", "--every")
+@_job("polls", "bar_topic", "output", "--every", "--ticker")
 def publish_polls(spark: SparkSession, options: Options) -> None:
     """Send arriving minute polls to the bar topic, keeping a checkpoint in the output folder."""
     polls = read_file_stream(spark, options.polls, TABLE_SCHEMAS["minute_polls"])
-    start_poll_producer(polls, options.bar_topic, options.output, _trigger(options)).awaitTermination()
+    start_poll_producer(polls, options.bar_topic, options.output, _trigger(options), options.ticker).awaitTermination()
+
+
+@_job("fetches", "polls", "output", "bar_topic", "first_day", "end_day", "--ticker")
+def feed(spark: SparkSession, options: Options) -> None:
+    """Put one ticker on the bar topic: export its history file, replay it, and send its minute polls."""
+    records, polls = _read(spark, "daily_bars", options.fetches), _read(spark, "minute_polls", options.polls)
+    span = options.first_day, options.end_day
+    feed_ticker(records, polls, options.output, options.bar_topic, *span, _one_ticker(options))
 
 
 @_job("command_topic", "first_day", "last_day")
@@ -147,7 +160,9 @@ def consume(spark: SparkSession, options: Options) -> None:
     consumer = Consumer.under(options.root, options.bar_topic, options.command_topic)
     if options.every is None:
         consumer.catch_up(spark)
+        consumer.report_undated(spark)
         return
+    consumer.report_undated(spark)
     with consumer.running(spark, every(options.every)) as streams:
         streams.wait()
 
@@ -172,8 +187,8 @@ def restore_archive(spark: SparkSession, options: Options) -> None:
 
 @_job("store", "index")
 def index(spark: SparkSession, options: Options) -> None:
-    """Upsert a document with indicators for every compacted bar."""
-    build_index(spark, options.store, options.index)
+    """Upsert a document with indicators for each ticker and day: its daily bar, or else its minutes rolled up."""
+    build_index(spark, options.store, options.index, roll_up_minutes=True)
 
 
 @_job("histories", "bar_topic", "command_topic", "root", "index", "first_day", "last_day")

@@ -5,34 +5,32 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.versions import having_key, with_finite_numbers
 from candlemill.schemas import BAR_VALUE_COLUMNS, BAR_VALUE_SCHEMA, DAILY_KEY
-from candlemill.sources.stored_tables import Partitioning, StoredTable
+from candlemill.sources.stored_tables import Layout, StoredTable
 
-BAR_TABLE_SCHEMA = (
-    f"ticker string, bar_date date, record_id bigint, {BAR_VALUE_SCHEMA}, first_load bigint, last_load bigint"
-)
 
-
-def bar_table(spark: SparkSession, path: str) -> StoredTable:
+def bar_table(spark: SparkSession, path: str, id_type: str = "bigint") -> StoredTable:
     """``first_load`` is the load that brought a bar's key, and ``last_load`` the one that brought its values."""
-    return StoredTable(spark, path, BAR_TABLE_SCHEMA, DAILY_KEY, Partitioning.by_month("bar_date"))
+    schema = f"ticker string, bar_date date, record_id {id_type}, {BAR_VALUE_SCHEMA}, first_load long, last_load long"
+    return StoredTable(spark, path, schema, DAILY_KEY, Layout.by_ticker("bar_date"))
 
 
 def merge_bars(records: DataFrame, load_number: int, table: StoredTable) -> None:
-    """Merge the records that have a key. The highest ``record_id`` wins as a whole, whichever load brought it."""
-    this_load = F.lit(load_number).cast("bigint")
+    """Merge the records that have a key. The highest ``record_id`` wins as a whole, whichever load brought it.
 
-    def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-        versions = stored.withColumn("stored_id", F.col("record_id")).unionByName(load, allowMissingColumns=True)
-        is_kept = F.max("record_id") == F.max("stored_id")
-        return versions.groupBy(*DAILY_KEY).agg(
-            F.max("record_id").alias("record_id"),
-            *(F.max_by(name, "record_id").alias(name) for name in BAR_VALUE_COLUMNS),
-            F.coalesce(F.max("first_load"), this_load).alias("first_load"),
-            F.when(is_kept, F.max("last_load")).otherwise(this_load).alias("last_load"),
-        )
-
-    keyed = having_key(records, DAILY_KEY).select(*DAILY_KEY, "record_id", *BAR_VALUE_COLUMNS)
-    table.merge(with_finite_numbers(keyed), combine)
+    Only the stored bars with the load's keys are read, and only those that change are written.
+    """
+    load = with_finite_numbers(having_key(records, DAILY_KEY).select(*DAILY_KEY, "record_id", *BAR_VALUE_COLUMNS))
+    stored = table.matching(load, DAILY_KEY) if table.periods() else table.read()
+    versions = stored.withColumn("stored_id", F.col("record_id")).unionByName(load, allowMissingColumns=True)
+    this_load = F.lit(load_number).cast("bigint")
+    bars = versions.groupBy(*DAILY_KEY).agg(
+        F.max("record_id").alias("record_id"),
+        F.max("stored_id").alias("stored_id"),
+        *(F.max_by(name, "record_id").alias(name) for name in BAR_VALUE_COLUMNS),
+        F.coalesce(F.max("first_load"), this_load).alias("first_load"),
+        this_load.alias("last_load"),
+    )
+    table.upsert(bars.where(~F.col("record_id").eqNullSafe(F.col("stored_id"))))
 
 
 def load_fetches(records: DataFrame, load_number: int, table: StoredTable, set_aside: str) -> None:

@@ -12,31 +12,45 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import to_record
 from candlemill.functions.times import day_folder, folder_day
-from candlemill.schemas import STORED_RECORD
-from candlemill.sources.day_folders import LINES_PER_FILE, read_day_lines, write_day_lines
+from candlemill.schemas import OLDEST, STORED_RECORD
+from candlemill.sources.day_folders import (
+    RESTORED_FILE,
+    has_restored_days,
+    read_day_lines,
+    read_restored_lines,
+    write_day_lines,
+)
 from candlemill.sources.lake import on_days, read_lake
 from candlemill.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
 
-def compact(lake_rows: DataFrame, store: str, lines_per_file: int = LINES_PER_FILE) -> dict[date, int]:
-    """Overwrite each day of ``lake_rows`` with them, null fields left out; return how many bars each day got."""
-    day = F.col("bar_date")
-    dated = lake_rows.where(day.isNotNull()).withColumnRenamed("message_id", "sequence")
-    lines = dated.withColumns({"folder": day_folder(day), "line_text": F.to_json(to_record(STORED_RECORD))})
-    written = write_day_lines(lines, store, lines_per_file)
-    bars_per_day = {date.fromisoformat(folder.replace("/", "-")): count for folder, count in written.items()}
-    logger.info("Compacted %d bars of %d days into %s.", sum(bars_per_day.values()), len(bars_per_day), store)
-    return bars_per_day
-
+def compact(lake_rows: DataFrame, store: str) -> list[date]:
+    """Overwrite each day of ``lake_rows`` with them, null fields left out, and return those days.
 
-def compact_days(spark: SparkSession, lake: str, store: str, days: Iterable[date]) -> dict[date, int]:
+    Lines that were restored into such a day from an archive stay in its file.
+    """
+    spark, day = lake_rows.sparkSession, F.col("bar_date")
+    dated = lake_rows.where(day.isNotNull()).withColumnRenamed("message_id", "sequence")
+    if dated.isEmpty():
+        return []
+    text = F.to_json(to_record(STORED_RECORD))
+    lines = dated.select(day_folder(day).alias("folder"), "sequence", text.alias("line_text"))
+    if has_restored_days(spark, store):
+        folders = [row.folder for row in lines.select("folder").distinct().collect()]
+        lines = lines.unionByName(read_restored_lines(spark, store, folders), allowMissingColumns=True)
+    days = [date.fromisoformat(folder.replace("/", "-")) for folder in write_day_lines(lines, store)]
+    logger.info("Compacted %d days into %s.", len(days), store)
+    return days
+
+
+def compact_days(spark: SparkSession, lake: str, store: str, days: Iterable[date]) -> list[date]:
     """Compact the given days, reading no others. A day without bars is skipped."""
     return compact(read_lake(spark, lake).where(on_days(days)), store)
 
 
-def compact_range(spark: SparkSession, lake: str, store: str, first_day: date, last_day: date) -> dict[date, int]:
+def compact_range(spark: SparkSession, lake: str, store: str, first_day: date, last_day: date) -> list[date]:
     """Compact the days of a range, both ends included."""
     return compact(read_lake(spark, lake).where(F.col("bar_date").between(first_day, last_day)), store)
 
@@ -47,8 +61,9 @@ def landed_bars(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def compacted_bars(spark: SparkSession, store: str) -> DataFrame:
-    """The store's ``compacted_bars`` per ``bar_date``."""
-    folders = read_day_lines(spark, store).groupBy("folder").agg(F.count("*").alias("compacted_bars"))
+    """The store's ``compacted_bars`` per ``bar_date``: the lines that came from a lake, and not from an archive."""
+    from_lake = F.right("line_text", F.lit(40)).rlike(r'"Sequence":-?[0-9]+\}$')
+    folders = read_day_lines(spark, store).groupBy("folder").agg(F.count_if(from_lake).alias("compacted_bars"))
     return folders.select(folder_day(F.col("folder")).alias("bar_date"), "compacted_bars")
 
 
@@ -79,23 +94,23 @@ def repair_report(backlog: DataFrame, last_commands: DataFrame, store: str) -> D
     return days.select("bar_date", "last_command_at", "pending_bars", status.alias("status"), "compacted_bars")
 
 
-def restore_archive(archive_lines: DataFrame, store: str) -> dict[str, int]:
+def restore_archive(archive_lines: DataFrame, store: str) -> list[str]:
     """Put archived day files, kept as rows of ``line_id``, ``folder`` and ``line_text``, back into a store.
 
-    A line's id becomes its record's ``Sequence``, as compaction writes it. Broken lines are restored as they are.
+    A record gets a ``Version`` from its line's id, below that of any message. Broken lines are restored as they are.
     """
     lines = archive_lines.select(
         "folder",
         F.col("line_id").alias("sequence"),
         F.replace("line_text", F.lit("\n"), F.lit("\t")).alias("line_text"),
     )
-    return write_day_lines(lines.withColumn("line_text", _with_sequence_field(F.col("line_text"))), store)
+    return write_day_lines(lines.withColumn("line_text", _with_version_field(F.col("line_text"))), store, RESTORED_FILE)
 
 
-def _with_sequence_field(line: Column) -> Column:
-    """The line with ``Sequence`` as its last field, if it ends like an object that has fields."""
-    field_name, _ = STORED_RECORD["sequence"]
+def _with_version_field(line: Column) -> Column:
+    """The line with ``Version`` as its last field, if it ends like an object that has fields."""
+    field_name, _ = STORED_RECORD["version"]
     trimmed = F.rtrim(line, F.lit(" \t\r"))
     unclosed = F.left(trimmed, F.length(trimmed) - 1)
-    numbered = F.concat(unclosed, F.lit(f',"{field_name}":'), F.col("sequence").cast("string"), F.lit("}"))
+    numbered = F.concat(unclosed, F.lit(f',"{field_name}":[{OLDEST},'), F.col("sequence").cast("string"), F.lit("]}"))
     return F.when(trimmed.endswith("}") & line.contains(":"), numbered).otherwise(line)

@@ -1,6 +1,7 @@
 """Building and refreshing the indicator index."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +9,26 @@ from pyspark.sql import functions as F
 from candlemill.jobs.bar_table import merge_bars
 from candlemill.operators.candles import one_bar_per_day
 from candlemill.operators.counting import PassingCount
-from candlemill.operators.documents import affected_documents, months_in_reach, to_documents
-from candlemill.operators.indicators import with_indicators
+from candlemill.operators.documents import affected_documents, to_documents
+from candlemill.operators.indicators import LOOKBACK_BARS, with_indicators
 from candlemill.operators.records import with_bar_types
-from candlemill.operators.versions import daily_bars
-from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY
+from candlemill.operators.versions import daily_bars, having_key
+from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY, OLDEST
 from candlemill.sources.day_folders import read_day_records
 from candlemill.sources.search_index import DocumentIndex, open_index
-from candlemill.sources.stored_tables import StoredTable
+from candlemill.sources.stored_tables import Places, StoredTable
+from candlemill.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
+# Calendar days that hold a full indicator window of a ticker that trades in every session.
+_DAYS_PER_WINDOW = 35
+
 
 def build_index(spark: SparkSession, store: str, index: str, roll_up_minutes: bool = False) -> int:
     """Upsert a document for every bar in the compacted store; return how many lines gave no document id.
 
-    Of several lines for one ticker and day, the highest ``Sequence`` counts, whatever folder it lies in. With
+    Of several lines for one ticker and day, the latest version counts, whatever folder it lies in. With
     ``roll_up_minutes``, that holds for daily records only, and a day without one is rolled up from its minutes.
     """
     records = with_bar_types(read_day_records(spark, store))
@@ -39,20 +44,40 @@ def build_index(spark: SparkSession, store: str, index: str, roll_up_minutes: bo
 def refresh_index(records: DataFrame, load_number: int, bars: StoredTable, index: DocumentIndex) -> DataFrame:
     """Merge new, late and corrected records into ``bars``; upsert and return just the documents that they can change.
 
-    The index then equals one built afresh from all bars. Only the months around the changes are shuffled. To repeat
-    a refresh that failed, use its number again.
+    The index then equals one built afresh from all bars. To repeat a refresh that failed, use its number again.
     """
-    is_first_load, is_new = not bars.exists(), F.col("last_load") == load_number
+    is_first_load = not bars.periods()
     merge_bars(records, load_number, bars)
     if is_first_load:
         documents = to_documents(with_indicators(bars.read()))
     else:
-        documents = affected_documents(bars.read(bars.partitions_of(months_in_reach(bars.read(), is_new))), is_new)
+        documents = affected_documents(_bars_in_reach(records, bars), F.col("last_load") == load_number)
     index.upsert(documents)
     return documents
 
 
+def _bars_in_reach(records: DataFrame, bars: StoredTable) -> DataFrame:
+    """For the records' tickers: all stored bars from a full window before their first record on, and perhaps more.
+
+    Most tickers of a load change at about the same day, and the weeks before it hold a window for them. Only the
+    others, with a gap, a short history or an old correction, have their whole history read.
+    """
+    tickers = having_key(records, DAILY_KEY).groupBy("ticker")
+    changes = checkpointed(tickers.agg(F.min("bar_date").alias("first_change")))
+    usual_day, slots = changes.agg(F.percentile_approx("first_change", 0.5), F.collect_set(bars.layout.slot)).first()
+    since = date.fromordinal(max((usual_day or date.min).toordinal() - _DAYS_PER_WINDOW, 1)).replace(day=1).isoformat()
+    periods = bars.periods()
+    recent = bars.read(Places([period for period in periods if period >= since], slots))
+
+    before_change = F.count_if(F.col("bar_date") < F.col("first_change"))
+    counted = changes.join(recent, "ticker", "left").groupBy("ticker").agg(before_change.alias("bars"))
+    unserved = checkpointed(counted.where(F.col("bars") < LOOKBACK_BARS))
+    their_slots = unserved.agg(F.collect_set(bars.layout.slot)).first()[0]
+    older = bars.read(Places([period for period in periods if period < since], their_slots))
+    return recent.join(changes, "ticker", "left_semi").unionByName(older.join(unserved, "ticker", "left_semi"))
+
+
 def _version() -> Column:
-    """Lines written without a sequence rank below all others, and among themselves by content, so reruns agree."""
-    by_content = F.xxhash64(*BAR_VALUE_COLUMNS).bitwiseOR(F.lit(-(2**63)))
-    return F.coalesce("sequence", by_content)
+    """Lines that name no order rank below all others, and among themselves by content, so that reruns agree."""
+    by_content = F.array(F.lit(OLDEST), F.lit(OLDEST), F.xxhash64(*BAR_VALUE_COLUMNS))
+    return F.coalesce("version", F.when(F.isnotnull("sequence"), F.array("sequence")), by_content)

@@ -58,28 +58,12 @@ def affected_documents(bars: DataFrame, is_new: Column) -> DataFrame:
 
     Indicators are computed only within reach of a new bar. Bars beyond that reach may be left out of ``bars``.
     """
-    numbered = bars.withColumn("number", F.row_number().over(daily_series()))
-    flagged = _with_reach(numbered, is_new, "number", "number")
+    number, newest_first = F.col("number"), Window.partitionBy("ticker").orderBy(F.desc("bar_date"))
+    previous_new = F.max(F.when(is_new, number)).over(daily_series())
+    next_new = F.min(F.when(is_new, number)).over(newest_first)
+    flagged = (
+        bars.withColumn("number", F.row_number().over(daily_series()))
+        .withColumn("follows_new", number - previous_new <= LOOKBACK_BARS)
+        .withColumn("precedes_new", next_new - number <= LOOKBACK_BARS)
+    )
     return to_documents(with_indicators(flagged.where("follows_new or precedes_new")).where("follows_new"))
-
-
-def months_in_reach(bars: DataFrame, is_new: Column) -> DataFrame:
-    """Per ticker, the months that :func:`affected_documents` needs, each as the ``bar_date`` of its first day.
-
-    Bars are counted, not days, so a history with long gaps reaches as far back as it has to.
-    """
-    months = bars.groupBy("ticker", F.trunc("bar_date", "month").alias("bar_date"))
-    counted = months.agg(F.count("*").alias("bars"), F.bool_or(is_new).alias("has_new"))
-    numbered = counted.withColumn("last_number", F.sum("bars").over(daily_series()))
-    numbered = numbered.withColumn("first_number", F.col("last_number") - F.col("bars") + 1)
-    flagged = _with_reach(numbered, F.col("has_new"), "first_number", "last_number")
-    return flagged.where("follows_new or precedes_new").select("ticker", "bar_date")
-
-
-def _with_reach(stretches: DataFrame, is_new: Column, first: str, last: str) -> DataFrame:
-    """For rows that stand for a ticker's bars number ``first`` to ``last``: whether a new row is a window away."""
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("bar_date"))
-    previous_new = F.max(F.when(is_new, F.col(last))).over(daily_series())
-    next_new = F.min(F.when(is_new, F.col(first))).over(newest_first)
-    flagged = stretches.withColumn("follows_new", F.col(first) - previous_new <= LOOKBACK_BARS)
-    return flagged.withColumn("precedes_new", next_new - F.col(last) <= LOOKBACK_BARS)

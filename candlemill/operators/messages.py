@@ -12,7 +12,15 @@ from candlemill.functions.json_records import RecordFormat, json_string, only, t
 from candlemill.functions.times import clock_text, day_folder, day_text, is_clock_time, parse_command_day, parse_day
 from candlemill.operators.lookups import look_up
 from candlemill.operators.versions import having_key, with_finite_numbers
-from candlemill.schemas import CANDLE_COLUMNS, COMMAND_RECORD, DAILY_RECORD, MINUTE_KEY, MINUTE_RECORD, TOPIC_RECORD
+from candlemill.schemas import (
+    CANDLE_COLUMNS,
+    COMMAND_RECORD,
+    DAILY_RECORD,
+    MINUTE_KEY,
+    MINUTE_RECORD,
+    TOPIC_RECORD,
+    VERSION_TYPE,
+)
 
 MERGE_COMMAND = "merge"
 
@@ -80,20 +88,25 @@ def last_merge_commands(messages: DataFrame) -> DataFrame:
     return valid.groupBy(F.col("merge_date").alias("bar_date")).agg(F.max("sent_at").alias("last_command_at"))
 
 
+def message_version(messages: DataFrame) -> Column:
+    """What tells the later of two messages: the ``version`` that their topic gave them, or else their id."""
+    by_id = F.array("message_id")
+    return F.coalesce("version", by_id) if "version" in messages.columns else by_id
+
+
 def history_messages(records: DataFrame) -> DataFrame:
-    """One message per history record, good or bad. Headers tell its file and its position there."""
-    return _messages(records, DAILY_RECORD, key=["ticker", "date_text"], headers=["file_id", "position"])
+    """One message per history record, good or bad. Its file and its position there are its version."""
+    return _messages(records, DAILY_RECORD, key=["ticker", "date_text"], version=["file_id", "position"])
 
 
 def minute_messages(polls: DataFrame) -> DataFrame:
     """One message per polled bar, stamped with its poll's current price: the close of the poll's newest minute."""
-    poll = ["poll_id", "ticker"]
+    poll, start = ["poll_id", "ticker"], F.col("bar_start")
     bars = with_finite_numbers(having_key(polls, MINUTE_KEY).drop("polled_at"))
     prices = bars.groupBy(*poll).agg(F.max_by("close_price", F.struct("bar_start", "record_id")).alias("current_price"))
-    start = F.col("bar_start")
-    in_order = look_up(bars.distinct(), prices, poll).orderBy("record_id")
-    stamped = in_order.withColumns({"date_text": day_text(start), "time_text": clock_text(start)})
-    return _messages(stamped, MINUTE_RECORD, key=["ticker", "date_text", "time_text"], headers=["record_id", "poll_id"])
+    priced = look_up(bars.distinct(), prices, poll)
+    stamped = priced.withColumns({"date_text": day_text(start), "time_text": clock_text(start)})
+    return _messages(stamped, MINUTE_RECORD, key=["ticker", "date_text", "time_text"], version=["record_id", "poll_id"])
 
 
 def merge_commands(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
@@ -101,13 +114,15 @@ def merge_commands(spark: SparkSession, first_day: date, last_day: date) -> Data
     day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
     days = spark.range(0, max((last_day - first_day).days + 1, 0), numPartitions=1)
     commands = days.select(F.lit(MERGE_COMMAND).alias("command"), day_text(day).alias("date_text"))
-    return _messages(commands, COMMAND_RECORD, key=["date_text"], headers=[])
+    return _messages(commands, COMMAND_RECORD, key=["date_text"], version=[])
 
 
-def _messages(rows: DataFrame, record_format: RecordFormat, key: Sequence[str], headers: Sequence[str]) -> DataFrame:
-    entries = (part for name in headers for part in (F.lit(name), F.col(name).cast("string")))
+def _messages(rows: DataFrame, record_format: RecordFormat, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The columns that make up the version also become headers."""
+    entries = (part for name in version for part in (F.lit(name), F.col(name).cast("string")))
     return rows.select(
         F.concat_ws("_", *key).alias("key"),
         F.to_json(to_record(record_format)).alias("message"),
         F.create_map(*entries).alias("headers"),
+        F.array(*version).cast(VERSION_TYPE).alias("version"),
     )

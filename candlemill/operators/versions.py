@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from candlemill.functions.numbers import finite, is_positive
 from candlemill.schemas import DAILY_KEY, MINUTE_KEY
@@ -29,16 +30,21 @@ def having_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows
 
 
+def of_ticker(rows: DataFrame, ticker: str | None) -> DataFrame:
+    """The rows of exactly that ticker, or all rows if none is named."""
+    return rows if ticker is None else rows.where(F.col("ticker") == ticker)
+
+
 def latest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that comes last in ``order``. Rows that tie in the order must be copies.
 
-    With one order column, picking each value by itself keeps the aggregation buffer flat, so Spark can hash instead
-    of sort and can prune the columns that no later step needs. Several have to be compared as a struct anyway, and
-    then one comparison per row is cheaper than one per value.
+    With a single number as the order, picking each value by itself keeps the aggregation buffer flat, so Spark can
+    hash instead of sort and can prune the columns that no later step needs. Any other order has to be compared as a
+    struct anyway, and then one comparison per row is cheaper than one per value.
     """
     values = [name for name in rows.columns if name not in (*keys, *order)]
     versions = rows.groupBy(*keys)
-    if len(order) == 1:
+    if len(order) == 1 and isinstance(rows.schema[order[0]].dataType, NumericType):
         return versions.agg(*(F.max_by(name, order[0]).alias(name) for name in (*order, *values)))
     return versions.agg(F.max(F.struct(*order, *values)).alias("latest")).select(*keys, "latest.*")
 

@@ -23,7 +23,9 @@ from candlemill.workspace import checkpointed, new_run_folder
 
 def stream_ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bar topic into a lake partitioned by day, and return the lake: one row per message."""
-    rows = read_lake(spark, consumer_with_bars_landed(spark, data_dir).lake)
+    consumer = consumer_with_bars_landed(spark, data_dir)
+    consumer.report_undated(spark)
+    rows = read_lake(spark, consumer.lake)
     return rows.select("message_id", "ticker", "date_text", "time_text", *BAR_VALUE_COLUMNS, *LAKE_PARTITIONS)
 
 

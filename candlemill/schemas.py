@@ -40,8 +40,17 @@ COMMAND_RECORD = {
 # The bar topic carries both kinds of record. Volume is read as a double there, so that 5 and 5.0 both count.
 TOPIC_RECORD = {**MINUTE_RECORD, **DAILY_RECORD}
 
-# Day files keep the time of minute bars, and an arrival number that tells the later of two versions of a bar.
-STORED_RECORD = {**DAILY_RECORD, "time_text": ("Time", "string"), "sequence": ("Sequence", "bigint")}
+# A version is a list of numbers. Of two copies of a bar, the one whose list sorts last is the later.
+VERSION_TYPE = "array<bigint>"
+OLDEST = -(2**63)
+
+# Day files keep the time of minute bars and their message's id, which is the version unless they name one.
+STORED_RECORD = {
+    **DAILY_RECORD,
+    "time_text": ("Time", "string"),
+    "version": ("Version", VERSION_TYPE),
+    "sequence": ("Sequence", "bigint"),
+}
 
 # How indicator columns are spelled in the files and documents that dashboards read.
 PUBLISHED_INDICATOR_NAMES = {

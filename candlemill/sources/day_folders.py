@@ -1,8 +1,7 @@
 """The compacted store: the bars of each day as JSON lines in the folder ``yyyy/MM/dd``."""
 
-import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
@@ -12,10 +11,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import RecordFormat, with_object_fields
 from candlemill.schemas import STORED_RECORD
-from candlemill.sources.filesystem import FileSystem, no_rows
+from candlemill.sources.filesystem import FileSystem, glob_literal, no_rows
 
-# About 1 GB of JSON. A day with more lines is written by several tasks, as several files.
-LINES_PER_FILE = 5_000_000
+COMPACTED_FILE = "part-00000.json"
+
+# A restored day's lines are in no lake. When the day is compacted, their file is kept in a hidden folder within it.
+RESTORED_FILE = "restored.json"
+_KEPT = "_restored"
 
 # A folder name that doesn't look like a day could lead anywhere, so it is spelled in hexadecimal after this prefix.
 _MISFILED = "misfiled/by_name/x"
@@ -38,30 +40,42 @@ def read_day_records(spark: SparkSession, store: str, record_format: RecordForma
     return with_object_fields(read_day_lines(spark, store), F.col("line_text"), record_format).drop("line_text")
 
 
-def write_day_lines(lines: DataFrame, store: str, lines_per_file: int = LINES_PER_FILE) -> dict[str, int]:
-    """Overwrite the folders that ``lines`` hold, leave the others as they are, and return each one's line count.
+def read_restored_lines(spark: SparkSession, store: str, folders: Sequence[str]) -> DataFrame:
+    """The ``folder`` and ``line_text`` of what was restored into these day folders, compacted since or not."""
+    files, paths = FileSystem(spark, store), []
+    for folder in folders:
+        places = f"{store}/{folder}/{RESTORED_FILE}", f"{store}/{folder}/{_KEPT}/{RESTORED_FILE}"
+        paths += list(filter(files.exists, places))[:1]
+    if not paths:
+        return no_rows(spark, "folder string, line_text string")
+    folder = F.regexp_extract("_metadata.file_path", f"(..../../..)(/{_KEPT})?/[^/]+$", 1)
+    return spark.read.text(paths, lineSep="\n").select(folder.alias("folder"), F.col("value").alias("line_text"))
+
+
+def has_restored_days(spark: SparkSession, store: str) -> bool:
+    files = FileSystem(spark, store)
+    return files.exists(store) and bool(files.matching(store, f"????/??/??/{{{RESTORED_FILE},{_KEPT}}}"))
+
+
+def write_day_lines(lines: DataFrame, store: str, name: str = COMPACTED_FILE) -> list[str]:
+    """Give each folder that ``lines`` hold one file with them, leave the others as they are, and return the former.
 
-    ``lines`` has the columns ``folder``, ``sequence`` and ``line_text``. All days are written by one Spark job
-    into a staging folder and then renamed, so a failed job leaves the store as it was.
+    ``lines`` has the columns ``folder``, ``sequence`` and ``line_text``. All days are written by one Spark job into a
+    staging folder, and put in place only when all are complete, so a failed job leaves the store as it was. A busy day
+    is sorted and written in parts by many tasks, and the parts are then joined end to end.
     """
-    lines_per_day = dict(lines.groupBy("folder").count().collect())
-    if not lines_per_day:
-        return {}
-    files_per_day = {folder: math.ceil(count / lines_per_file) for folder, count in lines_per_day.items()}
-    full_files = sum(lines_per_day.values()) // lines_per_file
-    tasks = 2 * max(lines.sparkSession.sparkContext.defaultParallelism, 2 * full_files)
-    by_file = _with_file_number(lines, files_per_day).repartition(tasks, "folder", "file")
-    ordered = by_file.withColumn("path", _path_of(F.col("folder"))).sortWithinPartitions("path", "file", "sequence")
-
-    files = FileSystem(lines.sparkSession, store)
+    spark = lines.sparkSession
+    files = FileSystem(spark, store)
+    placed = lines.withColumn("path", _path_of(F.col("folder"))).hint("rebalance", "path")
+    ordered = placed.sortWithinPartitions("path", "sequence").select("path", "line_text")
     with files.staging_folder(store) as staging, ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        ordered.select("path", "file", "line_text").write.mode("append").partitionBy("path", "file").text(staging)
-        staged = defaultdict(list)
-        for file in files.matching(staging, "path=*/file=*/part-*"):
-            path = unquote(file.split("/")[-3].removeprefix("path="))
-            staged[f"{store}/{path}"].append(file)
-        list(pool.map(partial(_publish_day, files), staged.keys(), staged.values()))
-    return lines_per_day
+        ordered.write.mode("append").partitionBy("path").text(staging)
+        parts = defaultdict(list)
+        for file in files.matching(staging, "path=*/part-*"):
+            parts[unquote(file.split("/")[-2].removeprefix("path="))].append(file)
+        whole_files = list(pool.map(partial(_join_parts, spark, files), parts.values()))
+        list(pool.map(partial(_publish_day, files, store, name), parts.keys(), whole_files))
+    return sorted(parts)
 
 
 def _path_of(folder: Column) -> Column:
@@ -74,23 +88,24 @@ def _folder_at(path: Column) -> Column:
     return F.when(path.like("____/__/__"), path).when(path.startswith(_MISFILED), misfiled)
 
 
-def _with_file_number(lines: DataFrame, files_per_day: Mapping[str, int]) -> DataFrame:
-    """Add which ``file`` of its day each line goes to. What is broadcast has one row per day that fills a file."""
-    large_days = [(folder, count) for folder, count in files_per_day.items() if count > 1]
-    if not large_days:
-        return lines.withColumn("file", F.lit(0))
-    counts = F.broadcast(lines.sparkSession.createDataFrame(large_days, "folder string, files int"))
-    number = F.coalesce(F.pmod(F.xxhash64("sequence"), "files"), F.lit(0))
-    return lines.join(counts, "folder", "left").withColumn("file", number)
+def _join_parts(spark: SparkSession, files: FileSystem, parts: Sequence[str]) -> str:
+    """One staged file with the lines of all parts. Where the file system can't join them, an executor streams them."""
+    if len(parts) == 1:
+        return parts[0]
+    folder = parts[0].rpartition("/")[0]
+    if files.join_files(parts, f"{folder}/joined"):
+        return f"{folder}/joined"
+    spark.read.text(glob_literal(folder), lineSep="\n").coalesce(1).write.text(f"{folder}/_joined")
+    return files.matching(folder, "_joined/part-*")[0]
 
 
-def _publish_day(files: FileSystem, folder: str, new_files: Sequence[str]) -> None:
-    """Put a day's new files in place. Each overwrites an old one in one step, so that no reader sees both."""
+def _publish_day(files: FileSystem, store: str, name: str, path: str, new_file: str) -> None:
+    """Make the new file the only one in its folder. It replaces its namesake in one step; others are set aside."""
+    folder = f"{store}/{path}"
     old_names = files.names_in(folder) if files.exists(folder) else []
-    if len(old_names) > len(new_files):
-        raise FileExistsError(f"{folder} has {len(old_names)} files, but only {len(new_files)} would be overwritten.")
-    for new_file, name in zip(new_files, old_names):
-        files.overwrite(new_file, f"{folder}/{name}")
-    free_names = sorted({f"part-{number:05}.json" for number in range(len(new_files))} - set(old_names))
-    for new_file, name in zip(new_files[len(old_names) :], free_names):
-        files.move(new_file, f"{folder}/{name}")
+    if name != RESTORED_FILE and RESTORED_FILE in old_names:
+        files.make_folder(f"{folder}/{_KEPT}")
+        files.overwrite(f"{folder}/{RESTORED_FILE}", f"{folder}/{_KEPT}/{RESTORED_FILE}")
+    files.set_aside(store, [f"{folder}/{other}" for other in old_names if other not in (name, RESTORED_FILE)])
+    put = files.overwrite if name in old_names else files.move
+    put(new_file, f"{folder}/{name}")

@@ -2,13 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Where a job leaves what it has replaced. Readers skip the folder, and whoever runs the store may empty it.
+SUPERSEDED = "_superseded"
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's settings and credentials."""
@@ -38,9 +41,32 @@ class FileSystem:
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under ``folder`` that a glob pattern matches."""
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        found = self._files.globStatus(self._path(f"{literal_folder}/{pattern}"))
-        return sorted(status.getPath().toString() for status in found)
+        found = self._files.globStatus(self._path(f"{glob_literal(folder)}/{pattern}"))
+        return sorted(status.getPath().toString() for status in found or ())
+
+    def size_of(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def join_files(self, parts: Sequence[str], target: str) -> bool:
+        """Have the file system itself turn the parts into the new file ``target``; false if it can't do that.
+
+        Some append the parts to the target and others replace it by them, which is the same for an empty one.
+        """
+        if not self._files.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
+            return False
+        sources = self._gateway.new_array(self._path, len(parts))
+        for number, part in enumerate(parts):
+            sources[number] = self._path(part)
+        self._files.create(self._path(target), False).close()
+        self._files.concat(self._path(target), sources)
+        return True
+
+    def set_aside(self, root: str, paths: Iterable[str]) -> None:
+        """Take paths under ``root`` out of its readers' sight. They are kept, under their names, in ``SUPERSEDED``."""
+        shelf = f"{root}/{SUPERSEDED}/{uuid.uuid4().hex}"
+        for path in paths:
+            self.move(path, shelf + path.removeprefix(root))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
@@ -68,6 +94,11 @@ class FileSystem:
             self._files.delete(self._path(folder), True)
 
 
+def glob_literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))

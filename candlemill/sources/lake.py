@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_text
-from candlemill.schemas import BAR_VALUE_COLUMNS
+from candlemill.schemas import BAR_VALUE_COLUMNS, VERSION_TYPE
 from candlemill.sources.filesystem import read_parquet_or_nothing
 
 LAKE_PARTITIONS = ("year", "month", "day")
 LAKE_SCHEMA = ", ".join(
     [
-        "message_id bigint, sent_at timestamp_ntz, ticker string, date_text string, time_text string",
+        f"message_id bigint, version {VERSION_TYPE}, sent_at timestamp_ntz",
+        "ticker string, date_text string, time_text string",
         *(f"{column} double" for column in BAR_VALUE_COLUMNS),
         *(f"{column} string" for column in LAKE_PARTITIONS),
     ]
@@ -25,6 +26,7 @@ def to_lake_rows(parsed_messages: DataFrame) -> DataFrame:
     day = day_text(F.col("bar_date"))
     return parsed_messages.select(
         "message_id",
+        "version",
         "sent_at",
         "ticker",
         "date_text",
@@ -46,6 +48,11 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     return rows.withColumn("bar_date", F.concat_ws("-", *LAKE_PARTITIONS).try_cast("date"))
 
 
+def undated_messages(spark: SparkSession, lake: str) -> int:
+    """How many messages have landed without a day, over the lake's whole life. No other partition is read."""
+    return read_lake(spark, lake).where(F.col("year").isNull()).count()
+
+
 def on_days(days: Iterable[date]) -> Column:
     """A filter for the lake rows of the given days."""
     return F.col("bar_date").isin(list(days))

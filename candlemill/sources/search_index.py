@@ -7,7 +7,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import PUBLISHED_INDICATOR_NAMES
-from candlemill.sources.stored_tables import Partitioning, StoredTable
+from candlemill.sources.stored_tables import Layout, StoredTable
 from candlemill.workspace import checkpointed
 
 ELASTICSEARCH_CONNECTOR = "org.elasticsearch.spark.sql"
@@ -47,8 +47,8 @@ class ElasticsearchIndex:
 
 
 def index_table(spark: SparkSession, path: str) -> StoredTable:
-    """The index as a Parquet table. A nightly load rewrites only the months that it has documents for."""
-    return StoredTable(spark, path, DOCUMENT_SCHEMA, [DOCUMENT_ID], Partitioning.by_month("date"))
+    """The index as a Parquet table. A load writes only its own documents."""
+    return StoredTable(spark, path, DOCUMENT_SCHEMA, [DOCUMENT_ID], Layout.by_ticker("date"))
 
 
 def open_index(spark: SparkSession, address: str) -> DocumentIndex:

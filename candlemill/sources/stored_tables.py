@@ -1,112 +1,165 @@
-"""Partitioned Parquet tables that jobs keep current, touching only the partitions that a load falls into."""
+"""Parquet tables that jobs keep current by appending, so that a load costs what it changes.
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+Every write adds one numbered folder to each period that it has rows for: ``<table>/<period>/<first>-<last>``. A reader
+takes each key's row from the highest number. Nothing is overwritten, so a job that dies at any moment loses no stored
+row. When a period has gathered many folders of like size they are merged into one, and set aside.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
+from candlemill.functions.times import MICROS_PER_SECOND, epoch_micros
+from candlemill.operators.lookups import look_up
+from candlemill.operators.versions import latest_versions
+from candlemill.sources.filesystem import FileSystem, no_rows
 from candlemill.workspace import cached
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-Partitions = list[date] | list[int]
+WRITES_PER_MERGE = 8
+
+_TICKER_SLOTS = 1 << 14
+
+
+class Places(NamedTuple):
+    """Parts of a table to read. ``None`` stands for all."""
+
+    periods: Sequence[str] | None = None
+    slots: Sequence[int] | None = None
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """The name and type of a table's partition column, and its value, which is never null.
+class Layout:
+    """Where a row lies: in the folder of its ``period``, and there in the order of its ``slot``. Neither is null.
 
-    Each kind has few values however large the table is, so a load's partitions can be collected into a filter.
+    Parquet's statistics let a reader skip other slots. Both have few values however large the table is, so those of a
+    load can be collected into a filter.
     """
 
-    name: str
-    data_type: str
-    value: Column
+    period: Column
+    slot: Column
 
     @classmethod
-    def by_day(cls, column: str) -> "Partitioning":
-        return cls("stored_day", "date", F.col(column).cast("date"))
+    def by_minute(cls, moment: str, unit: str = "day") -> "Layout":
+        return cls(_period(moment, unit), F.floor(epoch_micros(F.col(moment)) / (60 * MICROS_PER_SECOND)))
 
     @classmethod
-    def by_month(cls, column: str) -> "Partitioning":
-        return cls("stored_month", "date", F.trunc(F.col(column).cast("date"), "month"))
+    def by_ticker(cls, moment: str | None = None, unit: str = "month") -> "Layout":
+        """Without a ``moment`` column there is a single period."""
+        period = F.lit("all") if moment is None else _period(moment, unit)
+        return cls(period, F.pmod(F.xxhash64("ticker"), F.lit(_TICKER_SLOTS)))
 
-    @classmethod
-    def by_hash(cls, column: str, buckets: int) -> "Partitioning":
-        return cls("stored_bucket", "bigint", F.pmod(F.xxhash64(column), F.lit(buckets)))
+
+def _period(moment: str, unit: str) -> Column:
+    """The first day of the ``day``, ``week`` or ``month`` that a column's value falls into."""
+    day = F.col(moment).cast("date")
+    return (day if unit == "day" else F.trunc(day, unit)).cast("string")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table whose partition follows from its ``keys``. It takes one writer at a time.
+    """A table whose ``layout`` follows from its ``keys``. It takes one writer at a time.
 
-    Rewrites use Spark's dynamic partition overwrite, which leaves the old files in place until every task has
-    finished. A lost executor therefore costs only the repeat of its tasks.
+    A table without keys is a journal, from which a row that was written twice may be read twice.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    partitioning: Partitioning
+    layout: Layout
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def exists(self) -> bool:
-        return FileSystem(self.spark, self.path).exists(self.path)
+    def periods(self) -> list[str]:
+        """The periods that have rows, in order."""
+        files = FileSystem(self.spark, self.path)
+        return files.names_in(self.path) if files.exists(self.path) else []
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The stored rows, or those of the given partitions; none before the first write."""
-        name, data_type = self.partitioning.name, self.partitioning.data_type
-        rows = read_parquet_or_nothing(self.spark, self.path, f"{self.schema}, {name} {data_type}")
-        if partitions is not None:
-            rows = rows.where(F.col(name).isin(partitions))
-        return rows.drop(name)
+    def places_of(self, rows: DataFrame) -> Places:
+        """Where ``rows`` belong."""
+        return Places(*rows.agg(F.collect_set(self.layout.period), F.collect_set(self.layout.slot)).first())
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` fall into."""
-        return [value for (value,) in rows.select(self.partitioning.value).distinct().collect()]
+    def read(self, places: Places = Places()) -> DataFrame:
+        """The current rows, or those at the given places; none before the first write."""
+        files = FileSystem(self.spark, self.path)
+        periods = self.periods() if places.periods is None else places.periods
+        return self._read([self._writes(files, period) for period in periods], places.slots)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows, whatever is stored."""
-        self._write(rows, "append")
+    def matching(self, rows: DataFrame, on: Sequence[str], places: Places | None = None) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the columns ``on``. Known ``places`` save a pass."""
+        return look_up(self.read(places or self.places_of(rows)), rows.select(*on).distinct(), on, "left_semi")
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Add the rows whose key isn't stored yet. For a small load, the stored keys are scanned but not shuffled."""
-        if not self.exists():
-            self.append(rows)
-            return
-        keys = list(self.keys)
+        """Add the rows whose key isn't stored yet."""
         with cached(rows):
-            known = self.read(self.partitions_of(rows)).join(rows, keys, "left_semi")
-            self.append(rows.join(known, keys, "left_anti"))
-
-    def upsert(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Replace what is stored under the keys of ``rows`` and keep the rest."""
-
-        def replace(stored: DataFrame, load: DataFrame) -> DataFrame:
-            return stored.join(load, list(self.keys), "left_anti").unionByName(load.select(*self.columns))
-
-        with cached(rows) if self.exists() else nullcontext():
-            self.merge(rows, replace, partitions)
-
-    def merge(self, rows: DataFrame, combine: Combine, partitions: Partitions | None = None) -> None:
-        """Rewrite the partitions of ``rows`` as ``combine(stored, rows)``.
-
-        A caller that already knows those partitions saves a pass over the rows by naming them.
+            self.upsert(rows.join(self.read(self.places_of(rows)), list(self.keys), "left_anti"))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store the rows, which must differ in their keys, in the place of any with the same keys."""
+        files = FileSystem(self.spark, self.path)
+        periods = self._write(files, rows, {})
+        crowded = {period: writes for period in periods if (writes := self._due_for_merging(files, period))}
+        if crowded:
+            names = {period: f"{_span(writes[0])[0]}-{_span(writes[-1])[1]}" for period, writes in crowded.items()}
+            self._write(files, self._read(list(crowded.values()), None), names)
+            files.set_aside(self.path, [folder for writes in crowded.values() for folder in writes])
+
+    def _writes(self, files: FileSystem, period: str) -> list[str]:
+        """A period's folders from old to new, without those that an interrupted merge has already taken in."""
+        folder = f"{self.path}/{period}"
+        spans = sorted(map(_span, files.names_in(folder))) if files.exists(folder) else []
+        current = (one for one in spans if not any(it != one and it[0] <= one[0] and one[1] <= it[1] for it in spans))
+        return [f"{folder}/{first}-{last}" for first, last in current]
+
+    def _due_for_merging(self, files: FileSystem, period: str) -> list[str]:
+        """The newest folders, as far back as none outweighs those after it. A row is so merged only a few times."""
+        writes, chosen, total = self._writes(files, period), [], 0
+        if len(writes) >= WRITES_PER_MERGE:
+            for folder in reversed(writes):
+                size = files.size_of(folder)
+                if chosen and size > 1.5 * total:
+                    break
+                chosen, total = [folder, *chosen], total + size
+        return chosen if len(chosen) >= WRITES_PER_MERGE else []
+
+    def _read(self, writes_by_period: list[list[str]], slots: Sequence[int] | None) -> DataFrame:
+        folders = [folder for writes in writes_by_period for folder in writes]
+        if not folders or slots == []:
+            return no_rows(self.spark, self.schema)
+        rows = self._scan(folders, slots)
+        if self.keys and max(map(len, writes_by_period)) > 1:
+            number = F.substring_index(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), "-", -1)
+            rows = latest_versions(rows.select(*self.columns, number.cast("long").alias("write")), self.keys, ["write"])
+        return rows.select(*self.columns)
+
+    def _scan(self, folders: list[str], slots: Sequence[int] | None) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, stored_slot bigint").parquet(*folders)
+        return rows if slots is None else rows.where(f"stored_slot IN ({', '.join(map(str, slots))})")
+
+    def _write(self, files: FileSystem, rows: DataFrame, names: dict[str, str]) -> list[str]:
+        """Add a folder to each period of the rows, under the given name or the next number; return the periods.
+
+        Rebalancing gives a small period one file and spreads a large one over many tasks.
         """
-        if self.exists() and partitions is None:
-            partitions = self.partitions_of(rows)
-        self._write(combine(self.read(partitions), rows), "overwrite")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        name = self.partitioning.name
-        placed = rows.select(*self.columns, self.partitioning.value.alias(name)).hint("rebalance", name)
-        placed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(name).parquet(self.path)
+        placed = rows.select(*self.columns, self.layout.period.alias("period"), self.layout.slot.alias("stored_slot"))
+        ordered = placed.hint("rebalance", "period").sortWithinPartitions("period", "stored_slot")
+        with files.staging_folder(self.path) as staging:
+            ordered.write.partitionBy("period").parquet(staging, mode="append")
+            periods = [name.removeprefix("period=") for name in files.names_in(staging)]
+            for period in periods:
+                number = max((_span(folder)[1] + 1 for folder in self._writes(files, period)), default=0)
+                name = names.get(period, f"{number}-{number}")
+                files.move(f"{staging}/period={period}", f"{self.path}/{period}/{name}")
+        return periods
+
+
+def _span(folder: str) -> tuple[int, int]:
+    """The numbers of the first and the last write that a folder holds."""
+    first, last = folder.rpartition("/")[2].split("-")
+    return int(first), int(last)

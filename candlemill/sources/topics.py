@@ -1,32 +1,40 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that stands for one.
 
-Both deliver the columns ``message_id``, ``topic_partition``, ``topic_offset``, ``sent_at``, ``payload`` and
-``headers``. Both publish frames with a text ``key``, a text ``message`` and a text-to-text map ``headers``.
+Both deliver the columns ``message_id``, ``topic_partition``, ``topic_offset``, ``sent_at``, ``payload``, ``headers``
+and ``version``. Both publish frames with a text ``key``, a text ``message``, a text-to-text map ``headers`` and a
+``version``.
+
+Tasks send side by side and in no order. So a message carries its version in a header, after a number that rises with
+each call of ``publish``, and readers tell the later of two bars by that instead of by arrival.
 """
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
+import numpy as np
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from candlemill.schemas import VERSION_TYPE
 from candlemill.session import task_count
 from candlemill.sources.filesystem import FileSystem, read_parquet_or_nothing
 from candlemill.sources.spreading import has_few_splits
 from candlemill.sources.tables import MESSAGE_SCHEMA
-from candlemill.workspace import checkpointed
 
 TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, headers map<string, string>"
 
 _KAFKA_PARTITION_BITS = 16
+_ROW_NUMBER_BITS = 33
+_VERSION_HEADER = "bar_version"
 
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
-        """Send the messages. Of those with the same key, the last in the frame arrives last."""
+        """Send the messages. Their versions rank above those of all messages that were sent before."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -37,22 +45,32 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet files. It takes one publisher at a time."""
+    """A topic kept as Parquet files. It takes one publisher at a time.
+
+    A recorded message has a null ``version``; its id tells its order.
+    """
 
     path: str
     files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
-        last_id = self.read(messages.sparkSession).agg(F.max("message_id")).first()[0]
-        first_id = 0 if last_id is None else last_id + 1
-        numbered = messages.withColumn("message_id", F.monotonically_increasing_id() + first_id)
-        numbered.select(
-            "message_id",
-            F.lit(0).alias("topic_partition"),
-            F.col("message_id").alias("topic_offset"),
+        """Each task appends to a partition of its own, at the offsets that follow the stored ones."""
+        by_partition = self.read(messages.sparkSession).groupBy("topic_partition")
+        ends = by_partition.agg(F.max("topic_offset") + 1, F.max("message_id") + 1).collect()
+        first_id = max((next_id for _, _, next_id in ends), default=0)
+        next_offsets = {partition: offset for partition, offset, _ in ends}
+        firsts = [next_offsets.get(partition, 0) for partition in range(max(next_offsets, default=0) + 1)]
+
+        # The low bits of this number count the rows of a task.
+        partition, number = F.spark_partition_id(), F.col("number")
+        first_offset = F.coalesce(F.get(F.lit(np.array(firsts, np.int64)), partition), F.lit(0))
+        _stamped(messages, first_id).withColumn("number", F.monotonically_increasing_id()).select(
+            (number + first_id).alias("message_id"),
+            partition.alias("topic_partition"),
+            (first_offset + number % 2**_ROW_NUMBER_BITS).alias("topic_offset"),
             F.localtimestamp().alias("sent_at"),
             F.col("message").cast("binary").alias("payload"),
-            F.col("headers").cast("map<string, string>"),
+            "headers",
         ).write.mode("append").parquet(self.path)
 
     def receive(self, recorded: DataFrame) -> None:
@@ -60,10 +78,10 @@ class FileTopic:
         recorded.write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet_or_nothing(spark, self.path, TOPIC_SCHEMA)
+        return _with_sent_version(read_parquet_or_nothing(spark, self.path, TOPIC_SCHEMA))
 
     def read_stream(self, spark: SparkSession, spread: bool = False) -> DataFrame:
-        stream = read_file_stream(spark, self.path, TOPIC_SCHEMA, self.files_per_batch)
+        stream = _with_sent_version(read_file_stream(spark, self.path, TOPIC_SCHEMA, self.files_per_batch))
         if spread and has_few_splits(self.read(spark)):
             return stream.repartition(task_count(spark), "message_id")
         return stream
@@ -91,12 +109,8 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def publish(self, messages: DataFrame) -> None:
-        """Tasks send side by side and in no order, so each key's last message waits until all others are sent."""
-        numbered = checkpointed(messages.withColumn("position", F.monotonically_increasing_id()))
-        last_of_key = numbered.groupBy("key").agg(F.max("position").alias("position"))
-        for wave in ("left_anti", "left_semi"):
-            records = to_kafka_records(numbered.join(last_of_key, "position", wave))
-            records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
+        records = to_kafka_records(_stamped(messages, time.time_ns() // 1000))
+        records.write.format(self.connector).options(**self.writer_options()).mode("append").save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
@@ -140,8 +154,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages.
 
-    Ids are unique and rise within a Kafka partition. Bars are keyed by ticker and day, so the versions of one bar
-    share a partition and the later one gets the higher id.
+    Ids are unique, but in order only within a Kafka partition, and other senders may use no key. A message without a
+    version of its own therefore gets one from its timestamp, partition and offset.
     """
     headers = F.col("headers")
 
@@ -149,11 +163,24 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         return F.element_at(F.filter(headers, lambda header: header["key"] == name), -1)["value"].cast("string")
 
     names = F.array_distinct(headers["key"])
-    return records.select(
+    messages = records.select(
         (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("message_id"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").cast("timestamp_ntz").alias("sent_at"),
         F.col("value").alias("payload"),
         F.map_from_arrays(names, F.transform(names, last_value)).alias("headers"),
+        F.array(F.unix_micros("timestamp"), "partition", "offset").alias("arrival"),
     )
+    return _with_sent_version(messages).withColumn("version", F.coalesce("version", "arrival")).drop("arrival")
+
+
+def _stamped(messages: DataFrame, publication: int) -> DataFrame:
+    """The messages with their version among the headers."""
+    version = F.concat_ws(",", F.lit(str(publication)), F.col("version").cast("array<string>"))
+    headers = F.coalesce(F.col("headers").cast("map<string, string>"), F.create_map())
+    return messages.withColumn("headers", F.map_concat(headers, F.create_map(F.lit(_VERSION_HEADER), version)))
+
+
+def _with_sent_version(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("version", F.split(F.col("headers")[_VERSION_HEADER], ",").try_cast(VERSION_TYPE))

@@ -7,11 +7,11 @@ from candlemill.functions.numbers import truncated
 from candlemill.functions.times import is_clock_time
 from candlemill.jobs.bar_table import bar_table
 from candlemill.jobs.index import refresh_index
-from candlemill.operators.messages import parse_bar_messages, payload_bytes
+from candlemill.operators.messages import message_version, parse_bar_messages, payload_bytes
 from candlemill.operators.versions import having_key
-from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY
+from candlemill.schemas import BAR_VALUE_COLUMNS, DAILY_KEY, VERSION_TYPE
 from candlemill.sources.search_index import index_table
-from candlemill.sources.stored_tables import Partitioning
+from candlemill.sources.stored_tables import Layout
 from candlemill.streaming.views import LiveView
 from candlemill.workspace import cached
 
@@ -21,18 +21,19 @@ class QuoteBoard(LiveView):
 
     feed = "bar_messages"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = (
             "ticker string, message_id bigint, bar_date date, time_text string, close_price double, "
             "current_price double"
         )
-        self.table = self._table("quotes", schema, ["ticker"], Partitioning.by_hash("ticker", buckets))
+        self.table = self._table("quotes", schema, ["ticker"], Layout.by_ticker())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = parse_bar_messages(stream, ["ticker", "time_text", "close_price", "current_price"])
         minutes = having_key(parsed, DAILY_KEY).where(is_clock_time(F.col("time_text")))
-        newest = F.max(F.struct("bar_date", "time_text", "message_id", "close_price", "current_price"))
+        version = message_version(stream).alias("version")
+        newest = F.max(F.struct("bar_date", "time_text", version, "message_id", "close_price", "current_price"))
         return minutes.groupBy("ticker").agg(newest.alias("quote")).select("ticker", "quote.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +49,7 @@ class TopicHealth(LiveView):
         super().__init__(spark, folder)
         self._length, self._slide = length, slide
         schema = "window_start timestamp_ntz, messages bigint, payload_bytes bigint, undated bigint, backfilled bigint"
-        self.table = self._table("windows", schema, ["window_start"], Partitioning.by_month("window_start"))
+        self.table = self._table("windows", schema, ["window_start"], Layout.by_minute("window_start", "month"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         windows = parse_bar_messages(stream, []).groupBy(F.window("sent_at", self._length, self._slide))
@@ -74,7 +75,7 @@ class DistinctMessages(LiveView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "sent_at timestamp_ntz, payload_sha256 string, message_id bigint, payload binary"
-        self.table = self._table("messages", schema, self.KEY, Partitioning.by_day("sent_at"))
+        self.table = self._table("messages", schema, self.KEY, Layout.by_minute("sent_at", "week"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hashed = stream.where(payload_bytes() > 0).withColumn("payload_sha256", F.sha2("payload", 256))
@@ -91,13 +92,13 @@ class LiveIndex(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.bars = bar_table(spark, f"{folder}/bars")
+        self.bars = bar_table(spark, f"{folder}/bars", VERSION_TYPE)
         self.table = index_table(spark, f"{folder}/index")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         daily = having_key(parse_bar_messages(stream), DAILY_KEY).where(F.isnull("time_text"))
         typed = daily.withColumn("volume", truncated(F.col("volume")))
-        return typed.select(*DAILY_KEY, F.col("message_id").alias("record_id"), *BAR_VALUE_COLUMNS)
+        return typed.select(*DAILY_KEY, message_version(stream).alias("record_id"), *BAR_VALUE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

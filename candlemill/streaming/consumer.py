@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlemill.jobs.compaction import compact_days
 from candlemill.operators.messages import parse_bar_messages, parse_commands
 from candlemill.sources.filesystem import read_parquet_or_nothing
-from candlemill.sources.lake import LAKE_PARTITIONS, to_lake_rows
+from candlemill.sources.lake import LAKE_PARTITIONS, to_lake_rows, undated_messages
 from candlemill.sources.topics import Topic
 from candlemill.streaming.triggers import CATCH_UP, Trigger, start_batches
 
@@ -94,13 +94,13 @@ class Consumer:
                 if error := query.exception():
                     raise error
 
+    def report_undated(self, spark: SparkSession) -> int:
+        """Log and return how many messages have ever landed without a day."""
+        undated = undated_messages(spark, self.lake)
+        logger.info("%d messages have landed without a day.", undated)
+        return undated
+
     def command_log(self, spark: SparkSession) -> DataFrame:
         """How many ``commands`` have been read, by ``status`` and ``merge_date``."""
         batches = read_parquet_or_nothing(spark, f"{self.state}/command_log", _COMMAND_LOG_SCHEMA)
         return batches.groupBy("status", "merge_date").agg(F.sum("commands").alias("commands"))
-
-
-def undated_messages(ingest: StreamingQuery) -> int:
-    """How many messages of the ingest's recent batches landed without a day."""
-    metrics = (progress.observedMetrics.get(INGEST_METRICS) for progress in ingest.recentProgress)
-    return sum(batch["undated"] for batch in metrics if batch)

@@ -1,6 +1,6 @@
 """Streams over the minute feed, whose every poll sends the whole session so far again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,24 +8,27 @@ from candlemill.functions.times import MICROS_PER_SECOND, epoch_micros
 from candlemill.jobs.publish import publish_polls
 from candlemill.operators.candles import days_from_minutes
 from candlemill.operators.lookups import look_up
-from candlemill.operators.versions import having_key, minute_bars
+from candlemill.operators.versions import having_key, minute_bars, of_ticker
 from candlemill.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, DAILY_KEY, MINUTE_KEY
-from candlemill.sources.stored_tables import Partitioning
+from candlemill.sources.stored_tables import Layout
 from candlemill.sources.topics import Topic
 from candlemill.streaming.triggers import Trigger, start_batches
 from candlemill.streaming.views import LiveView
-from candlemill.workspace import checkpointed
+from candlemill.workspace import cached
 
 
-def start_poll_producer(polls: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+def start_poll_producer(
+    polls: DataFrame, topic: Topic, checkpoint: str, trigger: Trigger, ticker: str | None = None
+) -> StreamingQuery:
     """Pass arriving polls on to the bar topic, at least once. A poll has to arrive whole, as part of one file."""
-    return start_batches(polls, lambda batch, _: publish_polls(batch, topic), checkpoint, trigger)
+    return start_batches(of_ticker(polls, ticker), lambda batch, _: publish_polls(batch, topic), checkpoint, trigger)
 
 
 class DailyRollup(LiveView):
     """One candle per ticker and day, from the latest version of each minute.
 
-    A revised minute can lower a high or a volume, so a day is rolled up again from its stored minutes.
+    A revised minute can lower a high or a volume, so a day is rolled up again from its stored minutes. Only those of
+    the batch's tickers are read, which are no more than one of their polls brings.
     """
 
     feed = "minute_polls"
@@ -33,83 +36,65 @@ class DailyRollup(LiveView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         minute_schema = f"ticker string, bar_start timestamp_ntz, record_id bigint, {CANDLE_SCHEMA}"
-        self.minutes = self._table("minutes", minute_schema, MINUTE_KEY, Partitioning.by_day("bar_start"))
+        self.minutes = self._table("minutes", minute_schema, MINUTE_KEY, Layout.by_ticker("bar_start", "day"))
         schema = f"ticker string, bar_date date, {CANDLE_SCHEMA}, minutes bigint"
-        self.table = self._table("days", schema, DAILY_KEY, Partitioning.by_month("bar_date"))
+        self.table = self._table("days", schema, DAILY_KEY, Layout.by_ticker("bar_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return having_key(stream, MINUTE_KEY).select(*MINUTE_KEY, "record_id", *CANDLE_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.minutes.partitions_of(batch)
-        self.minutes.merge(batch, lambda stored, new: minute_bars(stored.unionByName(new)), days)
-        day = F.col("bar_start").cast("date").alias("bar_date")
+        places, day = self.minutes.places_of(batch), F.col("bar_start").cast("date").alias("bar_date")
         active = batch.select("ticker", day).distinct()
-        touched = look_up(self.minutes.read(days).select("*", day), active, DAILY_KEY, "left_semi")
-        self.table.upsert(days_from_minutes(touched))
+        stored = look_up(self.minutes.read(places).select("*", day), active, DAILY_KEY, "left_semi").drop("bar_date")
+        versions = stored.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
+        with cached(minute_bars(versions)) as minutes:
+            self.table.upsert(days_from_minutes(minutes))
+            self.minutes.upsert(minutes.where("is_new"))
 
 
 class FeedRuns(LiveView):
     """The unbroken runs of each ticker's polls. A pause of more than ``gap_seconds`` is an outage between two runs.
 
-    Time is cut into slots as long as that gap. Polls in one slot always share a run and no slot holds two runs, so
+    A late poll can fuse runs of any age, so the stored table has one row per poll and reading it joins them up. For
+    that, time is cut into slots as long as the gap. Polls in one slot always share a run and no slot holds two runs, so
     polls are reduced to slots before any window sees them, and find their run again by a plain join on the slot.
     """
 
     feed = "minute_polls"
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 180, buckets: int = 8) -> None:
+    POLL = ["ticker", "polled_at", "poll_id"]
+
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 180) -> None:
         super().__init__(spark, folder)
         self._gap_micros = gap_seconds * MICROS_PER_SECOND
-        record_schema = "ticker string, polled_at timestamp_ntz, poll_id bigint, record_id bigint"
-        self.journal = self._table("records", record_schema, ["record_id"], Partitioning.by_day("polled_at"))
-        schema = (
-            "ticker string, run_start timestamp_ntz, run_end timestamp_ntz, polls bigint, records bigint, "
-            "previous_end timestamp_ntz"
-        )
-        # A late poll can fuse two runs, so a ticker's runs are replaced together.
-        self.table = self._table("runs", schema, ["ticker"], Partitioning.by_hash("ticker", buckets))
+        poll = "ticker string, polled_at timestamp_ntz, poll_id bigint"
+        by_minute = Layout.by_minute("polled_at", "week")
+        self.journal = self._table("records", f"{poll}, record_id bigint", [], by_minute)
+        self.table = self._table("polls", f"{poll}, records bigint", self.POLL, by_minute)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return having_key(stream, ["ticker"]).select(*self.journal.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.journal.append(batch)
-        slots = batch.groupBy("ticker", self._slot("polled_at").alias("slot"))
-        new_spans = slots.agg(F.min("polled_at").alias("run_start"), F.max("polled_at").alias("run_end"))
-        stored_runs = self.table.read().join(new_spans, "ticker", "left_semi")
-        runs = checkpointed(self._fuse(stored_runs.unionByName(new_spans, allowMissingColumns=True)))
-        counted = self._recount(runs.where("changed").drop("polls", "records"))
-        self.table.upsert(runs.where("not changed").unionByName(counted))
-
-    def _slot(self, moment: str) -> Column:
-        micros = epoch_micros(F.col(moment))
-        return micros - F.pmod(micros, F.lit(self._gap_micros))
-
-    def _fuse(self, spans: DataFrame) -> DataFrame:
-        """Join spans that overlap or nearly touch. A run has ``changed`` if it holds a new, uncounted span."""
-        in_order = Window.partitionBy("ticker").orderBy("run_start", "run_end", "slot")
-        earlier_end = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        pause = epoch_micros(F.col("run_start")) - epoch_micros(F.col("previous_end"))
-        outages = F.count(F.when(pause > self._gap_micros, 1)).over(in_order)
-        numbered = spans.withColumn("previous_end", earlier_end).withColumn("run", outages)
-        runs = numbered.groupBy("ticker", "run").agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.max("polls").alias("polls"),
-            F.max("records").alias("records"),
-            F.bool_or(F.isnull("polls")).alias("changed"),
+        records = self.journal.matching(batch, self.POLL).unionByName(batch)
+        self.table.upsert(records.groupBy(*self.POLL).agg(F.count_distinct("record_id").alias("records")))
+        self.journal.upsert(batch)
+
+    def read(self) -> DataFrame:
+        micros = epoch_micros(F.col("polled_at"))
+        polls = self.table.read().withColumn("slot", micros - F.pmod(micros, F.lit(self._gap_micros)))
+        slots = polls.groupBy("ticker", "slot").agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+        in_order = Window.partitionBy("ticker").orderBy("slot")
+        after_outage = F.col("first") - F.lag("last").over(in_order) > self._gap_micros
+        numbered = slots.withColumn("after_outage", after_outage).select(
+            "ticker", "slot", F.count_if("after_outage").over(in_order).alias("run")
         )
-        return runs.withColumn("previous_end", F.lag("run_end").over(Window.partitionBy("ticker").orderBy("run")))
-
-    def _recount(self, runs: DataFrame) -> DataFrame:
-        """Add the runs' distinct polls and records, from the journal's partitions for the days that they cover."""
-        run_days = F.sequence(F.col("run_start").cast("date"), F.col("run_end").cast("date"))
-        days = self.journal.partitions_of(runs.select(F.explode(run_days).alias("polled_at")))
-        records = self.journal.read(days).distinct().withColumn("slot", self._slot("polled_at"))
-        polls = records.groupBy("ticker", "slot", "poll_id").agg(F.count("*").alias("poll_records"))
-        run_slots = F.sequence(self._slot("run_start"), self._slot("run_end"), F.lit(self._gap_micros))
-        placed = polls.join(runs.withColumn("slot", F.explode(run_slots)), ["ticker", "slot"])
-        return placed.groupBy(*runs.columns).agg(
-            F.count_distinct("poll_id").alias("polls"), F.sum("poll_records").alias("records")
+        runs = look_up(polls, numbered, ["ticker", "slot"]).groupBy("ticker", "run").agg(
+            F.min("polled_at").alias("run_start"),
+            F.max("polled_at").alias("run_end"),
+            F.count_distinct("poll_id").alias("polls"),
+            F.sum("records").alias("records"),
         )
+        previous_end = F.lag("run_end").over(Window.partitionBy("ticker").orderBy("run"))
+        return runs.withColumn("previous_end", previous_end).drop("run")

@@ -1,7 +1,7 @@
 """Live views of the trade feed.
 
-A trade can be redelivered or come late at any time. Both views therefore append what they receive to a journal and
-compute the rows that a batch touches again from it. Copies collapse there, and so do those of a replayed batch.
+A trade can be redelivered or come late at any time. Both views therefore append what they receive to a journal, and a
+batch looks its own minutes up there. Copies collapse then, and so do those of a replayed batch.
 """
 
 from datetime import date
@@ -15,8 +15,9 @@ from candlemill.operators.indicators import crossed_side, daily_series, with_bol
 from candlemill.operators.lookups import look_up
 from candlemill.operators.versions import TRADE_ORDER, valid_ticks
 from candlemill.schemas import CANDLE_SCHEMA, MINUTE_KEY
-from candlemill.sources.stored_tables import Partitioning
+from candlemill.sources.stored_tables import Layout
 from candlemill.streaming.views import LiveView
+from candlemill.workspace import cached
 
 _TRADE_SCHEMA = "trade_id bigint, ticker string, traded_at timestamp_ntz, price double, shares bigint"
 
@@ -28,19 +29,18 @@ class MinuteBars(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        by_day = Partitioning.by_day("bar_start")
-        self.journal = self._table("trades", f"{_TRADE_SCHEMA}, bar_start timestamp_ntz", ["trade_id"], by_day)
+        by_minute = Layout.by_minute("bar_start")
+        self.journal = self._table("trades", f"{_TRADE_SCHEMA}, bar_start timestamp_ntz", [], by_minute)
         schema = f"ticker string, bar_start timestamp_ntz, {CANDLE_SCHEMA}, trades bigint"
-        self.table = self._table("bars", schema, MINUTE_KEY, by_day)
+        self.table = self._table("bars", schema, MINUTE_KEY, by_minute)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return valid_ticks(stream).withColumn("bar_start", floor_minutes(F.col("traded_at")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.journal.partitions_of(batch)
-        earlier = look_up(self.journal.read(days), batch.select(*MINUTE_KEY).distinct(), MINUTE_KEY, "left_semi")
-        self.table.upsert(minute_candles(earlier.unionByName(batch)), days)
-        self.journal.append(batch)
+        earlier = self.journal.matching(batch, MINUTE_KEY)
+        self.table.upsert(minute_candles(earlier.unionByName(batch)))
+        self.journal.upsert(batch)
 
 
 class BandAlerts(LiveView):
@@ -54,10 +54,16 @@ class BandAlerts(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        by_day, alert = Partitioning.by_day("trade_date"), "trade_date date, side string, band double"
-        self.journal = self._table("breaches", f"{_TRADE_SCHEMA}, {alert}", ["trade_id"], by_day)
-        schema = f"ticker string, {alert}, breaches bigint, first_trade_id bigint, first_price double"
-        self.table = self._table("alerts", schema, self.KEY, by_day)
+        journal_schema = "trade_id bigint, traded_at timestamp_ntz, batch_id bigint"
+        self.journal = self._table("breaches", journal_schema, [], Layout.by_minute("traded_at"))
+        schema = (
+            "ticker string, trade_date date, side string, band double, breaches bigint, first_trade_id bigint, "
+            "first_price double, first_traded_at timestamp_ntz, batch_id bigint"
+        )
+        self.table = self._table("alerts", schema, self.KEY, Layout.by_ticker("trade_date", "day"))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("first_traded_at", "batch_id")
 
     def set_daily_bars(self, priced_bars: DataFrame) -> None:
         """Store the bands that trades are held against. Call it after each daily load, while the view is stopped."""
@@ -70,22 +76,30 @@ class BandAlerts(LiveView):
         return valid_ticks(stream).withColumn("trade_date", F.col("traded_at").cast("date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.journal.partitions_of(batch)
-        if not days:
+        """Add the breaches that no earlier batch had. An alert notes its last batch, so a replay adds nothing."""
+        places = self.journal.places_of(batch)
+        if not places.periods:
             return
         upper, lower, side = F.col("bb_upper"), F.col("bb_lower"), F.col("side")
-        banded = batch.join(self._bands_on(days), ["ticker", "trade_date"])
+        this_batch = F.lit(batch_id).cast("bigint")
+        banded = look_up(batch, self._bands_on(list(map(date.fromisoformat, places.periods))), ["ticker", "trade_date"])
         breaches = banded.withColumn("side", crossed_side(F.col("price"), upper, lower)).where(side.isNotNull())
-        self.journal.append(breaches.withColumn("band", F.when(side == "upper", upper).otherwise(lower)))
-
-        active = batch.select("ticker", "trade_date").distinct()
-        touched = look_up(self.journal.read(days), active, active.columns, "left_semi").distinct()
-        alerts = touched.groupBy(*self.KEY).agg(
-            F.count("*").alias("breaches"), F.min(F.struct(*TRADE_ORDER, "price", "band")).alias("first")
-        )
-        first = F.col("first")
-        earliest = {"band": first["band"], "first_trade_id": first["trade_id"], "first_price": first["price"]}
-        self.table.upsert(alerts.withColumns(earliest), days)
+        known = self.journal.read(places).where(F.col("batch_id") < batch_id)
+        with cached(breaches.distinct().join(known, "trade_id", "left_anti")) as fresh:
+            as_alerts = fresh.select(
+                *self.KEY,
+                F.when(side == "upper", upper).otherwise(lower).alias("band"),
+                F.lit(1).alias("breaches"),
+                *(F.col(name).alias(f"first_{name}") for name in (*TRADE_ORDER, "price")),
+            )
+            parts = self.table.matching(as_alerts, self.KEY).unionByName(as_alerts, allowMissingColumns=True)
+            alerts = parts.groupBy(*self.KEY).agg(
+                F.sum("breaches").alias("breaches"),
+                F.min(F.struct("first_traded_at", "first_trade_id", "first_price", "band")).alias("first"),
+                F.bool_or(F.col("batch_id").eqNullSafe(this_batch)).alias("is_done"),
+            )
+            self.table.upsert(alerts.where("NOT is_done").select("*", "first.*", this_batch.alias("batch_id")))
+            self.journal.upsert(fresh.withColumn("batch_id", this_batch))
 
     def _bands_on(self, days: list[date]) -> DataFrame:
         """Each ticker's bands for each of a batch's few days, which makes the as-of lookup a plain join."""

@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.sources.stored_tables import Partitioning, StoredTable
+from candlemill.sources.stored_tables import Layout, StoredTable
 from candlemill.streaming.triggers import Trigger, start_batches
 
 
@@ -15,8 +15,8 @@ class LiveView(ABC):
     """A table that follows a stream. The table, its checkpoint and its helper tables all live in one ``folder``.
 
     Late rows always count, so no view sets a watermark. Spark's state store holds only aggregates that stay small.
-    Whatever has to be remembered row by row is kept in Parquet tables partitioned by day, of which a batch reads
-    just the days that it touches.
+    Whatever has to be remembered row by row is kept in stored tables. A batch reads just the minutes or tickers that
+    it touches, and appends just the rows that it changes.
     """
 
     # The market table whose rows the view expects.
@@ -42,5 +42,5 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _table(self, name: str, schema: str, keys: Sequence[str], partitioning: Partitioning) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, partitioning)
+    def _table(self, name: str, schema: str, keys: Sequence[str], layout: Layout) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, layout)

@@ -3,10 +3,14 @@
 import pytest
 
 from candlemill.cli import parse_arguments
+from candlemill.operators.messages import parse_bar_messages
 from candlemill.sources.search_index import index_table
+from candlemill.sources.topics import FileTopic
 from candlemill.streaming.bar_topic import QuoteBoard
 from candlemill.streaming.trade_feed import BandAlerts
-from tests.building import data_files, fetches, json_lines, moment, table, ticks, tuples
+from tests.building import data_files, fetches, json_lines, messages, moment, record, table, ticks, tuples
+
+MINUTES = [(1, "09:30", 11.0), (2, "09:31", 13.0), (2, "09:30", 12.0)]
 
 
 @pytest.fixture
@@ -33,6 +37,39 @@ def test_from_fetches_through_the_topics_to_the_index(spark, run, tmp_path):
     assert tuples(index_table(spark, f"{tmp_path}/index").read(), "sma_5") == [(10,), (11,), (12,)]
 
 
+def test_the_index_shows_the_daily_bar_and_not_a_later_minute(spark, run, tmp_path):
+    daily = record("A", "2024-01-01", 15.0, Volume=1_000_000)
+    minutes = [record("A", f"2024-01-0{day}", close, Time=time, Volume=7) for day, time, close in MINUTES]
+    FileTopic(f"{tmp_path}/bars").receive(messages(spark, daily, *minutes))
+    run("publish-commands @commands 2024-01-01 2024-01-02")
+    run("consume @bars @commands @consumer")
+    run("index @consumer/compacted @index")
+    documents = tuples(index_table(spark, f"{tmp_path}/index").read(), "date", "close", "volume")
+    assert documents == [("2024-01-01", 15.0, 1_000_000), ("2024-01-02", 13.0, 14)]
+
+
+def test_one_ticker_is_exported_and_published_and_the_others_files_stay(spark, run, tmp_path):
+    fetches(spark, (9, "B", 0, 1.0)).write.parquet(f"{tmp_path}/fetches", mode="append")
+    polls = ({"record_id": ord(name), "poll_id": 1, "ticker": name, "bar_start": moment(0)} for name in "AB")
+    table(spark, "minute_polls", polls).write.parquet(f"{tmp_path}/polls")
+    run("export @fetches @histories 2024-01-01 2024-02-01")
+    before = data_files(tmp_path / "histories")
+
+    run("feed @fetches @polls @histories @bars 2024-01-03 2024-02-01 --ticker A")
+    run("publish-polls @polls @bars @producer --ticker A")
+    sent = tuples(parse_bar_messages(FileTopic(f"{tmp_path}/bars").read(spark)), "ticker", "date_text", "time_text")
+    assert sent == [("A", "2024-01-03", None), *[("A", "2024-12-16", "09:30")] * 2]
+    assert data_files(tmp_path / "histories")["B_stock_data.json"] == before["B_stock_data.json"]
+
+
+def test_a_narrower_export_leaves_no_file_of_a_ticker_without_bars(spark, run, tmp_path):
+    fetches(spark, (9, "B 100%", 0, 1.0)).write.parquet(f"{tmp_path}/fetches", mode="append")
+    run("export @fetches @histories 2024-01-01 2024-02-01")
+    (tmp_path / "histories/notes.txt").write_text("not a history")
+    run("export @fetches @histories 2024-01-02 2024-02-01")
+    assert list(data_files(tmp_path / "histories")) == ["A_stock_data.json", "notes.txt"]
+
+
 def test_a_refreshed_index_passes_its_check(spark, run, tmp_path):
     run("check-index @fetches @index --output @before")
     run("refresh @fetches 1 @bars @index")

@@ -1,5 +1,6 @@
 """Compacting lake days into the store of day folders."""
 
+import json
 import shutil
 from datetime import date
 from pathlib import Path
@@ -8,9 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlemill.jobs import compaction
+from candlemill.jobs.index import build_index
+from candlemill.operators.messages import last_merge_commands
+from candlemill.sources import day_folders
 from candlemill.sources.day_folders import read_day_records, write_day_lines
-from candlemill.sources.lake import read_lake, read_lake_day
-from tests.building import column, data_files, json_lines, land, record, table, tuples
+from candlemill.sources.filesystem import SUPERSEDED, FileSystem
+from candlemill.sources.lake import read_lake_day
+from candlemill.sources.search_index import index_table
+from candlemill.streaming.triggers import AT_ONCE
+from tests.building import column, data_files, json_lines, land, merge_command, messages, moment, record, table, tuples
 
 MONDAY, TUESDAY, WEDNESDAY, SUNDAY = (date(2024, 8, number) for number in (5, 6, 7, 11))
 
@@ -23,7 +30,7 @@ def test_a_day_becomes_one_file_without_null_fields(spark, consumer):
     land(spark, consumer, {"Ticker": "A", "Date": str(MONDAY), "Close": None}, *bars_on(TUESDAY, 1))
     land(spark, consumer, {"Date": str(MONDAY), "Time": "09:30", "Stock Splits": 2}, b"no day", first_id=10)
 
-    assert compaction.compact_days(spark, consumer.lake, consumer.store, [MONDAY, SUNDAY]) == {MONDAY: 2}
+    assert compaction.compact_days(spark, consumer.lake, consumer.store, [MONDAY, SUNDAY]) == [MONDAY]
     assert list(data_files(consumer.store)) == ["2024/08/05/part-00000.json"]
     assert json_lines(consumer.store) == [
         {"Ticker": "A", "Date": "2024-08-05", "Sequence": 0},
@@ -51,32 +58,86 @@ def test_files_of_an_uncommitted_batch_are_not_read(spark, consumer):
 
     assert read_lake_day(spark, consumer.lake, MONDAY).count() == 2
     assert read_lake_day(spark, consumer.lake, SUNDAY).count() == 0
-    assert compaction.compact_days(spark, consumer.lake, consumer.store, [MONDAY]) == {MONDAY: 2}
+    assert compaction.compact_days(spark, consumer.lake, consumer.store, [MONDAY]) == [MONDAY]
 
 
-def test_a_day_that_outgrows_one_file_is_split(spark, consumer):
-    land(spark, consumer, *bars_on(MONDAY, 90), *bars_on(TUESDAY, 5))
-    compaction.compact(read_lake(spark, consumer.lake), consumer.store)
-    compaction.compact(read_lake(spark, consumer.lake), consumer.store, lines_per_file=30)
+def test_a_busy_day_is_written_by_many_tasks_into_one_file(spark, tmp_path, monkeypatch):
+    session, part_counts, join_parts = spark.newSession(), [], day_folders._join_parts
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
 
-    monday_files = [f"2024/08/05/part-0000{number}.json" for number in range(3)]
-    assert list(data_files(consumer.store)) == [*monday_files, "2024/08/06/part-00000.json"]
-    assert sorted(line["Sequence"] for line in json_lines(consumer.store)) == list(range(95))
+    def counting(*arguments):
+        part_counts.append(len(arguments[-1]))
+        return join_parts(*arguments)
 
+    monkeypatch.setattr(day_folders, "_join_parts", counting)
+    lines = session.range(20_000, numPartitions=8).selectExpr(
+        "if(id < 5, '2024/08/06', '2024/08/05') AS folder", "id AS sequence", "to_json(struct(id)) AS line_text"
+    )
+    write_day_lines(lines, f"{tmp_path}/a [store]")
 
-def test_a_folder_with_files_that_would_stay_beside_the_new_one_is_refused(spark, consumer):
-    land(spark, consumer, *bars_on(MONDAY, 1))
+    assert min(part_counts) == 1 and max(part_counts) >= 4
+    assert list(data_files(tmp_path / "a [store]")) == ["2024/08/05/part-00000.json", "2024/08/06/part-00000.json"]
+    assert sorted(line["id"] for line in json_lines(tmp_path)) == list(range(20_000))
+
+
+def test_a_file_system_that_can_join_files_is_left_to_do_so(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    raw_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for name, value in raw_files.items():
+        settings.set(name, value)
+    files = FileSystem(spark, str(tmp_path))
+    for name in raw_files:
+        settings.unset(name)
+    for name in "abc":
+        (tmp_path / name).write_text(f"{name}\n")
+
+    assert files.join_files([f"{tmp_path}/{name}" for name in "abc"], f"{tmp_path}/all")
+    assert (tmp_path / "all").read_text() == "a\nb\nc\n"
+
+
+def test_stray_files_are_set_aside_and_the_command_stream_runs_on(spark, consumer):
+    land(spark, consumer, *bars_on(MONDAY, 1), *bars_on(TUESDAY, 1))
     folder = Path(consumer.store, "2024/08/05")
     folder.mkdir(parents=True)
-    (folder / "older.json").write_text("{}\n")
+    for name in ("older.json", "stray.json"):
+        (folder / name).write_text("{}\n")
+
+    with consumer.running(spark, AT_ONCE) as streams:
+        for number, day in enumerate([MONDAY, TUESDAY]):
+            consumer.commands.receive(messages(spark, merge_command(str(day)), first_id=number))
+            streams.compaction.processAllAvailable()
+    assert list(data_files(consumer.store)) == ["2024/08/05/part-00000.json", "2024/08/06/part-00000.json"]
+    kept = Path(consumer.store, SUPERSEDED).glob("*/2024/08/05/*.json")
+    assert sorted(path.name for path in kept) == ["older.json", "stray.json"]
+
+
+def test_a_restored_day_keeps_its_lines_and_gains_a_late_correction(spark, consumer, tmp_path):
+    texts = (json.dumps(bar) for bar in bars_on(MONDAY, 50))
+    rows = ({"line_id": 900 + number, "folder": "2024/08/05", "line_text": text} for number, text in enumerate(texts))
+    compaction.restore_archive(table(spark, "archive_lines", rows), consumer.store)
+    land(spark, consumer, record("T0", str(MONDAY), 7.0))
+
+    for pending in (1, 0):
+        assert tuples(compaction.recompact_stale_days(spark, consumer.lake, consumer.store)) == [(MONDAY, pending)]
     compaction.compact_days(spark, consumer.lake, consumer.store, [MONDAY])
-    assert [line["Ticker"] for line in json_lines(folder)] == ["T0"]
+    assert list(data_files(consumer.store)) == ["2024/08/05/part-00000.json"]
+    assert len(json_lines(consumer.store)) == 51
+    build_index(spark, consumer.store, f"{tmp_path}/index")
+    assert tuples(index_table(spark, f"{tmp_path}/index").read(), "ticker", "close")[:2] == [("T0", 7), ("T1", 1.5)]
+
 
-    (folder / "stray.json").write_text("{}\n")
-    before = data_files(folder)
-    with pytest.raises(FileExistsError):
-        compaction.compact_days(spark, consumer.lake, consumer.store, [MONDAY])
-    assert data_files(folder) == before
+def test_the_repair_report_tells_fresh_stale_and_never_commanded_days(spark, consumer):
+    land(spark, consumer, *bars_on(MONDAY, 2), *bars_on(TUESDAY, 2))
+    compaction.compact_range(spark, consumer.lake, consumer.store, MONDAY, TUESDAY)
+    land(spark, consumer, *bars_on(TUESDAY, 1), *bars_on(WEDNESDAY, 4), first_id=10)
+    commands = messages(spark, *map(merge_command, ["2024-08-05", "2024-08-06", "2024/8/5", "soon"]))
+
+    backlog = compaction.recompact_stale_days(spark, consumer.lake, consumer.store)
+    assert tuples(compaction.repair_report(backlog, last_merge_commands(commands), consumer.store)) == [
+        (MONDAY, moment(2), 0, "fresh", 2),
+        (TUESDAY, moment(1), 1, "stale", 3),
+        (WEDNESDAY, None, 4, "never", 4),
+    ]
 
 
 def test_only_stale_days_are_compacted_again(spark, consumer):
@@ -107,7 +168,7 @@ def test_a_failed_job_leaves_the_store_as_it_was(spark, tmp_path):
 def test_a_store_may_have_any_name(spark, tmp_path):
     archive = table(spark, "archive_lines", [{"line_id": 1, "folder": "2024/08/05", "line_text": "{}"}])
     compaction.restore_archive(archive, f"{tmp_path}/bars [old] 100%")
-    assert data_files(tmp_path) == {"bars [old] 100%/2024/08/05/part-00000.json": b"{}\n"}
+    assert data_files(tmp_path) == {"bars [old] 100%/2024/08/05/restored.json": b"{}\n"}
 
 
 def test_restored_lines_keep_their_order_and_their_damage(spark, tmp_path):
@@ -116,7 +177,7 @@ def test_restored_lines_keep_their_order_and_their_damage(spark, tmp_path):
     rows = ({"line_id": number, "folder": "2024/08/05", "line_text": text} for number, text in texts.items())
     compaction.restore_archive(table(spark, "archive_lines", rows), str(tmp_path))
 
-    records = read_day_records(spark, str(tmp_path)).select("readable", "ticker", "sequence").collect()
+    records = read_day_records(spark, str(tmp_path)).select("readable", "ticker", F.get("version", 1)).collect()
     assert records == [(True, "EARLIER", 3), (False, None, None), (True, None, None), (True, "LATER", 7)]
 
 

@@ -13,12 +13,13 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from candlemill.jobs.compaction import recompact_stale_days
 from candlemill.jobs.index import build_index
 from candlemill.jobs.publish import publish_histories
 from candlemill.operators.messages import parse_bar_messages
 from candlemill.operators.versions import daily_bars
 from candlemill.sources.lake import read_lake
-from candlemill.sources.search_index import ELASTICSEARCH_CONNECTOR
+from candlemill.sources.search_index import ELASTICSEARCH_CONNECTOR, index_table
 from candlemill.sources.topics import KafkaTopic
 from candlemill.streaming.triggers import AT_ONCE
 from tests.building import record, tuples, write_history
@@ -34,12 +35,15 @@ def stand_in(connector: str) -> type[DataSource]:
         def write(self, rows):
             for row in rows:
                 with self.path.open("a") as log:
-                    log.write(json.dumps(row.asDict(), default=repr) + "\n")
+                    log.write(json.dumps(row.asDict(), default=lambda raw: bytes(raw).decode()) + "\n")
             return WriterCommitMessage()
 
         def read(self, partition):
-            for offset, line in enumerate(self.path.read_text().splitlines()):
-                yield json.loads(line)["value"].encode(), 0, offset, datetime(2024, 1, 1), None
+            for number, line in enumerate(self.path.read_text().splitlines()):
+                entry = json.loads(line)
+                partition, offset, day = entry.get("place", (0, number, 1))
+                headers = [(key, value.encode()) for key, value in entry.get("headers", [])]
+                yield entry["value"].encode(), partition, offset, datetime(2024, 1, day), headers
 
     class Tail(SimpleDataSourceStreamReader):
         def __init__(self, path):
@@ -76,7 +80,7 @@ def stand_in(connector: str) -> type[DataSource]:
     return StandIn
 
 
-def test_the_last_version_of_a_bar_reaches_kafka_last(spark, tmp_path):
+def test_the_last_download_counts_in_whatever_order_kafka_gets_it(spark, tmp_path):
     # The oldest download is by far the longest, so its task would finish after the others.
     write_history(tmp_path / "in/0", "A", [record("A", "2024-01-01", 0)] * 2000, changed_at=100)
     for number in range(1, 6):
@@ -85,11 +89,25 @@ def test_the_last_version_of_a_bar_reaches_kafka_last(spark, tmp_path):
     topic = KafkaTopic("broker.example:9092", "bars", {"log": f"{tmp_path}/log"}, connector="broker")
 
     assert publish_histories(spark, f"{tmp_path}/in", topic) == 0
-    received = parse_bar_messages(topic.read(spark)).select("ticker", "bar_date", "message_id", "close_price")
-    assert tuples(daily_bars(received, ["message_id"]), "close_price") == [(5,)]
+    received = parse_bar_messages(topic.read(spark)).select("ticker", "bar_date", "version", "close_price")
+    assert tuples(daily_bars(received, ["version"]), "close_price") == [(5,)]
     assert received.count() == 2005
 
 
+def test_the_later_of_two_unkeyed_messages_reaches_the_index_whatever_their_partitions(spark, consumer, tmp_path):
+    sent = [(0, 900, 1, 10.0), (1, 100, 2, 12.0), (2, 500, 1, 11.0)]
+    entries = ({"value": json.dumps(record("A", "2024-01-01", close)), "place": place} for *place, close in sent)
+    (tmp_path / "log").write_text("".join(json.dumps(entry) + "\n" for entry in entries))
+    spark.dataSource.register(stand_in("broker"))
+    topic = KafkaTopic("broker.example:9092", "bars", {"log": f"{tmp_path}/log"}, connector="broker")
+
+    with replace(consumer, bars=topic).running(spark, AT_ONCE) as streams:
+        streams.ingest.processAllAvailable()
+    recompact_stale_days(spark, consumer.lake, consumer.store)
+    build_index(spark, consumer.store, f"{tmp_path}/index")
+    assert tuples(index_table(spark, f"{tmp_path}/index").read(), "close") == [(12,)]
+
+
 def test_the_ingest_lands_a_kafka_stream(spark, consumer, tmp_path):
     (tmp_path / "log").write_text(json.dumps({"value": json.dumps(record("A", "2024-01-02", 2.5))}) + "\n")
     spark.dataSource.register(stand_in("broker"))

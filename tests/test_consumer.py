@@ -1,5 +1,6 @@
 """The two streams of the consumer. The broken payloads are made up for the tests."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -7,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from candlemill.sources.lake import read_lake
-from candlemill.streaming.consumer import undated_messages
 from candlemill.streaming.triggers import AT_ONCE, CATCH_UP
 from tests.building import data_files, json_lines, land, merge_command, messages, record, tuples
 
@@ -15,15 +15,26 @@ BAR = record("A", "2024-08-09", 10.0)
 
 
 def test_bad_messages_land_in_the_default_partition_and_are_counted(spark, consumer):
-    ingest = land(spark, consumer, BAR, None, b"", b"\xff", b'{"Date": "2024-08-09"', record("A", "2024/08/09", 1.0))
+    land(spark, consumer, BAR, None, b"", b"\xff", b'{"Date": "2024-08-09"', record("A", "2024/08/09", 1.0))
 
-    assert undated_messages(ingest) == 5
+    assert consumer.report_undated(spark) == 5
     landed = tuples(read_lake(spark, consumer.lake), "message_id", "year", "month", "day")
     assert landed == [(0, "2024", "08", "09"), *((number, None, None, None) for number in range(1, 6))]
     years = {path.split("/")[0] for path in data_files(consumer.lake)}
     assert years == {"year=2024", "year=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_the_undated_count_covers_all_batches_and_restarts(spark, consumer):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    consumer = replace(consumer, bars=replace(consumer.bars, files_per_batch=1))
+    for number in range(4):
+        consumer.bars.receive(messages(session, b"{", BAR, first_id=2 * number).coalesce(1))
+    assert land(session, consumer, b"{", first_id=8).lastProgress.batchId == 4
+    land(session, consumer, b"{", first_id=9)
+    assert consumer.report_undated(session) == 6
+
+
 def test_a_crash_before_the_checkpoint_is_written_doubles_nothing(spark, consumer):
     land(spark, consumer, BAR, BAR)
     land(spark, consumer, BAR, first_id=2)

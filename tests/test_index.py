@@ -65,8 +65,8 @@ def test_a_refresh_rewrites_only_what_a_change_reaches_and_equals_a_rebuild(spar
         rewritten = column(refresh_index(later, 2, bars, index), "ticker_date", "ticker_date")
         assert rewritten == [*(f"DENSE_{day(number)}" for number in range(80, 100)), f"SPARSE_{day(100)}"]
         assert_same_rows(index.read(), to_documents(with_indicators(daily_bars(earlier.union(later)))))
-    changed_months = {path.split("/")[0] for path in data_files(index.path).keys() ^ before.keys()}
-    assert changed_months == {"stored_month=2024-03-01", "stored_month=2024-04-01"}
+    added = [f"{index.path}/{path}" for path in data_files(index.path).keys() ^ before.keys()]
+    assert spark.read.parquet(*added).count() == 2 * len(rewritten)
 
 
 def test_an_audit_tells_the_ways_in_which_documents_are_wrong(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.sources.history_files import write_history_files
-from candlemill.sources.stored_tables import Partitioning, StoredTable
+from candlemill.sources.stored_tables import Layout, StoredTable
 from candlemill.sources.topics import FileTopic
 from candlemill.workspace import SHARED_FOLDER_SETTING, checkpointed, new_run_folder, shared_folder
 from tests.building import column, data_files, tuples
@@ -32,7 +32,7 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
 def test_a_topic_gets_each_message_once_and_in_order(spark, tmp_path):
     messages = spark.range(50, numPartitions=3).select(F.col("id").cast("string").alias("message"))
     topic = FileTopic(f"{tmp_path}/topic")
-    topic.publish(dying_once(messages).withColumn("headers", F.lit(None)))
+    topic.publish(dying_once(messages).withColumns({"headers": F.lit(None), "version": F.lit(None)}))
     assert column(topic.read(spark), "payload", "message_id") == [str(number).encode() for number in range(50)]
 
 
@@ -43,9 +43,9 @@ def test_history_files_are_written_and_counted_once(spark, tmp_path):
 
 
 def test_a_table_can_be_read_again_while_it_is_being_rewritten(spark, tmp_path):
-    table = StoredTable(spark, f"{tmp_path}/table", "id bigint", ["id"], Partitioning.by_hash("id", 2))
-    table.append(spark.range(10))
-    table.merge(spark.range(10, 20), lambda stored, load: dying_once(stored.union(load)))
+    table = StoredTable(spark, f"{tmp_path}/table", "ticker bigint", ["ticker"], Layout.by_ticker())
+    table.upsert(spark.range(10).toDF("ticker"))
+    table.upsert(dying_once(table.read().union(spark.range(10, 20))))
     assert tuples(table.read()) == [(number,) for number in range(20)]
 
 

@@ -2,21 +2,24 @@
 
 import json
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.jobs.publish import publish_merge_commands, publish_polls
+from candlemill.jobs.publish import publish_histories, publish_merge_commands, publish_polls
+from candlemill.operators.topic_audits import audit_partitions
 from candlemill.plans.messages import publish_history_messages, publish_minute_messages
 from candlemill.plans.messages_sql import HISTORY_MESSAGE_FIELDS, MINUTE_MESSAGE_FIELDS
 from candlemill.schemas import DAILY_RECORD, MINUTE_RECORD
+from candlemill.sources.tables import read_table, table_path
 from candlemill.sources.topics import FileTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.building import column, merge_command, moment, table, tuples
 from tests.comparing import assert_same_rows, run_sql
 
 
-def sent_objects(spark, topic: FileTopic) -> list[dict]:
-    return [json.loads(payload) for payload in column(topic.read(spark), "payload", "message_id")]
+def sent_objects(spark, topic: FileTopic, order: str = "message_id") -> list[dict]:
+    return [json.loads(payload) for payload in column(topic.read(spark), "payload", order)]
 
 
 @pytest.mark.parametrize("market", ["sample_market", "awkward_market"])
@@ -59,10 +62,29 @@ def test_every_bar_of_a_poll_carries_the_close_of_its_newest_minute(spark, tmp_p
     topic = FileTopic(f"{tmp_path}/topic")
     publish_polls(table(spark, "minute_polls", rows), topic)
 
-    sent = [(bar["Time"], bar["Close"], bar["Current Price"]) for bar in sent_objects(spark, topic)]
+    sent = [(bar["Time"], bar["Close"], bar["Current Price"]) for bar in sent_objects(spark, topic, "version")]
     assert sent == [("09:30", 10.0, 10.0), ("09:31", 12.0, 12.0), ("09:30", 11.0, 12.0)]
 
 
+def test_a_published_topic_has_no_gaps_in_its_offsets(spark, tmp_path, sample_market):
+    topic = FileTopic(f"{tmp_path}/topic")
+    publish_polls(read_table(spark, sample_market, "minute_polls"), topic)
+    publish_histories(spark, table_path(sample_market, "history_files"), topic)
+    partitions = tuples(audit_partitions(topic.read(spark)), "missing_offsets", "repeated_offsets")
+    assert len(partitions) > 1 and set(partitions) == {(0, 0)}
+
+
+def test_no_publisher_sorts_its_messages(spark, sample_market, capsys):
+    def publish(messages):
+        messages.explain()
+        messages.write.format("noop").mode("append").save()
+
+    topic = SimpleNamespace(publish=publish)
+    publish_polls(read_table(spark, sample_market, "minute_polls"), topic)
+    publish_histories(spark, table_path(sample_market, "history_files"), topic)
+    assert "rangepartitioning" not in capsys.readouterr().out
+
+
 def test_an_address_picks_the_kind_of_topic():
     assert open_topic("hdfs://cluster/topics/bars") == FileTopic("hdfs://cluster/topics/bars")
     topic = open_topic("kafka://broker.example:9092/bars?maxOffsetsPerTrigger=5")
