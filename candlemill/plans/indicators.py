@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import adjustments, indicators, recurrences, statistics
 from candlemill.operators.candles import period_candles
+from candlemill.operators.past_reports import past_reports
 from candlemill.plans.inputs import read_daily_bars, read_priced_bars
 from candlemill.schemas import DAILY_KEY
+from candlemill.sources.tables import read_table
 
 
 def basic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,11 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.ticker_summaries(indicators.with_indicators(read_daily_bars(spark, data_dir)))
 
 
+def replay_past_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's summary report as it stood after every day's fetches, to see what was known when."""
+    return past_reports(read_table(spark, data_dir, "daily_bars"))
+
+
 def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's current technical picture: the indicators of its newest bar."""
     return indicators.latest_indicators(read_daily_bars(spark, data_dir))

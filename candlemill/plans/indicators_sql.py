@@ -1,6 +1,6 @@
 """DuckDB definitions of the queries in :mod:`candlemill.plans.indicators`."""
 
-from candlemill.plans.common_sql import BARS, INDICATOR_COLUMNS, PRICED, REPORT, RETURNS, candle, indicators
+from candlemill.plans.common_sql import BARS, FETCHES, INDICATOR_COLUMNS, PRICED, REPORT, RETURNS, candle, indicators
 
 _WITH_INDICATORS = f"WITH {BARS}, {indicators('bars')}"
 _SPLIT_RATIO = "CASE WHEN stock_splits > 0 THEN stock_splits ELSE 1 END"
@@ -81,3 +81,15 @@ SELECT ticker, bar_date,
        100 * product(coalesce({_SPLIT_RATIO} * (close_price + greatest(dividends, 0)) / prev_close, 1)) OVER so_far
            AS total_index
 FROM with_returns WINDOW so_far AS (PARTITION BY ticker ORDER BY bar_date)"""
+
+# Each report is given its own copy of the history, under a ticker that is a pair of name and report date.
+REPLAY_PAST_REPORTS = f"""
+WITH {FETCHES},
+report_dates AS (SELECT DISTINCT ticker AS name, CAST(fetched_at AS DATE) AS report_date FROM fetches),
+known AS (
+    SELECT fetches.* REPLACE (struct_pack(name, report_date) AS ticker)
+    FROM fetches JOIN report_dates ON ticker = name AND CAST(fetched_at AS DATE) <= report_date
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY name, report_date, bar_date)),
+{indicators("known")},
+spans AS (SELECT ticker, count(*) AS bars, max(bar_date) AS last_date FROM known GROUP BY ticker)
+SELECT ticker.name AS ticker, ticker.report_date, * EXCLUDE (ticker) FROM spans JOIN ({REPORT}) USING (ticker)"""

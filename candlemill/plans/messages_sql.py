@@ -4,8 +4,8 @@ How numbers are spelled in a bar message is up to the JSON writer, so for those
 are defined here.
 """
 
-from candlemill.plans.common_sql import COMMANDS, HISTORY_RECORDS, MESSAGES, POLLS, PRICES, candle, whole
-from candlemill.plans.defaults import FIRST_MERGE_DAY, LAST_MERGE_DAY
+from candlemill.plans.common_sql import BARS, COMMANDS, HISTORY_RECORDS, MESSAGES, POLLS, PRICES, candle, whole
+from candlemill.plans.defaults import FEATURED_TICKER, FIRST_MERGE_DAY, HISTORY_END, HISTORY_START, LAST_MERGE_DAY
 
 HISTORY_MESSAGE_FIELDS = f"""
 WITH {HISTORY_RECORDS}
@@ -90,3 +90,13 @@ SELECT field_name, value_type, count(*) AS occurrences, min(sent_at) AS first_se
        CASE WHEN expected_type IS NULL THEN 'ignored'
             WHEN value_type IN (expected_type, 'null') THEN 'read' ELSE 'mistyped' END AS handling
 FROM sent_fields GROUP BY field_name, value_type, expected_type"""
+
+TICKER_FEED_ENTRY = f"""
+WITH {BARS}, {POLLS}
+SELECT 'daily' AS message_kind, ticker, strftime(bar_date, '%Y-%m-%d') AS date_text, NULL AS time_text, {PRICES},
+       volume, dividends, stock_splits, NULL AS current_price
+FROM bars WHERE ticker = '{FEATURED_TICKER}' AND bar_date >= DATE '{HISTORY_START}' AND bar_date < DATE '{HISTORY_END}'
+UNION ALL
+SELECT 'minute', ticker, strftime(bar_start, '%Y-%m-%d'), strftime(bar_start, '%H:%M'), {PRICES}, volume, NULL, NULL,
+       first(close_price) OVER (PARTITION BY poll_id ORDER BY bar_start DESC, record_id DESC)
+FROM polls WHERE ticker = '{FEATURED_TICKER}'"""

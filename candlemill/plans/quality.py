@@ -9,7 +9,9 @@ from candlemill.jobs.bar_table import bar_table, load_fetches, with_outcome
 from candlemill.jobs.quarantine import quarantine_daily_bars, read_quarantined_bars
 from candlemill.operators import pages, quality
 from candlemill.operators.candles import minute_candles
+from candlemill.operators.messages import parse_bar_messages
 from candlemill.operators.revisions import revision_history
+from candlemill.operators.symbols import symbol_catalogue
 from candlemill.plans.defaults import CUTOFF_DAY
 from candlemill.plans.inputs import read_daily_bars, read_minute_bars, split_at
 from candlemill.schemas import DAILY_KEY
@@ -68,3 +70,15 @@ def page_quotes_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scraped quote, and whether its price lies in the range that was traded that day."""
     quotes = pages.page_quotes(on_every_core(read_table(spark, data_dir, "quote_pages")))
     return pages.check_quotes(quotes, read_daily_bars(spark, data_dir))
+
+
+def ticker_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols each feed holds and for which days, with the histories that careless spellings have split."""
+
+    def records(rows: DataFrame, moment: str) -> DataFrame:
+        return rows.select(F.col(rows.columns[0]).alias("record"), "ticker", F.col(moment).cast("date").alias("day"))
+
+    moments = {"daily_bars": "bar_date", "minute_polls": "bar_start", "trade_ticks": "traded_at"}
+    feeds = {name: records(read_table(spark, data_dir, name), moment) for name, moment in moments.items()}
+    messages = parse_bar_messages(on_every_core(read_table(spark, data_dir, "bar_messages")), ["ticker"])
+    return symbol_catalogue({**feeds, "bar_messages": records(messages, "bar_date")})
