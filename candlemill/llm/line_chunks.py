@@ -1,8 +1,9 @@
 """Removing passages of several lines that the corpus repeats. Only Spark's own functions are used.
 
-A rolling hash runs over each pair of neighbouring lines, and a chunk ends with every pair whose hash is divisible by
-``spacing``. Boundaries so depend on the content alone: a passage is cut alike wherever it stands, and an inserted
-line disturbs only its own chunks. Each chunk starts with the last line of the one before, so none is a single line.
+A rolling hash runs over each pair of neighbouring lines, and a chunk ends with every pair whose hash leaves a given
+remainder. Boundaries so depend on the content alone: a passage is cut alike wherever it stands, and an inserted line
+disturbs only its own chunks. Each chunk starts with the last line of the one before, so none is a single line. A text
+is cut once for each remainder, so wherever a passage starts or ends, one of the cuts has a boundary there.
 
 Chunks are matched by hash, which moves no text. Only then are the bytes of first occurrences sent to the documents that
 seem to repeat them, and compared there.
@@ -26,7 +27,7 @@ def remove_repeated_chunks(docs: DataFrame, spacing: int = 2) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc_id``, null being the largest, or further up in the same one. So
     every distinct line survives somewhere, and a line that repeats on its own always stays. A chunk has
-    ``spacing + 1`` lines on average. Those at the ends of a repeated passage may share theirs with other text and stay.
+    ``spacing + 1`` lines on average. A short passage, or a line at the end of one, may fit no chunk and then stays.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``, in place of columns with these names; other columns
     and all rows are kept. Null and empty texts stay as they are, with no lines. Different rows with one id are ordered
@@ -53,10 +54,10 @@ def content_defined_chunks(text: Column, spacing: int) -> Column:
     # Only the first line can be blank, and it is then no part of a chunk.
     first = 1 + text.rlike(r"^[ \t\r]*+\n").cast("int")
 
-    def cut(hashes: Column) -> Column:
+    def cut(hashes: Column, remainder: Column) -> Column:
         def ends_chunk(line: Column) -> Column:
             earlier, later = (F.pmod(hashes[index], _MODULUS) for index in (line - 2, line - 1))
-            return ((earlier * _MULTIPLIER + later) % _MODULUS % spacing == 0) | (line == F.size(hashes))
+            return ((earlier * _MULTIPLIER + later) % _MODULUS % spacing == remainder) | (line == F.size(hashes))
 
         def chunk(start: Column, end: Column) -> Column:
             size = end - start + 1
@@ -69,7 +70,10 @@ def content_defined_chunks(text: Column, spacing: int) -> Column:
         numbers = count_up(first, F.size(hashes))
         return let(F.filter(numbers, lambda line, at: F.when(at > 0, ends_chunk(line)).otherwise(True)), between)
 
-    return let(F.transform(_lines(text), lambda line: F.xxhash64(line)), cut)
+    def all_cuts(hashes: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(F.lit(list(range(spacing))), lambda rest: cut(hashes, rest))))
+
+    return let(F.transform(_lines(text), lambda line: F.xxhash64(line)), all_cuts)
 
 
 def _lines(text: Column) -> Column:

@@ -24,7 +24,8 @@ def test_chunks_cover_all_lines_and_do_not_move_with_a_passage(spark):
     alone, shifted = chunks_of(spark, PASSAGE, f"{prose(1, 36)}\n{PASSAGE}\n{prose(2, 36)}")
     assert {line for chunk in alone for line in chunk} == set(range(40))
     assert min(map(len, alone)) >= 2 and len(alone) > 10
-    assert {range(chunk.start + 3, chunk.stop + 3) for chunk in alone[1:-1]} <= set(shifted)
+    inner = [chunk for chunk in alone if 0 < chunk.start and chunk.stop < 40]
+    assert {range(chunk.start + 3, chunk.stop + 3) for chunk in inner} <= set(shifted)
 
 
 def test_exactly_the_later_occurrences_of_chunks_go(spark):
@@ -45,6 +46,13 @@ def test_exactly_the_later_occurrences_of_chunks_go(spark):
     assert all(sum(line in text for line in PASSAGE.split("\n")) < 10 for text in cleaned[1:])
 
 
+def test_short_passages_are_removed_nearly_whole(spark):
+    passages = [prose(seed, 72) for seed in range(2000, 2030)]
+    texts = [f"{prose(seed, 24)}\n{passages[seed % 30]}\n{prose(seed + 500, 24)}" for seed in range(300)]
+    left = sum(text.count("\n") - 3 for text in cleaned_texts(spark, *texts)[30:])
+    assert left < 0.1 * 270 * 6
+
+
 def test_a_line_that_repeats_on_its_own_stays(spark):
     texts = [f"\nShared heading\n\n{prose(seed, 24)}\n\nShared footer\n" for seed in range(20)]
     assert cleaned_texts(spark, *texts) == texts
