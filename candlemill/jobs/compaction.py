@@ -20,7 +20,7 @@ from candlemill.sources.day_folders import (
     read_restored_lines,
     write_day_lines,
 )
-from candlemill.sources.lake import on_days, read_lake
+from candlemill.sources.lake import read_lake, read_lake_days
 from candlemill.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def compact(lake_rows: DataFrame, store: str) -> list[date]:
 
 def compact_days(spark: SparkSession, lake: str, store: str, days: Iterable[date]) -> list[date]:
     """Compact the given days, reading no others. A day without bars is skipped."""
-    return compact(read_lake(spark, lake).where(on_days(days)), store)
+    return compact(read_lake_days(spark, lake, days), store)
 
 
 def compact_range(spark: SparkSession, lake: str, store: str, first_day: date, last_day: date) -> list[date]:

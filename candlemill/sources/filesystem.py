@@ -18,7 +18,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
-        self._gateway = context._gateway
+        self._spark, self._gateway = spark, context._gateway
         self._settings = context._jsc.hadoopConfiguration()
         self._package = context._jvm.org.apache.hadoop.fs
         self._path = self._package.Path
@@ -44,6 +44,15 @@ class FileSystem:
         found = self._files.globStatus(self._path(f"{glob_literal(folder)}/{pattern}"))
         return sorted(status.getPath().toString() for status in found or ())
 
+    def read_lines(self, paths: Sequence[str]) -> DataFrame:
+        """The lines of text files as ``value``, also from a stream's commit log, which Spark's readers pass over."""
+        if not paths:
+            return no_rows(self._spark, "value string")
+        context, session = self._spark.sparkContext, self._spark._jsparkSession
+        lines = context._jsc.sc().textFile(",".join(map(glob_literal, paths)), 1)
+        as_text = context._jvm.org.apache.spark.sql.Encoders.STRING()
+        return DataFrame(session.createDataset(lines, as_text).toDF(), self._spark)
+
     def size_of(self, path: str) -> int:
         """The bytes of a file, or of all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()

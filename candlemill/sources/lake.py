@@ -2,13 +2,15 @@
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import count, takewhile
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_text
 from candlemill.schemas import BAR_VALUE_COLUMNS, VERSION_TYPE
-from candlemill.sources.filesystem import read_parquet_or_nothing
+from candlemill.sources.filesystem import FileSystem, glob_literal, no_rows, read_parquet_or_nothing
 
 LAKE_PARTITIONS = ("year", "month", "day")
 LAKE_SCHEMA = ", ".join(
@@ -44,8 +46,7 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     Reading from the root goes through the stream's commit log, which hides the files of unfinished batches; a day
     folder read directly would show them. Filters on ``bar_date`` prune partitions.
     """
-    rows = read_parquet_or_nothing(spark, lake, LAKE_SCHEMA)
-    return rows.withColumn("bar_date", F.concat_ws("-", *LAKE_PARTITIONS).try_cast("date"))
+    return _with_day(read_parquet_or_nothing(spark, lake, LAKE_SCHEMA))
 
 
 def undated_messages(spark: SparkSession, lake: str) -> int:
@@ -53,11 +54,35 @@ def undated_messages(spark: SparkSession, lake: str) -> int:
     return read_lake(spark, lake).where(F.col("year").isNull()).count()
 
 
-def on_days(days: Iterable[date]) -> Column:
-    """A filter for the lake rows of the given days."""
-    return F.col("bar_date").isin(list(days))
+def read_lake_days(spark: SparkSession, lake: str, days: Iterable[date]) -> DataFrame:
+    """The committed rows of some days; none for a day that the lake lacks.
+
+    The commit log names every file that was ever landed. It is searched by the executors, so that only the files of
+    these days are held and listed here.
+    """
+    files, days = FileSystem(spark, lake), list(days)
+    folders = [f"year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in days]
+    file = F.substring_index(F.get_json_object("value", "$.path"), "/", -4)
+    entries = files.read_lines(_current_log_files(files, lake))
+    committed = entries.where(F.substring_index(file, "/", 3).isin(folders)).select(file).collect()
+    if not committed:
+        return _with_day(no_rows(spark, LAKE_SCHEMA))
+    paths = (glob_literal(f"{lake}/{name}") for (name,) in committed)
+    return _with_day(spark.read.schema(LAKE_SCHEMA).option("basePath", lake).parquet(*paths))
 
 
 def read_lake_day(spark: SparkSession, lake: str, day: date) -> DataFrame:
     """The committed rows of one day; none if the lake lacks it."""
-    return read_lake(spark, lake).where(on_days([day]))
+    return read_lake_days(spark, lake, [day])
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bar_date", F.concat_ws("-", *LAKE_PARTITIONS).try_cast("date"))
+
+
+def _current_log_files(files: FileSystem, lake: str) -> list[str]:
+    """The file sink logs each batch under its number, and now and then sums up all batches in ``<number>.compact``."""
+    log = f"{lake}/_spark_metadata"
+    last = max((int(PurePosixPath(path).stem) for path in files.matching(log, "[0-9]*.compact")), default=-1)
+    later = takewhile(files.exists, (f"{log}/{number}" for number in count(last + 1)))
+    return [*([f"{log}/{last}.compact"] if last >= 0 else []), *later]

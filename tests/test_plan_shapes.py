@@ -10,7 +10,7 @@ from candlemill.plans import indicators, intraday, market
 from candlemill.sources.history_files import read_history_files
 from candlemill.sources.lake import read_lake_day
 from candlemill.sources.tables import table_path
-from tests.building import land, record
+from tests.building import land, record, tuples
 
 
 @pytest.fixture
@@ -44,9 +44,14 @@ def test_one_tickers_files_are_picked_by_the_scan(spark, sample_market, plan_of)
     assert "EqualTo(file_name,A_stock_data.json)" in plan_of(files)
 
 
-def test_one_lake_day_is_read_by_partition(spark, consumer, plan_of):
-    land(spark, consumer, record("A", "2024-08-05", 1.0))
-    assert re.search(r"PartitionFilters: .*2024-08-05", plan_of(read_lake_day(spark, consumer.lake, date(2024, 8, 5))))
+def test_one_lake_day_lists_only_its_own_files_across_a_summary_of_the_commit_log(spark, consumer):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSink.log.compactInterval", "2")
+    for number in range(3):
+        land(session, consumer, record("A", "2024-08-05", 1.0), record("A", "2024-08-06", 1.0), first_id=2 * number)
+    rows = read_lake_day(session, consumer.lake, date(2024, 8, 5))
+    assert ["/day=05/" in file for file in rows.inputFiles()] == [True] * 3
+    assert tuples(rows, "message_id", "day") == [(0, "05"), (2, "05"), (4, "05")]
 
 
 @pytest.mark.parametrize("query", [market.top_movers, indicators.latest_indicators])
