@@ -66,14 +66,14 @@ def with_personal_spans(docs: DataFrame, models: dict[str, SpanModel], threshold
     kinds = F.map_from_arrays(F.lit(list(models)), F.lit([FINDERS[name].kind for name in models]))
     weights = F.map_from_arrays(F.lit(list(models)), F.array(*(F.lit(model.weights) for model in models.values())))
 
-    def judge(candidate: Column) -> Column:
+    def classify(candidate: Column) -> Column:
         inputs = F.array_prepend(candidate["evidence"], 1)
         terms = F.zip_with(inputs, weights[candidate["finder"]], lambda value, weight: value * weight)
         score = (1 + F.tanh(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / 2)) / 2
         return span(kinds[candidate["finder"]], candidate, candidate["by_rule"], score)
 
-    judged = F.transform(_candidates(text_or_empty()), judge)
-    accepted = F.filter(judged, lambda one: one["by_rule"] | (one["score"] >= threshold))
+    scored = F.transform(_candidates(text_or_empty()), classify)
+    accepted = F.filter(scored, lambda one: one["by_rule"] | (one["score"] >= threshold))
     return docs.withColumn("personal_spans", in_text_order(accepted, KINDS))
 
 

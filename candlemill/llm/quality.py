@@ -97,7 +97,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, feature_count: int = 256, bandwidth: float = 3.0, penalty: float = 0.3
+    docs: DataFrame, labels: DataFrame, feature_count: int = 256, bandwidth: float = 4.0, penalty: float = 0.1
 ) -> QualityModel:
     """Learn ``labels.quality`` (1 is good) from the texts of all documents that have a label.
 

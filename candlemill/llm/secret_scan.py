@@ -112,7 +112,7 @@ def _entropy_spans(text: Column, known: Column, allow_list: tuple[str, ...]) ->
             bits = bits.when(F.translate(value, alphabet, "") == "", peak)
         return bits
 
-    def judge(match: Column) -> Column:
+    def measure(match: Column) -> Column:
         bits = let(F.replace(match["value"], F.lit("=")), bits_if_random)
         return span(F.lit("entropy"), match, F.lit(False), bits)
 
@@ -121,5 +121,5 @@ def _entropy_spans(text: Column, known: Column, allow_list: tuple[str, ...]) ->
         same_end = F.get(known, F.array_position(ends, one["end"]).cast("int") - 1)
         return same_end.isNull() | (same_end["start"] > one["start"])
 
-    random = F.filter(F.transform(find_matches(text, _CANDIDATE), judge), lambda one: one["score"].isNotNull())
+    random = F.filter(F.transform(find_matches(text, _CANDIDATE), measure), lambda one: one["score"].isNotNull())
     return let(known["end"], lambda ends: F.filter(random, lambda one: is_new(one, ends)))

@@ -41,7 +41,7 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 def test_summed_equations_give_the_ridge_solution_of_all_rows(model):
     texts, targets = zip(*map(sample, range(400)))
     inputs = model.features(text_statistics(pa.array(texts)))
-    assert inputs.T @ (targets - inputs @ model.weights) == pytest.approx(0.3 * model.weights, abs=1e-7)
+    assert inputs.T @ (targets - inputs @ model.weights) == pytest.approx(0.1 * model.weights, abs=1e-7)
 
 
 def test_isotonic_regression_pools_the_violators():
