@@ -19,21 +19,22 @@ StreamStarter = Callable[[DataFrame, Trigger], StreamingQuery]
 def replay(feed: DataFrame, arrival: str, inbox: str, start: StreamStarter, deliveries: int = 3) -> None:
     """Hand ``feed`` to a streaming job in ``deliveries`` parts of about equal size, in the order of ``arrival``.
 
-    Each part is moved into the new folder ``inbox`` and becomes one micro-batch of the job that
+    Each part is moved into a new folder within ``inbox`` and becomes one micro-batch of the job that
     ``start(stream, trigger)`` starts. The job is stopped after the first part and resumes from its checkpoint, so
-    that a long backfill shows early whether it can be restarted.
+    that a long backfill shows early whether it can be restarted. The copy of the feed is removed at the end.
     """
     spark = feed.sparkSession
     files = FileSystem(spark, inbox)
-    stream = read_file_stream(spark, f"{inbox}/arrived", feed.schema.toDDL())
-    with files.staging_folder(inbox) as waiting:
+    with files.staging_folder(inbox) as staging:
+        waiting, arrived = f"{staging}/waiting", f"{staging}/arrived"
+        stream = read_file_stream(spark, arrived, feed.schema.toDDL())
         _write_deliveries(feed, arrival, deliveries, waiting)
         parts = sorted(files.names_in(waiting), key=lambda name: (len(name), name))
         for parts_of_run in (parts[:1], parts[1:]):
             query = start(stream, AT_ONCE)
             try:
                 for part in parts_of_run:
-                    files.move(f"{waiting}/{part}", f"{inbox}/arrived/{part}")
+                    files.move(f"{waiting}/{part}", f"{arrived}/{part}")
                     query.processAllAvailable()
             finally:
                 query.stop()

@@ -80,18 +80,12 @@ class BandAlerts(LiveView):
         places = self.journal.places_of(batch)
         if not places.periods:
             return
-        upper, lower, side = F.col("bb_upper"), F.col("bb_lower"), F.col("side")
         this_batch = F.lit(batch_id).cast("bigint")
-        banded = look_up(batch, self._bands_on(list(map(date.fromisoformat, places.periods))), ["ticker", "trade_date"])
-        breaches = banded.withColumn("side", crossed_side(F.col("price"), upper, lower)).where(side.isNotNull())
+        breaches = self.breaches_among(batch, list(map(date.fromisoformat, places.periods)))
         known = self.journal.read(places).where(F.col("batch_id") < batch_id)
         with cached(breaches.distinct().join(known, "trade_id", "left_anti")) as fresh:
-            as_alerts = fresh.select(
-                *self.KEY,
-                F.when(side == "upper", upper).otherwise(lower).alias("band"),
-                F.lit(1).alias("breaches"),
-                *(F.col(name).alias(f"first_{name}") for name in (*TRADE_ORDER, "price")),
-            )
+            firsts = (F.col(name).alias(f"first_{name}") for name in (*TRADE_ORDER, "price"))
+            as_alerts = fresh.select(*self.KEY, "band", F.lit(1).alias("breaches"), *firsts)
             parts = self.table.matching(as_alerts, self.KEY).unionByName(as_alerts, allowMissingColumns=True)
             alerts = parts.groupBy(*self.KEY).agg(
                 F.sum("breaches").alias("breaches"),
@@ -101,6 +95,13 @@ class BandAlerts(LiveView):
             self.table.upsert(alerts.where("NOT is_done").select("*", "first.*", this_batch.alias("batch_id")))
             self.journal.upsert(fresh.withColumn("batch_id", this_batch))
 
+    def breaches_among(self, trades: DataFrame, days: list[date]) -> DataFrame:
+        """Those of the prepared trades of some days that lie beyond a band, with its ``side`` and its value."""
+        upper, lower, side = F.col("bb_upper"), F.col("bb_lower"), F.col("side")
+        banded = look_up(trades, self._bands_on(days), ["ticker", "trade_date"])
+        breaches = banded.withColumn("side", crossed_side(F.col("price"), upper, lower)).where(side.isNotNull())
+        return breaches.withColumn("band", F.when(side == "upper", upper).otherwise(lower))
+
     def _bands_on(self, days: list[date]) -> DataFrame:
         """Each ticker's bands for each of a batch's few days, which makes the as-of lookup a plain join."""
         next_date = F.col("next_date")

@@ -8,8 +8,10 @@ from candlemill.operators.messages import minute_messages
 from candlemill.operators.pages import check_quotes
 from candlemill.operators.tiles import tiled
 from candlemill.operators.versions import daily_bars
-from candlemill.schemas import CANDLE_COLUMNS
-from tests.building import OPENING, data_files, land, record
+from candlemill.schemas import CANDLE_COLUMNS, MINUTE_KEY
+from candlemill.sources.stored_tables import Layout, StoredTable
+from candlemill.streaming.trade_feed import BandAlerts
+from tests.building import OPENING, closes, data_files, land, record
 
 ROWS = 30_000
 
@@ -65,6 +67,20 @@ def test_members_of_a_crowded_cell(feed, capsys):
     assert_whole_and_split(tiled(members, tile_size=ROWS), capsys)
 
 
+def test_trades_of_a_hot_ticker_against_its_bands(cramped, feed, tmp_path, capsys):
+    alerts = BandAlerts(cramped, str(tmp_path))
+    alerts.set_daily_bars(closes(cramped, **{str(number): [1.0, 2.0] for number in range(1000)}))
+    trades = feed.select("record_id", "ticker", F.lit(OPENING.date()).alias("trade_date"), F.lit(9.0).alias("price"))
+    assert_whole_and_split(alerts.breaches_among(trades, [OPENING.date()]), capsys)
+
+
+def test_journal_rows_of_a_hot_minute(cramped, feed, tmp_path, capsys):
+    rows = feed.select("record_id", "ticker", F.lit(str(OPENING)).cast("timestamp_ntz").alias("bar_start"))
+    journal = StoredTable(cramped, str(tmp_path), rows.schema.toDDL(), [], Layout.by_minute("bar_start"))
+    journal.upsert(rows)
+    assert_whole_and_split(journal.matching(rows, MINUTE_KEY), capsys)
+
+
 def test_the_ingest_writes_a_busy_day_with_several_tasks_and_a_quiet_day_with_one(cramped, consumer):
     busy = (record(f"T{number}", "2024-08-05", number) for number in range(5000))
     land(cramped, consumer, *busy, *[record("A", "2024-08-06", 1.0)] * 20)

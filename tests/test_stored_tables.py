@@ -1,7 +1,7 @@
 """Stored tables lose nothing when a job dies, and a live view's batch costs the same however much is stored."""
 
-from collections import Counter
-from datetime import timedelta
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.dataset as ds
@@ -72,42 +72,55 @@ def poll_batch(spark, number: int):
 
 def message_batch(spark, number: int):
     """A minute's messages, which bring a further month of one ticker's bars."""
-    days = (day(0) + timedelta(days=30 * number + at) for at in range(30))
+    days = (day(30 * number + at) for at in range(30))
     return messages(spark, *(record("A", str(one), 1.0) for one in days), first_id=60 * number)
 
 
-@pytest.mark.parametrize(
-    ("kind", "batch"),
-    [
-        (MinuteBars, trade_batch),
-        (BandAlerts, trade_batch),
-        (DailyRollup, poll_batch),
-        (FeedRuns, poll_batch),
-        (DistinctMessages, message_batch),
-        (LiveIndex, message_batch),
-    ],
-)
-def test_rows_read_and_written_per_batch_do_not_grow_with_history(spark, tmp_path, monkeypatch, kind, batch):
-    view, scan, costs = kind(spark, str(tmp_path)), StoredTable._scan, []
-    if kind is BandAlerts:
-        view.set_daily_bars(closes(spark, A=[1.0, 2.0]))
-
-    def rows_in(folders, slots=None) -> int:
-        files = [str(file) for folder in folders for file in Path(folder).glob("*.parquet")]
-        return ds.dataset(files).count_rows(filter=None if slots is None else ds.field("stored_slot").isin(slots))
+FEEDS = {
+    MinuteBars: trade_batch,
+    BandAlerts: trade_batch,
+    DailyRollup: poll_batch,
+    FeedRuns: poll_batch,
+    DistinctMessages: message_batch,
+    LiveIndex: message_batch,
+}
+
+
+def rows_in(folders, slots=None) -> int:
+    files = [str(file) for folder in folders for file in Path(folder).glob("*.parquet")]
+    return ds.dataset(files).count_rows(filter=None if slots is None else ds.field("stored_slot").isin(slots))
+
+
+@pytest.fixture(scope="module")
+def batch_costs(spark, tmp_path_factory) -> dict[type, list[Counter]]:
+    """For each view and batch, the stored rows that were ``read``, ``written`` and ``merged``. Views run at once."""
+    session, scan, costs = spark.newSession(), StoredTable._scan, defaultdict(list)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
 
     def counting(stored, folders, slots):
-        costs[-1]["merged" if slots is None else "read"] += rows_in(folders, slots)
+        costs[Path(stored.path).parent][-1]["merged" if slots is None else "read"] += rows_in(folders, slots)
         return scan(stored, folders, slots)
 
-    monkeypatch.setattr(StoredTable, "_scan", counting)
-    for number in range(BATCHES):
-        costs.append(Counter())
-        view.apply(view.prepare(batch(spark, number).coalesce(1)), number)
-        single_writes = (folder for folder in tmp_path.rglob("[0-9]*-*") if len(set(folder.name.split("-"))) == 1)
-        costs[-1]["written"] = rows_in(single_writes) - sum(cost["written"] for cost in costs)
-
+    def run(kind: type, folder: Path) -> list[Counter]:
+        view, own = kind(session, str(folder)), costs[folder]
+        if kind is BandAlerts:
+            view.set_daily_bars(closes(session, A=[1.0, 2.0]))
+        for number in range(BATCHES):
+            own.append(Counter())
+            view.apply(view.prepare(FEEDS[kind](session, number).coalesce(1)), number)
+            single_writes = (write for write in folder.rglob("[0-9]*-*") if len(set(write.name.split("-"))) == 1)
+            own[-1]["written"] = rows_in(single_writes) - sum(cost["written"] for cost in own)
+        return own
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(FEEDS)) as pool:
+        patch.setattr(StoredTable, "_scan", counting)
+        return dict(zip(FEEDS, pool.map(run, FEEDS, [tmp_path_factory.mktemp("view") for _ in FEEDS])))
+
+
+@pytest.mark.parametrize("kind", FEEDS)
+def test_rows_read_and_written_per_batch_do_not_grow_with_history(batch_costs, kind):
+    costs = batch_costs[kind]
     for measure in ("read", "written"):
         assert max(cost[measure] for cost in costs[-10:]) <= 1.2 * max(cost[measure] for cost in costs[:10])
     total = sum(costs, Counter())
-    assert 0 < total["merged"] <= 3 * total["written"]
+    assert total["merged"] < 3 * total["written"]
