@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.vectors import densify
+from candlemill.operators.coarse_vectors import coarsen, possible_pairs
 from candlemill.operators.components import component_roots
 from candlemill.operators.hyperplanes import likely_pairs
 from candlemill.operators.indicators import daily_series
@@ -23,6 +24,9 @@ from candlemill.workspace import checkpointed
 
 MIN_RETURNS = 30
 
+# So many coarse vectors take the room of one full vector, so their tiles can have that many more.
+_COARSE_PER_FULL_VECTOR = 8
+
 
 def comovement_groups(
     priced_bars: DataFrame,
@@ -33,23 +37,23 @@ def comovement_groups(
 ) -> DataFrame:
     """Groups of tickers that are linked, directly or through a chain, by a similarity of ``threshold``.
 
-    The result is exact, and its arithmetic grows with the square of the tickers that trade at the same time. For a
-    market too wide for that, allow a ``miss_rate`` per link; candidates are then found as in :func:`comoving_pairs`.
+    The result is exact. Full vectors meet only within the groups that a screening of their coarse forms leaves
+    possible, but that screening grows with the square of the tickers that trade at the same time. For a market too
+    wide for it, allow a ``miss_rate`` per link; candidates are then found as in :func:`comoving_pairs`.
 
     A tile hands on one row per ticker, its link count and a local root, never the links themselves: those are
     quadratic in a large group.
     """
     vectors = checkpointed(return_vectors(priced_bars, threshold, min_returns))
     if miss_rate:
-        members = _cells_by_hashing(vectors, threshold, miss_rate, tile_size).withColumn("never_asks", F.lit(False))
+        members = _cells_by_hashing(vectors, threshold, miss_rate, tile_size)
     else:
-        members = _cells_by_period(vectors, tile_size)
+        members = _cells_by_screening(vectors, threshold, _COARSE_PER_FULL_VECTOR * tile_size)
 
     def link(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        names = pc.unique(pa.chunked_array(queries["ticker"].chunks + candidates["ticker"].chunks)).sort()
-        left, right = (pc.index_in(side["ticker"], names).to_numpy() for side in (queries, candidates))
+        names, left, right = _numbered(queries, candidates)
         rows, columns, _ = _similar(queries, candidates, threshold)
-        once = candidates["never_asks"].to_numpy()[columns] | (left[rows] < right[columns])
+        once = left[rows] < right[columns]
         ends = np.stack([left[rows[once]], right[columns[once]]])
         linked, links = np.unique(ends, return_counts=True)
         roots = _least_connected(ends, len(names))[linked]
@@ -114,18 +118,33 @@ def return_vectors(priced_bars: DataFrame, threshold: float, min_returns: int) -
     return vectors.where(F.size("days") >= min_returns)
 
 
+def _cells_by_screening(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """One cell for each set of tickers that possible links connect. A ticker without any is in no cell."""
+
+    def screen(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        names, left, right = _numbered(queries, candidates)
+        roots = np.arange(len(names))
+        for rows, columns in possible_pairs(queries, candidates, threshold):
+            roots = _least_connected(roots[np.stack([left[rows], right[columns]])], len(names))[roots]
+        return pa.table({"ticker": names, "local_root": names.take(roots)})
+
+    periods = _cells_by_period(checkpointed(coarsen(vectors)), tile_size)
+    roots = component_roots(compare_in_tiles(periods, screen, "ticker string, local_root string", tile_size))
+    cells = roots.union(roots.select("root", "root").distinct()).toDF("ticker", "cell")
+    return cells.join(vectors, "ticker").withColumn("is_query", F.explode(F.lit([True, False])))
+
+
 def _cells_by_period(vectors: DataFrame, tile_size: int) -> DataFrame:
     """Cells in which all tickers with overlapping cores meet, namely in the period in which the later core starts.
 
-    A ticker is a query in its own first period, and a candidate in all that its core reaches. In the later ones it
-    ``never_asks``, so a link to it is found from the other end only.
+    A ticker is a query in its own first period, and a candidate in all that its core reaches.
     """
     tickers, span = vectors.agg(F.count("*"), F.max("core_end") - F.min("core_start") + 1).first()
     period_days = math.ceil((span or 1) / math.ceil(2 * (tickers or 1) / tile_size))
     first, last = (F.floor(F.col(end) / period_days) for end in ("core_start", "core_end"))
     starting = vectors.withColumns({"cell": first, "is_query": F.lit(True)})
     present = vectors.withColumn("cell", F.explode(F.sequence(first, last))).withColumn("is_query", F.lit(False))
-    return starting.unionByName(present).withColumn("never_asks", first < F.col("cell"))
+    return starting.unionByName(present)
 
 
 def _cells_by_hashing(vectors: DataFrame, threshold: float, miss_rate: float, tile_size: int) -> DataFrame:
@@ -146,6 +165,12 @@ def _neighbourhoods(pairs: DataFrame) -> DataFrame:
     return ends.select("cell", F.col("col").alias("ticker"), (F.col("pos") == 0).alias("is_query")).distinct()
 
 
+def _numbered(queries: pa.Table, candidates: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A tile's tickers in order, and the numbers of its queries and of its candidates among them."""
+    names = pc.unique(pa.chunked_array(queries["ticker"].chunks + candidates["ticker"].chunks)).sort()
+    return names, *(pc.index_in(side["ticker"], names).to_numpy() for side in (queries, candidates))
+
+
 def _similar(queries: pa.Table, candidates: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The positions of the queries and candidates that reach the threshold, and their similarities."""
     both = pa.concat_tables([queries, candidates])

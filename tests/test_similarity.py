@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from candlemill.operators.chart_shapes import chart_shapes, nearest_shapes
-from candlemill.operators.comovement import comovement_groups, comoving_pairs
+from candlemill.operators.coarse_vectors import coarsen, possible_pairs
+from candlemill.operators.comovement import comovement_groups, comoving_pairs, return_vectors
 from candlemill.operators.components import component_roots
 from candlemill.operators.tiles import TILE_KEY, tiled
 from candlemill.operators.versions import priced_bars
@@ -41,6 +42,16 @@ def test_groups_stay_exact_with_many_periods_and_tiles(request, spark, market):
     assert_same_rows(groups, run_sql(models_sql.COMOVEMENT_GROUPS, data_dir))
 
 
+def test_screening_keeps_every_link_and_rules_out_nearly_all_other_pairs(spark, wide_market):
+    coarse = coarsen(return_vectors(read_priced_bars(spark, wide_market), 0.8, 30)).toArrow()
+    returns = return_matrix(wide_market).loc[coarse["ticker"].to_pylist()].to_numpy()
+    units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+    cosines, possible = units @ units.T, np.zeros((len(units), len(units)), bool)
+    for pairs in possible_pairs(coarse, coarse, 0.8):
+        possible[pairs] = True
+    assert possible[cosines >= 0.8].all() and cosines[possible].min() > 0.7
+
+
 def test_hashing_with_a_tiny_miss_rate_finds_the_same_groups(spark, wide_market):
     groups = comovement_groups(read_priced_bars(spark, wide_market), miss_rate=1e-6)
     assert_same_rows(groups, run_sql(models_sql.COMOVEMENT_GROUPS, wide_market))
