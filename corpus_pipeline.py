@@ -36,7 +36,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(shortened, F.length("text")).otherwise(F.col("row.n_chars")))
     has_text_left = ~shortened | F.col("text").rlike(r"\S")
-    return remove_repeated_chunks(rows).select(F.inline(F.when(has_text_left, F.array(row))))
+    return remove_repeated_chunks(rows).where(has_text_left).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
