@@ -1,5 +1,6 @@
 """Packing documents into training sequences with little padding, cutting only those that exceed a sequence."""
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from candlemill.llm.words import Ragged, bounds_of, ranges, slices
 from candlemill.session import task_count
 
 _TASK_BYTES = 128 << 20
-_TOKENISING_BYTES = 2 << 20
+_TOKENISING_BYTES = 1 << 20
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -29,6 +30,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task on every core, and each thread of the tokenizer would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode = None
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], _TOKENISING_BYTES)):
             encode = encode or text_encoder(tokenizer.value)
