@@ -1,17 +1,19 @@
 """Finding what is connected within groups, without listing the pairs of a group or putting it into one task.
 
 Every member is first compared with its group's leader. Members that link to the leader are thereby connected with each
-other and need no comparison among themselves, so a group of near copies costs linear work. The remaining members are
-compared with all others, in tiles of bounded size, and a tile skips every pair that it has already connected.
+other and need no comparison among themselves, so a group of near copies costs linear work. Nor do members meet that
+are known to be too remote from each other. The pairs that remain are compared in tiles of bounded size, and a tile
+skips every pair that it has already connected.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm.expressions import count_up
 from candlemill.llm.frames import stored
 from candlemill.llm.words import slices
 from candlemill.operators.lookups import look_up
@@ -20,21 +22,27 @@ from candlemill.operators.lookups import look_up
 Comparison = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 BLOCK_BYTES = 1 << 20
+REACH = 3
+
 _ROW_BYTES = 256
+# A member's kind is twice its remoteness, plus one if it links to the leader.
+_KINDS = 2 * (REACH + 1)
 
 
 def spanning_links(members: DataFrame, comparison: Comparison, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Linked pairs ``(node, other)`` that connect the same nodes as all linked pairs within the groups would.
 
     ``members`` has one row for each ``group`` and ``node``, with the node's ``payload``. The member with the highest
-    ``priority`` leads its group, which matters for the cost but not for the result.
+    ``priority`` leads its group, which matters for the cost but not for the result. ``remoteness``, from 0 to
+    ``REACH``, is the caller's promise that two members don't link if theirs add up to more than ``REACH``.
     """
     lead = F.max(F.struct("priority", "node", "payload"))
     leaders = members.groupBy("group").agg(lead["node"].alias("leader"), lead["payload"].alias("leader_payload"))
     followers = look_up(members, leaders, ["group"]).where(F.col("node") != F.col("leader"))
-    compared = followers.select("group", "node", "payload", "leader", "leader_payload").mapInArrow(
+    carried = ("group", "node", "remoteness", "payload")
+    compared = followers.select(*carried, "leader", "leader_payload").mapInArrow(
         lambda batches: _compare_with_leaders(batches, comparison, block_bytes),
-        members.select("group", "node", "payload").schema.add("leader", "long").add("settled", "boolean"),
+        members.select(*carried).schema.add("leader", "long").add("settled", "boolean"),
     )
     compared = stored(compared, "followers")
     in_tiles = (
@@ -59,17 +67,23 @@ def _compare_with_leaders(
 
 
 def _deal_to_tiles(compared: DataFrame, block_bytes: int) -> DataFrame:
-    """Cut each group into blocks, the unsettled members first, and pair up the blocks unless both are settled."""
-    settled, share = F.col("settled"), (F.octet_length("payload") + _ROW_BYTES) / block_bytes
-    block_counts = compared.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~settled, share).otherwise(0))).alias("open"),
-        F.ceil(F.sum(F.when(settled, share).otherwise(0))).alias("closed"),
-        F.count("*").alias("size"),
+    """Cut each group into blocks of members of one kind, and pair up the blocks between which a link could be new."""
+    settled, remoteness, blocks = F.col("settled"), F.col("remoteness"), F.col("blocks")
+    kind, share = 2 * remoteness + settled.cast("int"), (F.octet_length("payload") + _ROW_BYTES) / block_bytes
+    block_counts = (F.ceil(F.sum(F.when(kind == one, share).otherwise(0))).cast("int") for one in range(_KINDS))
+    groups = compared.groupBy("group").agg(
+        F.array(*block_counts).alias("blocks"), ((F.count("*") > 1) & ~F.bool_and(settled)).alias("open")
     )
-    rows = look_up(compared, block_counts.where("open > 0 AND size > 1"), ["group"])
-    open_blocks, closed_blocks, lot = F.col("open"), F.col("closed"), F.xxhash64("node")
-    block = F.when(settled, open_blocks + F.pmod(lot, closed_blocks)).otherwise(F.pmod(lot, open_blocks))
-    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(closed_blocks) - 1)
+    rows = look_up(compared, groups.where("open"), ["group"])
+
+    def is_worth_meeting(other: Column) -> Column:
+        return ~(settled & (other % 2 == 1)) & (remoteness + F.shiftright(other, 1) <= REACH)
+
+    def blocks_of(other: Column) -> Column:
+        return F.transform(count_up(F.lit(0), blocks[other] - 1), lambda number: number * _KINDS + other)
+
+    block = F.pmod(F.xxhash64("node"), blocks[kind]) * _KINDS + kind
+    partners = F.flatten(F.transform(F.filter(F.lit(list(range(_KINDS))), is_worth_meeting), blocks_of))
     paired = rows.select("group", "node", "payload", block.alias("block"), F.explode(partners).alias("partner"))
     return paired.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
 

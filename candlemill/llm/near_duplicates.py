@@ -5,6 +5,8 @@
    rarest postings, so only those prefixes are merged. The ``t - 1`` longest lists are skipped, and collisions in them
    are counted by probing the signatures (Li, Lu and Lu, 2008).
 3. Nodes that matches connect are compared on their full shingle sets, and the confirmed links give the groups.
+
+Texts that fill in one template collide with each other without being near copies. ``crowds`` keeps them from meeting.
 """
 
 import hashlib
@@ -18,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.llm.crowds import CROWD_SIZE, memberships, with_remoteness
 from candlemill.llm.frames import DOCUMENT_KEY, keyed_texts, select_documents, stored
 from candlemill.llm.linking import BLOCK_BYTES, spanning_links
 from candlemill.llm.words import (
@@ -88,7 +91,7 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``is_first``.
 
@@ -96,6 +99,7 @@ def near_duplicate_groups(
     one shingle. A null text or one without words has none and is linked with nothing. ``component_id`` is the smallest
     id that links lead to, null being the largest, and ``is_first`` marks that document. Rows that share only an id are
     separate documents, ordered by ``text_hash``. Repeated rows get the same result, and other columns are ignored.
+    ``block_bytes`` and ``crowd_size`` shape the work, not the result.
     """
     sketches = keyed_texts(docs).mapInArrow(
         lambda batches: _sketch(batches, similarity),
@@ -105,12 +109,15 @@ def near_duplicate_groups(
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
     same_sets = sketches.where("n_shingles > 0").groupBy("digest")
     nodes = stored(same_sets.agg(F.min("node").alias("node"), F.min(place).alias("first")), "distinct-sets")
-    prefixes = stored(_prefixes(sketches.join(nodes, "node", "left_semi"), sketches, similarity), "prefixes")
+    prefixes = _prefixes(sketches.join(nodes, "node", "left_semi"), sketches, similarity, crowd_size)
+    texts = _texts_of(prefixes, docs)
+    hopeful = with_remoteness(prefixes, texts, similarity.shingle_sets, similarity.percent)
 
-    posted = prefixes.select(F.explode("prefix").alias("group"), "node", "priority", F.col("code").alias("payload"))
+    posted = memberships(hopeful, F.col("prefix"), F.col("code"))
     matched = _components(spanning_links(posted, similarity.compare_signatures, block_bytes))
-    candidates = stored(matched.join(prefixes.select("node", "priority", *DOCUMENT_KEY), "node"), "candidates")
-    confirmed = _components(spanning_links(_with_texts(candidates, docs), similarity.compare_texts, block_bytes))
+    candidates = stored(matched.join(hopeful.select("node", "priority", "family", "remoteness"), "node"), "candidates")
+    gathered = memberships(texts.select("node", "text").join(candidates, "node"), F.array("group"), F.col("text"))
+    confirmed = _components(spanning_links(gathered, similarity.compare_texts, block_bytes))
 
     grouped = nodes.join(confirmed, "node", "left").withColumn("group", F.coalesce("group", "node"))
     firsts = look_up(grouped.drop("first"), grouped.groupBy("group").agg(F.min("first").alias("first")), ["group"])
@@ -155,20 +162,29 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
-def _prefixes(nodes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefixes(nodes: DataFrame, sketches: DataFrame, similarity: Similarity, crowd_size: int) -> DataFrame:
     """The nodes that share enough postings to match anything, with the shared ones among their rarest postings.
 
     Postings of a single node are the rarest and lead nowhere, so the prefix is the shared ones without the commonest.
     The sum of the list lengths is highest for the node that is most like all others, which makes it a good leader.
+    A node is ``crowded`` if even its prefix reaches a list of more than ``crowd_size`` nodes. Its ``family`` is the
+    node that heads most of its shorter lists, which near copies nearly always agree on.
     """
     skipped = similarity.least_collisions - 1
     posted = nodes.select("node", F.explode("postings").alias("posting"))
-    shared = look_up(posted, posted.groupBy("posting").count().where("count > 1"), ["posting"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "posting")))["posting"]
-    ordered = shared.groupBy("node").agg(by_rarity.alias("shared"), F.sum("count").alias("priority"))
+    lists = posted.groupBy("posting").agg(F.count("*").alias("count"), F.min("node").alias("head"))
+    by_node = look_up(posted, lists.where("count > 1"), ["posting"]).groupBy("node")
+    ordered = by_node.agg(
+        F.sort_array(F.collect_list(F.struct("count", "posting"))).alias("shared"),
+        F.sum("count").alias("priority"),
+        F.coalesce(F.mode(F.when(F.col("count") <= crowd_size, F.col("head")), True), "node").alias("family"),
+    )
     prefix = F.slice("shared", 1, F.size("shared") - skipped)
-    hopeful = ordered.where(F.size("shared") > skipped).select("node", "priority", prefix.alias("prefix"))
-    return hopeful.join(sketches.select("node", *DOCUMENT_KEY, "code"), "node")
+    hopeful = ordered.where(F.size("shared") > skipped).withColumns(
+        {"prefix": prefix["posting"], "crowded": F.array_max(prefix["count"]) > crowd_size}
+    )
+    described = sketches.select("node", *DOCUMENT_KEY, "n_shingles", "code")
+    return stored(hopeful.drop("shared").join(described, "node"), "prefixes")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -177,8 +193,8 @@ def _components(links: DataFrame) -> DataFrame:
     return roots.union(roots.select("root", "root").distinct()).withColumnRenamed("root", "group")
 
 
-def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = keyed_texts(select_documents(docs, candidates, listed=True))
+def _texts_of(prefixes: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = keyed_texts(select_documents(docs, prefixes, listed=True))
     key = F.struct(*DOCUMENT_KEY).alias("key")
-    once = texts.groupBy(key).agg(F.first("text").alias("payload"))
-    return stored(candidates.select("group", "node", "priority", key).join(once, "key").drop("key"), "candidate-texts")
+    once = texts.groupBy(key).agg(F.first("text").alias("text"))
+    return stored(prefixes.select("node", "crowded", "family", key).join(once, "key").drop("key"), "candidate-texts")

@@ -21,10 +21,22 @@ def hard_corpus() -> list[tuple]:
     return [*((7 * number % 1009, text) for number, text in enumerate(texts)), *odd_rows(), (None, prose(4, 50))]
 
 
-@pytest.mark.parametrize(("similarity", "block_bytes"), [(Similarity(), 1 << 20), (Similarity(3, 85), 15_000)])
-def test_groups_equal_brute_force(spark, similarity, block_bytes):
-    rows = hard_corpus()
-    groups = near_duplicate_groups(documents(spark, rows, clashing=True), similarity, block_bytes)
+def filled_templates(count: int, least_words: int, most_words: int) -> list[tuple]:
+    """One template with different endings. Every fifth text is a near copy of the one before."""
+    texts = []
+    for seed in range(count):
+        ending = prose(1000 + seed, least_words + 7 * seed % (most_words - least_words))
+        texts.append(f"{texts[-1]} again" if seed % 5 == 4 else f"{prose(5, 200)} {ending}")
+    return list(enumerate(texts, start=2000))
+
+
+@pytest.mark.parametrize(
+    ("similarity", "block_bytes", "crowd_size"),
+    [(Similarity(), 1 << 20, 256), (Similarity(), 15_000, 40), (Similarity(3, 85), 15_000, 3)],
+)
+def test_groups_equal_brute_force(spark, similarity, block_bytes, crowd_size):
+    rows = [*hard_corpus(), *filled_templates(100, 16, 70)]
+    groups = near_duplicate_groups(documents(spark, rows, clashing=True), similarity, block_bytes, crowd_size)
     expected = brute_force.near_duplicate_groups(rows, similarity.shingle_words, similarity.percent)
     assert in_order(groups.select("doc_id", "n_shingles", "component_id").collect()) == in_order(expected)
 
@@ -45,10 +57,33 @@ def test_no_documents_give_no_groups(spark):
 
 def test_a_large_group_gives_a_link_per_member_and_not_per_pair(spark):
     members = spark.range(20_000).selectExpr("0L AS group", "id AS node", "id AS priority", "'same' AS payload")
+    members = members.selectExpr("*", "0 AS remoteness")
     links = spanning_links(members, lambda payloads: lambda one, others: np.ones(len(others), bool))
     assert links.count() == 19_999
 
 
+def test_texts_of_one_template_are_not_compared_with_each_other(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    def counted(linked):
+        def count_and_compare(one, others):
+            comparisons.add(len(others))
+            return linked(one, others)
+
+        return count_and_compare
+
+    class Counting(Similarity):
+        def compare_signatures(self, codes):
+            return counted(super().compare_signatures(codes))
+
+        def compare_texts(self, texts):
+            return counted(super().compare_texts(texts))
+
+    groups = near_duplicate_groups(documents(spark, filled_templates(2000, 40, 70)), Counting())
+    assert groups.where("is_first").count() == 1600
+    assert comparisons.value < 50 * 2000
+
+
 def test_pairs_at_the_threshold_almost_never_collide_too_seldom():
     collisions = np.random.default_rng(0).binomial(64, 0.8, 200_000)
     assert 32 < Similarity().least_collisions <= collisions.min()
