@@ -20,7 +20,7 @@ from candlemill.sources.day_folders import (
     read_restored_lines,
     write_day_lines,
 )
-from candlemill.sources.lake import read_lake, read_lake_days
+from candlemill.sources.lake import read_lake, read_lake_days, read_lake_range
 from candlemill.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -51,13 +51,14 @@ def compact_days(spark: SparkSession, lake: str, store: str, days: Iterable[date
 
 
 def compact_range(spark: SparkSession, lake: str, store: str, first_day: date, last_day: date) -> list[date]:
-    """Compact the days of a range, both ends included."""
-    return compact(read_lake(spark, lake).where(F.col("bar_date").between(first_day, last_day)), store)
+    """Compact the days of a range, both ends included. The files of other days are not even listed."""
+    return compact(read_lake_range(spark, lake, first_day, last_day), store)
 
 
-def landed_bars(spark: SparkSession, lake: str) -> DataFrame:
-    """The lake's ``landed_bars`` per ``bar_date``, which is null for the rows without a day."""
-    return read_lake(spark, lake).groupBy("bar_date").agg(F.count("*").alias("landed_bars"))
+def landed_bars(spark: SparkSession, lake: str, since: date | None = None) -> DataFrame:
+    """The lake's ``landed_bars`` per ``bar_date``, null for the rows without a day; or only those ``since`` a day."""
+    rows = read_lake(spark, lake) if since is None else read_lake_range(spark, lake, since)
+    return rows.groupBy("bar_date").agg(F.count("*").alias("landed_bars"))
 
 
 def compacted_bars(spark: SparkSession, store: str) -> DataFrame:
@@ -74,7 +75,8 @@ def recompact_stale_days(spark: SparkSession, lake: str, store: str, since: date
     counts mean equal content. With ``since``, the files of earlier days are not even read.
     """
     is_checked = F.col("bar_date").isNotNull() if since is None else F.col("bar_date") >= since
-    landed, compacted = landed_bars(spark, lake).where(is_checked), compacted_bars(spark, store).where(is_checked)
+    landed = landed_bars(spark, lake, since).where(is_checked)
+    compacted = compacted_bars(spark, store).where(is_checked)
     pending = (F.col("landed_bars") - F.coalesce("compacted_bars", F.lit(0))).alias("pending_bars")
     backlog = checkpointed(landed.join(compacted, "bar_date", "left").select("bar_date", pending))
     stale_days = [row.bar_date for row in backlog.where(F.col("pending_bars") > 0).collect()]

@@ -1,11 +1,11 @@
 """The lake: every bar message as a Parquet row, partitioned by the year, month and day of the bar."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from itertools import count, takewhile
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_text
@@ -22,6 +22,8 @@ LAKE_SCHEMA = ", ".join(
     ]
 )
 
+_UNDATED_FOLDER = "year=__HIVE_DEFAULT_PARTITION__/"
+
 
 def to_lake_rows(parsed_messages: DataFrame) -> DataFrame:
     """Parsed bar messages in the lake's columns. The partition keys are zero-padded, or all null without a day."""
@@ -51,31 +53,44 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
 
 def undated_messages(spark: SparkSession, lake: str) -> int:
     """How many messages have landed without a day, over the lake's whole life. No other partition is read."""
-    return read_lake(spark, lake).where(F.col("year").isNull()).count()
+    return _read_committed(spark, lake, lambda folder: folder.startswith(_UNDATED_FOLDER)).count()
 
 
 def read_lake_days(spark: SparkSession, lake: str, days: Iterable[date]) -> DataFrame:
-    """The committed rows of some days; none for a day that the lake lacks.
+    """The committed rows of some days; none for a day that the lake lacks."""
+    return _read_committed(spark, lake, lambda folder: folder.isin([_folder_of(day) for day in days]))
+
+
+def read_lake_range(spark: SparkSession, lake: str, first_day: date, last_day: date = date.max) -> DataFrame:
+    """The committed rows of a range of days, both ends included."""
+    return _read_committed(spark, lake, lambda folder: folder.between(_folder_of(first_day), _folder_of(last_day)))
+
+
+def read_lake_day(spark: SparkSession, lake: str, day: date) -> DataFrame:
+    """The committed rows of one day; none if the lake lacks it."""
+    return read_lake_days(spark, lake, [day])
+
+
+def _folder_of(day: date) -> str:
+    return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
+
+
+def _read_committed(spark: SparkSession, lake: str, is_wanted: Callable[[Column], Column]) -> DataFrame:
+    """The committed rows of the wanted partition folders.
 
     The commit log names every file that was ever landed. It is searched by the executors, so that only the files of
-    these days are held and listed here.
+    these folders are held and listed here.
     """
-    files, days = FileSystem(spark, lake), list(days)
-    folders = [f"year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in days]
+    files = FileSystem(spark, lake)
     file = F.substring_index(F.get_json_object("value", "$.path"), "/", -4)
     entries = files.read_lines(_current_log_files(files, lake))
-    committed = entries.where(F.substring_index(file, "/", 3).isin(folders)).select(file).collect()
+    committed = entries.where(is_wanted(F.substring_index(file, "/", 3))).select(file).collect()
     if not committed:
         return _with_day(no_rows(spark, LAKE_SCHEMA))
     paths = (glob_literal(f"{lake}/{name}") for (name,) in committed)
     return _with_day(spark.read.schema(LAKE_SCHEMA).option("basePath", lake).parquet(*paths))
 
 
-def read_lake_day(spark: SparkSession, lake: str, day: date) -> DataFrame:
-    """The committed rows of one day; none if the lake lacks it."""
-    return read_lake_days(spark, lake, [day])
-
-
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bar_date", F.concat_ws("-", *LAKE_PARTITIONS).try_cast("date"))
 

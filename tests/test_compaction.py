@@ -14,7 +14,7 @@ from candlemill.operators.messages import last_merge_commands
 from candlemill.sources import day_folders
 from candlemill.sources.day_folders import read_day_records, write_day_lines
 from candlemill.sources.filesystem import SUPERSEDED, FileSystem
-from candlemill.sources.lake import read_lake_day
+from candlemill.sources.lake import read_lake_day, read_lake_range, undated_messages
 from candlemill.sources.search_index import index_table
 from candlemill.streaming.triggers import AT_ONCE
 from tests.building import column, data_files, json_lines, land, merge_command, messages, moment, record, table, tuples
@@ -51,6 +51,16 @@ def test_overlapping_runs_leave_the_same_store_and_lake(spark, consumer):
     assert [path.name for path in Path(consumer.store).iterdir()] == ["2024"]
 
 
+def test_a_range_of_days_lists_no_files_of_other_days(spark, consumer):
+    assert undated_messages(spark, consumer.lake) == read_lake_range(spark, consumer.lake, MONDAY).count() == 0
+    land(spark, consumer, *bars_on(MONDAY, 1), *bars_on(TUESDAY, 2), *bars_on(SUNDAY, 4), b"no day")
+
+    midweek = read_lake_range(spark, consumer.lake, TUESDAY, WEDNESDAY)
+    assert midweek.count() == 2 and {Path(file).parent.name for file in midweek.inputFiles()} == {"day=06"}
+    assert tuples(compaction.landed_bars(spark, consumer.lake, since=TUESDAY)) == [(TUESDAY, 2), (SUNDAY, 4)]
+    assert undated_messages(spark, consumer.lake) == 1
+
+
 def test_files_of_an_uncommitted_batch_are_not_read(spark, consumer):
     land(spark, consumer, *bars_on(MONDAY, 2))
     committed = next(Path(consumer.lake).glob("year=2024/month=08/day=05/*.parquet"))
