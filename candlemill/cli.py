@@ -13,11 +13,13 @@ from candlemill.jobs.export import export_histories
 from candlemill.jobs.flow import feed_ticker, index_histories
 from candlemill.jobs.index import build_index, refresh_index
 from candlemill.jobs.quarantine import quarantine_daily_bars, quarantine_messages
+from candlemill.jobs.retention import retire_days
 from candlemill.operators.documents import wrong_documents
 from candlemill.operators.pages import QUOTE_CLASS, page_elements
 from candlemill.operators.versions import daily_bars, priced_bars
 from candlemill.plans.catalogue import all_queries
 from candlemill.session import build_session
+from candlemill.sources.lake import retired_files
 from candlemill.sources.search_index import index_table, open_index
 from candlemill.sources.spreading import on_every_core
 from candlemill.sources.tables import TABLE_SCHEMAS
@@ -179,6 +181,13 @@ def recompact(spark: SparkSession, options: Options) -> None:
     compaction.recompact_stale_days(spark, options.lake, options.store, options.since)
 
 
+@_job("lake", "store", "end_day", "--output")
+def retire(spark: SparkSession, options: Options) -> None:
+    """Take the fully compacted days before a day out of the lake, and list the files that it no longer needs."""
+    retire_days(spark, options.lake, options.store, options.end_day)
+    _show_or_write(retired_files(spark, options.lake), options)
+
+
 @_job("archive", "store")
 def restore_archive(spark: SparkSession, options: Options) -> None:
     """Put archived lines back into their day folders."""

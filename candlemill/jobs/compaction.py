@@ -16,31 +16,50 @@ from candlemill.schemas import OLDEST, STORED_RECORD
 from candlemill.sources.day_folders import (
     RESTORED_FILE,
     has_restored_days,
+    lake_sequence,
+    read_compacted_lines,
     read_day_lines,
     read_restored_lines,
+    retired_folders,
     write_day_lines,
 )
-from candlemill.sources.lake import read_lake, read_lake_days, read_lake_range
+from candlemill.sources.lake import read_lake, read_lake_days, read_lake_range, retired_files
 from candlemill.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
 
+def day_lines(lake_rows: DataFrame) -> DataFrame:
+    """The ``folder``, ``sequence`` and ``line_text`` that stand in the store for each lake row with a day."""
+    day, text = F.col("bar_date"), F.to_json(to_record(STORED_RECORD))
+    dated = lake_rows.where(day.isNotNull()).withColumnRenamed("message_id", "sequence")
+    return dated.select(day_folder(day).alias("folder"), "sequence", text.alias("line_text"))
+
+
+def folders_of(lines: DataFrame) -> list[str]:
+    """The sorted day folders of lines that come from a lake. The calendar bounds their number."""
+    return sorted(row.folder for row in lines.select("folder").distinct().collect())
+
+
+def days_of(folders: Iterable[str]) -> list[date]:
+    return [date.fromisoformat(folder.replace("/", "-")) for folder in folders]
+
+
 def compact(lake_rows: DataFrame, store: str) -> list[date]:
     """Overwrite each day of ``lake_rows`` with them, null fields left out, and return those days.
 
-    Lines that were restored into such a day from an archive stay in its file.
+    Lines that were restored into such a day from an archive stay in its file, and so do its retired bars.
     """
-    spark, day = lake_rows.sparkSession, F.col("bar_date")
-    dated = lake_rows.where(day.isNotNull()).withColumnRenamed("message_id", "sequence")
-    if dated.isEmpty():
+    spark, lines = lake_rows.sparkSession, day_lines(lake_rows)
+    if lines.isEmpty():
         return []
-    text = F.to_json(to_record(STORED_RECORD))
-    lines = dated.select(day_folder(day).alias("folder"), "sequence", text.alias("line_text"))
-    if has_restored_days(spark, store):
-        folders = [row.folder for row in lines.select("folder").distinct().collect()]
+    retired = retired_folders(spark, store)
+    if retired or has_restored_days(spark, store):
+        folders = folders_of(lines)
+        earlier = read_compacted_lines(spark, store, retired.intersection(folders))
+        lines = lines.unionByName(earlier.join(lines, ["folder", "sequence"], "left_anti"))
         lines = lines.unionByName(read_restored_lines(spark, store, folders), allowMissingColumns=True)
-    days = [date.fromisoformat(folder.replace("/", "-")) for folder in write_day_lines(lines, store)]
+    days = days_of(write_day_lines(lines, store))
     logger.info("Compacted %d days into %s.", len(days), store)
     return days
 
@@ -61,9 +80,14 @@ def landed_bars(spark: SparkSession, lake: str, since: date | None = None) -> Da
     return rows.groupBy("bar_date").agg(F.count("*").alias("landed_bars"))
 
 
+def retired_bars(spark: SparkSession, lake: str) -> DataFrame:
+    """The ``retired_bars`` per ``bar_date``: those that have left the lake."""
+    return retired_files(spark, lake).groupBy("bar_date").agg(F.sum("bars").alias("retired_bars"))
+
+
 def compacted_bars(spark: SparkSession, store: str) -> DataFrame:
     """The store's ``compacted_bars`` per ``bar_date``: the lines that came from a lake, and not from an archive."""
-    from_lake = F.right("line_text", F.lit(40)).rlike(r'"Sequence":-?[0-9]+\}$')
+    from_lake = lake_sequence(F.col("line_text")).isNotNull()
     folders = read_day_lines(spark, store).groupBy("folder").agg(F.count_if(from_lake).alias("compacted_bars"))
     return folders.select(folder_day(F.col("folder")).alias("bar_date"), "compacted_bars")
 
@@ -71,14 +95,15 @@ def compacted_bars(spark: SparkSession, store: str) -> DataFrame:
 def recompact_stale_days(spark: SparkSession, lake: str, store: str, since: date | None = None) -> DataFrame:
     """Compact the days that have more bars in the lake than in the store, and leave the others' files untouched.
 
-    Returns every lake day with the ``pending_bars`` that it had before the repair. The lake only grows, so equal
-    counts mean equal content. With ``since``, the files of earlier days are not even read.
+    Returns every lake day with the ``pending_bars`` that it had before the repair. Bars leave the lake only by
+    being retired, so equal counts mean equal content. With ``since``, the files of earlier days are not even read.
     """
     is_checked = F.col("bar_date").isNotNull() if since is None else F.col("bar_date") >= since
     landed = landed_bars(spark, lake, since).where(is_checked)
     compacted = compacted_bars(spark, store).where(is_checked)
-    pending = (F.col("landed_bars") - F.coalesce("compacted_bars", F.lit(0))).alias("pending_bars")
-    backlog = checkpointed(landed.join(compacted, "bar_date", "left").select("bar_date", pending))
+    counts = landed.join(retired_bars(spark, lake), "bar_date", "left").join(compacted, "bar_date", "left").fillna(0)
+    pending = (F.col("landed_bars") + F.col("retired_bars") - F.col("compacted_bars")).alias("pending_bars")
+    backlog = checkpointed(counts.select("bar_date", pending))
     stale_days = [row.bar_date for row in backlog.where(F.col("pending_bars") > 0).collect()]
     compact_days(spark, lake, store, stale_days)
     return backlog
@@ -100,13 +125,20 @@ def restore_archive(archive_lines: DataFrame, store: str) -> list[str]:
     """Put archived day files, kept as rows of ``line_id``, ``folder`` and ``line_text``, back into a store.
 
     A record gets a ``Version`` from its line's id, below that of any message. Broken lines are restored as they are.
+    A day whose bars have left the lake keeps them, in one file with its restored lines.
     """
+    spark = archive_lines.sparkSession
     lines = archive_lines.select(
         "folder",
         F.col("line_id").alias("sequence"),
         F.replace("line_text", F.lit("\n"), F.lit("\t")).alias("line_text"),
     )
-    return write_day_lines(lines.withColumn("line_text", _with_version_field(F.col("line_text"))), store, RESTORED_FILE)
+    versioned = lines.withColumn("line_text", _with_version_field(F.col("line_text")))
+    folders = write_day_lines(versioned, store, RESTORED_FILE)
+    if retired := sorted(retired_folders(spark, store).intersection(folders)):
+        bars, restored = read_compacted_lines(spark, store, retired), read_restored_lines(spark, store, retired)
+        write_day_lines(bars.unionByName(restored, allowMissingColumns=True), store)
+    return folders
 
 
 def _with_version_field(line: Column) -> Column:

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.json_records import only
-from candlemill.functions.times import day_folder, parse_day
-from candlemill.jobs import compaction
+from candlemill.functions.times import day_folder, folder_day, parse_day
+from candlemill.jobs import compaction, retention
 from candlemill.operators.records import with_bar_types
-from candlemill.plans.defaults import FIRST_MERGE_DAY, LAST_MERGE_DAY, LOOKUP_DAY, RESTART_DAY
+from candlemill.plans.defaults import (
+    CUTOFF_DAY,
+    FIRST_KEPT_DAY,
+    FIRST_MERGE_DAY,
+    LAST_MERGE_DAY,
+    LOOKUP_DAY,
+    RESTART_DAY,
+)
 from candlemill.plans.inputs import consumer_with_bars_landed, recorded_topic, split_at
 from candlemill.schemas import BAR_VALUE_COLUMNS, CANDLE_COLUMNS, DAILY_KEY, DAILY_RECORD
 from candlemill.sources.day_folders import read_day_records
@@ -99,6 +106,32 @@ def stream_consumer_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("bar_date", "landed_bars", (F.col("commands") > 0).alias("commanded"), "compacted_bars")
 
 
+def lake_retention_job(
+    spark: SparkSession, data_dir: str, run_day: date = CUTOFF_DAY, first_kept_day: date = FIRST_KEPT_DAY
+) -> DataFrame:
+    """Retire the lake's old days on ``run_day``, let the later messages follow, and count where each day's bars are."""
+    root = new_run_folder(spark, "consumer")
+    topic = FileTopic(f"{root}/bar_topic")
+    consumer = Consumer.under(root, topic, recorded_topic(data_dir, "command_messages"))
+
+    def land_and_compact(messages: DataFrame) -> None:
+        topic.receive(messages)
+        consumer.start_ingest(spark, CATCH_UP).awaitTermination()
+        compaction.recompact_stale_days(spark, consumer.lake, consumer.store)
+
+    earlier, later = split_at(read_table(spark, data_dir, "bar_messages"), "sent_at", run_day)
+    land_and_compact(earlier)
+    retention.retire_days(spark, consumer.lake, consumer.store, first_kept_day)
+    land_and_compact(later)
+
+    in_lake = compaction.landed_bars(spark, consumer.lake).withColumnRenamed("landed_bars", "lake_bars")
+    counts = _counts_by_day(compaction.retired_bars(spark, consumer.lake), in_lake)
+    records = read_day_records(spark, consumer.store, only(DAILY_RECORD, "close_price"))
+    folders = records.groupBy("folder").agg(F.count("*").alias("bars"), F.sum("close_price").alias("close_sum"))
+    days = counts.join(folders.withColumn("bar_date", folder_day(F.col("folder"))), "bar_date", "left")
+    return days.select(*counts.columns, F.coalesce("bars", F.lit(0)).alias("compacted_bars"), "close_sum")
+
+
 def scan_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived day folders as one typed bar table; a broken line is a row that isn't ``readable``."""
     store = new_run_folder(spark, "archive")

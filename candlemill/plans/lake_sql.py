@@ -1,7 +1,14 @@
 """DuckDB definitions of the queries in :mod:`candlemill.plans.lake`."""
 
 from candlemill.plans.common_sql import ARCHIVE_RECORDS, COMMANDED_DAYS, MESSAGES, PRICES, whole
-from candlemill.plans.defaults import FIRST_MERGE_DAY, LAST_MERGE_DAY, LOOKUP_DAY, RESTART_DAY
+from candlemill.plans.defaults import (
+    CUTOFF_DAY,
+    FIRST_KEPT_DAY,
+    FIRST_MERGE_DAY,
+    LAST_MERGE_DAY,
+    LOOKUP_DAY,
+    RESTART_DAY,
+)
 
 STREAM_INGEST_BARS = f"""
 WITH {MESSAGES}
@@ -38,6 +45,13 @@ SELECT coalesce(bar_date, merge_date) AS bar_date, coalesce(bars, 0) AS landed_b
        CASE WHEN merge_date IS NULL THEN 0 ELSE coalesce(bars, 0) END AS compacted_bars
 FROM landed FULL JOIN commanded ON bar_date = merge_date"""
 
+LAKE_RETENTION_JOB = f"""
+WITH {MESSAGES}
+SELECT bar_date, count(*) FILTER (sent_at < DATE '{CUTOFF_DAY}' AND bar_date < DATE '{FIRST_KEPT_DAY}') AS retired_bars,
+       count(*) - retired_bars AS lake_bars, count(bar_date) AS compacted_bars,
+       sum(close_price) FILTER (bar_date IS NOT NULL) AS close_sum
+FROM parsed GROUP BY bar_date"""
+
 SCAN_JSON_LINES = f"""
 WITH {ARCHIVE_RECORDS}
 SELECT folder, readable, ticker, bar_date, {PRICES}, {whole("volume")} AS volume, dividends, stock_splits

@@ -1,7 +1,7 @@
 """The compacted store: the bars of each day as JSON lines in the folder ``yyyy/MM/dd``."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import unquote
@@ -19,6 +19,9 @@ COMPACTED_FILE = "part-00000.json"
 RESTORED_FILE = "restored.json"
 _KEPT = "_restored"
 
+# This empty folder marks a day whose file holds bars that have left the lake.
+_RETIRED = "_retired"
+
 # A folder name that doesn't look like a day could lead anywhere, so it is spelled in hexadecimal after this prefix.
 _MISFILED = "misfiled/by_name/x"
 
@@ -29,8 +32,7 @@ def read_day_lines(spark: SparkSession, store: str) -> DataFrame:
     """Every line of the store that isn't blank, as ``folder`` and ``line_text``."""
     if not FileSystem(spark, store).exists(store):
         return no_rows(spark, "folder string, line_text string")
-    path = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
-    lines = spark.read.text(store, lineSep="\n", recursiveFileLookup=True).select(path.alias("path"), "value")
+    lines = spark.read.text(store, lineSep="\n", recursiveFileLookup=True).select(_path_read().alias("path"), "value")
     filed = lines.select(_folder_at(F.col("path")).alias("folder"), F.col("value").alias("line_text"))
     return filed.where(F.isnotnull("folder") & F.col("line_text").rlike(r"(?U)\S"))
 
@@ -57,6 +59,33 @@ def has_restored_days(spark: SparkSession, store: str) -> bool:
     return files.exists(store) and bool(files.matching(store, f"????/??/??/{{{RESTORED_FILE},{_KEPT}}}"))
 
 
+def lake_sequence(line: Column) -> Column:
+    """The id of the message that a line was compacted from; null for a line that came from no lake."""
+    return F.regexp_extract(F.right(line, F.lit(40)), r'"Sequence":(-?[0-9]+)\}$', 1).try_cast("bigint")
+
+
+def read_compacted_lines(spark: SparkSession, store: str, folders: Iterable[str]) -> DataFrame:
+    """The ``folder``, ``sequence`` and ``line_text`` of what was compacted from a lake into these day folders."""
+    places = (f"{store}/{folder}/{COMPACTED_FILE}" for folder in folders)
+    paths = list(map(glob_literal, filter(FileSystem(spark, store).exists, places)))
+    if not paths:
+        return no_rows(spark, "folder string, sequence bigint, line_text string")
+    lines = spark.read.text(paths, lineSep="\n").select(_path_read(), lake_sequence(F.col("value")), "value")
+    return lines.toDF("folder", "sequence", "line_text").where(F.isnotnull("sequence"))
+
+
+def mark_retired(spark: SparkSession, store: str, folders: Iterable[str]) -> None:
+    """Note that these days can no longer be rebuilt from the lake alone."""
+    files = FileSystem(spark, store)
+    for folder in folders:
+        files.make_folder(f"{store}/{folder}/{_RETIRED}")
+
+
+def retired_folders(spark: SparkSession, store: str) -> set[str]:
+    marks = FileSystem(spark, store).matching(store, f"????/??/??/{_RETIRED}")
+    return {"/".join(mark.split("/")[-4:-1]) for mark in marks}
+
+
 def write_day_lines(lines: DataFrame, store: str, name: str = COMPACTED_FILE) -> list[str]:
     """Give each folder that ``lines`` hold one file with them, leave the others as they are, and return the former.
 
@@ -78,6 +107,11 @@ def write_day_lines(lines: DataFrame, store: str, name: str = COMPACTED_FILE) ->
     return sorted(parts)
 
 
+def _path_read() -> Column:
+    """The last three folders above the file that a line is read from."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+
+
 def _path_of(folder: Column) -> Column:
     is_day = folder.rlike(r"\A[0-9]{4}/[0-9]{2}/[0-9]{2}\z")
     return F.when(is_day, folder).otherwise(F.concat(F.lit(_MISFILED), F.hex(folder)))
@@ -100,12 +134,17 @@ def _join_parts(spark: SparkSession, files: FileSystem, parts: Sequence[str]) ->
 
 
 def _publish_day(files: FileSystem, store: str, name: str, path: str, new_file: str) -> None:
-    """Make the new file the only one in its folder. It replaces its namesake in one step; others are set aside."""
+    """Make the new file the only one in its folder. It replaces its namesake in one step; others are set aside.
+
+    A retired day's compacted file is never set aside, since its bars are nowhere else.
+    """
     folder = f"{store}/{path}"
     old_names = files.names_in(folder) if files.exists(folder) else []
     if name != RESTORED_FILE and RESTORED_FILE in old_names:
         files.make_folder(f"{folder}/{_KEPT}")
         files.overwrite(f"{folder}/{RESTORED_FILE}", f"{folder}/{_KEPT}/{RESTORED_FILE}")
+    if name != COMPACTED_FILE and COMPACTED_FILE in old_names and files.exists(f"{folder}/{_RETIRED}"):
+        old_names.remove(COMPACTED_FILE)
     files.set_aside(store, [f"{folder}/{other}" for other in old_names if other not in (name, RESTORED_FILE)])
     put = files.overwrite if name in old_names else files.move
     put(new_file, f"{folder}/{name}")

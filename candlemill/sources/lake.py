@@ -24,6 +24,9 @@ LAKE_SCHEMA = ", ".join(
 
 _UNDATED_FOLDER = "year=__HIVE_DEFAULT_PARTITION__/"
 
+# The commit log belongs to the stream, so files that have left the lake are listed in a table beside it.
+_RETIRED_FILES = "_retention/files"
+
 
 def to_lake_rows(parsed_messages: DataFrame) -> DataFrame:
     """Parsed bar messages in the lake's columns. The partition keys are zero-padded, or all null without a day."""
@@ -46,8 +49,10 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """The lake's committed rows, with their partition's day as ``bar_date``.
 
     Reading from the root goes through the stream's commit log, which hides the files of unfinished batches; a day
-    folder read directly would show them. Filters on ``bar_date`` prune partitions.
+    folder read directly would show them. Retired files are left out. Filters on ``bar_date`` prune partitions.
     """
+    if FileSystem(spark, lake).exists(f"{lake}/{_RETIRED_FILES}"):
+        return _read_committed(spark, lake, F.isnotnull)
     return _with_day(read_parquet_or_nothing(spark, lake, LAKE_SCHEMA))
 
 
@@ -71,6 +76,19 @@ def read_lake_day(spark: SparkSession, lake: str, day: date) -> DataFrame:
     return read_lake_days(spark, lake, [day])
 
 
+def retired_files(spark: SparkSession, lake: str) -> DataFrame:
+    """Each ``file`` that has left the lake, by its path there, with its ``bar_date`` and its number of ``bars``."""
+    listed = read_parquet_or_nothing(spark, f"{lake}/{_RETIRED_FILES}", "file string, bar_date date, bars bigint")
+    return listed.distinct()
+
+
+def retire_files(whole_days: DataFrame, lake: str) -> None:
+    """Hide the files behind these rows from all later reads. A file that landed after the rows were read stays."""
+    files = whole_days.select(F.substring_index(F.input_file_name(), "/", -4).alias("file"), "bar_date")
+    sizes = files.groupBy("file", "bar_date").agg(F.count("*").alias("bars"))
+    sizes.write.mode("append").parquet(f"{lake}/{_RETIRED_FILES}")
+
+
 def _folder_of(day: date) -> str:
     return f"year={day.year:04}/month={day.month:02}/day={day.day:02}"
 
@@ -79,12 +97,13 @@ def _read_committed(spark: SparkSession, lake: str, is_wanted: Callable[[Column]
     """The committed rows of the wanted partition folders.
 
     The commit log names every file that was ever landed. It is searched by the executors, so that only the files of
-    these folders are held and listed here.
+    these folders that aren't retired are held and listed here.
     """
     files = FileSystem(spark, lake)
     file = F.substring_index(F.get_json_object("value", "$.path"), "/", -4)
     entries = files.read_lines(_current_log_files(files, lake))
-    committed = entries.where(is_wanted(F.substring_index(file, "/", 3))).select(file).collect()
+    wanted = entries.where(is_wanted(F.substring_index(file, "/", 3))).select(file.alias("file"))
+    committed = wanted.join(retired_files(spark, lake), "file", "left_anti").collect()
     if not committed:
         return _with_day(no_rows(spark, LAKE_SCHEMA))
     paths = (glob_literal(f"{lake}/{name}") for (name,) in committed)

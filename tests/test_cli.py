@@ -33,6 +33,8 @@ def test_from_fetches_through_the_topics_to_the_index(spark, run, tmp_path):
     run("compact @consumer/lake @consumer/compacted 2024-01-02 2024-01-02")
     assert len(data_files(tmp_path / "consumer/compacted")) == 2
     run("recompact @consumer/lake @consumer/compacted --since 2024-01-01")
+    run("retire @consumer/lake @consumer/compacted 2024-01-03 --output @retired")
+    assert tuples(spark.read.parquet(f"{tmp_path}/retired"), "bars") == [(1,), (1,)]
     run("index @consumer/compacted @index")
     assert tuples(index_table(spark, f"{tmp_path}/index").read(), "sma_5") == [(10,), (11,), (12,)]
 
