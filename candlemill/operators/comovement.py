@@ -42,9 +42,11 @@ def comovement_groups(
     wide for it, allow a ``miss_rate`` per link; candidates are then found as in :func:`comoving_pairs`.
 
     A tile hands on one row per ticker, its link count and a local root, never the links themselves: those are
-    quadratic in a large group.
+    quadratic in a large group. Of tickers with identical returns only the least is compared, and it counts for all.
     """
-    vectors = checkpointed(return_vectors(priced_bars, threshold, min_returns))
+    digest = F.sha2(F.sort_array(F.arrays_zip("days", "weights")).cast("string"), 256)
+    everyone = checkpointed(return_vectors(priced_bars, threshold, min_returns).withColumn("digest", digest))
+    vectors = checkpointed(_distinct_vectors(everyone))
     if miss_rate:
         members = _cells_by_hashing(vectors, threshold, miss_rate, tile_size)
     else:
@@ -55,18 +57,26 @@ def comovement_groups(
         rows, columns, _ = _similar(queries, candidates, threshold)
         once = left[rows] < right[columns]
         ends = np.stack([left[rows[once]], right[columns[once]]])
-        linked, links = np.unique(ends, return_counts=True)
+        partners = [candidates["copies"].to_numpy()[columns[once]], queries["copies"].to_numpy()[rows[once]]]
+        links = np.bincount(ends.ravel(), np.concatenate(partners), len(names)).astype(np.int64)
+        linked = np.flatnonzero(links)
         roots = _least_connected(ends, len(names))[linked]
-        return pa.table({"ticker": names.take(linked), "local_root": names.take(roots), "links": links})
+        return pa.table({"ticker": names.take(linked), "local_root": names.take(roots), "links": links[linked]})
 
     found = checkpointed(compare_in_tiles(members, link, "ticker string, local_root string, links bigint", tile_size))
     roots = component_roots(found.select("ticker", "local_root")).withColumnRenamed("node", "ticker")
-    facts = vectors.select("ticker", F.col("ticker").alias("root"), F.lit(0).alias("links"))
+    own_links = (F.col("copies") - 1).alias("links")
+    facts = vectors.select("ticker", "digest", "copies", F.col("ticker").alias("root"), own_links)
     for more in (roots, found.drop("local_root")):
         facts = facts.unionByName(more, allowMissingColumns=True)
-    grouped = facts.groupBy("ticker").agg(F.min("root").alias("group_ticker"), F.sum("links").alias("links"))
-    sizes = grouped.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return look_up(grouped, sizes, ["group_ticker"]).select("ticker", "group_ticker", "group_size", "links")
+    grouped = facts.groupBy("ticker").agg(
+        F.min("root").alias("group_ticker"),
+        F.sum("links").alias("links"),
+        *(F.max(name).alias(name) for name in ("digest", "copies")),
+    )
+    sizes = grouped.groupBy("group_ticker").agg(F.sum("copies").alias("group_size"))
+    by_digest = look_up(grouped, sizes, ["group_ticker"]).select("digest", "group_ticker", "group_size", "links")
+    return look_up(everyone.select("digest", "ticker"), by_digest, ["digest"]).drop("digest")
 
 
 def comoving_pairs(
@@ -118,6 +128,12 @@ def return_vectors(priced_bars: DataFrame, threshold: float, min_returns: int) -
     return vectors.where(F.size("days") >= min_returns)
 
 
+def _distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """For each ``digest`` the row of its least ticker, with the number of ``copies`` that it stands for."""
+    least = F.min_by(F.struct(*vectors.columns), "ticker").alias("least")
+    return vectors.groupBy("digest").agg(least, F.count("*").alias("copies")).select("least.*", "copies")
+
+
 def _cells_by_screening(vectors: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """One cell for each set of tickers that possible links connect. A ticker without any is in no cell."""
 
@@ -128,7 +144,7 @@ def _cells_by_screening(vectors: DataFrame, threshold: float, tile_size: int) ->
             roots = _least_connected(roots[np.stack([left[rows], right[columns]])], len(names))[roots]
         return pa.table({"ticker": names, "local_root": names.take(roots)})
 
-    periods = _cells_by_period(checkpointed(coarsen(vectors)), tile_size)
+    periods = _cells_by_period(checkpointed(coarsen(vectors.drop("digest", "copies"))), tile_size)
     roots = component_roots(compare_in_tiles(periods, screen, "ticker string, local_root string", tile_size))
     cells = roots.union(roots.select("root", "root").distinct()).toDF("ticker", "cell")
     return cells.join(vectors, "ticker").withColumn("is_query", F.explode(F.lit([True, False])))

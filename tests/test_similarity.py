@@ -65,6 +65,23 @@ def test_a_chain_of_links_makes_one_group(spark):
     assert tuples(comovement_groups(bars, tile_size=2)) == expected
 
 
+def test_tickers_with_identical_returns_are_compared_once_and_all_counted(spark, monkeypatch):
+    across, along, apart = np.linalg.qr(np.random.default_rng(7).normal(size=(40, 3))).Q.T
+    kinds = {"A": (across, 900), "B": (np.cos(0.5) * across + np.sin(0.5) * along, 2), "C": (apart, 3), "D": (along, 1)}
+    histories = {f"{kind}{n}": prices_from(moves) for kind, (moves, copies) in kinds.items() for n in range(copies)}
+    screened = []
+
+    def noting(vectors):
+        screened.extend(tuples(vectors, "ticker"))
+        return coarsen(vectors)
+
+    monkeypatch.setattr("candlemill.operators.comovement.coarsen", noting)
+    groups = tuples(comovement_groups(priced_bars(closes(spark, **histories))))
+    expected = {"A": ("A0", 902, 901), "B": ("A0", 902, 901), "C": ("C0", 3, 2), "D": ("D0", 1, 0)}
+    assert groups == [(ticker, *expected[ticker[0]]) for ticker in sorted(histories)]
+    assert screened == [("A0",), ("B0",), ("C0",), ("D0",)]
+
+
 def assert_most_true_pairs(found, tickers, returns):
     units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
     cosines = units @ units.T
