@@ -49,9 +49,12 @@ def with_remoteness(
 
 
 def memberships(nodes: DataFrame, groups: Column, payload: Column) -> DataFrame:
-    """Each node as a member of its ``groups``, which aren't negative, and of its family if a bound holds for it."""
+    """Each node as a member of its ``groups``, which aren't negative, and of its family if it is in a crowd.
+
+    The bounds say nothing within a family, so there even an isolated text has to meet the typical ones.
+    """
     group, remoteness = F.col("group"), F.col("remoteness")
-    with_family = F.when(remoteness > _TYPICAL, F.array_append(groups, -1 - F.col("family"))).otherwise(groups)
+    with_family = F.when(remoteness >= _TYPICAL, F.array_append(groups, -1 - F.col("family"))).otherwise(groups)
     members = nodes.withColumn("payload", payload).withColumn("group", F.explode(with_family))
     promised = F.when(group >= 0, remoteness).otherwise(_OUTSIDE_CROWDS)
     return members.select("group", "node", "priority", promised.alias("remoteness"), "payload")

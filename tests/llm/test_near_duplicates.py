@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from candlemill.llm.crowds import CROWD_SIZE
 from candlemill.llm.frames import keyed_texts, select_documents
 from candlemill.llm.linking import spanning_links
 from candlemill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -30,6 +31,15 @@ def filled_templates(count: int, least_words: int, most_words: int) -> list[tupl
     return list(enumerate(texts, start=2000))
 
 
+def nested_copies(count: int, added_words: int) -> list[tuple]:
+    """Near copies of one text, and longer ones that each have a copy so long that it resembles nothing else."""
+    texts = [f"{prose(6, 1004)} ending{seed}" for seed in range(count)]
+    for seed in range(3000, 3010):
+        longer = f"{prose(6, 1004)} {prose(seed, 70)}"
+        texts += [longer, f"{longer} {prose(seed + 100, added_words)}"]
+    return list(enumerate(texts))
+
+
 @pytest.mark.parametrize(
     ("similarity", "block_bytes", "crowd_size"),
     [(Similarity(), 1 << 20, 256), (Similarity(), 15_000, 40), (Similarity(3, 85), 15_000, 3)],
@@ -41,6 +51,15 @@ def test_groups_equal_brute_force(spark, similarity, block_bytes, crowd_size):
     assert in_order(groups.select("doc_id", "n_shingles", "component_id").collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize(("similarity", "added_words"), [(Similarity(3, 85), 130), (Similarity(), 220)])
+def test_nested_copies_in_a_crowd_equal_brute_force(spark, similarity, added_words):
+    rows = nested_copies(CROWD_SIZE + 144, added_words)
+    groups = near_duplicate_groups(documents(spark, rows), similarity)
+    expected = brute_force.near_duplicate_groups(rows, similarity.shingle_words, similarity.percent)
+    assert {component_id for _, _, component_id in expected} == {0}
+    assert in_order(groups.select("doc_id", "n_shingles", "component_id").collect()) == in_order(expected)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(104)]
     whole, four_fifths, too_short = (" ".join(words[:count]) for count in (104, 84, 67))
