@@ -1,14 +1,17 @@
-"""Removing passages of several lines that the corpus repeats. Only Spark's own functions are used.
+"""Removing passages of whole lines that the corpus repeats. Only Spark's own functions are used.
 
 A rolling hash runs over each pair of neighbouring lines, and a chunk ends with every pair whose hash leaves a given
 remainder. Boundaries so depend on the content alone: a passage is cut alike wherever it stands, and an inserted line
-disturbs only its own chunks. Each chunk starts with the last line of the one before, so none is a single line. A text
-is cut once for each remainder, so wherever a passage starts or ends, one of the cuts has a boundary there.
+disturbs only its own chunks. Each chunk starts with the last line of the one before, and a text is cut once for each
+remainder. No cut need have boundaries at both ends of a passage, so every pair of neighbouring lines is a chunk too,
+and so is every line of more than ``LONG_LINE_WORDS`` words. Together they cover a repeated passage from end to end.
 
 Chunks are matched by hash, which moves no text. Only then are the bytes of first occurrences sent to the documents that
 seem to repeat them, and compared there.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,11 @@ from candlemill.llm.expressions import count_up, let
 from candlemill.llm.frames import stored, unused_name, with_fields
 from candlemill.operators.lookups import look_up
 
+LONG_LINE_WORDS = 50
+
 # Blank lines belong to the line before them.
 _LINE_BREAK = r"\n(?=[ \t]*+\S)"
+_LONG_LINE = rf"^\s*+(?:\S++\s++){{{LONG_LINE_WORDS}}}\S"
 _MODULUS = 2**31 - 1
 _MULTIPLIER = 48271
 
@@ -26,8 +32,9 @@ def remove_repeated_chunks(docs: DataFrame, spacing: int = 2) -> DataFrame:
     """Take out of ``text`` the lines of every chunk that occurs earlier in the corpus, byte for byte.
 
     Earlier means in a document with a smaller ``doc_id``, null being the largest, or further up in the same one. So
-    every distinct line survives somewhere, and a line that repeats on its own always stays. A chunk has
-    ``spacing + 1`` lines on average. A short passage, or a line at the end of one, may fit no chunk and then stays.
+    every distinct line survives somewhere. A repeated passage of two or more lines goes whole, with whatever blank
+    lines follow it. A line that repeats on its own goes if it has more than ``LONG_LINE_WORDS`` words; a shorter one,
+    such as a heading, stays. The cuts give chunks of ``spacing + 1`` lines on average. Chunks overlap, and each counts.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``n_removed_chunks``, in place of columns with these names; other columns
     and all rows are kept. Null and empty texts stay as they are, with no lines. Different rows with one id are ordered
@@ -54,34 +61,49 @@ def content_defined_chunks(text: Column, spacing: int) -> Column:
     # Only the first line can be blank, and it is then no part of a chunk.
     first = 1 + text.rlike(r"^[ \t\r]*+\n").cast("int")
 
-    def cut(hashes: Column, remainder: Column) -> Column:
+    def cut(hashes: Column, remainder: Column, chunk: Callable[[Column, Column], Column]) -> Column:
         def ends_chunk(line: Column) -> Column:
             earlier, later = (F.pmod(hashes[index], _MODULUS) for index in (line - 2, line - 1))
             return ((earlier * _MULTIPLIER + later) % _MODULUS % spacing == remainder) | (line == F.size(hashes))
 
-        def chunk(start: Column, end: Column) -> Column:
-            size = end - start + 1
-            content = F.xxhash64(F.slice(hashes, start, size))
-            return F.struct(start.alias("start"), size.alias("size"), content.alias("hash"))
-
         def between(cuts: Column) -> Column:
             return F.transform(count_up(F.lit(1), F.size(cuts) - 1), lambda at: chunk(cuts[at - 1], cuts[at]))
 
         numbers = count_up(first, F.size(hashes))
         return let(F.filter(numbers, lambda line, at: F.when(at > 0, ends_chunk(line)).otherwise(True)), between)
 
-    def all_cuts(hashes: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(F.lit(list(range(spacing))), lambda rest: cut(hashes, rest))))
+    def all_chunks(lines: Column, hashes: Column, bare_hashes: Column) -> Column:
+        def chunk(start: Column, end: Column) -> Column:
+            content = F.xxhash64(F.slice(hashes, start, end - start), bare_hashes[end - 1])
+            return F.struct(start.alias("start"), (end - start + 1).alias("size"), content.alias("hash"))
+
+        long_lines = F.filter(count_up(first, F.size(lines)), lambda line: lines[line - 1].rlike(_LONG_LINE))
+        cuts = F.flatten(F.transform(F.lit(list(range(spacing))), lambda rest: cut(hashes, rest, chunk)))
+        return F.concat(
+            F.transform(long_lines, lambda line: chunk(line, line)),
+            F.transform(count_up(first, F.size(lines) - 1), lambda line: chunk(line, line + 1)),
+            F.array_distinct(F.filter(cuts, lambda one: one["size"] > 2)),
+        )
+
+    def chunks_of(lines: Column) -> Column:
+        hashes = F.transform(lines, lambda line: F.xxhash64(line))
+        bare_hashes = F.transform(lines, lambda line: F.xxhash64(_bare(line)))
+        return let(F.array(hashes, bare_hashes), lambda both: all_chunks(lines, both[0], both[1]))
 
-    return let(F.transform(_lines(text), lambda line: F.xxhash64(line)), all_cuts)
+    return let(_lines(text), chunks_of)
 
 
 def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, _LINE_BREAK)).otherwise(F.array().cast("array<string>"))
 
 
+def _bare(line: Column) -> Column:
+    """A line without the blank lines after it. Those that follow a chunk depend on where it stands, and don't count."""
+    return F.regexp_replace(line, r"\n\s*+\z", "")
+
+
 def _quote(lines: Column, start: Column, size: Column) -> Column:
-    return F.array_join(F.slice(lines, start, size), "\n").cast("binary")
+    return F.concat_ws("\n", F.slice(lines, start, size - 1), _bare(F.get(lines, start + size - 2))).cast("binary")
 
 
 def _claims(texts: DataFrame, spacing: int) -> DataFrame:

@@ -54,7 +54,7 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of several lines that occur earlier in the corpus, and how much it lost."""
+    """Each document without the passages and long lines that occur earlier in the corpus, and how much it lost."""
     cleaned = remove_repeated_chunks(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", "n_removed_chunks")
 

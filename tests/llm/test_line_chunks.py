@@ -53,6 +53,25 @@ def test_short_passages_are_removed_nearly_whole(spark):
     assert left < 0.1 * 270 * 6
 
 
+@pytest.mark.parametrize("lines", [1, 2, 3, 4])
+def test_a_passage_of_few_lines_goes_whole_from_every_later_document(spark, lines):
+    passages = [prose(seed, 60, line_words=60 // lines) for seed in range(3000, 3010)]
+    around = [(prose(seed, 24), prose(seed + 500, 24)) for seed in range(60)]
+    texts = [f"{before}\n{passages[at % 10]}\n{after}" for at, (before, after) in enumerate(around)]
+    assert cleaned_texts(spark, *texts) == [*texts[:10], *map("\n".join, around[10:])]
+
+
+def test_a_passage_goes_whatever_blank_lines_follow_it(spark):
+    line, pair = prose(1, 60, line_words=60), prose(2, 60, line_words=30).replace("\n", "\n\n")
+    texts = [f"a\n\n{line}", f"{pair}\n\nb", f"c\n\n{line}\n\nd", f"e\n{pair}", f"{pair}\n \n\nf"]
+    assert cleaned_texts(spark, *texts) == [*texts[:2], "c\n\nd", "e", "f"]
+
+
+def test_a_single_line_goes_only_with_more_than_fifty_words(spark):
+    short, long = (prose(words, words, line_words=words) for words in (50, 51))
+    assert cleaned_texts(spark, short, short, f"{long}\na\n{long}", long) == [short, short, f"{long}\na", ""]
+
+
 def test_a_line_that_repeats_on_its_own_stays(spark):
     texts = [f"\nShared heading\n\n{prose(seed, 24)}\n\nShared footer\n" for seed in range(20)]
     assert cleaned_texts(spark, *texts) == texts
