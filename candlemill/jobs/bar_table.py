index_incremental_refresh: shuffle less stored data

Symptom: A refresh shuffled 553 MB for 24 MB of input, much of it stored rows that it did not change.
Evidence: In the event log, reading the result back deduplicated the whole index and recomputed the documents (122 MB), the merge moved every value of the stored bars (58 MB), and the bars in reach were shuffled by key and again by ticker (67 MB).
Fix: Stored tables can read just the writes after a mark, and can drop replaced rows in the shuffle and sort that a ticker's windows need anyway. The merge reads only the ids of stored bars.
Effect: at 1 GB of input CPU 1070 -> 876 s, shuffle 5.88 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.08 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4426 -> 3236 s, shuffle 36.01 -> 23.32 GB, spill 1.63 -> 0.00 GB, read 11.68 -> 6.69 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 884 -> 738 MB; with hot keys, at 1 GB of input CPU 1076 -> 814 s, shuffle 5.88 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.08 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -17,11 +17,13 @@ def bar_table(spark: SparkSession, path: str, id_type: str = "bigint") -> Stored
 def merge_bars(records: DataFrame, load_number: int, table: StoredTable) -> None:
     """Merge the records that have a key. The highest ``record_id`` wins as a whole, whichever load brought it.
 
-    Only the stored bars with the load's keys are read, and only those that change are written.
+    Only the stored bars with the load's keys are read, and only those that change are written. These take all their
+    values from the load, so the stored values are left unread.
     """
     load = with_finite_numbers(having_key(records, DAILY_KEY).select(*DAILY_KEY, "record_id", *BAR_VALUE_COLUMNS))
     stored = table.matching(load, DAILY_KEY) if table.periods() else table.read()
-    versions = stored.withColumn("stored_id", F.col("record_id")).unionByName(load, allowMissingColumns=True)
+    stored_ids = stored.select(*DAILY_KEY, "record_id", F.col("record_id").alias("stored_id"), "first_load")
+    versions = stored_ids.unionByName(load, allowMissingColumns=True)
     this_load = F.lit(load_number).cast("bigint")
     bars = versions.groupBy(*DAILY_KEY).agg(
         F.max("record_id").alias("record_id"),

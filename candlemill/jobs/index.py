@@ -67,14 +67,14 @@ def _bars_in_reach(records: DataFrame, bars: StoredTable) -> DataFrame:
     usual_day, slots = changes.agg(F.percentile_approx("first_change", 0.5), F.collect_set(bars.layout.slot)).first()
     since = date.fromordinal(max((usual_day or date.min).toordinal() - _DAYS_PER_WINDOW, 1)).replace(day=1).isoformat()
     periods = bars.periods()
-    recent = bars.read(Places([period for period in periods if period >= since], slots))
+    recent = Places([period for period in periods if period >= since], slots)
 
     before_change = F.count_if(F.col("bar_date") < F.col("first_change"))
-    counted = changes.join(recent, "ticker", "left").groupBy("ticker").agg(before_change.alias("bars"))
+    counted = changes.join(bars.read(recent), "ticker", "left").groupBy("ticker").agg(before_change.alias("bars"))
     unserved = checkpointed(counted.where(F.col("bars") < LOOKBACK_BARS))
     their_slots = unserved.agg(F.collect_set(bars.layout.slot)).first()[0]
-    older = bars.read(Places([period for period in periods if period < since], their_slots))
-    return recent.join(changes, "ticker", "left_semi").unionByName(older.join(unserved, "ticker", "left_semi"))
+    older = Places([period for period in periods if period < since], their_slots)
+    return bars.read(recent, older, series_key="ticker").join(changes, "ticker", "left_semi")
 
 
 def _version() -> Column:

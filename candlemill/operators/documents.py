@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.times import day_text
@@ -58,12 +58,7 @@ def affected_documents(bars: DataFrame, is_new: Column) -> DataFrame:
 
     Indicators are computed only within reach of a new bar. Bars beyond that reach may be left out of ``bars``.
     """
-    number, newest_first = F.col("number"), Window.partitionBy("ticker").orderBy(F.desc("bar_date"))
-    previous_new = F.max(F.when(is_new, number)).over(daily_series())
-    next_new = F.min(F.when(is_new, number)).over(newest_first)
-    flagged = (
-        bars.withColumn("number", F.row_number().over(daily_series()))
-        .withColumn("follows_new", number - previous_new <= LOOKBACK_BARS)
-        .withColumn("precedes_new", next_new - number <= LOOKBACK_BARS)
-    )
+    follows_new = F.bool_or(is_new).over(daily_series().rowsBetween(-LOOKBACK_BARS, 0))
+    precedes_new = F.bool_or(is_new).over(daily_series().rowsBetween(0, LOOKBACK_BARS))
+    flagged = bars.withColumns({"follows_new": follows_new, "precedes_new": precedes_new})
     return to_documents(with_indicators(flagged.where("follows_new or precedes_new")).where("follows_new"))

@@ -12,6 +12,7 @@ from candlemill.operators.indicators import INDICATOR_COLUMNS
 from candlemill.plans.defaults import CUTOFF_DAY, FIRST_MERGE_DAY, LAST_MERGE_DAY
 from candlemill.plans.inputs import split_at
 from candlemill.sources.search_index import DOCUMENT_ID, index_table
+from candlemill.sources.stored_tables import Places
 from candlemill.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from candlemill.sources.topics import FileTopic, read_file_stream
 from candlemill.streaming.bar_topic import LiveIndex
@@ -54,8 +55,10 @@ def index_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: date =
     bars, index = bar_table(spark, f"{folder}/bars"), index_table(spark, f"{folder}/index")
     earlier, later = split_at(read_table(spark, data_dir, "daily_bars"), "fetched_at", cutoff)
     refresh_index(earlier, 1, bars, index)
-    rewritten = refresh_index(later, 2, bars, index)
-    return index.read().join(rewritten, DOCUMENT_ID, "left_semi").select(*_CHART_COLUMNS)
+    first_build = index.last_writes()
+    refresh_index(later, 2, bars, index)
+    # Two writes are too few to be merged, so the later folders hold just the rewritten documents.
+    return index.read(Places(after=first_build)).select(*_CHART_COLUMNS)
 
 
 def stream_indicator_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ takes each key's row from the highest number. Nothing is overwritten, so a job t
 row. When a period has gathered many folders of like size they are merged into one, and set aside.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,10 +27,15 @@ _TICKER_SLOTS = 1 << 14
 
 
 class Places(NamedTuple):
-    """Parts of a table to read. ``None`` stands for all."""
+    """Parts of a table to read. ``None`` stands for all.
+
+    ``after`` takes an earlier result of :meth:`StoredTable.last_writes`, and picks the folders that were added since.
+    They hold every row that was written since, and older ones only where a merge has taken them in.
+    """
 
     periods: Sequence[str] | None = None
     slots: Sequence[int] | None = None
+    after: Mapping[str, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -81,15 +88,22 @@ class StoredTable:
         files = FileSystem(self.spark, self.path)
         return files.names_in(self.path) if files.exists(self.path) else []
 
+    def last_writes(self) -> dict[str, int]:
+        """The number of each period's newest write."""
+        files = FileSystem(self.spark, self.path)
+        return {period: _span(writes[-1])[1] for period in self.periods() if (writes := self._writes(files, period))}
+
     def places_of(self, rows: DataFrame) -> Places:
         """Where ``rows`` belong."""
         return Places(*rows.agg(F.collect_set(self.layout.period), F.collect_set(self.layout.slot)).first())
 
-    def read(self, places: Places = Places()) -> DataFrame:
-        """The current rows, or those at the given places; none before the first write."""
-        files = FileSystem(self.spark, self.path)
-        periods = self.periods() if places.periods is None else places.periods
-        return self._read([self._writes(files, period) for period in periods], places.slots)
+    def read(self, *places: Places, series_key: str | None = None) -> DataFrame:
+        """The current rows, or those at the given places; none before the first write.
+
+        A caller that goes on to windows over one of the keys can name it as ``series_key``. Replaced rows are then
+        dropped in the shuffle and sort that those windows need anyway, and not in a shuffle of their own.
+        """
+        return self._read([(self._folders_at(one), one.slots) for one in places or [Places()]], series_key)
 
     def matching(self, rows: DataFrame, on: Sequence[str], places: Places | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the columns ``on``. Known ``places`` save a pass."""
@@ -107,15 +121,21 @@ class StoredTable:
         crowded = {period: writes for period in periods if (writes := self._due_for_merging(files, period))}
         if crowded:
             names = {period: f"{_span(writes[0])[0]}-{_span(writes[-1])[1]}" for period, writes in crowded.items()}
-            self._write(files, self._read(list(crowded.values()), None), names)
-            files.set_aside(self.path, [folder for writes in crowded.values() for folder in writes])
+            folders = [folder for writes in crowded.values() for folder in writes]
+            self._write(files, self._read([(folders, None)]), names)
+            files.set_aside(self.path, folders)
+
+    def _folders_at(self, places: Places) -> list[str]:
+        files, after = FileSystem(self.spark, self.path), places.after or {}
+        periods = self.periods() if places.periods is None else places.periods
+        return [folder for period in periods for folder in self._writes(files, period, after.get(period, -1))]
 
-    def _writes(self, files: FileSystem, period: str) -> list[str]:
+    def _writes(self, files: FileSystem, period: str, after: int = -1) -> list[str]:
         """A period's folders from old to new, without those that an interrupted merge has already taken in."""
         folder = f"{self.path}/{period}"
         spans = sorted(map(_span, files.names_in(folder))) if files.exists(folder) else []
         current = (one for one in spans if not any(it != one and it[0] <= one[0] and one[1] <= it[1] for it in spans))
-        return [f"{folder}/{first}-{last}" for first, last in current]
+        return [f"{folder}/{first}-{last}" for first, last in current if last > after]
 
     def _due_for_merging(self, files: FileSystem, period: str) -> list[str]:
         """The newest folders, as far back as none outweighs those after it. A row is so merged only a few times."""
@@ -128,14 +148,21 @@ class StoredTable:
                 chosen, total = [folder, *chosen], total + size
         return chosen if len(chosen) >= WRITES_PER_MERGE else []
 
-    def _read(self, writes_by_period: list[list[str]], slots: Sequence[int] | None) -> DataFrame:
-        folders = [folder for writes in writes_by_period for folder in writes]
-        if not folders or slots == []:
+    def _read(self, scans: list[tuple[list[str], Sequence[int] | None]], series_key: str | None = None) -> DataFrame:
+        """Each key's last write among the ``scans``, which are pairs of folders and the slots to read in them."""
+        scans = [(folders, slots) for folders, slots in scans if folders and slots != []]
+        if not scans:
             return no_rows(self.spark, self.schema)
-        rows = self._scan(folders, slots)
-        if self.keys and max(map(len, writes_by_period)) > 1:
-            number = F.substring_index(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), "-", -1)
-            rows = latest_versions(rows.select(*self.columns, number.cast("long").alias("write")), self.keys, ["write"])
+        number = F.substring_index(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), "-", -1)
+        numbered = (self._scan(*scan).select(*self.columns, number.cast("long").alias("write")) for scan in scans)
+        rows = reduce(DataFrame.unionByName, numbered)
+        writes_per_period = Counter(folder.rpartition("/")[0] for folders, _ in scans for folder in folders)
+        if self.keys and max(writes_per_period.values()) > 1:
+            if series_key is None:
+                rows = latest_versions(rows, self.keys, ["write"])
+            else:
+                age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("write")))
+                rows = rows.repartition(series_key).withColumn("write_age", age).where(F.col("write_age") == 1)
         return rows.select(*self.columns)
 
     def _scan(self, folders: list[str], slots: Sequence[int] | None) -> DataFrame:

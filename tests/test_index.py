@@ -1,15 +1,19 @@
 """Building and refreshing the indicator index."""
 
 import json
+import math
+import re
 from pathlib import Path
 
-from candlemill.jobs.bar_table import bar_table
+from candlemill.jobs.bar_table import bar_table, merge_bars
 from candlemill.jobs.flow import index_histories
 from candlemill.jobs.index import build_index, refresh_index
 from candlemill.operators.documents import to_documents, wrong_documents
 from candlemill.operators.indicators import with_indicators
 from candlemill.operators.versions import daily_bars
+from candlemill.plans.index import index_incremental_refresh
 from candlemill.sources.search_index import ElasticsearchIndex, index_table, open_index
+from candlemill.sources.stored_tables import StoredTable
 from tests.building import column, data_files, day, fetches, record, tuples, write_history
 from tests.comparing import assert_same_rows
 
@@ -69,6 +73,38 @@ def test_a_refresh_rewrites_only_what_a_change_reaches_and_equals_a_rebuild(spar
     assert spark.read.parquet(*added).count() == 2 * len(rewritten)
 
 
+def test_a_refresh_shuffles_the_stored_bars_once_and_takes_copies_nulls_and_empty_loads(spark, tmp_path, capsys):
+    earlier = fetches(spark, *((number, "A", number, 10.0 + number % 7) for number in range(200)), (200, "", 0, 1.0))
+    corrections = (300, "A", 10, None), (301, "A", 190, math.nan)
+    later = fetches(spark, *corrections, *corrections, (50, "A", 50, 11.0), (302, "", 199, 2.0), (303, None, 0, 1.0))
+    bars, index = bar_table(spark, f"{tmp_path}/bars"), index_table(spark, f"{tmp_path}/index")
+    refresh_index(earlier, 1, bars, index)
+
+    rewritten = refresh_index(later, 2, bars, index)
+    rewritten.explain()
+    assert not re.search(r"Exchange hashpartitioning\(ticker#\d+, bar_date", capsys.readouterr().out)
+    reached = [("", 199), *(("A", number) for number in (*range(10, 30), *range(190, 200)))]
+    assert tuples(rewritten, "ticker", "date") == [(ticker, str(day(number))) for ticker, number in reached]
+    assert refresh_index(fetches(spark), 3, bars, index).isEmpty()
+    assert_same_rows(index.read(), to_documents(with_indicators(daily_bars(earlier.union(later)))))
+
+
+def test_a_merge_reads_no_values_of_stored_bars(spark, tmp_path, monkeypatch, capsys):
+    bars = bar_table(spark, f"{tmp_path}/bars")
+    merge_bars(fetches(spark, (1, "A", 0, 1.0)), 1, bars)
+    monkeypatch.setattr(StoredTable, "upsert", lambda _, rows: rows.explain("formatted"))
+    merge_bars(fetches(spark, (2, "A", 0, 2.0)), 2, bars)
+    [scanned] = re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)
+    assert "record_id" in scanned and "price" not in scanned
+
+
+def test_refreshed_documents_are_read_back_without_a_shuffle(spark, sample_market, capsys):
+    documents = index_incremental_refresh(spark, sample_market)
+    documents.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert spark.read.parquet(*documents.inputFiles()).count() == documents.count() > 0
+
+
 def test_an_audit_tells_the_ways_in_which_documents_are_wrong(spark):
     indexed = fetches(spark, (1, "A", 0, 1.0), (2, "A", 1, 2.0), (3, "A", 2, 3.0), (4, "GONE", 0, 1.0))
     current = fetches(spark, (1, "A", 0, 1.0), (5, "A", 1, None), (3, "A", 2, 3.0), (6, "A", 3, 4.0))

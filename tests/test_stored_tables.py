@@ -9,7 +9,7 @@ import pytest
 
 from candlemill.sources import stored_tables
 from candlemill.sources.filesystem import FileSystem
-from candlemill.sources.stored_tables import Layout, StoredTable
+from candlemill.sources.stored_tables import Layout, Places, StoredTable
 from candlemill.streaming.bar_topic import DistinctMessages, LiveIndex
 from candlemill.streaming.minute_feed import DailyRollup, FeedRuns
 from candlemill.streaming.trade_feed import BandAlerts, MinuteBars
@@ -36,6 +36,29 @@ def test_many_writes_are_merged_and_the_last_one_counts(spark, tmp_path):
     assert {path.name for path in (tmp_path / "2024-01-01").iterdir()} == {"0-7", "8-8", "9-9", "10-10", "11-11"}
 
 
+def test_rows_written_after_a_mark_are_read_by_themselves(spark, tmp_path):
+    stored = prices(spark, tmp_path)
+    start = stored.last_writes()
+    store(stored, ("A", 0, 1), ("B", 0, 1), ("B", 40, 1))
+    mark = stored.last_writes()
+    assert stored.read(Places(after=mark)).isEmpty()
+
+    store(stored, ("A", 0, 2), ("C", 80, 2))
+    store(stored, ("A", 0, 3))
+    assert tuples(stored.read(Places(after=mark)), "ticker", "price") == [("A", 3), ("C", 2)]
+    assert tuples(stored.read(Places(after=start))) == tuples(stored.read())
+
+
+@pytest.mark.parametrize("series_key", [None, "ticker"])
+def test_several_places_are_read_as_one_and_the_last_write_counts(spark, tmp_path, series_key):
+    stored = prices(spark, tmp_path)
+    store(stored, ("A", 0, 1), (None, 0, 1), ("A", 40, 1), ("A", 80, 1))
+    store(stored, ("A", 0, None), (None, 0, 2))
+    places = Places(["2024-01-01"]), Places(["2024-02-01"]), Places(["2024-03-01"], [])
+    expected = [(None, day(0), 2), ("A", day(0), None), ("A", day(40), 1)]
+    assert tuples(stored.read(*places, series_key=series_key)) == expected
+
+
 @pytest.mark.parametrize("renames", range(6))
 def test_a_job_that_dies_while_writing_or_merging_loses_no_row(spark, tmp_path, monkeypatch, renames):
     stored, move, budget = prices(spark, tmp_path), FileSystem.move, iter(range(renames))
