@@ -4,7 +4,7 @@ Any number of days is compacted by one Spark job. A day is always overwritten wh
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from candlemill.sources.day_folders import (
     retired_folders,
     write_day_lines,
 )
-from candlemill.sources.lake import read_lake, read_lake_days, read_lake_range, retired_files
+from candlemill.sources.lake import listed_folders, read_lake, read_lake_days, read_lake_range, retired_files
 from candlemill.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
@@ -45,19 +45,21 @@ def days_of(folders: Iterable[str]) -> list[date]:
     return [date.fromisoformat(folder.replace("/", "-")) for folder in folders]
 
 
-def compact(lake_rows: DataFrame, store: str) -> list[date]:
+def compact(lake_rows: DataFrame, store: str, folders: Sequence[str] | None = None) -> list[date]:
     """Overwrite each day of ``lake_rows`` with them, null fields left out, and return those days.
 
-    Lines that were restored into such a day from an archive stay in its file, and so do its retired bars.
+    Lines that were restored into such a day from an archive stay in its file, and so do its retired bars. A caller that
+    knows the day ``folders`` of the rows saves the passes that would find them.
     """
     spark, lines = lake_rows.sparkSession, day_lines(lake_rows)
-    if lines.isEmpty():
+    if not folders and lines.isEmpty():
         return []
     retired = retired_folders(spark, store)
     if retired or has_restored_days(spark, store):
-        folders = folders_of(lines)
-        earlier = read_compacted_lines(spark, store, retired.intersection(folders))
-        lines = lines.unionByName(earlier.join(lines, ["folder", "sequence"], "left_anti"))
+        folders = folders or folders_of(lines)
+        reopened = sorted(retired.intersection(folders))
+        earlier, late = read_compacted_lines(spark, store, reopened), lines.where(F.col("folder").isin(reopened))
+        lines = lines.unionByName(earlier.join(late, ["folder", "sequence"], "left_anti"))
         lines = lines.unionByName(read_restored_lines(spark, store, folders), allowMissingColumns=True)
     days = days_of(write_day_lines(lines, store))
     logger.info("Compacted %d days into %s.", len(days), store)
@@ -66,12 +68,14 @@ def compact(lake_rows: DataFrame, store: str) -> list[date]:
 
 def compact_days(spark: SparkSession, lake: str, store: str, days: Iterable[date]) -> list[date]:
     """Compact the given days, reading no others. A day without bars is skipped."""
-    return compact(read_lake_days(spark, lake, days), store)
+    rows = read_lake_days(spark, lake, days)
+    return compact(rows, store, listed_folders(rows))
 
 
 def compact_range(spark: SparkSession, lake: str, store: str, first_day: date, last_day: date) -> list[date]:
     """Compact the days of a range, both ends included. The files of other days are not even listed."""
-    return compact(read_lake_range(spark, lake, first_day, last_day), store)
+    rows = read_lake_range(spark, lake, first_day, last_day)
+    return compact(rows, store, listed_folders(rows))
 
 
 def landed_bars(spark: SparkSession, lake: str, since: date | None = None) -> DataFrame:
@@ -96,17 +100,23 @@ def recompact_stale_days(spark: SparkSession, lake: str, store: str, since: date
     """Compact the days that have more bars in the lake than in the store, and leave the others' files untouched.
 
     Returns every lake day with the ``pending_bars`` that it had before the repair. Bars leave the lake only by
-    being retired, so equal counts mean equal content. With ``since``, the files of earlier days are not even read.
+    being retired, so equal counts mean equal content. The files of days that have left the lake, or lie before
+    ``since``, are not even read. A day that the store lacks is stale whatever it holds, so its files are counted only
+    when the result is read; do that before deleting retired files.
     """
-    is_checked = F.col("bar_date").isNotNull() if since is None else F.col("bar_date") >= since
-    landed = landed_bars(spark, lake, since).where(is_checked)
-    compacted = compacted_bars(spark, store).where(is_checked)
+    folder, landed = day_folder(F.col("bar_date")), landed_bars(spark, lake, since)
+    in_lake = listed_folders(landed)
+    compacted = checkpointed(compacted_bars(spark, store).where(folder.isin(in_lake)))
+    in_both = [name for (name,) in compacted.select(folder).collect()]
+    only_in_lake = sorted(set(in_lake).difference(in_both))
+
     counts = landed.join(retired_bars(spark, lake), "bar_date", "left").join(compacted, "bar_date", "left").fillna(0)
     pending = (F.col("landed_bars") + F.col("retired_bars") - F.col("compacted_bars")).alias("pending_bars")
-    backlog = checkpointed(counts.select("bar_date", pending))
-    stale_days = [row.bar_date for row in backlog.where(F.col("pending_bars") > 0).collect()]
-    compact_days(spark, lake, store, stale_days)
-    return backlog
+    backlog = counts.select("bar_date", pending)
+    compared = checkpointed(backlog.where(folder.isin(in_both)))
+    stale_days = [row.bar_date for row in compared.where(F.col("pending_bars") > 0).collect()]
+    compact_days(spark, lake, store, stale_days + days_of(only_in_lake))
+    return compared.unionByName(backlog.where(folder.isin(only_in_lake)))
 
 
 def repair_report(backlog: DataFrame, last_commands: DataFrame, store: str) -> DataFrame:

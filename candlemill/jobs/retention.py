@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.jobs.compaction import day_lines, days_of, folders_of
 from candlemill.sources.day_folders import mark_retired, read_compacted_lines
-from candlemill.sources.lake import read_lake_range, retire_files
+from candlemill.sources.lake import listed_folders, read_lake_range, retire_files
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def retire_days(spark: SparkSession, lake: str, store: str, first_kept_day: date
     """
     old_rows = read_lake_range(spark, lake, date.min, first_kept_day - timedelta(days=1))
     landed = _with_digests(day_lines(old_rows))
-    folders = folders_of(landed)
+    folders = listed_folders(old_rows)
     stored = _with_digests(read_compacted_lines(spark, store, folders))
     if incomplete := folders_of(landed.join(stored, landed.columns, "left_anti")):
         logger.warning("These days stay in the lake until they are compacted again: %s.", ", ".join(incomplete))

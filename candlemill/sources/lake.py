@@ -1,5 +1,6 @@
 """The lake: every bar message as a Parquet row, partitioned by the year, month and day of the bar."""
 
+import re
 from collections.abc import Callable, Iterable
 from datetime import date
 from itertools import count, takewhile
@@ -23,6 +24,7 @@ LAKE_SCHEMA = ", ".join(
 )
 
 _UNDATED_FOLDER = "year=__HIVE_DEFAULT_PARTITION__/"
+_DATED_FILE = re.compile(r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/[^/]+$")
 
 # The commit log belongs to the stream, so files that have left the lake are listed in a table beside it.
 _RETIRED_FILES = "_retention/files"
@@ -76,6 +78,15 @@ def read_lake_day(spark: SparkSession, lake: str, day: date) -> DataFrame:
     return read_lake_days(spark, lake, [day])
 
 
+def listed_folders(lake_read: DataFrame) -> list[str]:
+    """The sorted days, as ``yyyy/MM/dd``, of the files that a read of the lake has listed. Filters don't count.
+
+    No file is opened: the ingest makes a day's file only when it has a row for it.
+    """
+    dated = filter(None, map(_DATED_FILE.search, lake_read.inputFiles()))
+    return sorted({"/".join(match.groups()) for match in dated})
+
+
 def retired_files(spark: SparkSession, lake: str) -> DataFrame:
     """Each ``file`` that has left the lake, by its path there, with its ``bar_date`` and its number of ``bars``."""
     listed = read_parquet_or_nothing(spark, f"{lake}/{_RETIRED_FILES}", "file string, bar_date date, bars bigint")

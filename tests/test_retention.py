@@ -7,7 +7,7 @@ import pytest
 
 from candlemill.jobs import compaction, retention
 from candlemill.sources.day_folders import write_day_lines
-from candlemill.sources.lake import read_lake, retired_files
+from candlemill.sources.lake import listed_folders, read_lake, retired_files
 from tests.building import data_files, json_lines, land, record, table, tuples
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY, FRIDAY = (date(2024, 8, number) for number in range(5, 10))
@@ -55,6 +55,41 @@ def test_a_retired_day_keeps_its_bars_through_late_bars_and_a_restored_archive(s
     assert [line.get("Sequence") for line in json_lines(consumer.store)] == [None, 0, 1, 10]
 
 
+def test_a_repair_opens_no_file_of_a_day_that_has_left_the_lake(spark, consumer):
+    stores = spark, consumer.lake, consumer.store
+    land(spark, consumer, *bars_on(MONDAY, TUESDAY))
+    compaction.recompact_stale_days(*stores)
+    assert retention.retire_days(*stores, TUESDAY) == [MONDAY]
+    land(spark, consumer, *bars_on(TUESDAY, WEDNESDAY), first_id=10)
+    # Monday's file is damaged on purpose, for this test: reading it would fail its checksum.
+    Path(consumer.store, "2024/08/05/part-00000.json").write_text("damaged\n")
+
+    assert tuples(compaction.recompact_stale_days(*stores)) == [(TUESDAY, 1), (WEDNESDAY, 1)]
+
+
+def test_the_days_of_a_read_are_known_without_opening_its_files(spark, consumer):
+    assert listed_folders(read_lake(spark, consumer.lake)) == []
+    land(spark, consumer, *bars_on(TUESDAY, MONDAY, MONDAY, date(987, 6, 5)), None)
+    rows = read_lake(spark, consumer.lake)
+    for file in data_files(consumer.lake):
+        Path(consumer.lake, file).write_bytes(b"")
+    assert listed_folders(rows) == ["0987/06/05", "2024/08/05", "2024/08/06"]
+
+
+def test_a_backlog_counts_repeated_ids_but_neither_undated_nor_later_bars(spark, consumer):
+    stores = spark, consumer.lake, consumer.store
+    land(spark, consumer, None, b"", {"Date": None}, first_id=20)
+    assert compaction.recompact_stale_days(*stores).isEmpty()
+    assert retention.retire_days(*stores, FRIDAY) == []
+
+    for _ in range(2):
+        land(spark, consumer, {"Ticker": None, "Date": str(MONDAY)})
+    backlog = compaction.recompact_stale_days(*stores)
+    land(spark, consumer, *bars_on(MONDAY, TUESDAY), first_id=10)
+    assert tuples(backlog) == [(MONDAY, 2)]
+    assert [line["Sequence"] for line in json_lines(consumer.store)] == [0, 0]
+
+
 def test_an_interrupted_run_is_repeated_and_a_bar_that_lands_meanwhile_stays(spark, consumer, monkeypatch):
     stores, retire_files = (spark, consumer.lake, consumer.store), retention.retire_files
     land(spark, consumer, *bars_on(MONDAY, MONDAY))
