replay_past_reports: shuffle histories by ticker only

Symptom: Replaying the reports shuffled 123 MB for 24 MB of input.
Evidence: The shuffle that removes repeated fetches cost 60 MB and took out 5 percent of the rows. The reports were then dealt by ticker and date (19 MB), which parts rows that share most of their closes.
Fix: A count per ticker picks the hot and the much repeated tickers, and only those are reduced first. The others go straight to their task, where the highest id wins as before. Reports stay together by ticker. No table is broadcast.
Effect: at 1 GB of input CPU 580 -> 658 s, shuffle 1.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.40 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 2324 -> 2044 s, shuffle 8.61 -> 3.03 GB, spill 2.19 -> 0.00 GB, read 1.21 -> 2.47 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 1174 -> 268 MB; with hot keys, at 1 GB of input CPU 571 -> 562 s, shuffle 1.40 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.40 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 503 -> 168 MB.

@@ -2,40 +2,63 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.indicators import LOOKBACK_BARS, with_indicators
 from candlemill.operators.versions import having_key, latest_versions, with_finite_numbers
 from candlemill.schemas import DAILY_KEY
+from candlemill.session import task_count
+from candlemill.workspace import checkpointed
 
 _VALUES = ("close_price", "high_price", "low_price", "volume")
 _STATISTICS = ("average_close_price", "highest_price", "lowest_price", "average_trade_volume", "total_trade_volume")
 _REPORTS_AT_ONCE = 128
+_MOST_LISTED_TICKERS = 10_000
 
 
 def past_reports(records: DataFrame) -> DataFrame:
     """One report per ticker and ``report_date`` on which it was fetched, over the bars that were known by then.
 
-    Fetches are first reduced to one per bar and day of fetching, so the calendar bounds what a ticker brings to its
-    task. Its history is shuffled once, not once for every report.
+    A ticker's history is shuffled once, not once for every report. The fetches of a hot or much repeated ticker are
+    first reduced to one per bar and day of fetching, so the calendar bounds what any ticker brings to its task.
     """
     report_date = F.col("fetched_at").cast("date").alias("report_date")
     fetches = having_key(records, DAILY_KEY).select(*DAILY_KEY, report_date, "record_id", *_VALUES)
-    versions = with_finite_numbers(latest_versions(fetches, [*DAILY_KEY, "report_date"], ["record_id"]))
+    needs_reducing = _needs_reducing(fetches)
+    reduced = latest_versions(fetches.where(needs_reducing), [*DAILY_KEY, "report_date"], ["record_id"])
+    versions = with_finite_numbers(fetches.where(~needs_reducing).unionByName(reduced))
     statistics = ", ".join(f"{name} double" for name in _STATISTICS)
     reports = versions.groupBy("ticker").applyInArrow(
         _replay, f"ticker string, report_date date, bars bigint, last_date date, {statistics}, closes array<double>"
     )
 
+    # A ticker's reports share most of their closes, so they compress well together. Each then becomes a window of
+    # rows, which adaptive execution can't foresee, so it is not left to merge these partitions.
+    reports = reports.repartition(task_count(records.sparkSession), "ticker")
     key = "ticker", "report_date"
-    windows = reports.repartition(*key).select("*", F.posexplode("closes").alias("place", "close_price"))
+    windows = reports.select("*", F.posexplode("closes").alias("place", "close_price"))
     windows = windows.withColumn("is_last", F.col("place") == F.size("closes") - 1)
     latest = with_indicators(windows, Window.partitionBy(*key).orderBy("place")).where("is_last")
     bands = (F.col(f"bb_{band}").alias(f"bollinger_{band}") for band in ("middle", "upper", "lower"))
     return latest.select(*key, "bars", "last_date", *_STATISTICS, "rsi", *bands, "trend", "momentum")
 
 
+def _needs_reducing(fetches: DataFrame) -> Column:
+    """Whether a fetch's ticker is worth the further shuffle that reduces it.
+
+    It is if its rows exceed one task's even share, if half of them are repeats, or if one lacks the id that the replay
+    ranks by. If such tickers are too many to list, all are reduced. The estimate never decides a result.
+    """
+    rows, versions = F.col("rows"), F.approx_count_distinct(F.xxhash64("bar_date", "report_date"), rsd=0.15)
+    sizes = F.count("*").alias("rows"), F.count("record_id").alias("with_id"), versions.alias("versions")
+    tickers = checkpointed(fetches.groupBy("ticker").agg(*sizes))
+    even_share = (tickers.agg(F.sum(rows)).first()[0] or 0) / task_count(fetches.sparkSession)
+    chosen = tickers.where((rows > even_share) | (rows >= 2 * F.col("versions")) | (rows > F.col("with_id")))
+    listed = [row.ticker for row in chosen.take(_MOST_LISTED_TICKERS + 1)]
+    return F.col("ticker").isin(listed) if len(listed) <= _MOST_LISTED_TICKERS else F.lit(True)
+
+
 def _replay(versions: pa.Table) -> pa.Table:
     """For each report and each of the ticker's days, find the version in force: the last in the order of ids."""
     versions = versions.sort_by("record_id")
@@ -46,7 +69,7 @@ def _replay(versions: pa.Table) -> pa.Table:
         block = dates[first : first + _REPORTS_AT_ONCE]
         arrivals = np.full((len(block), len(days)), -1)
         arrived = np.flatnonzero((rows >= first) & (rows < first + len(block)))
-        arrivals[rows[arrived] - first, columns[arrived]] = arrived
+        np.maximum.at(arrivals, (rows[arrived] - first, columns[arrived]), arrived)
         in_force = np.maximum(np.maximum.accumulate(arrivals), in_force[-1])
         key = {"ticker": pa.repeat(versions["ticker"][0], len(block)), "report_date": block}
         reports.append(pa.table({**key, **_summarise(versions, days, in_force)}))
